@@ -30,3 +30,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     mention. It cannot do so through a generator, so the value is passed through one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def first_that_applies(conditions: Mapping[str, str], otherwise: str = "NULL") -> str:
+    """A formula for the first label of ``{label: condition}`` whose condition holds."""
+    cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())
+    return f"CASE {cases} ELSE {otherwise} END"
+
+
+def those_that_apply(conditions: Mapping[str, str]) -> str:
+    """A formula for the array of all labels of ``{label: condition}`` whose condition holds."""
+    labels = (f"if({condition}, '{label}', NULL)" for label, condition in conditions.items())
+    return f"array_compact(array({', '.join(labels)}))"

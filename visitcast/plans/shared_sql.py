@@ -39,3 +39,10 @@ ordered_rows AS (
         count(*) OVER (PARTITION BY horizon) * 4 // 5 AS training
     FROM horizon_rows
 )"""
+
+LATEST_SCORES = """
+latest_scores AS (
+    SELECT * FROM logged_scores
+    QUALIFY row_number() OVER (PARTITION BY appointment_id, horizon ORDER BY scored_ts DESC) = 1
+        AND probability BETWEEN 0 AND 1
+)"""

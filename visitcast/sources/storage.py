@@ -5,13 +5,21 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from visitcast.session import side_by_side
+
 log = logging.getLogger(__name__)
 
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def join_path(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -60,11 +68,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the whole content of a Parquet table, and return them as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WHOLE_TABLE).partitionBy(*partition_by).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def write_tables(
+    folder: str, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Write ``{name: rows}`` side by side below a folder, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [
+        partial(write_table, rows, join_path(folder, name), partition_by)
+        for name, rows in tables.items()
+    ]
+    return dict(zip(tables, side_by_side(spark, writes), strict=True))
+
+
 def write_partitions(rows: DataFrame, path: str, column: str, values: Iterable[int]) -> None:
     """Write the folders ``column=value`` of a Parquet table anew and leave all others alone.
 
@@ -110,6 +129,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the tables directly in a folder whose writing ran to its end."""
+    file_system, marks = _locate(spark, join_path(folder, "*", "_SUCCESS"))
+    return sorted(mark.getPath().getParent().getName() for mark in file_system.globStatus(marks) or [])
+
+
 def write_document(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON document, such as a model's parameters."""
     file_system, location = _locate(spark, path)
