@@ -28,8 +28,8 @@ from visitcast.session import side_by_side
 from visitcast.sources.storage import materialize
 
 CLUSTER_COUNT = 10
-SCALING_COLUMNS = "means array<double>, deviations array<double>"
-CENTRE_COLUMNS = "centres array<array<double>>"
+SCALING_COLUMNS = {"means": "array<double>", "deviations": "array<double>"}
+CENTRE_COLUMNS = {"centres": "array<array<double>>"}
 
 _AXES = tuple("gender_code" if name == "gender" else name for name in ATTRIBUTES)
 _POINT = ", ".join(
@@ -165,6 +165,5 @@ def _evenly_weighted(points: DataFrame) -> DataFrame:
     return materialize(shuffled.select("point", "weight"))
 
 
-def _per_group(visits: DataFrame, by: Sequence[str], records: list[dict], columns: str) -> DataFrame:
-    keys = [f"{name} {visits.schema[name].dataType.simpleString()}" for name in by]
-    return local_table(visits.sparkSession, records, ", ".join([*keys, columns]))
+def _per_group(visits: DataFrame, by: Sequence[str], records: list[dict], columns: dict[str, str]) -> DataFrame:
+    return local_table(visits.sparkSession, records, {**dict(visits.select(*by).dtypes), **columns})

@@ -3,9 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from visitcast.sources.storage import materialize
+from visitcast.sources.tables import schema_of
 
 MAX_PINNED_ROWS = 100_000
 _TINY_BYTES = 8 << 20
@@ -40,10 +40,10 @@ def broadcast_if_tiny(summary: DataFrame) -> DataFrame:
     return summary.hint("broadcast") if estimated_bytes(summary) <= _TINY_BYTES else summary
 
 
-def local_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, records: list[dict], columns: dict[str, str]) -> DataFrame:
     """A few Python records, such as model parameters, as a DataFrame that needs no Python worker."""
-    columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    schema = schema_of(columns)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def spread(rows: DataFrame) -> DataFrame:

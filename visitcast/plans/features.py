@@ -128,5 +128,5 @@ def feature_table_resume(
     means = {f"mean_{name}": f"avg({name})" for name in ("lead_time", "patient_noshow_rate")}
     summary = store.read(horizons).groupBy("horizon").agg(*named({**counts, **means}))
     records = [{"horizon": horizon, "origin": origin} for horizon, origin in origins.items()]
-    described = local_table(spark, records, "horizon int, origin string").join(summary, "horizon", "left")
+    described = local_table(spark, records, {"horizon": "int", "origin": "string"}).join(summary, "horizon", "left")
     return derive(described, {name: f"coalesce({name}, 0)" for name in counts})

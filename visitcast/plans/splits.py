@@ -9,7 +9,7 @@ from visitcast.features import splits
 from visitcast.features.table import FEATURES
 from visitcast.features.visits import at_horizons, current_versions, stored_visits
 from visitcast.operators.sampling import sample_exactly, with_random_holdout
-from visitcast.operators.scaling import Scaling, fit_scalings
+from visitcast.operators.scaling import SCALING_RECORD, Scaling, fit_scalings
 from visitcast.operators.sizing import local_table
 from visitcast.plans.features import feature_table_rule_cohorts
 from visitcast.sources.storage import join_path, materialize, output_folder, write_table
@@ -69,7 +69,7 @@ def train_fitted_scaling(spark: SparkSession, data_dir: str, output_dir: str | N
     for (horizon,), scaling in fit_scalings(rows.where("is_train"), FEATURES, ["horizon"]).items():
         scaled.append(scaling.apply(rows.where(F.col("horizon") == horizon)))
         records += [{"horizon": horizon, **record} for record in scaling.records()]
-    statistics = local_table(spark, records, "horizon int, feature string, mean double, deviation double")
+    statistics = local_table(spark, records, {"horizon": "int", **SCALING_RECORD})
     write_table(statistics.coalesce(1), join_path(folder, "scaling"), ["horizon"])
     return reduce(DataFrame.unionByName, scaled)
 

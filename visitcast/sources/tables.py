@@ -1,8 +1,9 @@
 """The input tables, each ``<folder>/<name>.parquet``, and their declared columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from visitcast.functions.times import as_wall_times
 from visitcast.sources.storage import join_path
@@ -97,9 +98,9 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
-def ddl(columns: dict[str, str]) -> str:
-    """``{name: type}`` as a schema string."""
-    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+def schema_of(columns: Mapping[str, str]) -> StructType:
+    """``{name: type}`` as a schema."""
+    return StructType.fromDDL(", ".join(f"{name} {sql_type}" for name, sql_type in columns.items()))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
