@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 from visitcast.features.visits import ATTRIBUTES
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.encoding import category_codes
-from visitcast.operators.kmeans import (
-    Centres,
-    centres_literal,
-    fit_centres,
-    squared_distance,
-    with_nearest_centre,
-)
+from visitcast.operators.kmeans import fit_centres, inertias, squared_distance, with_nearest_centre
 from visitcast.operators.lookup import attach, lookup
 from visitcast.operators.scaling import fit_scalings
 from visitcast.operators.sizing import local_table, pin
@@ -124,16 +118,8 @@ def elbow_curve(visits: DataFrame, most_clusters: int = CLUSTER_COUNT) -> DataFr
     _, points = _weighted_points(visits, by=())
     weighted = _evenly_weighted(points)
     steps = [partial(fit_centres, weighted, k, "weight") for k in range(1, most_clusters + 1)]
-    fits: list[Centres] = side_by_side(visits.sparkSession, steps)
-    costs = ", ".join(
-        f"array_min(transform({centres_literal(centres)}, c -> {squared_distance('point', 'c')}))"
-        for centres in fits
-    )
-    return (
-        points.selectExpr("visits", f"posexplode(array({costs})) AS (position, cost)")
-        .groupBy(F.expr("position + 1 AS k"))
-        .agg(*named({"row_count": "sum(visits)", "inertia": "sum(visits * cost)"}))
-    )
+    costs = inertias(points, side_by_side(visits.sparkSession, steps), "visits")
+    return costs.selectExpr("fit + 1 AS k", "weight AS row_count", "inertia")
 
 
 def _profiles(visits: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -22,11 +22,12 @@ from visitcast.features.cohorts import (
 )
 from visitcast.features.history import with_history, without_history
 from visitcast.features.scores import with_interaction_scores, with_risk_flags
-from visitcast.features.visits import HORIZONS, at_horizons
+from visitcast.features.visits import HORIZONS, at_horizons, stored_visits
 from visitcast.functions.times import instant
 from visitcast.operators.cleaning import zero_missing
 from visitcast.operators.sizing import pin
 from visitcast.session import side_by_side
+from visitcast.sources.storage import materialize
 
 KEY_COLUMNS = {
     "horizon": "int",
@@ -154,6 +155,12 @@ def model_table(rows: DataFrame, options: FeatureOptions) -> DataFrame:
     return zero_missing(rows.select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
 
 
+def horizon_features(feed: DataFrame, horizon: int, options: FeatureOptions = RULE_COHORTS) -> DataFrame:
+    """One horizon's :func:`model_table` as a scratch table, for studies that keep no features."""
+    rows, _ = build_features(stored_visits(feed), [horizon], options)
+    return materialize(model_table(rows, options))
+
+
 def _with_own_history(rows: DataFrame, past: DataFrame, options: FeatureOptions) -> DataFrame:
     return with_history(rows, past) if options.use_history else without_history(rows)
 

@@ -14,6 +14,7 @@ from visitcast.sources.tables import require_columns
 
 # The days ahead of an appointment at which a no-show is predicted.
 HORIZONS = (7, 5, 3, 1)
+WEEK_AHEAD = 7
 
 # The day that jobs take for today unless they are given another; no job reads the real clock.
 TODAY = date(2024, 3, 18)

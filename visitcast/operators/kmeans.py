@@ -1,6 +1,7 @@
 """K-means on an array column ``point``: fitted by Spark ML, applied as a plain formula."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,9 +9,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import computed_once
+from visitcast.functions.formulas import computed_once, named
 from visitcast.functions.numbers import double_literal
-from visitcast.session import SEED
+from visitcast.session import SEED, side_by_side
 
 type Centres = list[list[float]]
 
@@ -25,7 +26,7 @@ def fit_centres(points: DataFrame, k: int, weight: str | None = None, seed: int
         array_to_vector("point").alias("features"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    few = _few_distinct(points, k)
+    few = few_distinct(points, k)
     if few is not None:
         return few
     if k == 1:
@@ -46,6 +47,25 @@ def fit_centres(points: DataFrame, k: int, weight: str | None = None, seed: int
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
+def best_centres(points: DataFrame, k: int, weight: str | None = None, starts: int = 4) -> Centres:
+    """Of several runs of :func:`fit_centres` from different starts, the one with the least inertia."""
+    runs = [partial(fit_centres, points, k, weight, SEED + start * _ATTEMPTS) for start in range(starts)]
+    fits = side_by_side(points.sparkSession, runs)
+    costs = {row.fit: row.inertia for row in inertias(points, fits, weight).collect()}
+    return fits[min(range(starts), key=lambda fit: round(costs.get(fit, 0), 6))]
+
+
+def inertias(points: DataFrame, fits: Sequence[Centres], weight: str | None = None) -> DataFrame:
+    """Per ``fit``, counted from 0: the points' total weight and summed squared distance to a centre."""
+    distance = squared_distance("point", "centre")
+    costs = ", ".join(f"array_min(transform({centres_literal(fit)}, centre -> {distance}))" for fit in fits)
+    return (
+        points.selectExpr(f"{weight or 1} AS weight", f"posexplode(array({costs})) AS (fit, cost)")
+        .groupBy("fit")
+        .agg(*named({"weight": "sum(weight)", "inertia": "sum(weight * cost)"}))
+    )
+
+
 def centres_literal(centres: Sequence[Sequence[float]]) -> str:
     """Centres as a formula."""
     arrays = (f"array({', '.join(map(double_literal, centre))})" for centre in centres)
@@ -64,7 +84,7 @@ def with_nearest_centre(points: DataFrame, centres: str) -> DataFrame:
     return computed_once(points, "_nearest", nearest).select(*points.columns, "_nearest.*")
 
 
-def _few_distinct(points: DataFrame, k: int) -> Centres | None:
+def few_distinct(points: DataFrame, k: int) -> Centres | None:
     """The distinct points if they are at most ``k``. The first rows nearly always show otherwise."""
     coordinates = points.select("point")
     if len({tuple(row.point) for row in coordinates.take(100 * k)}) > k:
