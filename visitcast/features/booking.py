@@ -14,23 +14,21 @@ log = logging.getLogger(__name__)
 
 AGE_GROUPS = ("very_young", "young", "middle", "senior", "elderly")
 
-_CLOCK = {
-    "scheduled_hour": "hour(scheduled_ts)",
-    "scheduled_day_of_week": "weekday(scheduled_ts)",
-    "appointment_hour": "hour(appointment_ts)",
-    "appointment_day_of_week": "weekday(appointment_ts)",
-    "appointment_season": season("appointment_ts"),
-}
-_SLOT = {
-    "is_weekend_appointment": flag("appointment_day_of_week >= 5"),
-    "is_morning_appointment": flag("appointment_hour < 12"),
-    "is_rush_hour_appointment": flag("appointment_hour IN (8, 9, 10, 16, 17, 18)"),
-}
-_LEAD = {
+IS_WEEKEND = "appointment_day_of_week >= 5"
+IS_MORNING = "appointment_hour < 12"
+IS_RUSH_HOUR = "appointment_hour IN (8, 9, 10, 16, 17, 18)"
+
+_TIMING = {
     "days_until_appointment": "int(floor(lead_time))",
     "lead_time_squared": "lead_time * lead_time",
-}
-_REMINDER = {
+    "scheduled_hour": "hour(scheduled_ts)",
+    "scheduled_day_of_week": "weekday(scheduled_ts)",
+    "appointment_hour": "appointment_hour",
+    "appointment_day_of_week": "appointment_day_of_week",
+    "appointment_season": season("appointment_month"),
+    "is_weekend_appointment": flag(IS_WEEKEND),
+    "is_morning_appointment": flag(IS_MORNING),
+    "is_rush_hour_appointment": flag(IS_RUSH_HOUR),
     "late_sms": flag("lead_time < 2 AND sms_received = 1"),
     "sms_lead_time": "sms_received * lead_time",
 }
@@ -44,22 +42,17 @@ _HEALTH = {
     + flag("is_weekend_appointment = 0 AND is_rush_hour_appointment = 0"),
 }
 
-TIMING_COLUMNS = ("lead_time", *_LEAD, *_CLOCK, *_SLOT, *_REMINDER)
+TIMING_COLUMNS = ("lead_time", *_TIMING)
 HEALTH_COLUMNS = tuple(_HEALTH)
 
 
-def with_calendar_features(visits: DataFrame) -> DataFrame:
-    """Add hours, weekdays (Monday 0), the season and the weekend, morning and rush-hour flags."""
-    return derive(visits, _CLOCK, _SLOT)
-
-
-def with_timing_features(rows: DataFrame) -> DataFrame:
-    """Add the calendar, lead-time and reminder features to rows that have a ``lead_time``."""
-    return derive(rows, {**_CLOCK, **_LEAD, **_REMINDER}, _SLOT)
+def with_timing_features(visits: DataFrame) -> DataFrame:
+    """Add the lead-time, calendar and reminder features. Weekdays count from Monday as 0."""
+    return derive(visits, _TIMING)
 
 
 def with_health_features(rows: DataFrame) -> DataFrame:
-    """Add age, health and accessibility features to rows that have the calendar features."""
+    """Add age, health and accessibility features to rows that have the timing features."""
     return derive(rows, _HEALTH)
 
 

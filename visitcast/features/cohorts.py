@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.features.booking import with_calendar_features
-from visitcast.features.visits import LEAD_TIME, TIME_ORDER
+from visitcast.features.booking import IS_MORNING, IS_WEEKEND
+from visitcast.features.visits import TIME_ORDER
 from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import ratio
 from visitcast.operators.lookup import attach, lookup
 
 _AGE_AND_GENDER = "int(2 * least(greatest(age, 0) div 20, 4) + if(gender = 'M', 1, 0))"
-_MONTHLY_RATES = ", ".join(f"avg(if(month = {month}, label, NULL))" for month in range(1, 13))
+_MONTHLY_RATES = ", ".join(f"avg(if(appointment_month = {month}, label, NULL))" for month in range(1, 13))
 _PROFILE = {
     "cohort_size": "count(*)",
     "avg_noshow_rate": "avg(label)",
@@ -25,9 +25,9 @@ _HABITS = {
     "alcoholism_rate": "avg(alcoholism)",
     "avg_lead_time": "avg(lead_time)",
     "lead_time_std": "stddev_samp(lead_time)",
-    "weekend_noshow_rate": "coalesce(avg(if(is_weekend_appointment = 1, label, NULL)), 0D)",
-    "morning_noshow_rate": "coalesce(avg(if(is_morning_appointment = 1, label, NULL)), 0D)",
-    "afternoon_noshow_rate": "coalesce(avg(if(is_morning_appointment = 0, label, NULL)), 0D)",
+    "weekend_noshow_rate": f"coalesce(avg(if({IS_WEEKEND}, label, NULL)), 0D)",
+    "morning_noshow_rate": f"coalesce(avg(if({IS_MORNING}, label, NULL)), 0D)",
+    "afternoon_noshow_rate": f"coalesce(avg(if({IS_MORNING}, NULL, label)), 0D)",
     "seasonal_noshow_rate": f"array_compact(array({_MONTHLY_RATES}))",
     "sms_response_rate": "coalesce(avg(if(sms_received = 1, 1 - label, NULL)), 0.5D)",
 }
@@ -61,10 +61,7 @@ def cohort_profiles(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     ``seasonal_noshow_rate`` weighs every occupied month alike, and ``common_gender`` goes to the
     lowest value on ties.
     """
-    timed = derive(
-        with_calendar_features(rows), {"lead_time": LEAD_TIME, "month": "month(appointment_ts)"}
-    )
-    figures = timed.groupBy(*by).agg(*named({**_PROFILE, **_HABITS}))
+    figures = rows.groupBy(*by).agg(*named({**_PROFILE, **_HABITS}))
     genders = (
         rows.where("gender IS NOT NULL")
         .groupBy(*by, "gender")

@@ -12,43 +12,39 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.features.visits import LEAD_TIME
+from visitcast.features.booking import IS_MORNING, IS_RUSH_HOUR, IS_WEEKEND
 from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag, ratio
-from visitcast.functions.times import days_before, instant, season, whole_days_between
+from visitcast.functions.times import MICROS_PER_DAY, instant, season, whole_days_between
 from visitcast.operators.lookup import attach, lookup
-from visitcast.operators.slices import Slices
+from visitcast.operators.slices import Slices, maxima, minima, sums
 
 DAYS_WITHOUT_HISTORY = 365
 UNKNOWN_SMS_RESPONSE = 0.5
 LAST_VISITS = (3, 5)
 _SEASONS = (1, 2, 3, 4)
 
-_PATIENT = ("horizon", "patient_id")
+_PATIENT = ("patient_id", "horizon")
 _VISIT_FACTS = (
     "label",
-    "appointment_ts",
     "lead_time",
     "sms_received",
     "appointment_hour",
     "appointment_day_of_week",
-    "appointment_season",
-    "is_weekend_appointment",
-    "is_morning_appointment",
-    "is_rush_hour_appointment",
+    "appointment_month",
 )
 _TIME_SLOTS = {
-    "weekend": "is_weekend_appointment = 1",
-    "morning": "is_morning_appointment = 1",
-    "afternoon": "is_morning_appointment = 0",
-    "peak_hour": "is_rush_hour_appointment = 1",
-    "off_peak": "is_rush_hour_appointment = 0",
+    "weekend": IS_WEEKEND,
+    "morning": IS_MORNING,
+    "afternoon": f"NOT {IS_MORNING}",
+    "peak_hour": IS_RUSH_HOUR,
+    "off_peak": f"NOT {IS_RUSH_HOUR}",
 }
 _KINDS = {
     "all": "true",
     "sms": "sms_received = 1",
     **_TIME_SLOTS,
-    **{f"season{number}": f"appointment_season = {number}" for number in _SEASONS},
+    **{f"season{number}": f"{season('appointment_month')} = {number}" for number in _SEASONS},
 }
 
 
@@ -56,10 +52,14 @@ def _of_visits(formula: str, condition: str = "true") -> str:
     return f"if(_is_visit AND {condition}, {formula}, NULL)"
 
 
+def _amount(formula: str, condition: str = "true") -> str:
+    return f"if(_is_visit AND {condition}, {formula}, 0)"
+
+
 def _moments(name: str, formula: str) -> dict[str, str]:
     return {
-        f"_{name}_sum": _of_visits(formula),
-        f"_{name}_squares": _of_visits(f"({formula}) * ({formula})"),
+        f"_{name}_sum": _amount(formula),
+        f"_{name}_squares": _amount(f"({formula}) * ({formula})"),
     }
 
 
@@ -80,18 +80,18 @@ def _rate_of_last(count: int) -> str:
 
 
 _COUNTS = {
-    **{f"_{kind}_visits": _of_visits("1", test) for kind, test in _KINDS.items()},
-    **{f"_{kind}_missed": _of_visits("label", test) for kind, test in _KINDS.items()},
-    "_same_instant": _of_visits("1", "lead_time = 0"),
-    "_after_the_fact": _of_visits("1", "lead_time < 0"),
+    **{f"_{kind}_visits": _amount("1", test) for kind, test in _KINDS.items()},
+    **{f"_{kind}_missed": _amount("label", test) for kind, test in _KINDS.items()},
+    "_same_instant": _amount("1", "lead_time = 0"),
+    "_after_the_fact": _amount("1", "lead_time < 0"),
     **_moments("hour", "appointment_hour"),
     **_moments("weekday", "appointment_day_of_week"),
 }
 _EARLIEST = {
-    "_first_ts": _of_visits("appointment_ts"),
-    "_first": _of_visits("struct(appointment_ts, appointment_id, lead_time)"),
+    "_first_moment": _of_visits("_moment"),
+    "_first": _of_visits("struct(_moment, appointment_id, lead_time)"),
 }
-_LATEST = {"_last_ts": _of_visits("appointment_ts")}
+_LATEST = {"_last_moment": _of_visits("_moment")}
 
 # Lead times are summed as offsets from the patient's first, so equal ones give a deviation of
 # exactly 0 instead of rounding noise.
@@ -123,10 +123,10 @@ OUTCOMES = {
 }
 RECENCY = {
     "days_since_last_appointment": (
-        f"coalesce({whole_days_between('_last_ts', 'prediction_ts')}, {DAYS_WITHOUT_HISTORY})"
+        f"coalesce(int((_moment - _last_moment) div {MICROS_PER_DAY}), {DAYS_WITHOUT_HISTORY})"
     ),
     "appointment_frequency": (
-        f"_all_visits / greatest({whole_days_between('_first_ts', '_last_ts')} / 30D, 1D)"
+        f"_all_visits / greatest(((_last_moment - _first_moment) div {MICROS_PER_DAY}) / 30D, 1D)"
     ),
 }
 BOOKING_HABITS = {
@@ -177,13 +177,16 @@ _RECENT_COUNTS = {
 def with_history(rows: DataFrame, visits: DataFrame | None = None) -> DataFrame:
     """Add each row's history features; rates are null where there is no history.
 
-    ``rows`` and ``visits`` are horizon rows with timing features. The history is drawn from
+    ``rows`` and ``visits`` are horizon rows. The history is drawn from
     ``visits``, by default the rows themselves.
     """
-    predictions = derive(rows, {"_moment": "prediction_ts"})
+    predictions = derive(rows, {"_moment": _days_ahead("horizon")})
     timeline = _timeline(predictions, rows if visits is None else visits, _VISIT_FACTS)
-    totals = timeline.running(_COUNTS, _EARLIEST, _LATEST).running(_LEAD_MOMENTS, maxima=_MARKS)
-    return _read_totals(totals.rows.where("NOT _is_visit"), rows.columns)
+    totals = timeline.running(
+        sums(**_COUNTS) | minima(**_EARLIEST) | maxima(**_LATEST),
+        sums(**_LEAD_MOMENTS) | maxima(**_MARKS),
+    )
+    return _read_totals(totals.where("NOT _is_visit"), rows.columns)
 
 
 def without_history(rows: DataFrame) -> DataFrame:
@@ -194,7 +197,7 @@ def without_history(rows: DataFrame) -> DataFrame:
         **_EARLIEST,
         **_LATEST,
     }
-    return _read_totals(derive(rows, {"_is_visit": "false"}, nothing), rows.columns)
+    return _read_totals(derive(rows, {"_is_visit": "false", "_moment": "0L"}, nothing), rows.columns)
 
 
 def recent_counts(rows: DataFrame) -> DataFrame:
@@ -206,16 +209,16 @@ def recent_counts(rows: DataFrame) -> DataFrame:
     spans = sorted({0, *(days for days, _ in _RECENT_COUNTS.values())})
     readings = derive(
         rows.select(*_PATIENT, "appointment_id", "prediction_ts", F.explode(F.lit(spans)).alias("_back")),
-        {"_moment": days_before("prediction_ts", "_back")},
+        {"_moment": _days_ahead("horizon + _back")},
     )
     totals = _timeline(readings, rows, ("label", "sms_received")).running(
-        {name: _of_visits(amount) for name, (_, amount) in _RECENT_COUNTS.items()}
+        sums(**{name: _amount(amount) for name, (_, amount) in _RECENT_COUNTS.items()})
     )
     differences = {
         name: f"sum(CASE _back WHEN 0 THEN {name} WHEN {days} THEN -{name} END)"
         for name, (days, _) in _RECENT_COUNTS.items()
     }
-    read = totals.rows.where("NOT _is_visit")
+    read = totals.where("NOT _is_visit")
     return read.groupBy("horizon", "appointment_id").agg(*named(differences))
 
 
@@ -232,7 +235,7 @@ def patient_records(visits: DataFrame, today: date) -> DataFrame:
     A booking for the same instant counts as a rescheduling and one made after the fact as a
     cancellation. A frequent rescheduler has a higher share of the first than all patients together.
     """
-    past = derive(visits.where(f"appointment_ts < {instant(today)}"), {"lead_time": LEAD_TIME})
+    past = visits.where(f"appointment_ts < {instant(today)}")
     figures = {
         "total_appointments": "count(*)",
         "patient_noshow_rate": "avg(label)",
@@ -288,15 +291,19 @@ def patient_outcomes(visits: DataFrame) -> DataFrame:
     return totals.join(recent, "patient_id").select("patient_id", *overall, *rates, *streaks)
 
 
+def _days_ahead(days: str) -> str:
+    return f"appointment_micros - ({days}) * {MICROS_PER_DAY}"
+
+
 def _timeline(readings: DataFrame, visits: DataFrame, facts: tuple[str, ...]) -> Slices:
     """Readings and visits per patient in time order. At one ``_moment`` readings come first."""
     events = visits.selectExpr(
-        *_PATIENT, "appointment_id", *facts, "appointment_ts AS _moment", "true AS _is_visit"
+        *_PATIENT, "appointment_id", *facts, "appointment_micros AS _moment", "true AS _is_visit"
     )
     both = derive(readings, {"_is_visit": "false"}).unionByName(events, allowMissingColumns=True)
     return Slices.cut(both, _PATIENT, ["_moment", "_is_visit", "appointment_id"])
 
 
 def _read_totals(totals: DataFrame, columns: list[str]) -> DataFrame:
-    seasoned = derive(totals, {"season": season("prediction_ts")})
+    seasoned = derive(totals, {"season": season("month(prediction_ts)")})
     return seasoned.select(*columns, "season", *named(_FEATURES))

@@ -23,6 +23,7 @@ from visitcast.features.cohorts import (
 from visitcast.features.history import with_history, without_history
 from visitcast.features.scores import with_interaction_scores, with_risk_flags
 from visitcast.features.visits import HORIZONS, at_horizons, stored_visits
+from visitcast.functions.formulas import settled
 from visitcast.functions.times import instant
 from visitcast.operators.cleaning import zero_missing
 from visitcast.operators.sizing import pin
@@ -124,7 +125,7 @@ def build_features(
     visits: DataFrame, horizons: Sequence[int] = HORIZONS, options: FeatureOptions = LEARNED_CLUSTERS
 ) -> tuple[DataFrame, FeatureFit]:
     """All features of stored labelled visits, for all horizons in one plan, and their fit."""
-    rows = with_timing_features(at_horizons(visits, horizons))
+    rows = at_horizons(visits, horizons)
     known = rows.where(f"appointment_ts < {instant(options.fit_until)}") if options.fit_until else rows
 
     def fit_groups() -> tuple[PatientClusters | None, _Labeller, DataFrame]:
@@ -145,14 +146,14 @@ def features_for(
     appointments: DataFrame, visits: DataFrame, horizons: Sequence[int], fit: FeatureFit
 ) -> DataFrame:
     """Features of further appointments, such as upcoming ones, with ``visits`` as their history."""
-    rows, past = (with_timing_features(at_horizons(side, horizons)) for side in (appointments, visits))
+    rows, past = at_horizons(appointments, horizons), at_horizons(visits, horizons)
     with_group = _labeller(rows, fit.clusters)
     return _finish(with_group(_with_own_history(rows, past, fit.options)), fit)
 
 
 def model_table(rows: DataFrame, options: FeatureOptions) -> DataFrame:
     """Of all features, the keys and the 39 that the model uses, with 0 for what is missing."""
-    return zero_missing(rows.select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
+    return zero_missing(settled(rows).select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
 
 
 def horizon_features(feed: DataFrame, horizon: int, options: FeatureOptions = RULE_COHORTS) -> DataFrame:
@@ -173,6 +174,6 @@ def _finish(rows: DataFrame, fit: FeatureFit) -> DataFrame:
     group = fit.options.group
     if not fit.options.use_history:
         rows = with_first_cohort(rows, group)
-    rows = with_cohort_fill(rows, fit.profiles, group)
-    rows = with_health_features(with_tail_flags(rows, fit.tails))
+    rows = settled(with_cohort_fill(settled(rows), fit.profiles, group))
+    rows = with_health_features(with_timing_features(with_tail_flags(rows, fit.tails)))
     return with_interaction_scores(with_risk_flags(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.formulas import derive
-from visitcast.functions.times import days_before, days_between, instant
+from visitcast.functions.times import days_before, days_between, epoch_micros, instant
 from visitcast.operators.versions import last_per_key
 from visitcast.sources.storage import materialize
 from visitcast.sources.tables import require_columns
@@ -32,7 +32,14 @@ ATTRIBUTES = (
 )
 VISIT_KEYS = ("appointment_id", "patient_id", "scheduled_ts", "appointment_ts")
 
-LEAD_TIME = days_between("scheduled_ts", "appointment_ts")
+# Calendar arithmetic is costly, so it is done once per visit rather than per horizon and pass.
+_TIME_NUMBERS = {
+    "appointment_micros": epoch_micros("appointment_ts"),
+    "appointment_hour": "hour(appointment_ts)",
+    "appointment_day_of_week": "weekday(appointment_ts)",
+    "appointment_month": "month(appointment_ts)",
+    "lead_time": days_between("scheduled_ts", "appointment_ts"),
+}
 
 _DISPOSITION = """CASE
     WHEN patient_id IS NULL THEN 'no_patient'
@@ -61,8 +68,12 @@ def with_disposition(appointments: DataFrame) -> DataFrame:
 
 
 def only_visits(appointments: DataFrame) -> DataFrame:
-    """The rows that have a patient, both times and a clear outcome, with their ``label``."""
-    return with_disposition(appointments).where("disposition = 'visit'").drop("disposition")
+    """The rows that have a patient, both times and a clear outcome.
+
+    They get their ``label``, their ``lead_time`` in days and the appointment's hour, weekday, month
+    and microseconds since 1970.
+    """
+    return _only(appointments, "disposition = 'visit'")
 
 
 def labelled_visits(feed: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataFrame:
@@ -77,14 +88,16 @@ def stored_visits(feed: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> DataF
 
 
 def only_upcoming(appointments: DataFrame, today: date = TODAY) -> DataFrame:
-    """The rows without an outcome yet that have a patient and take place from ``today`` on."""
-    upcoming = f"disposition = 'open' AND appointment_ts >= {instant(today)}"
-    return with_disposition(appointments).where(upcoming).drop("disposition")
+    """Like :func:`only_visits`, for the rows without an outcome that take place from ``today`` on."""
+    return _only(appointments, f"disposition = 'open' AND appointment_ts >= {instant(today)}")
 
 
 def at_horizons(visits: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """One row per visit and ``horizon`` at whose ``prediction_ts`` it was already booked."""
     days = F.lit(list(dict.fromkeys(horizons))).cast("array<int>")
-    fanned = derive(visits, {"lead_time": LEAD_TIME}).withColumn("horizon", F.explode(days))
-    timed = derive(fanned, {"prediction_ts": days_before("appointment_ts", "horizon")})
-    return timed.where("scheduled_ts <= prediction_ts")
+    booked = visits.withColumn("horizon", F.explode(days)).where("lead_time >= horizon")
+    return derive(booked, {"prediction_ts": days_before("appointment_ts", "horizon")})
+
+
+def _only(appointments: DataFrame, condition: str) -> DataFrame:
+    return derive(with_disposition(appointments).where(condition).drop("disposition"), _TIME_NUMBERS)

@@ -62,4 +62,4 @@ def assign_split_slots(
 
 def _ranked_in_clinic(rows: DataFrame, score: str, row_id: str) -> DataFrame:
     falling = Slices.cut(derive(rows, {"falling": f"-{score}"}), ["clinic_id"], ["falling", row_id])
-    return derive(falling.numbered("slot_rank", start=1).rows, {"slot_rank": "int(slot_rank)"}).drop("falling")
+    return derive(falling.numbered("slot_rank", start=1), {"slot_rank": "int(slot_rank)"}).drop("falling")

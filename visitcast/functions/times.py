@@ -54,9 +54,9 @@ def from_epoch_micros(micros: str) -> str:
     return f"({_EPOCH} + ({micros}) * {_MICROSECOND})"
 
 
-def season(moment: str) -> str:
-    """1 for December to February, 2 for March to May, 3 for June to August, else 4."""
-    return f"int(month({moment}) % 12 div 3 + 1)"
+def season(month: str) -> str:
+    """1 for the months December to February, 2 for March to May, 3 for June to August, else 4."""
+    return f"int({month} % 12 div 3 + 1)"
 
 
 def week_start(moment: str, sunday_first: bool = False) -> str:

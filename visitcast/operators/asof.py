@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.formulas import derive
-from visitcast.operators.slices import Slices
+from visitcast.operators.slices import Slices, maxima
 
 
 def join_as_of(
@@ -33,5 +33,5 @@ def join_as_of(
     )
     readings = derive(rows, {"_moment": row_time, "_is_row": "true", "_id": row_id})
     timeline = readings.unionByName(events, allowMissingColumns=True)
-    newest = Slices.cut(timeline, on, ["_moment", "_is_row", "_id"]).running(maxima={"_newest": "_entry"})
-    return newest.rows.where("_is_row").select(*rows.columns, f"_newest.{entry_id}")
+    newest = Slices.cut(timeline, on, ["_moment", "_is_row", "_id"]).running(maxima(_newest="_entry"))
+    return newest.where("_is_row").select(*rows.columns, f"_newest.{entry_id}")

@@ -22,7 +22,7 @@ def category_codes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Data
         .groupBy(*by, column)
         .agg(F.count("*").alias("row_count"))
     )
-    return derive(Slices.cut(values, by, [column]).numbered("code").rows, {"code": "int(code)"})
+    return derive(Slices.cut(values, by, [column]).numbered("code"), {"code": "int(code)"})
 
 
 def with_frequency(rows: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:

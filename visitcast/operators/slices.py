@@ -1,32 +1,46 @@
 """Running totals, positions and order statistics over groups of any size.
 
-A window puts a whole group into one task. Here the rows are first cut, by their sort key, into
-slices of about equal size, so that a large group spans many slices. Windows run within a slice,
-and a table with one row per slice carries the totals of earlier slices forward. The cut points come
-from a sample; they decide only how the work is balanced, never a result.
+A window puts a whole group into one task. Here each large group is first cut, by its sort key, into
+slices of about equal size. Windows run within a slice, and one extra row at the head of each slice
+carries in the totals of the slices before it. The cut points come from a sample; they decide only
+how the work is balanced, never a result.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from visitcast.functions.formulas import computed_once, derive, named, quoted
 from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
 MAX_SLICES = 32_768
-MIN_SLICE_ROWS = 1_000
-_SLICES_PER_TASK = 4
+MIN_SLICE_ROWS = 16_384
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 32
 
-# How a slice's own running value combines with the one carried into it.
-_MERGE = {
-    "sum": "coalesce({own}, 0) + coalesce({carried}, 0)",
-    "min": "least({own}, {carried})",
-    "max": "greatest({own}, {carried})",
-}
+# Running aggregates as ``{name: (function, formula)}``, the function being sum, min or max.
+type Totals = Mapping[str, tuple[str, str]]
+
+
+def sums(**formulas: str) -> dict[str, tuple[str, str]]:
+    """Running sums, for :meth:`Slices.running`."""
+    return {name: ("sum", formula) for name, formula in formulas.items()}
+
+
+def minima(**formulas: str) -> dict[str, tuple[str, str]]:
+    """Running minima, for :meth:`Slices.running`."""
+    return {name: ("min", formula) for name, formula in formulas.items()}
+
+
+def maxima(**formulas: str) -> dict[str, tuple[str, str]]:
+    """Running maxima, for :meth:`Slices.running`."""
+    return {name: ("max", formula) for name, formula in formulas.items()}
 
 
 @dataclass(frozen=True)
@@ -34,76 +48,41 @@ class Slices:
     """Rows in groups ``by``, sorted ascending by ``order``, which must tell a group's rows apart."""
 
     sliced: DataFrame
-    by: tuple[str, ...]
-    order: tuple[str, ...]
-    is_cut: bool
+    by: Sequence[str]
+    order: Sequence[str]
+    has_large_groups: bool
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slices":
         """Slice rows. They are scanned several times, so pass stored rows or a cheap view of them."""
-        total = rows.count()
-        count = min(
-            MAX_SLICES, _SLICES_PER_TASK * task_count(rows.sparkSession), total // MIN_SLICE_ROWS
+        group, key = f"xxhash64({_listed(by) or 0})", [*by, *order]
+        starts = _slice_starts(rows.select(*key, *named({"_group": group})), key)
+        if starts is None:
+            return cls(derive(rows, {"_is_large": "false", "_slice": "0"}), by, order, False)
+
+        large_groups = ", ".join(f"{hashed}L" for hashed in starts["_group"].unique().to_pylist())
+        marked = derive(
+            rows,
+            {"_is_large": f"{group} IN ({large_groups})"},
+            {"_key": f"if(_is_large, struct({_listed(key)}), NULL)"},
         )
-        if count < 2:
-            return cls(rows.withColumn("_slice", F.lit(0)), tuple(by), tuple(order), False)
-
-        keyed = rows.withColumn("_key", F.struct(*by, *order))
-        sample = keyed.select("_key").sample(min(1.0, count * _SAMPLES_PER_SLICE / total), SEED)
-        every_nth = f"(key, i) -> i > 0 AND i % ceil(size(keys) / {count}) = 0"
-        starts = pin(
-            sample.selectExpr("sort_array(collect_set(_key)) AS keys").selectExpr(
-                f"filter(keys, {every_nth}) AS starts"
-            )
-        ).scalar()
-        sliced = with_interval(keyed, "_key", starts, count - 1, "_slice")
-        sliced = sliced.withColumn("_next_start", F.get(starts, F.col("_slice")))
-        return cls(sliced.drop("_key"), tuple(by), tuple(order), True)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with all columns added so far."""
-        return self.sliced.drop("_slice", "_next_start")
-
-    def subgroups(self) -> "Slices":
-        """The same slices, with the first sort column counted as part of the group."""
-        return replace(self, by=(*self.by, self.order[0]), order=self.order[1:])
-
-    def running(
-        self,
-        sums: Mapping[str, str] | None = None,
-        minima: Mapping[str, str] | None = None,
-        maxima: Mapping[str, str] | None = None,
-    ) -> "Slices":
-        """Add aggregates, given as ``{name: formula}``, over a group's rows up to the current one.
-
-        Calls can be chained, a later one using the columns of an earlier one; they share one
-        shuffle and one sort.
+        sliced = with_edges_reached(marked, "_slice", "_key", _as_array(starts, rows.select(*key)), len(starts))
+        return cls(sliced.drop("_key"), by, order, True)
+
+    def running(self, *layers: Totals) -> DataFrame:
+        """Add aggregates over a group's rows up to the current one.
+
+        A later layer may use the columns of an earlier one. All share one shuffle and one sort.
         """
-        measures = [
-            (name, function, formula)
-            for function, formulas in (("sum", sums), ("min", minima), ("max", maxima))
-            for name, formula in (formulas or {}).items()
-        ]
-        in_slice = _so_far([*self.by, "_slice"], self.order)
-        own = derive(
-            self.sliced, {name: f"{how}({formula}) {in_slice}" for name, how, formula in measures}
-        )
-        carried = {name: "NULL" for name, _, _ in measures}
-        if self.is_cut:
-            carried = {name: f"_carried.{quoted(name)}" for name in carried}
-            here = own.withColumn("_place", F.struct(*self.by, "_slice"))
-            own = here.join(F.broadcast(self._carried(measures)), "_place", "left")
-        merged = {
-            name: _MERGE[how].format(own=quoted(name), carried=carried[name])
-            for name, how, _ in measures
-        }
-        return replace(self, sliced=derive(own, merged).drop("_place", "_carried"))
+        heads = None
+        for depth in range(len(layers) if self.has_large_groups else 0):
+            large = self._scan(self.sliced.where("_is_large"), heads, layers[:depth])
+            heads = pin(self._carried_in(large, layers[: depth + 1]))
+        return self._scan(self.sliced, heads, layers).drop("_is_large", "_slice")
 
-    def numbered(self, name: str, start: int = 0) -> "Slices":
+    def numbered(self, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its group, counted from ``start``."""
-        counted = self.running(sums={name: "1"})
-        return replace(self, sliced=derive(counted.sliced, {name: f"{quoted(name)} + {start - 1}"}))
+        return derive(self.running(sums(**{name: "1"})), {name: f"{quoted(name)} + {start - 1}"})
 
     def at_places(self, places: Mapping[str, str]) -> DataFrame:
         """Per group, ``group_size`` and the ``order`` values found at the wanted places.
@@ -111,21 +90,23 @@ class Slices:
         Each place, counted from 0, is a formula of ``group_size``. It becomes a struct column, null
         if the place lies outside the group. Only slices that hold a wanted place are sorted.
         """
-        here = F.struct(*self.by, "_slice").alias("_place")
         group = f"PARTITION BY {_listed(self.by)}" if self.by else ""
-        extents = derive(
-            self.sliced.groupBy(*self.by, "_slice").count(),
-            {
-                "group_size": f"sum(count) OVER ({group})",
-                "_before": f"sum(count) {_so_far(self.by, ['_slice'])} - count",
-            },
-        )
-        holds = " OR ".join(f"({at}) - _before BETWEEN 0 AND count - 1" for at in places.values())
-        wanted = broadcast_if_tiny(pin(extents.where(holds).select(here, "group_size", "_before")))
-        numbered = derive(
-            self.sliced.select(*self.by, *self.order, here).join(wanted, "_place"),
-            {"_at": f"_before - 1 + row_number() {_so_far(['_place'], self.order)}"},
-        )
+        here = F.struct(*self.by, "_slice").alias("_place")
+        rows = self.sliced.select(*self.by, *self.order, "_slice")
+        if self.has_large_groups:
+            extents = derive(
+                rows.groupBy(*self.by, "_slice").count(),
+                {
+                    "group_size": f"sum(count) OVER ({group})",
+                    "_before": f"sum(count) OVER ({group} ORDER BY _slice) - count",
+                },
+            )
+            holds = " OR ".join(f"({at}) - _before BETWEEN 0 AND count - 1" for at in places.values())
+            wanted = pin(extents.where(holds).select(here, "group_size", "_before"))
+            rows = rows.select("*", here).join(broadcast_if_tiny(wanted), "_place").drop("_place")
+        else:
+            rows = derive(rows, {"group_size": f"count(*) OVER ({group})", "_before": "0"})
+        numbered = derive(rows, {"_at": f"_before - 1 + row_number() {self._so_far(self.order)}"})
         found = {
             name: f"max(if(_at = {at}, struct({_listed(self.order)}), NULL))"
             for name, at in places.items()
@@ -133,41 +114,80 @@ class Slices:
         hits = numbered.where(f"_at IN ({', '.join(places.values())})")
         return hits.groupBy(*self.by, "group_size").agg(*named(found))
 
-    def _carried(self, measures: list[tuple[str, str, str]]) -> DataFrame:
-        """What each slice inherits. Only one group runs over each cut, so rows < ``MAX_SLICES``."""
-        same_group = (f"_next_start.{key} <=> {key}" for key in map(quoted, self.by))
-        totals = (
-            self.sliced.where(" AND ".join(["_next_start IS NOT NULL", *same_group]))
-            .groupBy(*self.by, "_slice")
-            .agg(*named({name: f"{how}({formula})" for name, how, formula in measures}))
-        )
-        earlier = _so_far(self.by, ["_slice"])
-        passed_on = derive(
-            totals,
-            {name: f"{how}({quoted(name)}) {earlier}" for name, how, _ in measures},
-            {"_slice": "_slice + 1"},
-        )
-        return passed_on.select(
-            F.struct(*self.by, "_slice").alias("_place"),
-            F.struct(*(name for name, _, _ in measures)).alias("_carried"),
-        )
+    def _scan(self, rows: DataFrame, heads: DataFrame | None, layers: Sequence[Totals]) -> DataFrame:
+        """The rows with the running aggregates of their slice, started from the slice's head row."""
+        if not layers:
+            return rows
+        order, amount = self.order, "{formula}"
+        if heads is not None:
+            rows = derive(rows.unionByName(heads, allowMissingColumns=True), {"_is_row": "_head IS NULL"})
+            order, amount = ["_is_row", *order], "if(_is_row, {formula}, _head.{name})"
+        # Sorting ahead of the windows keeps their many inputs out of the shuffle and the sort.
+        rows = rows.repartition(*self.by, "_slice").sortWithinPartitions(*self.by, "_slice", *order)
+        for layer in layers:
+            totals = {
+                name: f"{function}({amount.format(formula=formula, name=quoted(name))}) {self._so_far(order)}"
+                for name, (function, formula) in layer.items()
+            }
+            rows = derive(rows, totals)
+        return rows if heads is None else rows.where("_is_row").drop("_is_row", "_head")
+
+    def _carried_in(self, large: DataFrame, layers: Sequence[Totals]) -> DataFrame:
+        """The head row of each slice of a large group: the totals of the group's earlier slices."""
+        totals = {name: total for layer in layers for name, total in layer.items()}
+        group = f"PARTITION BY {_listed(self.by)}" if self.by else ""
+        earlier = f"OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        own = {name: f"{function}({formula})" for name, (function, formula) in totals.items()}
+        carried = {name: f"{function}({quoted(name)}) {earlier}" for name, (function, _) in totals.items()}
+        per_slice = derive(large.groupBy(*self.by, "_slice").agg(*named(own)), carried)
+        return per_slice.select(*self.by, "_slice", F.struct(*totals).alias("_head"))
+
+    def _so_far(self, order: Sequence[str]) -> str:
+        in_slice = _listed([*self.by, "_slice"])
+        return f"OVER (PARTITION BY {in_slice} ORDER BY {_listed(order)} ROWS UNBOUNDED PRECEDING)"
+
 
+def with_edges_reached(rows: DataFrame, name: str, value: str, edges: Column, most_edges: int) -> DataFrame:
+    """Add the number of sorted ``edges`` at or below ``value``; 0 for null.
 
-def with_interval(rows: DataFrame, value: str, edges: Column, most_edges: int, name: str) -> DataFrame:
-    """Add the number of sorted ``edges`` at or below ``value``, found by binary search."""
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
+    This is a binary search with one projection per step, which unlike a lambda is compiled.
+    """
+    found, wanted = F.lit(0), F.col(value)
     for power in reversed(range(most_edges.bit_length())):
-        step = 1 << power
-        reached = F.get(edges, found + (step - 1)) <= F.col(value)
-        rows = rows.withColumn(name, F.when(reached, found + step).otherwise(found))
+        further = found + (1 << power)
+        rows = rows.withColumn(name, F.when(wanted >= F.try_element_at(edges, further), further).otherwise(found))
+        found = F.col(name)
     return computed_once(rows, name, found)
 
 
-def _listed(columns: Sequence[str]) -> str:
-    return ", ".join(map(quoted, columns))
+def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:
+    """The sorted keys at which a large ``_group`` is cut; ``None`` if there is no such group.
+
+    The sample has about ``_SAMPLES_PER_SLICE`` rows for each of at most ``MAX_SLICES`` slices.
+    """
+    total = keys.count()
+    count = min(MAX_SLICES, _SLICES_PER_TASK * task_count(keys.sparkSession), total // MIN_SLICE_ROWS)
+    if count < 2:
+        return None
+    stride = min(_SAMPLES_PER_SLICE, total // count)
+    sample = keys.sample(count * stride / total, SEED).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in key], null_placement="at_start")
+    _, firsts, sizes = np.unique(sample["_group"], return_index=True, return_counts=True)
+    large = sizes >= 2 * stride
+    cuts = [
+        np.linspace(first, first + size, size // stride, endpoint=False, dtype=int)[1:]
+        for first, size in zip(firsts[large], sizes[large], strict=True)
+    ]
+    return sample.take(np.sort(np.concatenate(cuts))) if cuts else None
+
 
+def _as_array(table: pa.Table, like: DataFrame) -> Column:
+    """A table as one array of structs. As a subquery, it is not spelled out wherever it is used."""
+    structs = table.select(like.columns).to_struct_array().combine_chunks()
+    listed = pa.table({"listed": pa.ListArray.from_arrays([0, len(table)], structs)})
+    schema = StructType().add("listed", ArrayType(like.schema))
+    return like.sparkSession.createDataFrame(listed, schema).scalar()
 
-def _so_far(by: Sequence[str], order: Sequence[str]) -> str:
-    group = f"PARTITION BY {_listed(by)}" if by else ""
-    return f"OVER ({group} ORDER BY {_listed(order)} ROWS UNBOUNDED PRECEDING)"
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(map(quoted, columns))

@@ -26,7 +26,7 @@ def horizon_timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, health and accessibility features of each visit."""
     visits = labelled_visits(read_table(spark, data_dir, "appointments"))
-    return booking.with_health_features(booking.with_calendar_features(visits)).select(
+    return booking.with_health_features(booking.with_timing_features(visits)).select(
         "appointment_id", "label", "age", "scholarship", "alcoholism", *booking.HEALTH_COLUMNS
     )
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.features import cohorts, history, scores
-from visitcast.features.booking import with_timing_features
 from visitcast.features.table import RULE_COHORTS, build_features
 from visitcast.features.visits import ATTRIBUTES, TODAY, at_horizons, stored_visits
 from visitcast.operators.sizing import pin
@@ -118,7 +117,7 @@ def _horizon_rows(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = ("sms_received",)
 ) -> DataFrame:
     visits = stored_visits(read_table(spark, data_dir, "appointments"), columns)
-    return with_timing_features(at_horizons(visits))
+    return at_horizons(visits)
 
 
 def _cohort_profiles(rows: DataFrame) -> DataFrame:
