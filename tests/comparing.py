@@ -1,4 +1,4 @@
-"""Comparing a job's result with its SQL statement."""
+"""Comparing a job's result with what plainer means give."""
 
 from pathlib import Path
 
@@ -45,6 +45,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result.toArrow(), run_sql(data_dir, statement))
 
 
+def roc_area_of(labels, scores) -> float:
+    """The share of no-show and show pairs that are ranked rightly, ties counting half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    shows, no_shows = np.sort(scores[labels == 0]), scores[labels == 1]
+    outranked = np.searchsorted(shows, no_shows, "left") + np.searchsorted(shows, no_shows, "right")
+    return outranked.sum() / (2 * len(shows) * len(no_shows))
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):
         return f"list of {_kind(data_type.value_type)}"

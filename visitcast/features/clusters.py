@@ -1,12 +1,11 @@
 """Clusters of similar patients, learned by k-means from eight attributes of their visits.
 
 The attributes are small whole numbers, so billions of visits share some thousands of profiles.
-Visits are counted by profile once; fitting and measuring distances work on those counts.
+Visits are counted by profile once; scaling, fitting and measuring all work on those counts. Each
+horizon is clustered on its own.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,142 +13,107 @@ from pyspark.sql import functions as F
 from visitcast.features.visits import ATTRIBUTES
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.encoding import category_codes
-from visitcast.operators.kmeans import fit_centres, inertias, squared_distance, with_nearest_centre
+from visitcast.operators.kmeans import fit_kmeans, squared_distance, with_nearest_centre
 from visitcast.operators.lookup import attach, lookup
-from visitcast.operators.scaling import fit_scalings
 from visitcast.operators.sizing import local_table, pin
-from visitcast.session import side_by_side
-from visitcast.sources.storage import materialize
 
 CLUSTER_COUNT = 10
-SCALING_COLUMNS = {"means": "array<double>", "deviations": "array<double>"}
-CENTRE_COLUMNS = {"centres": "array<array<double>>"}
+CODE_COLUMNS = {"horizon": "int", "gender": "string", "gender_code": "int"}
+SCALING_COLUMNS = {"horizon": "int", "means": "array<double>", "deviations": "array<double>"}
+CENTRE_COLUMNS = {"horizon": "int", "centres": "array<array<double>>"}
 
+_HORIZON = ["horizon"]
 _AXES = tuple("gender_code" if name == "gender" else name for name in ATTRIBUTES)
-_POINT = ", ".join(
-    f"coalesce(({name} - means[{axis}]) / deviations[{axis}], 0D)" for axis, name in enumerate(_AXES)
-)
-_WEIGHT_SHARES = 20_000
-_POINTS_PER_TASK = 250_000
+
+
+def _per_axis(formula: str) -> str:
+    return f"array({', '.join(formula.format(x=name, axis=axis) for axis, name in enumerate(_AXES))})"
+
+
+_MEAN = "sum(double({x}) * visits) / sum(if({x} IS NULL, NULL, visits))"
+_MEAN_SQUARE = "sum(double({x}) * {x} * visits) / sum(if({x} IS NULL, NULL, visits))"
+_SCALING = {
+    "means": _per_axis(_MEAN),
+    "deviations": _per_axis(f"if(min({{x}}) < max({{x}}), sqrt({_MEAN_SQUARE} - pow({_MEAN}, 2)), 1)"),
+}
+_POINT = _per_axis("coalesce(try_divide({x} - means[{axis}], deviations[{axis}]), 0)")
+
+
+def count_profiles(rows: DataFrame) -> DataFrame:
+    """The number of ``visits`` per horizon and combination of attributes."""
+    return pin(rows.groupBy("horizon", *ATTRIBUTES).agg(F.count("*").alias("visits")))
+
+
+def with_profile_columns(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Give each row the further columns of its profile, such as ``cluster_id``."""
+    key = F.struct("horizon", *ATTRIBUTES).alias("_profile")
+    table = profiles.select("*", key).drop("horizon", "visits", *ATTRIBUTES)
+    return lookup(rows.select("*", key), table, ["_profile"], spread_by="appointment_id").drop("_profile")
 
 
 @dataclass(frozen=True)
 class ProfileSpace:
-    """Per group, how a profile becomes a point: gender is coded, all is scaled, null becomes 0."""
+    """How a profile becomes a point: gender is coded, everything is scaled, and null becomes 0."""
 
-    by: Sequence[str]
     gender_codes: DataFrame
     scaling: DataFrame
 
     @classmethod
-    def fit(cls, visits: DataFrame, by: Sequence[str] = ()) -> "ProfileSpace":
-        """Learn the codes and the scaling of each of a few groups, such as horizons."""
-        codes = pin(category_codes(visits, "gender", by).selectExpr(*by, "gender", "code AS gender_code"))
-        coded = lookup(visits, codes, [*by, "gender"], spread_by="appointment_id")
-        records = [
-            {**dict(zip(by, group, strict=True)), "means": fit.means, "deviations": fit.deviations}
-            for group, fit in fit_scalings(coded, _AXES, by).items()
-        ]
-        return cls(by, codes, _per_group(visits, by, records, SCALING_COLUMNS))
+    def fit(cls, profiles: DataFrame) -> "ProfileSpace":
+        """Learn each horizon's codes, means and population standard deviations."""
+        codes = category_codes(profiles, "gender", _HORIZON).withColumnRenamed("code", "gender_code")
+        codes = pin(codes.select(*CODE_COLUMNS))
+        return cls(codes, pin(_coded(profiles, codes).groupBy("horizon").agg(*named(_SCALING))))
 
     def with_point(self, profiles: DataFrame) -> DataFrame:
         """Add each profile's ``point``."""
-        coded = lookup(profiles, self.gender_codes, [*self.by, "gender"], spread_by="age")
-        scaled = derive(attach(coded, self.scaling, self.by), {"point": f"array({_POINT})"})
-        return scaled.select(*profiles.columns, "point")
+        scaled = attach(_coded(profiles, self.gender_codes), self.scaling, _HORIZON)
+        return scaled.select(*profiles.columns, *named({"point": _POINT}))
 
 
 @dataclass(frozen=True)
 class PatientClusters:
-    """A profile space and, per group, the cluster centres in it."""
+    """A profile space and each horizon's cluster centres in it."""
 
     space: ProfileSpace
     centres: DataFrame
 
     @classmethod
-    def fit(
-        cls, visits: DataFrame, by: Sequence[str] = (), k: int = CLUSTER_COUNT
-    ) -> "PatientClusters":
-        """Learn ``k`` clusters for each of a few groups; every visit weighs the same."""
-        spark = visits.sparkSession
-        space, points = _weighted_points(visits, by)
-
-        def fit_group(group: dict) -> dict:
-            members = points
-            for name, value in group.items():
-                members = members.where(F.col(name) == value)
-            return {**group, "centres": fit_centres(_evenly_weighted(members), k, "weight")}
-
-        groups = [{name: row[name] for name in by} for row in space.scaling.collect()]
-        records = side_by_side(spark, [partial(fit_group, group) for group in groups])
-        return cls(space, _per_group(visits, by, records, CENTRE_COLUMNS))
-
-    def labeller(self, visits: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A function that adds ``cluster_id`` to any rows whose profiles occur in ``visits``."""
-        return self._handing_out(self._nearest(visits), ["cluster_id"])
-
-    def assign_with_distance(self, visits: DataFrame) -> DataFrame:
+    def fit(cls, profiles: DataFrame, k: int = CLUSTER_COUNT) -> "PatientClusters":
+        """Learn ``k`` clusters for each horizon; every visit weighs the same."""
+        space = ProfileSpace.fit(profiles)
+        fits = fit_kmeans(pin(space.with_point(profiles)), [k], weight="visits", group="horizon")
+        records = [{"horizon": horizon, "centres": fit.centres} for (horizon, _), fit in fits.items()]
+        return cls(space, local_table(profiles.sparkSession, records, CENTRE_COLUMNS))
+
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add ``cluster_id``, the nearest centre, to profiles that need not be those of the fit."""
+        return pin(self._nearest(profiles).drop("point"))
+
+    def assign_with_distance(self, profiles: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``squared_distance`` to the mean of that cluster's visits."""
-        cluster = [*self.space.by, "cluster_id"]
-        profiles = pin(self._nearest(visits))
-        mean = ", ".join(f"sum(point[{axis}] * visits) / sum(visits)" for axis in range(len(_AXES)))
-        means = pin(profiles.groupBy(*cluster).agg(*named({"mean": f"array({mean})"})))
+        cluster, assigned = ["horizon", "cluster_id"], pin(self._nearest(profiles))
+        mean = _per_axis("sum(point[{axis}] * visits) / sum(visits)")
+        means = pin(assigned.groupBy(*cluster).agg(*named({"mean": mean})))
         distance = {"squared_distance": squared_distance("point", "mean")}
-        measured = derive(attach(profiles, means, cluster), distance)
-        return self._handing_out(measured, ["cluster_id", "squared_distance"])(visits)
-
-    def _nearest(self, visits: DataFrame) -> DataFrame:
-        points = self.space.with_point(_profiles(visits, self.space.by))
-        return with_nearest_centre(attach(points, self.centres, self.space.by), "centres").drop("centres")
-
-    def _handing_out(self, profiles: DataFrame, columns: list[str]) -> Callable[[DataFrame], DataFrame]:
-        key = F.struct(*self.space.by, *ATTRIBUTES).alias("_profile")
-        table = pin(profiles.select(key, *columns))
-
-        def hand_out(rows: DataFrame) -> DataFrame:
-            keyed = rows.select("*", key)
-            return lookup(keyed, table, ["_profile"], spread_by="appointment_id").drop("_profile")
-
-        return hand_out
-
-
-def elbow_curve(visits: DataFrame, most_clusters: int = CLUSTER_COUNT) -> DataFrame:
-    """For each ``k``, the ``inertia``: the visits' summed squared distance to the nearest centre."""
-    _, points = _weighted_points(visits, by=())
-    weighted = _evenly_weighted(points)
-    steps = [partial(fit_centres, weighted, k, "weight") for k in range(1, most_clusters + 1)]
-    costs = inertias(points, side_by_side(visits.sparkSession, steps), "visits")
-    return costs.selectExpr("fit + 1 AS k", "weight AS row_count", "inertia")
-
-
-def _profiles(visits: DataFrame, by: Sequence[str]) -> DataFrame:
-    return visits.groupBy(*by, *ATTRIBUTES).agg(F.count("*").alias("visits"))
-
-
-def _weighted_points(visits: DataFrame, by: Sequence[str]) -> tuple[ProfileSpace, DataFrame]:
-    space, profiles = side_by_side(
-        visits.sparkSession,
-        [partial(ProfileSpace.fit, visits, by), partial(materialize, _profiles(visits, by))],
-    )
-    return space, space.with_point(profiles)
+        return pin(derive(attach(assigned, means, cluster), distance).drop("point", "mean"))
 
+    def _nearest(self, profiles: DataFrame) -> DataFrame:
+        points = attach(self.space.with_point(profiles), self.centres, _HORIZON)
+        return with_nearest_centre(points, "centres").drop("centres")
 
-def _evenly_weighted(points: DataFrame) -> DataFrame:
-    """The points with heavy ones split into several lighter rows, in a repeatable order.
 
-    The cost to be minimised stays the same. But Spark ML draws its starting centres without regard
-    to weights, and would otherwise favour rare profiles.
-    """
-    count, total = points.agg(F.count("*"), F.sum("visits")).first()
-    split = derive(
-        points.select("point", "visits"),
-        {"parts": f"ceil(visits * {_WEIGHT_SHARES} / {total or 1})"},
-        {"part": "explode(sequence(1, parts))"},
-        {"weight": "visits / parts", "draw": "xxhash64(point, part)"},
-    )
-    shuffled = split.repartition(1 + count // _POINTS_PER_TASK, "draw").sortWithinPartitions("draw")
-    return materialize(shuffled.select("point", "weight"))
+def elbow_curves(profiles: DataFrame, most_clusters: int = CLUSTER_COUNT) -> DataFrame:
+    """Per horizon and ``k``, the ``inertia``: the visits' summed squared distance to the nearest centre."""
+    points = pin(ProfileSpace.fit(profiles).with_point(profiles))
+    fits = fit_kmeans(points, range(1, most_clusters + 1), weight="visits", group="horizon")
+    records = [
+        {"horizon": horizon, "k": k, "row_count": round(fit.weight), "inertia": fit.inertia}
+        for (horizon, k), fit in fits.items()
+    ]
+    columns = {"horizon": "int", "k": "int", "row_count": "bigint", "inertia": "double"}
+    return local_table(profiles.sparkSession, records, columns)
 
 
-def _per_group(visits: DataFrame, by: Sequence[str], records: list[dict], columns: dict[str, str]) -> DataFrame:
-    return local_table(visits.sparkSession, records, {**dict(visits.select(*by).dtypes), **columns})
+def _coded(profiles: DataFrame, gender_codes: DataFrame) -> DataFrame:
+    return lookup(profiles, gender_codes, ["horizon", "gender"], spread_by="age")

@@ -55,7 +55,7 @@ def with_rule_cohort(rows: DataFrame) -> DataFrame:
     return derive(rows, {"cohort": _AGE_AND_GENDER})
 
 
-def cohort_profiles(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def group_statistics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """The 15 statistics of each group of visits.
 
     ``seasonal_noshow_rate`` weighs every occupied month alike, and ``common_gender`` goes to the
@@ -73,21 +73,21 @@ def cohort_profiles(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return profiles.join(genders, list(by), "left").select(*by, *_PROFILE, "common_gender", *_HABITS)
 
 
-def with_cohort_fill(rows: DataFrame, profiles: DataFrame, cohort: str) -> DataFrame:
+def with_cohort_fill(rows: DataFrame, statistics: DataFrame, cohort: str) -> DataFrame:
     """Lean on the cohort where history is thin.
 
     Without an earlier visit a rate is the cohort's; with exactly one it is the mean of the
-    patient's and the cohort's. ``profiles`` has a row per horizon and ``cohort`` column value.
+    patient's and the cohort's. ``statistics`` has a row per horizon and ``cohort`` column value.
     """
     keys = ["horizon", cohort]
-    statistics = {f"_cohort_{name}": name for name in STAND_INS.values()}
+    renamed = {f"_cohort_{name}": name for name in STAND_INS.values()}
     filled = {}
     for own, statistic in STAND_INS.items():
         shared = f"_cohort_{statistic}"
         single = own if own in _NEVER_BLENDED else f"({own} + {shared}) / 2"
         filled[own] = f"CASE total_appointments WHEN 0 THEN {shared} WHEN 1 THEN {single} ELSE {own} END"
-    joined = attach(rows, profiles.select(*keys, *named(statistics)), keys)
-    return derive(joined, filled).drop(*statistics)
+    joined = attach(rows, statistics.select(*keys, *named(renamed)), keys)
+    return derive(joined, filled).drop(*renamed)
 
 
 def with_first_cohort(rows: DataFrame, cohort: str) -> DataFrame:

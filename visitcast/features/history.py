@@ -208,7 +208,7 @@ def recent_counts(rows: DataFrame) -> DataFrame:
     """
     spans = sorted({0, *(days for days, _ in _RECENT_COUNTS.values())})
     readings = derive(
-        rows.select(*_PATIENT, "appointment_id", "prediction_ts", F.explode(F.lit(spans)).alias("_back")),
+        rows.select(*_PATIENT, "appointment_id", "appointment_micros", F.explode(F.lit(spans)).alias("_back")),
         {"_moment": _days_ahead("horizon + _back")},
     )
     totals = _timeline(readings, rows, ("label", "sms_received")).running(

@@ -1,6 +1,6 @@
 """The feature table: 39 features and the label for each horizon and visit."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -13,9 +13,9 @@ from visitcast.features.booking import (
     with_tail_flags,
     with_timing_features,
 )
-from visitcast.features.clusters import PatientClusters
+from visitcast.features.clusters import PatientClusters, count_profiles, with_profile_columns
 from visitcast.features.cohorts import (
-    cohort_profiles,
+    group_statistics,
     with_cohort_fill,
     with_first_cohort,
     with_rule_cohort,
@@ -82,8 +82,6 @@ FEATURE_COLUMNS = {
 }
 FEATURES = tuple(FEATURE_COLUMNS)
 
-type _Labeller = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class FeatureOptions:
@@ -117,7 +115,7 @@ class FeatureFit:
 
     options: FeatureOptions
     tails: DataFrame
-    profiles: DataFrame
+    statistics: DataFrame
     clusters: PatientClusters | None
 
 
@@ -128,18 +126,21 @@ def build_features(
     rows = at_horizons(visits, horizons)
     known = rows.where(f"appointment_ts < {instant(options.fit_until)}") if options.fit_until else rows
 
-    def fit_groups() -> tuple[PatientClusters | None, _Labeller, DataFrame]:
-        clusters = PatientClusters.fit(known, ["horizon"]) if options.learned_clusters else None
-        with_group = _labeller(rows, clusters)
-        profiles = cohort_profiles(with_group(known), ["horizon", options.group])
-        return clusters, with_group, pin(profiles)
+    def fit_groups() -> tuple[PatientClusters | None, DataFrame | None, DataFrame]:
+        clusters = members = None
+        if options.learned_clusters:
+            profiles = count_profiles(rows)
+            clusters = PatientClusters.fit(count_profiles(known) if options.fit_until else profiles)
+            members = clusters.assign(profiles)
+        statistics = group_statistics(_with_group(known, members), ["horizon", options.group])
+        return clusters, members, pin(statistics)
 
-    history, tails, (clusters, with_group, profiles) = side_by_side(
+    history, tails, (clusters, members, statistics) = side_by_side(
         visits.sparkSession,
         [partial(_with_own_history, rows, rows, options), partial(lead_time_tails, known), fit_groups],
     )
-    fit = FeatureFit(options, tails, profiles, clusters)
-    return _finish(with_group(history), fit), fit
+    fit = FeatureFit(options, tails, statistics, clusters)
+    return _finish(_with_group(history, members), fit), fit
 
 
 def features_for(
@@ -147,8 +148,8 @@ def features_for(
 ) -> DataFrame:
     """Features of further appointments, such as upcoming ones, with ``visits`` as their history."""
     rows, past = at_horizons(appointments, horizons), at_horizons(visits, horizons)
-    with_group = _labeller(rows, fit.clusters)
-    return _finish(with_group(_with_own_history(rows, past, fit.options)), fit)
+    members = fit.clusters.assign(count_profiles(rows)) if fit.clusters else None
+    return _finish(_with_group(_with_own_history(rows, past, fit.options), members), fit)
 
 
 def model_table(rows: DataFrame, options: FeatureOptions) -> DataFrame:
@@ -166,14 +167,14 @@ def _with_own_history(rows: DataFrame, past: DataFrame, options: FeatureOptions)
     return with_history(rows, past) if options.use_history else without_history(rows)
 
 
-def _labeller(rows: DataFrame, clusters: PatientClusters | None) -> _Labeller:
-    return clusters.labeller(rows) if clusters else with_rule_cohort
+def _with_group(rows: DataFrame, cluster_members: DataFrame | None) -> DataFrame:
+    return with_rule_cohort(rows) if cluster_members is None else with_profile_columns(rows, cluster_members)
 
 
 def _finish(rows: DataFrame, fit: FeatureFit) -> DataFrame:
     group = fit.options.group
     if not fit.options.use_history:
         rows = with_first_cohort(rows, group)
-    rows = settled(with_cohort_fill(settled(rows), fit.profiles, group))
+    rows = settled(with_cohort_fill(settled(rows), fit.statistics, group))
     rows = with_health_features(with_timing_features(with_tail_flags(rows, fit.tails)))
     return with_interaction_scores(with_risk_flags(rows))

@@ -1,69 +1,73 @@
-"""K-means on an array column ``point``: fitted by Spark ML, applied as a plain formula."""
+"""Weighted k-means on an array column ``point``.
 
-from collections.abc import Sequence
-from functools import partial
+Starting centres are the best of several runs on a bounded sample (Bradley and Fayyad, 1998). Lloyd's
+steps over all points then finish in a few passes, which several fits share. Spark ML's ``KMeans`` is
+not used because it takes no starting centres, seeds without regard to weights and makes one start
+only, which on attributes with rare values often ends a quarter above the best cost.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import computed_once, named
+from visitcast.functions.formulas import computed_once, derive, named
 from visitcast.functions.numbers import double_literal
-from visitcast.session import SEED, side_by_side
-
-type Centres = list[list[float]]
-
-_MAX_ITERATIONS = 100
-_SETTLED_SHIFT = 1e-3
-_ATTEMPTS = 5
-
-
-def fit_centres(points: DataFrame, k: int, weight: str | None = None, seed: int = SEED) -> Centres:
-    """The ``k`` centres in sorted order; the distinct points themselves if there are no more."""
-    vectors = points.select(
-        array_to_vector("point").alias("features"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-    )
-    few = few_distinct(points, k)
-    if few is not None:
-        return few
-    if k == 1:
-        mean = Summarizer.mean(vectors.features, vectors.weight)
-        return [vectors.select(mean).first()[0].tolist()]
-    # A start can end with an unused centre; further attempts look harder for starting points.
-    for attempt in range(_ATTEMPTS):
-        model = KMeans(
-            k=k,
-            seed=seed + attempt,
-            initSteps=2 + attempt * k,
-            maxIter=_MAX_ITERATIONS,
-            tol=_SETTLED_SHIFT,
-            weightCol="weight",
-        ).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+from visitcast.operators.tiles import coordinates
+from visitcast.session import SEED
+
+# Task code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SAMPLE_POINTS = 4_000
+_STARTS = 8
+_DRAWS_PER_SEED = 4
+_MAX_STEPS = 100
+_SETTLED_GAIN = 1e-4
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Centres in sorted order, the total weight of the points and their summed squared distance."""
+
+    centres: list[list[float]]
+    weight: float
+    inertia: float
+
+
+def fit_kmeans(
+    points: DataFrame, ks: Sequence[int], weight: str = "1", group: str = "0", seed: int = SEED
+) -> dict[tuple[int, int], Clustering]:
+    """A clustering per ``(group, k)`` of stored points; ``weight`` and ``group`` are formulas.
+
+    There must be few groups, named by whole numbers. One with fewer than ``k`` distinct points gets
+    just those as centres.
+    """
+    points = points.select("point", *named({"weight": f"double({weight})", "group": f"bigint({group})"}))
+    moving = {
+        (name, k): _best_start(sample, weights, k, np.random.default_rng(seed))
+        for name, (sample, weights) in _samples(points, seed).items()
+        for k in ks
+    }
+    fits = {}
+    for _ in range(_MAX_STEPS):
+        if not moving:
             break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
-
-
-def best_centres(points: DataFrame, k: int, weight: str | None = None, starts: int = 4) -> Centres:
-    """Of several runs of :func:`fit_centres` from different starts, the one with the least inertia."""
-    runs = [partial(fit_centres, points, k, weight, SEED + start * _ATTEMPTS) for start in range(starts)]
-    fits = side_by_side(points.sparkSession, runs)
-    costs = {row.fit: row.inertia for row in inertias(points, fits, weight).collect()}
-    return fits[min(range(starts), key=lambda fit: round(costs.get(fit, 0), 6))]
-
-
-def inertias(points: DataFrame, fits: Sequence[Centres], weight: str | None = None) -> DataFrame:
-    """Per ``fit``, counted from 0: the points' total weight and summed squared distance to a centre."""
-    distance = squared_distance("point", "centre")
-    costs = ", ".join(f"array_min(transform({centres_literal(fit)}, centre -> {distance}))" for fit in fits)
-    return (
-        points.selectExpr(f"{weight or 1} AS weight", f"posexplode(array({costs})) AS (fit, cost)")
-        .groupBy("fit")
-        .agg(*named({"weight": "sum(weight)", "inertia": "sum(weight * cost)"}))
-    )
+        for fit, (weights, sums, inertia, farthest) in _lloyd_step(points, moving).items():
+            centres, used = moving.pop(fit), weights > 0
+            fits[fit] = Clustering(sorted(centres[used].tolist()), weights.sum(), inertia)
+            means = sums[used] / weights[used, None]
+            gain = weights[used] @ ((means - centres[used]) ** 2).sum(axis=1)
+            if inertia > 0 and len(means) < fit[1]:
+                moving[fit] = np.vstack([means, farthest])
+            elif gain > _SETTLED_GAIN * inertia > 0:
+                moving[fit] = means
+    return fits
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> str:
@@ -78,16 +82,89 @@ def squared_distance(first: str, second: str) -> str:
 
 
 def with_nearest_centre(points: DataFrame, centres: str) -> DataFrame:
-    """Add ``cluster_id`` and ``squared_distance`` of the nearest of the formula's ``centres``."""
-    candidate = f"struct({squared_distance('point', 'centre')} AS squared_distance, id AS cluster_id)"
-    nearest = F.expr(f"array_min(transform({centres}, (centre, id) -> {candidate}))")
-    return computed_once(points, "_nearest", nearest).select(*points.columns, "_nearest.*")
-
-
-def few_distinct(points: DataFrame, k: int) -> Centres | None:
-    """The distinct points if they are at most ``k``. The first rows nearly always show otherwise."""
-    coordinates = points.select("point")
-    if len({tuple(row.point) for row in coordinates.take(100 * k)}) > k:
-        return None
-    distinct = coordinates.distinct().take(k + 1)
-    return sorted(row.point for row in distinct) if len(distinct) <= k else None
+    """Add ``cluster_id``, the place of the nearest of the formula's ``centres``."""
+    candidates = f"transform({centres}, (centre, id) -> ({squared_distance('point', 'centre')}, id AS id))"
+    return computed_once(points, "cluster_id", F.expr(f"array_min({candidates}).id"))
+
+
+def _samples(points: DataFrame, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per group, at most ``SAMPLE_POINTS`` distinct points with weights that stand for all.
+
+    This is priority sampling (Duffield, Lund and Thorup, 2007): heavy points are always in.
+    """
+    chance = f"(shiftrightunsigned(xxhash64({seed}, point), 11) + 1) / pow(2, 53)"
+    distinct = points.groupBy("group", "point").agg(F.sum("weight").alias("weight"))
+    prioritised = derive(distinct, {"priority": f"weight / ({chance})"})
+    samples = {}
+    for (name,) in points.select("group").distinct().collect():
+        top = prioritised.where(f"group = {name}").orderBy(F.desc("priority")).limit(SAMPLE_POINTS + 1).toArrow()
+        floor = top["priority"][-1].as_py() if len(top) > SAMPLE_POINTS else 0
+        kept = top.slice(0, SAMPLE_POINTS)
+        samples[name] = coordinates(kept), np.maximum(kept["weight"].to_numpy(), floor)
+    return samples
+
+
+def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """The cheapest of several converged runs on a sample."""
+    runs = []
+    for _ in range(_STARTS):
+        (centres, gaps), cost = _spread_seeds(points, weights, k, random), np.inf
+        for _ in range(_MAX_STEPS if gaps.any() else 0):
+            totals, sums, gaps = _assign(points, weights, centres)
+            centres[totals > 0] = sums[totals > 0] / totals[totals > 0, None]
+            if weights @ gaps > cost * (1 - _SETTLED_GAIN / 10):
+                break
+            cost = weights @ gaps
+        runs.append((weights @ gaps, centres))
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _spread_seeds(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Up to ``k`` of the points by greedy k-means++, and each point's squared distance to them."""
+    seeds, gaps, pull = [], np.full(len(points), np.inf), weights
+    while len(seeds) < k and pull.any():
+        drawn = points[random.choice(len(points), _DRAWS_PER_SEED if seeds else 1, p=pull / pull.sum())]
+        tried = np.minimum(gaps, ((points - drawn[:, None]) ** 2).sum(axis=2))
+        best = (tried @ weights).argmin()
+        seeds.append(drawn[best])
+        gaps, pull = tried[best], weights * tried[best]
+    return np.array(seeds), gaps
+
+
+def _assign(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each centre's total weight and weighted sum of points, and each point's squared distance."""
+    nearest = ((centres**2).sum(axis=1) - 2 * np.einsum("pd,cd->pc", points, centres)).argmin(axis=1)
+    sums = [np.bincount(nearest, weights * values, len(centres)) for values in points.T]
+    offsets = points - centres[nearest]
+    return np.bincount(nearest, weights, len(centres)), np.stack(sums, axis=1), (offsets**2).sum(axis=1)
+
+
+def _lloyd_step(points: DataFrame, centres: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], tuple]:
+    """One pass for all fits: each centre's weight and sum, the inertia and the farthest point."""
+    fits = list(centres.items())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix, weights, groups = coordinates(batch), batch["weight"].to_numpy(), batch["group"].to_numpy()
+            for number, ((name, _), current) in enumerate(fits):
+                own = groups == name
+                if own.any():
+                    totals, sums, gaps = _assign(matrix[own], weights[own], current)
+                    figures = np.concatenate([[weights[own] @ gaps], totals, sums.ravel()])
+                    farthest = {"gap": [gaps.max()], "point": [matrix[own][gaps.argmax()]]}
+                    yield pa.record_batch({"fit": [number], "figures": [figures], **farthest})
+
+    added_up = (
+        points.mapInArrow(tally, "fit bigint, figures array<double>, gap double, point array<double>")
+        .selectExpr("fit", "gap", "point", "posexplode(figures) AS (place, figure)")
+        .groupBy("fit", "place")
+        .agg(*named({"figure": "sum(figure)", "farthest": "max(if(place = 0, (gap, point), NULL)).point"}))
+    )
+    rows, results = sorted(added_up.collect()), {}
+    for number, (fit, current) in enumerate(fits):
+        first, *rest = (row for row in rows if row.fit == number)
+        totals, sums = np.split(np.array([row.figure for row in rest]), [len(current)])
+        results[fit] = totals, sums.reshape(current.shape), first.figure, first.farthest
+    return results

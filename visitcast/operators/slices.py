@@ -8,6 +8,7 @@ how the work is balanced, never a result.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
 MAX_SLICES = 32_768
-MIN_SLICE_ROWS = 16_384
+# A task sorts this many rows in less time than it takes to cut them up.
+MIN_SLICE_ROWS = 100_000
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 32
 
@@ -120,8 +122,8 @@ class Slices:
             return rows
         order, amount = self.order, "{formula}"
         if heads is not None:
-            rows = derive(rows.unionByName(heads, allowMissingColumns=True), {"_is_row": "_head IS NULL"})
-            order, amount = ["_is_row", *order], "if(_is_row, {formula}, _head.{name})"
+            rows = derive(rows.unionByName(heads, allowMissingColumns=True), {"_is_body": "_head IS NULL"})
+            order, amount = ["_is_body", *order], "if(_is_body, {formula}, _head.{name})"
         # Sorting ahead of the windows keeps their many inputs out of the shuffle and the sort.
         rows = rows.repartition(*self.by, "_slice").sortWithinPartitions(*self.by, "_slice", *order)
         for layer in layers:
@@ -130,7 +132,7 @@ class Slices:
                 for name, (function, formula) in layer.items()
             }
             rows = derive(rows, totals)
-        return rows if heads is None else rows.where("_is_row").drop("_is_row", "_head")
+        return rows if heads is None else rows.where("_is_body").drop("_is_body", "_head")
 
     def _carried_in(self, large: DataFrame, layers: Sequence[Totals]) -> DataFrame:
         """The head row of each slice of a large group: the totals of the group's earlier slices."""
@@ -172,13 +174,13 @@ def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:
     stride = min(_SAMPLES_PER_SLICE, total // count)
     sample = keys.sample(count * stride / total, SEED).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in key], null_placement="at_start")
-    _, firsts, sizes = np.unique(sample["_group"], return_index=True, return_counts=True)
-    large = sizes >= 2 * stride
+    groups = sample["_group"].to_numpy()
     cuts = [
-        np.linspace(first, first + size, size // stride, endpoint=False, dtype=int)[1:]
-        for first, size in zip(firsts[large], sizes[large], strict=True)
+        np.linspace(first, end, (end - first) // stride, endpoint=False, dtype=int)[1:]
+        for first, end in pairwise([0, *(1 + np.flatnonzero(groups[1:] != groups[:-1])), len(groups)])
+        if end - first >= 2 * stride
     ]
-    return sample.take(np.sort(np.concatenate(cuts))) if cuts else None
+    return sample.take(np.concatenate(cuts)) if cuts else None
 
 
 def _as_array(table: pa.Table, like: DataFrame) -> Column:

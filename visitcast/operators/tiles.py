@@ -142,12 +142,11 @@ class _Residents:
     """The points of one tile, ready to be probed."""
 
     def __init__(self, rows: pa.Table) -> None:
-        self.points, self.groups, self.sizes = coordinates(rows), rows["group"].to_numpy(), rows["size"].to_numpy()
+        groups, sizes = rows["group"].to_numpy(), rows["size"].to_numpy()
+        self.points = coordinates(rows)
         self.box = self.points.min(axis=0), self.points.max(axis=0)
-        self.top = self.sizes.max(), self.groups[self.sizes == self.sizes.max()].max()
-        _, self.examples, self.kinds = np.unique(
-            np.stack([self.groups, self.sizes]), axis=1, return_index=True, return_inverse=True
-        )
+        self.top = sizes.max(), groups[sizes == sizes.max()].max()
+        self.groups, self.group_places = np.unique(groups, return_inverse=True)
 
     def contacts(self, probes: pa.RecordBatch, points: np.ndarray, radius: float, reach: float) -> Iterator[pa.RecordBatch]:
         asking = _is_outranked(probes["size"].to_numpy(), probes["group"].to_numpy(), self.top)
@@ -155,16 +154,11 @@ class _Residents:
         for start in range(0, len(rows), _MAX_BLOCK):
             block = rows[start : start + _MAX_BLOCK]
             probe, resident = np.nonzero(_within(points[block], self.points, radius))
-            pairs, counts = np.unique(block[probe] * len(self.examples) + self.kinds[resident], return_counts=True)
-            asker, met = pairs // len(self.examples), self.examples[pairs % len(self.examples)]
-            yield pa.record_batch(
-                {
-                    **{name: probes[name].take(asker) for name in ("id", "group", "size")},
-                    "met_group": self.groups[met],
-                    "met_size": self.sizes[met],
-                    "neighbours": counts,
-                }
-            )
+            meetings = block[probe] * len(self.groups) + self.group_places[resident]
+            meetings, counts = np.unique(meetings, return_counts=True)
+            askers, met = np.divmod(meetings, len(self.groups))
+            own = {name: probes[name].take(askers) for name in ("id", "group", "size")}
+            yield pa.record_batch({**own, "met_group": self.groups[met], "neighbours": counts})
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:

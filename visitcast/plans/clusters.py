@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.features.clusters import PatientClusters, elbow_curve
-from visitcast.features.cohorts import cohort_profiles
+from visitcast.features.clusters import PatientClusters, count_profiles, elbow_curves, with_profile_columns
+from visitcast.features.cohorts import group_statistics
 from visitcast.features.table import horizon_features
-from visitcast.features.visits import WEEK_AHEAD, stored_visits
+from visitcast.features.visits import WEEK_AHEAD, labelled_visits, stored_visits
 from visitcast.models import exploration
 from visitcast.sources.storage import join_path, output_folder, write_table
 from visitcast.sources.tables import read_table
@@ -13,16 +13,18 @@ from visitcast.sources.tables import read_table
 
 def patient_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Visits in ten clusters of similar patients. Writes each cluster's ``cluster_statistics``."""
-    visits = stored_visits(read_table(spark, data_dir, "appointments"))
-    clustered = PatientClusters.fit(visits).assign_with_distance(visits)
-    statistics = cohort_profiles(clustered, ["cluster_id"])
+    visits = _as_one_horizon(stored_visits(read_table(spark, data_dir, "appointments")))
+    profiles = count_profiles(visits)
+    clustered = with_profile_columns(visits, PatientClusters.fit(profiles).assign_with_distance(profiles))
+    statistics = group_statistics(clustered, ["cluster_id"])
     write_table(statistics, join_path(output_folder(spark, output_dir), "cluster_statistics"))
     return clustered.select("appointment_id", "patient_id", "cluster_id", "squared_distance")
 
 
 def cluster_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the k-means cost falls from one to ten patient clusters, to choose their number."""
-    return elbow_curve(stored_visits(read_table(spark, data_dir, "appointments")))
+    visits = _as_one_horizon(labelled_visits(read_table(spark, data_dir, "appointments")))
+    return elbow_curves(count_profiles(visits)).drop("horizon")
 
 
 def feature_pca_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK_AHEAD) -> DataFrame:
@@ -51,5 +53,10 @@ def cluster_classifier(
     return classified
 
 
+def _as_one_horizon(visits: DataFrame) -> DataFrame:
+    """All visits, whatever their lead time, as a single group to be clustered."""
+    return visits.selectExpr("*", "0 AS horizon")
+
+
 def _points(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
     return exploration.standard_points(horizon_features(read_table(spark, data_dir, "appointments"), horizon))

@@ -62,7 +62,7 @@ def approx_feature_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 statistics of each age-and-gender cohort at each horizon."""
     visits = cohorts.with_rule_cohort(stored_visits(read_table(spark, data_dir, "appointments")))
-    return cohorts.cohort_profiles(at_horizons(visits), ["horizon", "cohort"])
+    return cohorts.group_statistics(at_horizons(visits), ["horizon", "cohort"])
 
 
 def cohort_rates_train_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.features import cohorts, history, scores
+from visitcast.features.booking import with_timing_features
 from visitcast.features.table import RULE_COHORTS, build_features
 from visitcast.features.visits import ATTRIBUTES, TODAY, at_horizons, stored_visits
 from visitcast.operators.sizing import pin
@@ -82,7 +83,7 @@ def interaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regularity and risk scores from the patient's habits alone."""
-    rows = scores.with_risk_flags(_filled_history(spark, data_dir))
+    rows = with_timing_features(scores.with_risk_flags(_filled_history(spark, data_dir)))
     stored = materialize(rows.select(*_KEYS, *scores.HABIT_INPUTS))
     return scores.with_habit_scores(stored).select(*_KEYS, *scores.HABIT_SCORES)
 
@@ -91,7 +92,7 @@ def patient_cold_start_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The no-history mode: all of a patient's visits get the cohort values of the first."""
     rows = cohorts.with_rule_cohort(_horizon_rows(spark, data_dir, ATTRIBUTES))
     unseen = history.without_history(cohorts.with_first_cohort(rows, "cohort"))
-    return cohorts.with_cohort_fill(unseen, _cohort_profiles(rows), "cohort").select(
+    return cohorts.with_cohort_fill(unseen, _cohort_statistics(rows), "cohort").select(
         *_KEYS,
         "patient_id",
         "cohort",
@@ -120,12 +121,12 @@ def _horizon_rows(
     return at_horizons(visits)
 
 
-def _cohort_profiles(rows: DataFrame) -> DataFrame:
-    return pin(cohorts.cohort_profiles(rows, ["horizon", "cohort"]).drop("common_gender"))
+def _cohort_statistics(rows: DataFrame) -> DataFrame:
+    return pin(cohorts.group_statistics(rows, ["horizon", "cohort"]).drop("common_gender"))
 
 
 def _filled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cohorts.with_rule_cohort(_horizon_rows(spark, data_dir, ATTRIBUTES))
-    steps = [partial(history.with_history, rows), partial(_cohort_profiles, rows)]
+    steps = [partial(history.with_history, rows), partial(_cohort_statistics, rows)]
     own, profiles = side_by_side(spark, steps)
     return cohorts.with_cohort_fill(own, profiles, "cohort")

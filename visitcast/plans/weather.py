@@ -40,9 +40,8 @@ def weather_enrichment(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     placed = _placed_appointments(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    path = join_path(folder, "weather_cache")
-    cache.add_to_cache(_calls(spark, data_dir), path)
-    enriched = enrichment.with_weather(placed, enrichment.weather_days(cache.read_cache(spark, path)))
+    records = cache.add_to_cache(_calls(spark, data_dir), join_path(folder, "weather_cache"))
+    enriched = enrichment.with_weather(placed, enrichment.weather_days(records))
     return write_table(
         enriched.select("appointment_id", "appointment_ts", *enrichment.WEATHER_COLUMNS),
         join_path(folder, "enriched_appointments"),

@@ -15,7 +15,7 @@ from visitcast.operators.versions import last_per_key
 from visitcast.sources import exports
 from visitcast.sources.configs import CENTRAL, LINE_COLUMNS, SourceConfig
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import empty_table, exists, join_path, read_stored, write_table
+from visitcast.sources.storage import empty_table, exists, join_path, materialize, read_stored, write_table
 from visitcast.sources.tables import schema_of
 from visitcast.streaming.feeds import catch_up
 from visitcast.streaming.tables import add_counts, counts_table, keep_latest, signed_counts
@@ -105,7 +105,7 @@ def append_with_weather(feed: DataFrame, clinics: DataFrame, days: DataFrame, fo
         return enriched.select("appointment_id", "received_ts", "appointment_ts", *WEATHER_COLUMNS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(enrich(batch), join_path(path, f"batch={batch_id}"))
+        write_table(enrich(materialize(batch)), join_path(path, f"batch={batch_id}"))
 
     catch_up(versions, folder, handle)
     nothing = enrich(empty_table(spark, versions.schema))

@@ -42,7 +42,8 @@ def catch_up(stream: DataFrame, folder: str, handle: BatchHandler, output_mode:
     """Hand all batches that are available to ``handle``, going on from the checkpoint in ``folder``.
 
     After a stop the last batch may be handed over again, under the same number and with the same
-    rows; every handler in this package makes that harmless.
+    rows; every handler in this package makes that harmless. Behind a stateful operator, a handler
+    must read its whole batch even then, since that is when Spark saves the state.
     """
     query = (
         stream.writeStream.outputMode(output_mode)

@@ -10,7 +10,7 @@ from visitcast.functions.formulas import derive, named
 from visitcast.functions.times import week_start
 from visitcast.operators.versions import first_per_key, last_per_key
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import join_path
+from visitcast.sources.storage import join_path, materialize
 from visitcast.streaming.feeds import catch_up
 from visitcast.streaming.tables import add_counts, counts_table
 
@@ -32,7 +32,8 @@ def keep_call_alerts(
     schema = alerts.join(details, "appointment_id", "left").schema
     table = KeyedTable(scores.sparkSession, join_path(folder, "call_alerts"), ["appointment_id"], schema)
 
-    def handle(updated: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        updated = materialize(batch)
         detailed = updated.join(details, "appointment_id", "left")
         table.update(str(batch_id), updated.select("appointment_id"), lambda _: detailed)
 
