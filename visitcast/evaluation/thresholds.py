@@ -4,8 +4,10 @@ Scores are never paired with thresholds. Each is counted once under the highest
 reaches, and the confusion matrices are running totals over those 100 counts.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,14 @@ class Strategy:
     tn_cost: float
 
     def cost(self, prefix: str = "") -> str:
-        """The total cost as a formula, in decimals so that equal costs compare as equal."""
-        return " + ".join(f"{prefix}{cell} * {getattr(self, f'{cell}_cost')}BD" for cell in CONFUSION)
+        """The total cost as a formula. It is added up in whole numbers, so equal costs tie exactly."""
+        costs = {cell: Fraction(str(getattr(self, f"{cell}_cost"))) for cell in CONFUSION}
+        unit = math.lcm(*(cost.denominator for cost in costs.values()))
+        return f"({' + '.join(f'{prefix}{cell} * {cost * unit}' for cell, cost in costs.items())}) / {unit}"
 
     def baseline(self) -> str:
         """The cost of doing nothing as a formula: every no-show is missed."""
-        return f"(tp + fn) * {self.fn_cost}BD"
+        return f"(tp + fn) * {double_literal(self.fn_cost)}"
 
     def savings(self) -> str:
         """The share of the baseline cost that is saved as a formula; 0 if there is none."""
@@ -110,8 +114,8 @@ def precision_recall_curve(swept: DataFrame) -> DataFrame:
 def savings_curves(swept: DataFrame, strategies: Sequence[Strategy] = STRATEGIES) -> DataFrame:
     """A sweep's rows once per ``strategy``, with ``model_cost``, ``baseline_cost`` and ``savings``."""
     priced = (
-        f"('{strategy.name}' AS strategy, double({strategy.cost()}) AS model_cost,"
-        f" double({strategy.baseline()}) AS baseline_cost, {strategy.savings()} AS savings)"
+        f"('{strategy.name}' AS strategy, {strategy.cost()} AS model_cost,"
+        f" {strategy.baseline()} AS baseline_cost, {strategy.savings()} AS savings)"
         for strategy in strategies
     )
     return swept.selectExpr("*", f"inline(array({', '.join(priced)}))")

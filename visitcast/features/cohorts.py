@@ -82,8 +82,8 @@ def with_cohort_fill(rows: DataFrame, statistics: DataFrame, cohort: str) -> Dat
     keys = ["horizon", cohort]
     renamed = {f"_cohort_{name}": name for name in STAND_INS.values()}
     filled = {}
-    for own, statistic in STAND_INS.items():
-        shared = f"_cohort_{statistic}"
+    for own in filter(STAND_INS.get, rows.columns):
+        shared = f"_cohort_{STAND_INS[own]}"
         single = own if own in _NEVER_BLENDED else f"({own} + {shared}) / 2"
         filled[own] = f"CASE total_appointments WHEN 0 THEN {shared} WHEN 1 THEN {single} ELSE {own} END"
     joined = attach(rows, statistics.select(*keys, *named(renamed)), keys)

@@ -3,26 +3,25 @@
 A row's history is the patient's visits of the same horizon that took place strictly before the
 row's ``prediction_ts``. No row is paired with its history. Instead, visits (at their appointment
 time) and predictions (at their prediction time) are laid on one timeline per patient, and each
-prediction reads the running totals of the visits before it. The timeline is sliced, so a patient id
-that holds a large share of all rows is spread over many tasks.
+prediction reads the running totals of the visits before it. For a count over the last 30 days, a
+visit appears once more 30 days later and takes back what it added. The timeline is sliced, so a
+patient id that holds a large share of all rows is spread over many tasks.
 """
 
-from datetime import date
+import re
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visitcast.features.booking import IS_MORNING, IS_RUSH_HOUR, IS_WEEKEND
 from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag, ratio
-from visitcast.functions.times import MICROS_PER_DAY, instant, season, whole_days_between
-from visitcast.operators.lookup import attach, lookup
-from visitcast.operators.slices import Slices, maxima, minima, sums
+from visitcast.functions.times import MICROS_PER_DAY, season
+from visitcast.operators.slices import Slices, Totals, maxima, minima, sums
 
 DAYS_WITHOUT_HISTORY = 365
 UNKNOWN_SMS_RESPONSE = 0.5
 LAST_VISITS = (3, 5)
-_SEASONS = (1, 2, 3, 4)
 
 _PATIENT = ("patient_id", "horizon")
 _VISIT_FACTS = (
@@ -33,6 +32,7 @@ _VISIT_FACTS = (
     "appointment_day_of_week",
     "appointment_month",
 )
+_SEASONS = (1, 2, 3, 4)
 _TIME_SLOTS = {
     "weekend": IS_WEEKEND,
     "morning": IS_MORNING,
@@ -47,22 +47,66 @@ _KINDS = {
     **{f"season{number}": f"{season('appointment_month')} = {number}" for number in _SEASONS},
 }
 
+# Count -> the days for which a visit stays in it, and the visits that it takes in.
+_RECENT_COUNTS = {
+    "_month_visits": (30, "true"),
+    "_week_visits": (7, "true"),
+    "_month_sms_visits": (30, "sms_received = 1"),
+    "_month_sms_kept": (30, "sms_received = 1 AND label = 0"),
+}
+
 
-def _of_visits(formula: str, condition: str = "true") -> str:
-    return f"if(_is_visit AND {condition}, {formula}, NULL)"
+def _of_visits(formula: str, condition: str = "true", otherwise: str = "NULL") -> str:
+    """``_age`` is 0 for a visit, the days gone by when it appears again, and null for a prediction."""
+    return f"if(_age = 0 AND {condition}, {formula}, {otherwise})"
 
 
-def _amount(formula: str, condition: str = "true") -> str:
-    return f"if(_is_visit AND {condition}, {formula}, 0)"
+def _count(condition: str) -> str:
+    return _of_visits("1", condition, "0")
 
 
 def _moments(name: str, formula: str) -> dict[str, str]:
     return {
-        f"_{name}_sum": _amount(formula),
-        f"_{name}_squares": _amount(f"({formula}) * ({formula})"),
+        f"_{name}_sum": _of_visits(formula, otherwise="0"),
+        f"_{name}_squares": _of_visits(f"({formula}) * ({formula})", otherwise="0"),
     }
 
 
+_TOTALS = {
+    **sums(
+        **{f"_{kind}_visits": _count(test) for kind, test in _KINDS.items()},
+        **{f"_{kind}_missed": _count(f"{test} AND label = 1") for kind, test in _KINDS.items()},
+        **{
+            name: f"if({test}, CASE _age WHEN 0 THEN 1 WHEN {days} THEN -1 ELSE 0 END, 0)"
+            for name, (days, test) in _RECENT_COUNTS.items()
+        },
+        **_moments("hour", "appointment_hour"),
+        **_moments("weekday", "appointment_day_of_week"),
+        _same_instant=_count("lead_time = 0"),
+        _after_the_fact=_count("lead_time < 0"),
+    ),
+    **minima(_first_moment=_of_visits("_moment"), _first=_of_visits("(_moment, appointment_id, lead_time)")),
+    **maxima(_last_moment=_of_visits("_moment")),
+}
+
+_DERIVED_TOTALS = {
+    # Lead times are summed as offsets from the patient's first, so that equal ones give a deviation
+    # of exactly 0 instead of rounding noise.
+    **sums(**_moments("lead", "lead_time - _first.lead_time")),
+    # A streak starts after the last visit with the other outcome.
+    **maxima(_last_missed=_of_visits("_all_visits", "label = 1"), _last_kept=_of_visits("_all_visits", "label = 0")),
+    # For the last k visits, visit numbers take turns in k slots. Each slot keeps the no-show count
+    # from just before its latest visit, and the smallest of these is the count before the last k.
+    **maxima(
+        **{
+            f"_last{count}_turn{turn}": _of_visits("_all_missed - label", f"_all_visits % {count} = {turn}")
+            for count in LAST_VISITS
+            for turn in range(count)
+        }
+    ),
+}
+
+
 def _deviation(name: str) -> str:
     """The sample standard deviation from :func:`_moments`, for two or more visits."""
     spread = f"_{name}_squares - _{name}_sum * (_{name}_sum / _all_visits)"
@@ -79,55 +123,26 @@ def _rate_of_last(count: int) -> str:
     return ratio(f"_all_missed - {missed_before}", f"least(_all_visits, {count})")
 
 
-_COUNTS = {
-    **{f"_{kind}_visits": _amount("1", test) for kind, test in _KINDS.items()},
-    **{f"_{kind}_missed": _amount("label", test) for kind, test in _KINDS.items()},
-    "_same_instant": _amount("1", "lead_time = 0"),
-    "_after_the_fact": _amount("1", "lead_time < 0"),
-    **_moments("hour", "appointment_hour"),
-    **_moments("weekday", "appointment_day_of_week"),
-}
-_EARLIEST = {
-    "_first_moment": _of_visits("_moment"),
-    "_first": _of_visits("struct(_moment, appointment_id, lead_time)"),
-}
-_LATEST = {"_last_moment": _of_visits("_moment")}
-
-# Lead times are summed as offsets from the patient's first, so equal ones give a deviation of
-# exactly 0 instead of rounding noise.
-_LEAD_MOMENTS = _moments("lead", "lead_time - _first.lead_time")
-
-# Streaks and recent rates as running maxima. A streak starts after the last visit with the other
-# outcome. For the last k visits, visit numbers take turns in k slots, each of which keeps the
-# no-show count from just before its latest visit; the smallest is the count before the last k.
-_MARKS = {
-    "_last_missed_visit": _of_visits("_all_visits", "label = 1"),
-    "_last_kept_visit": _of_visits("_all_visits", "label = 0"),
-    **{
-        f"_last{count}_turn{turn}": _of_visits(
-            "_all_missed - label", f"_all_visits % {count} = {turn}"
-        )
-        for count in LAST_VISITS
-        for turn in range(count)
-    },
-}
+def _whole_days(start: str, end: str) -> str:
+    return f"int(({end} - {start}) div {MICROS_PER_DAY})"
+
 
 _OVERALL_RATE = ratio("_all_missed", "_all_visits")
+_SMS_RESPONSE = ratio("_sms_visits - _sms_missed", "_sms_visits", f"if(_all_visits > 0, {UNKNOWN_SMS_RESPONSE}, NULL)")
+
 OUTCOMES = {
     "total_appointments": "_all_visits",
     "patient_noshow_rate": _OVERALL_RATE,
     **{f"patient_noshow_rate_last_{count}": _rate_of_last(count) for count in LAST_VISITS},
-    "prev_appointment_was_noshow": flag("_last_missed_visit = _all_visits"),
-    "no_show_streak": "_all_visits - coalesce(_last_kept_visit, 0)",
-    "show_streak": "_all_visits - coalesce(_last_missed_visit, 0)",
+    "prev_appointment_was_noshow": flag("_last_missed = _all_visits"),
+    "no_show_streak": "_all_visits - coalesce(_last_kept, 0)",
+    "show_streak": "_all_visits - coalesce(_last_missed, 0)",
 }
 RECENCY = {
-    "days_since_last_appointment": (
-        f"coalesce(int((_moment - _last_moment) div {MICROS_PER_DAY}), {DAYS_WITHOUT_HISTORY})"
-    ),
-    "appointment_frequency": (
-        f"_all_visits / greatest(((_last_moment - _first_moment) div {MICROS_PER_DAY}) / 30D, 1D)"
-    ),
+    "days_since_last_appointment": f"coalesce({_whole_days('_last_moment', '_moment')}, {DAYS_WITHOUT_HISTORY})",
+    "appointment_frequency": f"_all_visits / greatest({_whole_days('_first_moment', '_last_moment')} / 30D, 1D)",
+    "last_month_appointments": "_month_visits",
+    "last_week_appointments": "_week_visits",
 }
 BOOKING_HABITS = {
     "avg_lead_time": f"_first.lead_time + {ratio('_lead_sum', '_all_visits')}",
@@ -140,170 +155,60 @@ LATE_BOOKINGS = {
     "cancellation_rate": ratio("_after_the_fact", "_all_visits", 0),
 }
 TIME_SLOT_RATES = {
-    f"{slot}_noshow_rate": ratio(f"_{slot}_missed", f"_{slot}_visits", _OVERALL_RATE)
-    for slot in _TIME_SLOTS
+    f"{slot}_noshow_rate": ratio(f"_{slot}_missed", f"_{slot}_visits", _OVERALL_RATE) for slot in _TIME_SLOTS
 }
 SEASON_RATES = {
+    "season": "season",
     "seasonal_noshow_rate": ratio(_in_season("missed"), _in_season("visits"), _OVERALL_RATE),
     "season_appointment_freq": ratio(_in_season("visits"), "_all_visits", 0),
 }
 SMS_RESPONSE = {
     "sms_appointments": "_sms_visits",
-    "sms_response_rate": ratio(
-        "_sms_visits - _sms_missed",
-        "_sms_visits",
-        f"if(_all_visits > 0, {UNKNOWN_SMS_RESPONSE}, NULL)",
-    ),
-}
-_FEATURES = {
-    **OUTCOMES,
-    **RECENCY,
-    **BOOKING_HABITS,
-    **LATE_BOOKINGS,
-    **TIME_SLOT_RATES,
-    **SEASON_RATES,
-    **SMS_RESPONSE,
-}
-
-# Counts over the last days before a prediction: name -> (days, what a visit adds).
-_RECENT_COUNTS = {
-    "last_month_appointments": (30, "1"),
-    "last_week_appointments": (7, "1"),
-    "recent_sms_visits": (30, flag("sms_received = 1")),
-    "recent_sms_shows": (30, flag("sms_received = 1 AND label = 0")),
+    "sms_response_rate": _SMS_RESPONSE,
+    "recent_sms_response": ratio("_month_sms_kept", "_month_sms_visits", f"coalesce({_SMS_RESPONSE}, 0)"),
 }
+HISTORY_FEATURES = OUTCOMES | RECENCY | BOOKING_HABITS | LATE_BOOKINGS | TIME_SLOT_RATES | SEASON_RATES | SMS_RESPONSE
 
 
-def with_history(rows: DataFrame, visits: DataFrame | None = None) -> DataFrame:
-    """Add each row's history features; rates are null where there is no history.
+def with_history(
+    rows: DataFrame, features: Collection[str] = HISTORY_FEATURES, visits: DataFrame | None = None
+) -> DataFrame:
+    """Add the named history features to horizon rows; rates are null where there is no history.
 
-    ``rows`` and ``visits`` are horizon rows. The history is drawn from
-    ``visits``, by default the rows themselves.
+    The history is drawn from ``visits``, by default the rows themselves. Only those running totals
+    are kept that the features need.
     """
-    predictions = derive(rows, {"_moment": _days_ahead("horizon")})
-    timeline = _timeline(predictions, rows if visits is None else visits, _VISIT_FACTS)
-    totals = timeline.running(
-        sums(**_COUNTS) | minima(**_EARLIEST) | maxima(**_LATEST),
-        sums(**_LEAD_MOMENTS) | maxima(**_MARKS),
-    )
-    return _read_totals(totals.where("NOT _is_visit"), rows.columns)
-
-
-def without_history(rows: DataFrame) -> DataFrame:
+    formulas = [HISTORY_FEATURES[name] for name in features]
+    derived = _used_by(formulas, _DERIVED_TOTALS)
+    totals = _used_by([*formulas, *(formula for _, formula in derived.values())], _TOTALS)
+    ages = sorted({0, *(days for name, (days, _) in _RECENT_COUNTS.items() if name in totals)})
+
+    predictions = derive(rows, {"_moment": f"appointment_micros - horizon * {MICROS_PER_DAY}"})
+    events = derive(
+        rows if visits is None else visits,
+        {"_age": f"explode(array({', '.join(map(str, ages))}))"},
+        {"_moment": f"appointment_micros + _age * {MICROS_PER_DAY}"},
+    ).select(*_PATIENT, "appointment_id", *_VISIT_FACTS, "_age", "_moment")
+    timeline = predictions.unionByName(events, allowMissingColumns=True)
+    running = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"]).running(totals, derived)
+    return _read_totals(running.where("_age IS NULL"), rows.columns, features)
+
+
+def without_history(rows: DataFrame, features: Collection[str] = HISTORY_FEATURES) -> DataFrame:
     """Add the history features as they are for a patient who has never been seen."""
-    nothing = {
-        **{name: "0L" for name in (*_COUNTS, *_LEAD_MOMENTS)},
-        **{name: "bigint(NULL)" for name in _MARKS},
-        **_EARLIEST,
-        **_LATEST,
-    }
-    return _read_totals(derive(rows, {"_is_visit": "false", "_moment": "0L"}, nothing), rows.columns)
-
-
-def recent_counts(rows: DataFrame) -> DataFrame:
-    """Per horizon and appointment, counts of the history's last 30 and 7 days.
-
-    A count over a span is the difference of the running totals at its two ends, so each row reads
-    the timeline at its prediction time and at the start of each span.
-    """
-    spans = sorted({0, *(days for days, _ in _RECENT_COUNTS.values())})
-    readings = derive(
-        rows.select(*_PATIENT, "appointment_id", "appointment_micros", F.explode(F.lit(spans)).alias("_back")),
-        {"_moment": _days_ahead("horizon + _back")},
-    )
-    totals = _timeline(readings, rows, ("label", "sms_received")).running(
-        sums(**{name: _amount(amount) for name, (_, amount) in _RECENT_COUNTS.items()})
-    )
-    differences = {
-        name: f"sum(CASE _back WHEN 0 THEN {name} WHEN {days} THEN -{name} END)"
-        for name, (days, _) in _RECENT_COUNTS.items()
-    }
-    read = totals.where("NOT _is_visit")
-    return read.groupBy("horizon", "appointment_id").agg(*named(differences))
+    # On a timeline of nothing but the prediction, each total is what the prediction itself adds.
+    layers = [
+        {name: f"bigint({formula})" if how == "sum" else formula for name, (how, formula) in totals.items()}
+        for totals in (_TOTALS, _DERIVED_TOTALS)
+    ]
+    return _read_totals(derive(rows, {"_age": "int(NULL)", "_moment": "0L"}, *layers), rows.columns, features)
 
 
-def with_recent_history(rows: DataFrame) -> DataFrame:
-    """:func:`with_history` plus the :func:`recent_counts` and ``recent_sms_response``."""
-    joined = with_history(rows).join(recent_counts(rows), ["horizon", "appointment_id"])
-    response = ratio("recent_sms_shows", "recent_sms_visits", "coalesce(sms_response_rate, 0)")
-    return derive(joined, {"recent_sms_response": response})
+def _used_by(formulas: Iterable[str], totals: Totals) -> Totals:
+    mentioned = set(re.findall(r"\w+", " ".join(formulas)))
+    return {name: total for name, total in totals.items() if name in mentioned}
 
 
-def patient_records(visits: DataFrame, today: date) -> DataFrame:
-    """One row per patient summing up all visits before ``today``, whatever their lead time.
-
-    A booking for the same instant counts as a rescheduling and one made after the fact as a
-    cancellation. A frequent rescheduler has a higher share of the first than all patients together.
-    """
-    past = visits.where(f"appointment_ts < {instant(today)}")
-    figures = {
-        "total_appointments": "count(*)",
-        "patient_noshow_rate": "avg(label)",
-        "days_since_last_appointment": whole_days_between("max(appointment_ts)", instant(today)),
-        "avg_lead_time": "avg(lead_time)",
-        "rescheduling_rate": "avg(int(lead_time = 0))",
-        "cancellation_rate": "avg(int(lead_time < 0))",
-    }
-    rescheduled = "CAST(count_if(lead_time = 0) AS decimal(18))"
-    records = past.groupBy("patient_id").agg(*named({**figures, "own": rescheduled}))
-    everyone = past.agg(*named({"visit_count": "count(*)", "overall": rescheduled}))
-    frequent = {"frequent_rescheduler": flag("own * visit_count > overall * total_appointments")}
-    return attach(records, everyone).select("patient_id", *figures, *named(frequent))
-
-
-def patient_outcomes(visits: DataFrame) -> DataFrame:
-    """One row per patient with the no-show rates and closing streaks after the latest visit.
-
-    All steps reduce inside each task before they shuffle: two aggregations, and a top-five that
-    Spark applies on both sides of its shuffle.
-    """
-    timed = visits.selectExpr(
-        "patient_id", "appointment_id", "label", "struct(appointment_ts, appointment_id) AS moment"
-    )
-    ends = timed.groupBy("patient_id").agg(
-        F.expr("max(if(label = 0, moment, NULL)) AS last_kept"),
-        F.expr("max(if(label = 1, moment, NULL)) AS last_missed"),
-    )
-    overall = {
-        "total_appointments": "count(*)",
-        "last_appointment_ts": "max(moment.appointment_ts)",
-        "patient_noshow_rate": "avg(label)",
-    }
-    streaks = {
-        "no_show_streak": "count_if(last_kept IS NULL OR moment > last_kept)",
-        "show_streak": "count_if(last_missed IS NULL OR moment > last_missed)",
-    }
-    rates = {
-        f"patient_noshow_rate_last_{count}": f"avg(if(age <= {count}, label, NULL))"
-        for count in LAST_VISITS
-    }
-    totals = (
-        lookup(timed, ends, ["patient_id"], spread_by="appointment_id")
-        .groupBy("patient_id")
-        .agg(*named({**overall, **streaks}))
-    )
-    recent = (
-        derive(timed, {"age": "row_number() OVER (PARTITION BY patient_id ORDER BY moment DESC)"})
-        .where(f"age <= {max(LAST_VISITS)}")
-        .groupBy("patient_id")
-        .agg(*named(rates))
-    )
-    return totals.join(recent, "patient_id").select("patient_id", *overall, *rates, *streaks)
-
-
-def _days_ahead(days: str) -> str:
-    return f"appointment_micros - ({days}) * {MICROS_PER_DAY}"
-
-
-def _timeline(readings: DataFrame, visits: DataFrame, facts: tuple[str, ...]) -> Slices:
-    """Readings and visits per patient in time order. At one ``_moment`` readings come first."""
-    events = visits.selectExpr(
-        *_PATIENT, "appointment_id", *facts, "appointment_micros AS _moment", "true AS _is_visit"
-    )
-    both = derive(readings, {"_is_visit": "false"}).unionByName(events, allowMissingColumns=True)
-    return Slices.cut(both, _PATIENT, ["_moment", "_is_visit", "appointment_id"])
-
-
-def _read_totals(totals: DataFrame, columns: list[str]) -> DataFrame:
+def _read_totals(totals: DataFrame, columns: list[str], features: Collection[str]) -> DataFrame:
     seasoned = derive(totals, {"season": season("month(prediction_ts)")})
-    return seasoned.select(*columns, "season", *named(_FEATURES))
+    return seasoned.select(*columns, *named({name: HISTORY_FEATURES[name] for name in features}))

@@ -11,6 +11,7 @@ from visitcast.operators.sizing import pin
 # Sums of doubles are a few last digits off; a value must beat its limit by more than that.
 _NOISE = 1e-12
 
+RISK_INPUTS = ("total_appointments", "patient_noshow_rate", "patient_noshow_rate_last_3", "sms_response_rate")
 RISK_FLAGS = {
     "noshow_rate_trend": "patient_noshow_rate_last_3 - patient_noshow_rate",
     "high_risk_patient": flag("total_appointments > 2 AND patient_noshow_rate > 0.5D"),

@@ -20,7 +20,7 @@ from visitcast.features.cohorts import (
     with_first_cohort,
     with_rule_cohort,
 )
-from visitcast.features.history import with_history, without_history
+from visitcast.features.history import HISTORY_FEATURES, with_history, without_history
 from visitcast.features.scores import with_interaction_scores, with_risk_flags
 from visitcast.features.visits import HORIZONS, at_horizons, stored_visits
 from visitcast.functions.formulas import settled
@@ -164,7 +164,8 @@ def horizon_features(feed: DataFrame, horizon: int, options: FeatureOptions = RU
 
 
 def _with_own_history(rows: DataFrame, past: DataFrame, options: FeatureOptions) -> DataFrame:
-    return with_history(rows, past) if options.use_history else without_history(rows)
+    wanted = [name for name in FEATURES if name in HISTORY_FEATURES]
+    return with_history(rows, wanted, past) if options.use_history else without_history(rows, wanted)
 
 
 def _with_group(rows: DataFrame, cluster_members: DataFrame | None) -> DataFrame:

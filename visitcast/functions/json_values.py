@@ -44,7 +44,7 @@ def elements(value: str) -> str:
 
 def is_object(value: str) -> str:
     """Whether the variant is a JSON object."""
-    return f"startswith(schema_of_variant({value}), 'OBJECT')"
+    return f"(try_cast({value} AS struct<any_member: variant>) IS NOT NULL)"
 
 
 def number(value: str, absent: str = "NULL") -> str:

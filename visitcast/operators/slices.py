@@ -76,7 +76,7 @@ class Slices:
 
         A later layer may use the columns of an earlier one. All share one shuffle and one sort.
         """
-        heads = None
+        heads, layers = None, [layer for layer in layers if layer]
         for depth in range(len(layers) if self.has_large_groups else 0):
             large = self._scan(self.sliced.where("_is_large"), heads, layers[:depth])
             heads = pin(self._carried_in(large, layers[: depth + 1]))

@@ -78,10 +78,11 @@ def place_in_tiles(cells: list[Cell], batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def cluster_tile(tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radius: float, min_points: int) -> pa.Table:
-    """Find the points that are ``proven`` cores by their own tile alone, and give linked ones a ``group``.
+    """Find the points that are cores by their own tile alone, and give linked ones a ``group``.
 
-    The nearest landmarks take part as guests. A core landmark is returned once more, without a point,
-    from every tile that it joins: these rows tie the groups of neighbouring tiles together.
+    The ``role`` of these rows is 'proven' or 'unproven'. The nearest landmarks take part as guests, and
+    each that is core here adds a 'tie', which links the groups of neighbouring tiles. Two 'corner' rows
+    give the tile's bounding box.
     """
     landmark_ids, landmark_points = landmarks
     found = []
@@ -96,8 +97,15 @@ def cluster_tile(tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radiu
         core = np.count_nonzero(near, axis=1) >= min_points
         group = _linked_groups(near, core, ids)
         own, ties = slice(len(block)), core & np.isin(ids, landmark_ids)
-        found.append(block.append_column("group", [group[own]]).append_column("proven", [core[own]]))
-        found.append(pa.table({"id": ids[ties], "group": group[ties]}))
+        corners = {"point": [own_points.min(axis=0), own_points.max(axis=0)], "leaf": block["leaf"].take([0, 0])}
+        grouped = block.append_column("group", [group[own]])
+        roles = {
+            "proven": grouped.filter(core[own]),
+            "unproven": grouped.filter(~core[own]),
+            "tie": pa.table({"id": ids[ties], "group": group[ties]}),
+            "corner": pa.table(corners),
+        }
+        found += [rows.append_column("role", pa.repeat(role, len(rows))) for role, rows in roles.items()]
     return pa.concat_tables(found, promote_options="default")
 
 

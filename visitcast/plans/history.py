@@ -1,6 +1,6 @@
 """Jobs that describe each patient's past as it was known at prediction time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.features import cohorts, history, scores
 from visitcast.features.booking import with_timing_features
+from visitcast.features.patients import patient_records
 from visitcast.features.table import RULE_COHORTS, build_features
 from visitcast.features.visits import ATTRIBUTES, TODAY, at_horizons, stored_visits
 from visitcast.operators.sizing import pin
@@ -20,49 +21,43 @@ _KEYS = ("horizon", "appointment_id")
 
 def history_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient's earlier no-show rates, last outcome and streaks, for each visit and horizon."""
-    return history.with_history(_horizon_rows(spark, data_dir)).select(*_KEYS, *history.OUTCOMES)
+    return _own_history(spark, data_dir, history.OUTCOMES)
 
 
 def history_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recently and how often the patient had appointments."""
-    return history.with_recent_history(_horizon_rows(spark, data_dir)).select(
-        *_KEYS, *history.RECENCY, "last_month_appointments", "last_week_appointments"
-    )
+    return _own_history(spark, data_dir, history.RECENCY)
 
 
 def history_booking_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far ahead the patient used to book, and how steady their hours and weekdays were."""
-    rows = history.with_history(_horizon_rows(spark, data_dir))
-    return rows.select(*_KEYS, *history.BOOKING_HABITS)
+    return _own_history(spark, data_dir, history.BOOKING_HABITS)
 
 
 def history_time_slot_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient's earlier no-show rates at weekends, mornings, afternoons, peak and off-peak."""
-    rows = history.with_history(_horizon_rows(spark, data_dir))
-    return rows.select(*_KEYS, *history.TIME_SLOT_RATES)
+    return _own_history(spark, data_dir, history.TIME_SLOT_RATES)
 
 
 def history_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient's earlier no-show rate and share of visits in the season of the prediction."""
-    rows = history.with_history(_horizon_rows(spark, data_dir))
-    return rows.select(*_KEYS, "season", *history.SEASON_RATES)
+    return _own_history(spark, data_dir, history.SEASON_RATES)
 
 
 def history_sms_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the patient came after a text reminder, overall and in the last 30 days."""
-    rows = history.with_recent_history(_horizon_rows(spark, data_dir))
-    return rows.select(*_KEYS, *history.SMS_RESPONSE, "recent_sms_response")
+    return _own_history(spark, data_dir, history.SMS_RESPONSE)
 
 
 def history_cohort_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rates taken from the cohort for new patients, and blended after one visit."""
-    rows = _filled_history(spark, data_dir)
+    rows = _filled_history(spark, data_dir, ["total_appointments", *cohorts.STAND_INS])
     return rows.select(*_KEYS, "cohort", "total_appointments", *cohorts.STAND_INS)
 
 
 def history_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for patients who often stay away, book irregularly or heed reminders."""
-    rows = scores.with_risk_flags(_filled_history(spark, data_dir))
+    rows = scores.with_risk_flags(_filled_history(spark, data_dir, [*scores.RISK_INPUTS, "lead_time_std"]))
     stored = materialize(rows.select(*_KEYS, *scores.RISK_FLAGS, "lead_time_std"))
     return scores.with_irregular_schedule(stored).select(
         *_KEYS,
@@ -83,7 +78,8 @@ def interaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def habit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regularity and risk scores from the patient's habits alone."""
-    rows = with_timing_features(scores.with_risk_flags(_filled_history(spark, data_dir)))
+    inputs = [name for name in history.HISTORY_FEATURES if name in scores.RISK_INPUTS + scores.HABIT_INPUTS]
+    rows = with_timing_features(scores.with_risk_flags(_filled_history(spark, data_dir, inputs)))
     stored = materialize(rows.select(*_KEYS, *scores.HABIT_INPUTS))
     return scores.with_habit_scores(stored).select(*_KEYS, *scores.HABIT_SCORES)
 
@@ -111,12 +107,10 @@ def patient_cold_start_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_history_snapshot(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each patient's whole record as of ``today``, with the late bookings that horizons exclude."""
     visits = stored_visits(read_table(spark, data_dir, "appointments"), [])
-    return history.patient_records(visits, today)
+    return patient_records(visits, today)
 
 
-def _horizon_rows(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("sms_received",)
-) -> DataFrame:
+def _horizon_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     visits = stored_visits(read_table(spark, data_dir, "appointments"), columns)
     return at_horizons(visits)
 
@@ -125,8 +119,12 @@ def _cohort_statistics(rows: DataFrame) -> DataFrame:
     return pin(cohorts.group_statistics(rows, ["horizon", "cohort"]).drop("common_gender"))
 
 
-def _filled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def _own_history(spark: SparkSession, data_dir: str, features: Collection[str]) -> DataFrame:
+    return history.with_history(_horizon_rows(spark, data_dir, ["sms_received"]), features).select(*_KEYS, *features)
+
+
+def _filled_history(spark: SparkSession, data_dir: str, features: Collection[str]) -> DataFrame:
     rows = cohorts.with_rule_cohort(_horizon_rows(spark, data_dir, ATTRIBUTES))
-    steps = [partial(history.with_history, rows), partial(_cohort_statistics, rows)]
-    own, profiles = side_by_side(spark, steps)
-    return cohorts.with_cohort_fill(own, profiles, "cohort")
+    steps = [partial(history.with_history, rows, features), partial(_cohort_statistics, rows)]
+    own, statistics = side_by_side(spark, steps)
+    return cohorts.with_cohort_fill(own, statistics, "cohort")

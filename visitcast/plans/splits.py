@@ -29,7 +29,7 @@ def appointment_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFram
 
 def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's visits cut in time order into fit, validation and test rows."""
-    rows = splits.with_time_position(splits.with_split_role(_horizon_rows(spark, data_dir)))
+    rows = splits.with_time_position(_horizon_rows(spark, data_dir))
     return rows.select(*_KEYS, "appointment_ts", "label", "time_position", "split_role")
 
 

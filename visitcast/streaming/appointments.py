@@ -7,8 +7,8 @@ stored result. No watermark is set, because no row may be dropped for being late
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.features.history import patient_outcomes
-from visitcast.features.visits import VISIT_KEYS, only_visits
+from visitcast.features.patients import patient_outcomes
+from visitcast.features.visits import TIME_ORDER, VISIT_KEYS, only_visits
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.sizing import spread
 from visitcast.operators.versions import last_per_key
@@ -85,7 +85,8 @@ def keep_patient_states(feed: DataFrame, folder: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = only_visits(keep_latest(current, batch_id, batch, ["received_ts"]))
         touched = changed.select("patient_id").distinct()
-        states.update(str(batch_id), touched, lambda _: patient_outcomes(only_visits(current.read(touched))))
+        visits = only_visits(current.read(touched)).select("patient_id", *TIME_ORDER, "label")
+        states.update(str(batch_id), touched, lambda _: patient_outcomes(materialize(visits)))
 
     catch_up(feed, folder, handle)
     return states.read()
