@@ -5,6 +5,7 @@ Visits are counted by profile once; scaling, fitting and measuring all work on t
 horizon is clustered on its own.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from visitcast.features.visits import ATTRIBUTES
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.encoding import category_codes
-from visitcast.operators.kmeans import fit_kmeans, squared_distance, with_nearest_centre
+from visitcast.operators.kmeans import Clustering, fit_kmeans, squared_distance, with_nearest_centre
 from visitcast.operators.lookup import attach, lookup
 from visitcast.operators.sizing import local_table, pin
+from visitcast.sources.storage import materialize
 
 CLUSTER_COUNT = 10
 CODE_COLUMNS = {"horizon": "int", "gender": "string", "gender_code": "int"}
@@ -41,7 +43,7 @@ _POINT = _per_axis("coalesce(try_divide({x} - means[{axis}], deviations[{axis}])
 
 def count_profiles(rows: DataFrame) -> DataFrame:
     """The number of ``visits`` per horizon and combination of attributes."""
-    return pin(rows.groupBy("horizon", *ATTRIBUTES).agg(F.count("*").alias("visits")))
+    return materialize(rows.groupBy("horizon", *ATTRIBUTES).agg(F.count("*").alias("visits")))
 
 
 def with_profile_columns(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -70,6 +72,11 @@ class ProfileSpace:
         scaled = attach(_coded(profiles, self.gender_codes), self.scaling, _HORIZON)
         return scaled.select(*profiles.columns, *named({"point": _POINT}))
 
+    def clusterings(self, profiles: DataFrame, ks: Sequence[int]) -> dict[tuple[int, int], Clustering]:
+        """A clustering per horizon and number of clusters; every visit weighs the same."""
+        horizons = [row.horizon for row in self.scaling.collect()]
+        return fit_kmeans(self.with_point(profiles), ks, weight="visits", group="horizon", groups=horizons)
+
 
 @dataclass(frozen=True)
 class PatientClusters:
@@ -80,23 +87,23 @@ class PatientClusters:
 
     @classmethod
     def fit(cls, profiles: DataFrame, k: int = CLUSTER_COUNT) -> "PatientClusters":
-        """Learn ``k`` clusters for each horizon; every visit weighs the same."""
+        """Learn ``k`` clusters for each horizon."""
         space = ProfileSpace.fit(profiles)
-        fits = fit_kmeans(pin(space.with_point(profiles)), [k], weight="visits", group="horizon")
+        fits = space.clusterings(profiles, [k])
         records = [{"horizon": horizon, "centres": fit.centres} for (horizon, _), fit in fits.items()]
         return cls(space, local_table(profiles.sparkSession, records, CENTRE_COLUMNS))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``cluster_id``, the nearest centre, to profiles that need not be those of the fit."""
-        return pin(self._nearest(profiles).drop("point"))
+        return materialize(self._nearest(profiles).drop("point"))
 
     def assign_with_distance(self, profiles: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and the ``squared_distance`` to the mean of that cluster's visits."""
-        cluster, assigned = ["horizon", "cluster_id"], pin(self._nearest(profiles))
+        cluster, assigned = ["horizon", "cluster_id"], materialize(self._nearest(profiles))
         mean = _per_axis("sum(point[{axis}] * visits) / sum(visits)")
         means = pin(assigned.groupBy(*cluster).agg(*named({"mean": mean})))
         distance = {"squared_distance": squared_distance("point", "mean")}
-        return pin(derive(attach(assigned, means, cluster), distance).drop("point", "mean"))
+        return materialize(derive(attach(assigned, means, cluster), distance).drop("point", "mean"))
 
     def _nearest(self, profiles: DataFrame) -> DataFrame:
         points = attach(self.space.with_point(profiles), self.centres, _HORIZON)
@@ -105,8 +112,7 @@ class PatientClusters:
 
 def elbow_curves(profiles: DataFrame, most_clusters: int = CLUSTER_COUNT) -> DataFrame:
     """Per horizon and ``k``, the ``inertia``: the visits' summed squared distance to the nearest centre."""
-    points = pin(ProfileSpace.fit(profiles).with_point(profiles))
-    fits = fit_kmeans(points, range(1, most_clusters + 1), weight="visits", group="horizon")
+    fits = ProfileSpace.fit(profiles).clusterings(profiles, range(1, most_clusters + 1))
     records = [
         {"horizon": horizon, "k": k, "row_count": round(fit.weight), "inertia": fit.inertia}
         for (horizon, k), fit in fits.items()

@@ -9,6 +9,7 @@ only, which on attributes with rare values often ends a quarter above the best c
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 from visitcast.functions.formulas import computed_once, derive, named
 from visitcast.functions.numbers import double_literal
 from visitcast.operators.tiles import coordinates
-from visitcast.session import SEED
+from visitcast.session import SEED, side_by_side
 
 # Task code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SAMPLE_POINTS = 4_000
+SAMPLE_POINTS = 2_000
 _STARTS = 8
 _DRAWS_PER_SEED = 4
 _MAX_STEPS = 100
@@ -41,19 +42,20 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: DataFrame, ks: Sequence[int], weight: str = "1", group: str = "0", seed: int = SEED
+    points: DataFrame,
+    ks: Sequence[int],
+    weight: str = "1",
+    group: str = "0",
+    groups: Sequence[int] = (0,),
+    seed: int = SEED,
 ) -> dict[tuple[int, int], Clustering]:
     """A clustering per ``(group, k)`` of stored points; ``weight`` and ``group`` are formulas.
 
-    There must be few groups, named by whole numbers. One with fewer than ``k`` distinct points gets
-    just those as centres.
+    A group with fewer than ``k`` distinct points gets just those as centres, and an empty one no entry.
     """
     points = points.select("point", *named({"weight": f"double({weight})", "group": f"bigint({group})"}))
-    moving = {
-        (name, k): _best_start(sample, weights, k, np.random.default_rng(seed))
-        for name, (sample, weights) in _samples(points, seed).items()
-        for k in ks
-    }
+    starts = side_by_side(points.sparkSession, [partial(_starting_centres, points, name, ks, seed) for name in groups])
+    moving = {fit: centres for of_group in starts for fit, centres in of_group.items()}
     fits = {}
     for _ in range(_MAX_STEPS):
         if not moving:
@@ -87,21 +89,20 @@ def with_nearest_centre(points: DataFrame, centres: str) -> DataFrame:
     return computed_once(points, "cluster_id", F.expr(f"array_min({candidates}).id"))
 
 
-def _samples(points: DataFrame, seed: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per group, at most ``SAMPLE_POINTS`` distinct points with weights that stand for all.
+def _starting_centres(points: DataFrame, group: int, ks: Sequence[int], seed: int) -> dict[tuple[int, int], np.ndarray]:
+    """One group's starts, from at most ``SAMPLE_POINTS`` distinct points with weights that stand for all.
 
     This is priority sampling (Duffield, Lund and Thorup, 2007): heavy points are always in.
     """
     chance = f"(shiftrightunsigned(xxhash64({seed}, point), 11) + 1) / pow(2, 53)"
-    distinct = points.groupBy("group", "point").agg(F.sum("weight").alias("weight"))
-    prioritised = derive(distinct, {"priority": f"weight / ({chance})"})
-    samples = {}
-    for (name,) in points.select("group").distinct().collect():
-        top = prioritised.where(f"group = {name}").orderBy(F.desc("priority")).limit(SAMPLE_POINTS + 1).toArrow()
-        floor = top["priority"][-1].as_py() if len(top) > SAMPLE_POINTS else 0
-        kept = top.slice(0, SAMPLE_POINTS)
-        samples[name] = coordinates(kept), np.maximum(kept["weight"].to_numpy(), floor)
-    return samples
+    distinct = points.where(f"group = {group}").groupBy("point").agg(F.sum("weight").alias("weight"))
+    ranked = derive(distinct, {"priority": f"weight / ({chance})"}).orderBy(F.desc("priority"))
+    top = ranked.limit(SAMPLE_POINTS + 1).toArrow()
+    if not len(top):
+        return {}
+    sample, floor = top.slice(0, SAMPLE_POINTS), top["priority"].to_numpy()[SAMPLE_POINTS:].sum()
+    weights = np.maximum(sample["weight"].to_numpy(), floor)
+    return {(group, k): _best_start(coordinates(sample), weights, k, np.random.default_rng(seed)) for k in ks}
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

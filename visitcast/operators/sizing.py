@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from visitcast.sources.storage import materialize
 from visitcast.sources.tables import schema_of
 
-MAX_PINNED_ROWS = 100_000
+MAX_PINNED_ROWS = 10_000
 _TINY_BYTES = 8 << 20
 _BYTES_PER_SCAN_TASK = 128 << 20
 
