@@ -123,7 +123,6 @@ def test_the_search_saves_a_refit_of_its_best_setting(spark, tiny_dir, tmp_path)
         assert saved[name] == trials[name][trials.is_best].item()
 
 
-@pytest.mark.slow
 def test_a_training_run_saves_what_scoring_needs(spark, tiny_dir, tmp_path):
     results = models.noshow_training_run(spark, tiny_dir, tmp_path, [7, 1, 500], settings=FEW_TREES).toPandas()
     assert sorted(results.horizon) == [1, 1, 7, 7]
@@ -156,7 +155,6 @@ def test_a_training_run_saves_what_scoring_needs(spark, tiny_dir, tmp_path):
     assert sorted(found) == sorted(tuple(row.values()) for row in run_sql(tiny_dir, expected).to_pylist()) != []
 
 
-@pytest.mark.slow
 def test_a_full_run_explores_searches_and_trains(spark, tiny_dir, tmp_path):
     results = models.noshow_full_run(
         spark, tiny_dir, tmp_path, [3], candidates=2, trial_effort=LEAST_EFFORT, refit_effort=LEAST_EFFORT

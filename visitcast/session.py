@@ -1,7 +1,8 @@
 """Starting a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -47,3 +48,8 @@ def side_by_side[T](
             return [step.result() for step in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def for_each[K, T](spark: SparkSession, keys: Collection[K], step: Callable[[K], T]) -> dict[K, T]:
+    """Run one step for each of a few keys, such as horizons, :func:`side_by_side`."""
+    return dict(zip(keys, side_by_side(spark, [partial(step, key) for key in keys]), strict=True))
