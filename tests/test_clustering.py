@@ -55,7 +55,7 @@ def landscape():
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(density, "TILE_POINTS", 90)
-    monkeypatch.setattr(density, "LANDMARKS_PER_LEAF", 6)
+    monkeypatch.setattr(density, "LANDMARKS_PER_TILE", 6)
 
 
 def test_density_clusters_equal_brute_force(spark, landscape, small_tiles, as_if_huge):
@@ -107,7 +107,7 @@ def test_kmeans_from_a_small_sample_converges_on_all_points(spark, landscape, mo
 
 def test_kmeans_heeds_weights_and_groups_and_runs_out_of_points(spark):
     points = stored_points(spark, range(4), [[0.0], [10.0], [10.0], [5.0]], w=[3, 1, 1, 2], g=[1, 1, 1, 2])
-    fits = kmeans.fit_kmeans(points, [1, 3], weight="w", group="g")
+    fits = kmeans.fit_kmeans(points, [1, 3], weight="w", group="g", groups=[1, 2])
     assert fits[1, 1] == kmeans.Clustering([[4.0]], 5, 120)
     assert fits[1, 3] == kmeans.Clustering([[0.0], [10.0]], 5, 0)
     assert fits[2, 3] == kmeans.Clustering([[5.0]], 2, 0)

@@ -58,10 +58,12 @@ def test_with_fit_until_later_labels_change_no_earlier_feature(spark, awkward_di
     visits = stored_visits(read_table(spark, awkward_dir, "appointments"))
     flipped = visits.withColumn("label", F.expr("if(appointment_ts < '2024-02-01', label, 1 - label)"))
     options = FeatureOptions(learned_clusters=False, fit_until=date(2024, 2, 1))
-    before, after = (
-        build_features(rows, [3], options)[0].where("prediction_ts <= '2024-02-01'").select("appointment_id", *FEATURES).toArrow()
-        for rows in (visits, flipped)
-    )
+
+    def early_features(source):
+        rows, _ = build_features(source, [3], options)
+        return rows.where("prediction_ts <= '2024-02-01'").select("appointment_id", *FEATURES).toArrow()
+
+    before, after = early_features(visits), early_features(flipped)
     assert len(before) > 50
     assert_same_rows(before, after)
 
@@ -70,7 +72,8 @@ def test_learned_clusters_change_only_rows_with_thin_history(spark, awkward_dir,
     keys = ["horizon", "appointment_id"]
     learned = features.feature_table_build(spark, awkward_dir, tmp_path)
     by_rule = features.feature_table_rule_cohorts(spark, awkward_dir)
-    assert_same_rows(*(rows.where("total_appointments > 1").select(*keys, *FEATURES).toArrow() for rows in (learned, by_rule)))
+    with_history_enough = (rows.where("total_appointments > 1") for rows in (learned, by_rule))
+    assert_same_rows(*(rows.select(*keys, *FEATURES).toArrow() for rows in with_history_enough))
 
     rows = learned.toPandas()
     assert rows.groupby("horizon").cluster_id.agg(set).tolist() == [set(range(10))] * 4
@@ -80,11 +83,12 @@ def test_learned_clusters_change_only_rows_with_thin_history(spark, awkward_dir,
 
 
 def test_coinciding_age_edges_are_reported(spark, tmp_path, caplog):
+    data_dir = write_inputs(tmp_path, appointments=weekly("0101", lead_days=2))
     with caplog.at_level(logging.ERROR):
-        groups = features.age_quintile_groups(spark, write_inputs(tmp_path, appointments=weekly("0101", lead_days=2)), tmp_path)
+        groups = features.age_quintile_groups(spark, data_dir, tmp_path / "out")
     assert groups.select("age", "age_group", "lower_edge").collect() == [(30, None, None)] * 4
     assert "Horizon 1 gets no age groups" in caplog.text
-    assert spark.read.parquet(str(tmp_path / "age_group_errors")).select("horizon").collect() == [(1,)]
+    assert spark.read.parquet(str(tmp_path / "out" / "age_group_errors")).select("horizon").collect() == [(1,)]
 
 
 def test_input_without_a_required_column_is_refused(spark, awkward_dir):

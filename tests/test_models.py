@@ -97,7 +97,8 @@ def test_every_model_family_beats_chance(training_set):
 
 def test_weather_keeps_every_test_row(spark, tiny_dir, tmp_path):
     scores = by_id(models.weather_feature_model(spark, tiny_dir, tmp_path, settings=replace(FEW_TREES, max_bins=4)))
-    expected = run_sql(tiny_dir, f"WITH {shared_sql.ORDERED_ROWS} FROM ordered_rows WHERE horizon = 7 AND place >= training")
+    test_rows = f"WITH {shared_sql.ORDERED_ROWS} FROM ordered_rows WHERE horizon = 7 AND place >= training"
+    expected = run_sql(tiny_dir, test_rows)
     assert list(scores.index) == sorted(expected["appointment_id"].to_pylist())
     assert set(scores.weather_found) == {True, False}
     base, with_weather = (roc_area_of(scores.label, scores[f"{name}_probability"]) for name in ("base", "weather"))
@@ -141,7 +142,8 @@ def test_a_training_run_saves_what_scoring_needs(spark, tiny_dir, tmp_path):
     saved_files = set((tmp_path / "models").rglob("*"))
     scores = models.upcoming_batch_scoring(spark, tiny_dir, tmp_path, [7, 1])
     assert set((tmp_path / "models").rglob("*")) == saved_files
-    assert scores.where("predicted_no_show = int(probability >= 0.3) AND probability BETWEEN 0 AND 1").count() == scores.count()
+    sound = scores.where("predicted_no_show = int(probability >= 0.3) AND probability BETWEEN 0 AND 1")
+    assert sound.count() == scores.count()
     expected = f"""
         WITH {shared_sql.HORIZON_ROWS}
         SELECT own.horizon, own.appointment_id, count(past.label), count(past.label) > 2 AND avg(past.label) > 0.5

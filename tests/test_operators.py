@@ -59,7 +59,7 @@ def test_approximate_quantiles_keep_their_rank_error(frame):
     values = np.random.default_rng(2).exponential(size=60_000).round(3)
     rows = frame(value=values, absent=pa.nulls(len(values), pa.float64())).repartition(7)
     found = approximate_quantiles(rows, {"value": [5, 40, 95], "absent": [50]}).collect()
-    assert [(row.feature, row.percentile, row.value_count) for row in found] == [("value", p, 60_000) for p in (5, 40, 95)]
+    assert [row[:3] for row in found] == [("value", percentile, 60_000) for percentile in (5, 40, 95)]
     for row in found:
         assert row.cutpoint in values
         assert (values < row.cutpoint).mean() - 0.001 <= row.percentile / 100 <= (values <= row.cutpoint).mean() + 0.001

@@ -9,12 +9,12 @@ from tests.comparing import assert_matches_sql
 from tests.made_up import appointment, write_inputs
 from visitcast.features.store import FeatureStore
 from visitcast.features.table import RULE_COHORTS, FeatureOptions
-from visitcast.frontdesk.actions import StoredCalendar
+from visitcast.frontdesk.actions import StoredCalendar, unmatched_actions
 from visitcast.operators.versions import last_per_key
 from visitcast.plans import features, frontdesk_sql, ingest, ingest_sql, weather, weather_sql
 from visitcast.sources import zones
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import materialize, shared_folder
+from visitcast.sources.storage import join_path, materialize, output_folder, shared_folder
 from visitcast.sources.tables import read_table
 from visitcast.weather.cache import add_to_cache
 from visitcast.weather.responses import read_responses
@@ -29,6 +29,14 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(named in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_refuses_a_folder_with_files_of_others(spark, awkward_dir, tmp_path):
+    (tmp_path / "interim").mkdir()
+    (tmp_path / "interim" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        ingest.appointments_clean_zones(spark, awkward_dir, tmp_path)
+    assert (tmp_path / "interim" / "notes.txt").exists()
+
+
 def test_a_keyed_table_survives_a_failed_merge_and_compacts_itself(spark, tmp_path):
     def rows(*pairs):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS (key, version)")
@@ -37,8 +45,9 @@ def test_a_keyed_table_survives_a_failed_merge_and_compacts_itself(spark, tmp_pa
     latest = partial(last_per_key, keys=["key"], order=["version"])
     table.merge("a", rows((1, 1), (2, 5)), latest)
 
+    doomed = rows((1, 2)).repartition(2).selectExpr("key", "int(raise_error('power cut')) AS version")
     with pytest.raises(Exception, match="power cut"):
-        table.merge("b", rows((1, 2)).repartition(2).selectExpr("key", "int(raise_error('power cut')) AS version"), latest)
+        table.merge("b", doomed, latest)
     assert not table.has("b")
     assert sorted(table.read().collect()) == [(1, 1), (2, 5)]
 
@@ -52,17 +61,19 @@ def test_a_keyed_table_survives_a_failed_merge_and_compacts_itself(spark, tmp_pa
 
 def test_an_upsert_goes_on_after_a_stop_whatever_was_merged_before(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "appointments")
-    table = zones.current_table(feed, str(tmp_path / "current_appointments"))
+    table = zones.current_table(feed, join_path(output_folder(spark, tmp_path), "current_appointments"))
     zones.merge_by_month(table, feed.where("month(received_ts) IN (2, 3)"), ingest.FIRST_LOAD_UNTIL)
     before = data_files(tmp_path)
-    assert_matches_sql(ingest.appointments_upsert(spark, awkward_dir, tmp_path), awkward_dir, ingest_sql.APPOINTMENTS_UPSERT)
+    merged = ingest.appointments_upsert(spark, awkward_dir, tmp_path)
+    assert_matches_sql(merged, awkward_dir, ingest_sql.APPOINTMENTS_UPSERT)
     assert before < data_files(tmp_path)
     assert len({file.parent for file in data_files(tmp_path)}) == 4
 
 
 def test_the_zones_account_for_every_appointment_after_a_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
-        dispositions = dict(ingest.appointments_clean_zones(spark, awkward_dir, tmp_path).groupBy("disposition").count().collect())
+        interim = ingest.appointments_clean_zones(spark, awkward_dir, tmp_path)
+    dispositions = dict(interim.groupBy("disposition").count().collect())
     sizes = {zone: spark.read.parquet(str(tmp_path / zone)).count() for zone in ("interim", "processed", "quarantine")}
     assert sizes["interim"] == 420 == sizes["processed"] + sizes["quarantine"] + dispositions["open"]
     assert sizes["processed"] == dispositions["visit"]
@@ -70,25 +81,30 @@ def test_the_zones_account_for_every_appointment_after_a_rerun(spark, awkward_di
 
 def test_the_weather_cache_is_completed_after_a_stop_and_never_changed(spark, awkward_dir, tmp_path):
     calls = read_responses(read_table(spark, awkward_dir, "weather_responses"))
-    add_to_cache(calls.where("fetched_ts < '2024-01-01' AND month(target_ts) = 11"), str(tmp_path / "weather_cache"))
+    part_of_first_load = calls.where("fetched_ts < '2024-01-01' AND month(target_ts) = 11")
+    add_to_cache(part_of_first_load, join_path(output_folder(spark, tmp_path), "weather_cache"))
     cached = weather.weather_cache_upsert(spark, awkward_dir, tmp_path)
     assert_matches_sql(cached, awkward_dir, weather_sql.WEATHER_CACHE_UPSERT)
     stored = data_files(tmp_path / "weather_cache")
     assert all(file.parent.name.startswith("weather_day=") for file in stored)
 
-    assert_matches_sql(weather.weather_enrichment(spark, awkward_dir, tmp_path), awkward_dir, weather_sql.WEATHER_ENRICHMENT)
+    enriched = weather.weather_enrichment(spark, awkward_dir, tmp_path)
+    assert_matches_sql(enriched, awkward_dir, weather_sql.WEATHER_ENRICHMENT)
     assert data_files(tmp_path / "weather_cache") == stored
     problems = spark.read.parquet(str(tmp_path / "unserved_responses")).select("problem").distinct()
     assert sorted(problems.collect()) == [("call_failed",), ("unreadable_body",)]
 
 
-def test_calendar_actions_may_come_late_and_again(spark, awkward_dir, tmp_path):
+def test_calendar_entries_and_actions_may_come_late_and_again(spark, awkward_dir, tmp_path):
     actions = read_table(spark, awkward_dir, "calendar_actions")
-    calendar = StoredCalendar(read_table(spark, awkward_dir, "calendar_entries"), str(tmp_path))
-    calendar.apply("later", actions.where("acted_ts > '2024-01-01'"))
-    calendar.apply("earlier", actions.where("acted_ts < '2024-02-01'"))
-    assert_matches_sql(calendar.table.read(), awkward_dir, frontdesk_sql.CALENDAR_APPLY_ACTIONS)
-    assert calendar.unmatched(actions).count() == actions.where("appointment_id >= 300").distinct().count() > 0
+    entries = read_table(spark, awkward_dir, "calendar_entries")
+    calendar = StoredCalendar(spark, str(tmp_path))
+    calendar.add_entries(entries.where("appointment_id < 200"))
+    calendar.apply(actions.where("acted_ts > '2024-01-01'"))
+    calendar.apply(actions.where("acted_ts < '2024-02-01'"))
+    calendar.add_entries(entries.where("appointment_id > 150"))
+    assert_matches_sql(calendar.read(), awkward_dir, frontdesk_sql.CALENDAR_APPLY_ACTIONS)
+    assert unmatched_actions(actions, entries).count() == actions.where("appointment_id >= 300").distinct().count() > 0
 
 
 def test_horizons_are_reused_resumed_and_overwritten_one_by_one(spark, tmp_path):

@@ -48,9 +48,10 @@ def test_a_restart_gives_the_whole_result(spark, awkward_dir, tmp_path, run_unti
 
 def test_a_restart_counts_no_line_twice(spark, tiny_dir, tmp_path, run_until_stopped):
     run_until_stopped(streams.stream_export_ingest, tiny_dir)
-    resumed, unbroken = (streams.stream_export_ingest(spark, tiny_dir, folder) for folder in (tmp_path, tmp_path / "other"))
+    folders = (tmp_path, tmp_path / "other")
+    resumed, unbroken = (streams.stream_export_ingest(spark, tiny_dir, folder) for folder in folders)
     assert_same_rows(resumed.toArrow(), unbroken.toArrow())
-    quarantined = [spark.read.parquet(str(folder / "quarantine")).count() for folder in (tmp_path, tmp_path / "other")]
+    quarantined = [spark.read.parquet(str(folder / "quarantine")).count() for folder in folders]
     assert quarantined[0] == quarantined[1] > 0
 
 

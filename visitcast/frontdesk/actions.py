@@ -6,12 +6,13 @@ into one *effect* by an aggregation, in any order and any number of steps.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.lookup import lookup
-from visitcast.sources.keyed_table import KeyedTable
+from visitcast.sources.keyed_table import KeyedTable, fingerprint
 from visitcast.sources.storage import join_path
+from visitcast.sources.tables import TABLES, schema_of
 
 # Entry field -> the kind of action that may set it.
 SET_BY = {
@@ -49,34 +50,44 @@ def apply_effects(affected: DataFrame, fields: Sequence[str]) -> DataFrame:
     return derive(affected.where("is_cancelled IS NOT TRUE"), final)
 
 
-class StoredCalendar:
-    """The current calendar, and the log of distinct actions that led to it, below a folder."""
-
-    def __init__(self, entries: DataFrame, folder: str) -> None:
-        """Open the calendar, storing ``entries`` as its first state unless that is done already."""
-        self._entries = entries
-        self._folder = folder
-        first_state = derive(entries, dict.fromkeys(_COUNTED, "0L"))
-        self.table = self._keyed("calendar", "appointment_id", first_state)
-        self.table.merge("entries", first_state, lambda rows: rows)
-
-    def apply(self, batch: str, actions: DataFrame) -> None:
-        """Merge actions in. Those that come late or again are put in their place by the log."""
-        log = self._keyed("action_log", "action_id", actions)
-        log.merge(batch, actions, DataFrame.distinct)
-        touched = actions.select("appointment_id").distinct()
-        counts = {name: f"count_if(action_kind = '{kind}')" for name, kind in _COUNTED.items()}
-        effects = fold_actions(log.read(touched), list(SET_BY), **counts)
-
-        def rewrite(stored: DataFrame) -> DataFrame:
-            return apply_effects(stored.drop(*_COUNTED).join(effects, "appointment_id"), list(SET_BY))
+def unmatched_actions(actions: DataFrame, entries: DataFrame) -> DataFrame:
+    """The distinct actions on appointments that were never entered."""
+    known = entries.select("appointment_id")
+    return lookup(actions.distinct(), known, ["appointment_id"], spread_by="action_id", how="left_anti")
 
-        self.table.update(batch, touched, rewrite)
 
-    def unmatched(self, actions: DataFrame) -> DataFrame:
-        """The distinct actions on appointments that were never entered."""
-        known = self._entries.select("appointment_id")
-        return lookup(actions, known, ["appointment_id"], "action_id", "left_anti").distinct()
-
-    def _keyed(self, name: str, key: str, like: DataFrame) -> KeyedTable:
-        return KeyedTable(like.sparkSession, join_path(self._folder, name), [key], like.schema)
+class StoredCalendar:
+    """The current ``calendar`` and the ``action_log`` that led to it, below a folder.
+
+    An entry is always brought up to date from all of its logged actions, so entries and actions may
+    come in any order and any number of times.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        entry_schema = schema_of(TABLES["calendar_entries"] | dict.fromkeys(_COUNTED, "bigint"))
+        action_schema = schema_of(TABLES["calendar_actions"])
+        self._entries = KeyedTable(spark, join_path(folder, "calendar"), ["appointment_id"], entry_schema)
+        self._log = KeyedTable(spark, join_path(folder, "action_log"), ["action_id"], action_schema)
+
+    def read(self) -> DataFrame:
+        """The entries that are not cancelled, with their final values and numbers of changes."""
+        return self._entries.read()
+
+    def add_entries(self, entries: DataFrame) -> None:
+        """Store entries as first entered."""
+        batch = "entries-" + entries.agg(fingerprint("appointment_id")).first()[0]
+        ids = entries.select("appointment_id")
+        self._entries.update(batch, ids, lambda _: self._up_to_date(entries, ids))
+
+    def apply(self, actions: DataFrame) -> None:
+        """Log actions, and update or delete the stored entries that they concern."""
+        batch = "actions-" + actions.agg(fingerprint("action_id")).first()[0]
+        self._log.merge(batch, actions.select(*self._log.schema.names), lambda rows: rows.distinct())
+        ids = actions.select("appointment_id").distinct()
+        self._entries.update(batch, ids, lambda stored: self._up_to_date(stored.drop(*_COUNTED), ids))
+
+    def _up_to_date(self, entries: DataFrame, ids: DataFrame) -> DataFrame:
+        counts = {name: f"count_if(action_kind = '{kind}')" for name, kind in _COUNTED.items()}
+        effects = fold_actions(self._log.read(ids), list(SET_BY), **counts)
+        final = apply_effects(entries.join(effects, "appointment_id", "left"), list(SET_BY))
+        return final.fillna(0, list(_COUNTED))

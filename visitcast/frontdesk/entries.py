@@ -1,9 +1,8 @@
 """Typing and validating calendar entries, which the front desk enters as free text."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import computed_once, derive, those_that_apply
+from visitcast.functions.formulas import derive, derive_once, those_that_apply
 from visitcast.functions.text import iso_date, minute_of_day
 
 # The known visit types; any other is shown as the first.
@@ -23,8 +22,7 @@ _FAULTS = {
 
 def with_slot(entries: DataFrame) -> DataFrame:
     """Add ``is_confirmed`` and, where readable, ``entry_date``, ``slot_hour`` and ``slot_minute``."""
-    dated = computed_once(entries, "entry_date", F.expr(iso_date("date_text")))
-    timed = computed_once(dated, "minute_of_day", F.expr(minute_of_day("time_text")))
+    timed = derive_once(entries, {"entry_date": iso_date("date_text"), "minute_of_day": minute_of_day("time_text")})
     slot = {
         "slot_hour": "int(minute_of_day div 60)",
         "slot_minute": "minute_of_day % 60",

@@ -23,13 +23,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters read instead of evaluating it again.
+def derive_once(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
+    """Add costly columns in turn, which later filters read instead of evaluating them again.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, once per
-    mention. It cannot do so through a generator, so the value is passed through one.
+    Spark pushes a filter below a projection by copying the projected formula into it, once per mention.
+    It cannot do so through a generator, so each value is passed through one.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return derive(rows, *({name: f"explode(array({formula}))"} for name, formula in formulas.items()))
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def settled(rows: DataFrame) -> DataFrame:
     Spark fuses consecutive projections into one Java method, and the JVM only interprets a method of
     more than 8,000 bytes. A generator starts a new one.
     """
-    return computed_once(rows, "_settled", F.lit(True)).drop("_settled")
+    return derive_once(rows, {"_settled": "true"}).drop("_settled")
 
 
 def first_that_applies(conditions: Mapping[str, str], otherwise: str = "NULL") -> str:

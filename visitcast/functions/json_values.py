@@ -5,9 +5,8 @@ schema cannot. Except for :func:`with_json_object`, functions take and return SQ
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import computed_once, derive
+from visitcast.functions.formulas import derive, derive_once
 
 _ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -25,7 +24,7 @@ def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     before = settings.get(_ALLOW_REPEATED_MEMBERS)
     settings.set(_ALLOW_REPEATED_MEMBERS, "true")
     try:
-        parsed = computed_once(rows, name, F.expr(sealed))
+        parsed = derive_once(rows, {name: sealed})
     finally:
         settings.set(_ALLOW_REPEATED_MEMBERS, before)
     is_whole = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get({name}, '$[1]', 'bigint') = {seal}"

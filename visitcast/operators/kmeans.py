@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import computed_once, derive, named
+from visitcast.functions.formulas import derive, derive_once, named
 from visitcast.functions.numbers import double_literal
 from visitcast.operators.tiles import coordinates
 from visitcast.session import SEED, side_by_side
@@ -57,7 +57,7 @@ def fit_kmeans(
     starts = side_by_side(points.sparkSession, [partial(_starting_centres, points, name, ks, seed) for name in groups])
     moving = {fit: centres for of_group in starts for fit, centres in of_group.items()}
     fits = {}
-    for _ in range(_MAX_STEPS):
+    for step in range(_MAX_STEPS):
         if not moving:
             break
         for fit, (weights, sums, inertia, farthest) in _lloyd_step(points, moving).items():
@@ -67,7 +67,7 @@ def fit_kmeans(
             gain = weights[used] @ ((means - centres[used]) ** 2).sum(axis=1)
             if inertia > 0 and len(means) < fit[1]:
                 moving[fit] = np.vstack([means, farthest])
-            elif gain > _SETTLED_GAIN * inertia > 0:
+            elif inertia > 0 and (step == 0 or gain > _SETTLED_GAIN * inertia):
                 moving[fit] = means
     return fits
 
@@ -86,7 +86,7 @@ def squared_distance(first: str, second: str) -> str:
 def with_nearest_centre(points: DataFrame, centres: str) -> DataFrame:
     """Add ``cluster_id``, the place of the nearest of the formula's ``centres``."""
     candidates = f"transform({centres}, (centre, id) -> ({squared_distance('point', 'centre')}, id AS id))"
-    return computed_once(points, "cluster_id", F.expr(f"array_min({candidates}).id"))
+    return derive_once(points, {"cluster_id": f"array_min({candidates}).id"})
 
 
 def _starting_centres(points: DataFrame, group: int, ks: Sequence[int], seed: int) -> dict[tuple[int, int], np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from visitcast.functions.formulas import computed_once, derive, named, quoted
+from visitcast.functions.formulas import derive, derive_once, named, quoted
 from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
@@ -152,14 +152,15 @@ class Slices:
 def with_edges_reached(rows: DataFrame, name: str, value: str, edges: Column, most_edges: int) -> DataFrame:
     """Add the number of sorted ``edges`` at or below ``value``; 0 for null.
 
-    This is a binary search with one projection per step, which unlike a lambda is compiled.
+    This is a binary search with one projection per step, which unlike a lambda is compiled. A filter on
+    the result must not be pushed through the steps, as it would double in size at each.
     """
     found, wanted = F.lit(0), F.col(value)
     for power in reversed(range(most_edges.bit_length())):
         further = found + (1 << power)
         rows = rows.withColumn(name, F.when(wanted >= F.try_element_at(edges, further), further).otherwise(found))
         found = F.col(name)
-    return computed_once(rows, name, found)
+    return derive_once(rows, {name: name})
 
 
 def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:

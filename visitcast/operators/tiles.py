@@ -43,14 +43,17 @@ def coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), -1)
 
 
-def plan_cells(sample: np.ndarray, radius: float, leaf_samples: int, tiles_per_sample: float) -> list[Cell]:
-    """Split a sample until each leaf holds ``leaf_samples`` points; parents come before children."""
+def plan_cells(sample: np.ndarray, radius: float, leaf_samples: float, tile_samples: float) -> list[Cell]:
+    """Split a sample down to leaves of ``leaf_samples`` points, with a tile per ``tile_samples`` of them.
+
+    The root comes first, and every parent before its children.
+    """
     cells, tile_count = [Cell()], 0
     pending = [(cells[0], sample)]
     while pending:
         cell, points = pending.pop()
         if len(points) <= leaf_samples or (points == points[0]).all():
-            cell.tiles = range(tile_count, tile_count + max(1, round(len(points) * tiles_per_sample)))
+            cell.tiles = range(tile_count, tile_count + max(1, round(len(points) / tile_samples)))
             tile_count = cell.tiles.stop
             continue
         cell.axis, cell.cut = _best_cut(points, radius)
@@ -156,7 +159,10 @@ class _Residents:
         self.top = sizes.max(), groups[sizes == sizes.max()].max()
         self.groups, self.group_places = np.unique(groups, return_inverse=True)
 
-    def contacts(self, probes: pa.RecordBatch, points: np.ndarray, radius: float, reach: float) -> Iterator[pa.RecordBatch]:
+    def contacts(
+        self, probes: pa.RecordBatch, points: np.ndarray, radius: float, reach: float
+    ) -> Iterator[pa.RecordBatch]:
+        """For the probes, at ``points``, that have a question for this tile: their neighbours per group."""
         asking = _is_outranked(probes["size"].to_numpy(), probes["group"].to_numpy(), self.top)
         rows = np.flatnonzero(asking & _near_box(points, *self.box, reach))
         for start in range(0, len(rows), _MAX_BLOCK):

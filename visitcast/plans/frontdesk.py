@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitcast.evaluation.scores import current_risks
 from visitcast.features.visits import TODAY
 from visitcast.frontdesk import grids, slots
-from visitcast.frontdesk.actions import StoredCalendar
+from visitcast.frontdesk.actions import StoredCalendar, unmatched_actions
 from visitcast.frontdesk.entries import IS_PLACED, placed_entries, typed_entries, with_slot
 from visitcast.operators import encoding
 from visitcast.sources.storage import join_path, output_folder, write_table, write_tables
@@ -33,11 +33,13 @@ def calendar_apply_actions(spark: SparkSession, data_dir: str, output_dir: str |
     Actions that match no entry are written to ``unmatched_actions``.
     """
     folder = output_folder(spark, output_dir)
+    entries = read_table(spark, data_dir, "calendar_entries")
     actions = read_table(spark, data_dir, "calendar_actions")
-    calendar = StoredCalendar(read_table(spark, data_dir, "calendar_entries"), folder)
-    calendar.apply(f"log-of-{actions.count()}", actions)
-    write_table(calendar.unmatched(actions), join_path(folder, "unmatched_actions"))
-    return calendar.table.read()
+    calendar = StoredCalendar(spark, folder)
+    calendar.add_entries(entries)
+    calendar.apply(actions)
+    write_table(unmatched_actions(actions, entries), join_path(folder, "unmatched_actions"))
+    return calendar.read()
 
 
 def calendar_generic_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

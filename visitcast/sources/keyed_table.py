@@ -3,7 +3,8 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.operators.lookup import lookup
@@ -19,6 +20,12 @@ from visitcast.sources.storage import (
 _SNAPSHOT = "snapshot"
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that names a batch by the rows in it, whatever their order."""
+    total = F.sum(F.xxhash64(*columns).cast("decimal(28)"))
+    return F.hex(F.xxhash64(F.count("*"), total)).alias("fingerprint")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table kept as numbered folders of changes, so that a merge writes only the keys it touches.
@@ -37,7 +44,7 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows."""
+        """The current rows; with ``matching``, only those that agree with one of its distinct rows."""
         commits = self._live_commits()
         changes = self._scan(commits)
         if matching is not None and commits:
@@ -48,7 +55,8 @@ class KeyedTable:
 
     def merge(self, batch: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in. ``combine`` reduces stored and incoming rows to at most one per key."""
-        self.update(batch, incoming.select(*self.keys), lambda old: combine(old.unionByName(incoming)))
+        touched = incoming.select(*self.keys).distinct()
+        self.update(batch, touched, lambda old: combine(old.unionByName(incoming)))
 
     def update(self, batch: str, matching: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the ``matching`` rows by what ``rewrite`` makes of them, unless the batch is in."""

@@ -5,16 +5,16 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from visitcast.session import side_by_side
+from visitcast.session import for_each
 
 log = logging.getLogger(__name__)
 
+_OWN_FOLDER_MARK = "_VISITCAST"
 _WHOLE_TABLE = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -47,8 +47,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that a job was told to write to, else a new one in the shared folder."""
+    """The folder that a job was told to write to, else a new one in the shared folder.
+
+    A job that runs again replaces its tables. So that it can never replace anyone else's, the folder
+    must be new, empty or marked by an earlier job.
+    """
     folder = str(output_dir or new_folder(spark, "output"))
+    names = list_names(spark, folder)
+    if not names:
+        write_document(spark, join_path(folder, _OWN_FOLDER_MARK), {})
+    elif _OWN_FOLDER_MARK not in names:
+        raise FileExistsError(f"{folder} holds files that no visitcast job wrote; name a new or empty folder.")
     log.info("Writing to %s", folder)
     return folder
 
@@ -77,26 +86,26 @@ def write_tables(
 ) -> dict[str, DataFrame]:
     """Write ``{name: rows}`` side by side below a folder, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [
-        partial(write_table, rows, join_path(folder, name), partition_by)
-        for name, rows in tables.items()
-    ]
-    return dict(zip(tables, side_by_side(spark, writes), strict=True))
+    return for_each(spark, tables, lambda name: write_table(tables[name], join_path(folder, name), partition_by))
 
 
-def write_partitions(rows: DataFrame, path: str, column: str, values: Iterable[int]) -> None:
-    """Write the folders ``column=value`` of a Parquet table anew and leave all others alone.
+def write_partitions(folder: str, tables: Mapping[str, DataFrame], column: str, values: Sequence[int]) -> None:
+    """Write the subfolders ``column=value`` of the tables ``{name: rows}`` anew, and leave all others alone.
 
-    A value without rows gets an empty folder, so that no earlier rows show through.
+    A value without rows gets an empty subfolder, so that no earlier rows show through.
     """
-    spark = rows.sparkSession
-    folders = [join_path(path, f"{column}={value}") for value in values]
-    before = [list_names(spark, folder) for folder in folders]
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path)
-    for folder, files in zip(folders, before, strict=True):
-        if list_names(spark, folder) == files:
-            write_table(rows.drop(column).limit(0), folder)
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(name: str) -> None:
+        partitions = [join_path(folder, name, f"{column}={value}") for value in values]
+        files_before = {partition: list_names(spark, partition) for partition in partitions}
+        writer = tables[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(column).parquet(join_path(folder, name))
+        for partition, files in files_before.items():
+            if list_names(spark, partition) == files:
+                write_table(tables[name].drop(column).limit(0), partition)
+
+    for_each(spark, tables, write)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -110,7 +119,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to have no rows."""
     return spark.createDataFrame([], schema).limit(0)
 

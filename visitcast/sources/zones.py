@@ -9,7 +9,7 @@ from visitcast.features.visits import with_disposition
 from visitcast.functions.formulas import derive
 from visitcast.functions.times import instant
 from visitcast.operators.versions import last_per_key
-from visitcast.sources.keyed_table import KeyedTable
+from visitcast.sources.keyed_table import KeyedTable, fingerprint
 from visitcast.sources.storage import join_path, write_table, write_tables
 
 
@@ -54,18 +54,18 @@ def merge_versions(table: KeyedTable, batch: str, versions: DataFrame) -> None:
 def merge_by_month(table: KeyedTable, feed: DataFrame, first_load_until: date) -> None:
     """Merge the rows received before a date as one batch, then the rest month by month.
 
-    A batch is known by its month and size, so a restart skips the finished ones but takes up a month
+    A batch is known by its month and content, so a restart skips the finished ones but takes up a month
     that has grown since.
     """
     is_first = f"received_ts < {instant(first_load_until)}"
     month = F.expr(f"if({is_first}, NULL, string(trunc(date(received_ts), 'month'))) AS month")
-    for start, size in sorted(feed.groupBy(month).count().collect(), key=lambda row: row.month or ""):
-        if start is None:
-            merge_versions(table, f"first-load-of-{size}", feed.where(is_first))
-        else:
-            since, until = (f"CAST(add_months('{start}', {n}) AS timestamp_ntz)" for n in (0, 1))
-            rows = feed.where(f"NOT {is_first} AND received_ts >= {since} AND received_ts < {until}")
-            merge_versions(table, f"{start}-of-{size}", rows)
+    batches = feed.groupBy(month).agg(fingerprint("appointment_id", "received_ts")).collect()
+    for start, content in sorted(batches, key=lambda batch: batch.month or ""):
+        belongs = is_first
+        if start:
+            since, until = (f"CAST(add_months('{start}', {months}) AS timestamp_ntz)" for months in (0, 1))
+            belongs = f"NOT {is_first} AND received_ts >= {since} AND received_ts < {until}"
+        merge_versions(table, f"{start or 'first-load'}-{content}", feed.where(belongs))
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:

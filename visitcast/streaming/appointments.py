@@ -40,7 +40,7 @@ def keep_newest_lines(files: DataFrame, folder: str, config: SourceConfig = CENT
         return last_per_key(lines, table.keys, list(_LINE_ORDER), line_count=F.sum("line_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = exports.parse_lines(spread(config.own_files(batch)))
+        lines = materialize(exports.parse_lines(spread(config.own_files(batch))))
         write_table(exports.quarantined(lines), join_path(folder, "quarantine", f"batch={batch_id}"))
         typed = derive(exports.accepted(lines, list(_LINE_ORDER)), {"line_count": "1L"})
         table.merge(str(batch_id), typed, newest)

@@ -34,8 +34,9 @@ def keep_call_alerts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         updated = materialize(batch)
-        detailed = updated.join(details, "appointment_id", "left")
-        table.update(str(batch_id), updated.select("appointment_id"), lambda _: detailed)
+        ids = updated.select("appointment_id")
+        own_details = details.join(ids, "appointment_id", "left_semi")
+        table.update(str(batch_id), ids, lambda _: updated.join(own_details, "appointment_id", "left"))
 
     catch_up(alerts, folder, handle, output_mode="update")
     return table.read()
@@ -62,7 +63,7 @@ def keep_weekly_confusion(
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest.update(
             str(batch_id),
-            batch.select("appointment_id"),
+            batch.select("appointment_id").distinct(),
             lambda stored: last_per_key(stored.unionByName(batch), SCORE_KEYS, ["version_ts"]),
         )
         changed = latest.changes(str(batch_id))
