@@ -60,7 +60,7 @@ def test_with_fit_until_later_labels_change_no_earlier_feature(spark, awkward_di
     options = FeatureOptions(learned_clusters=False, fit_until=date(2024, 2, 1))
 
     def early_features(source):
-        rows, _ = build_features(source, [3], options)
+        rows, _ = build_features(at_horizons(source, [3]), options)
         return rows.where("prediction_ts <= '2024-02-01'").select("appointment_id", *FEATURES).toArrow()
 
     before, after = early_features(visits), early_features(flipped)

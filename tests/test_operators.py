@@ -1,4 +1,5 @@
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,21 @@ def test_running_totals_cross_the_slices_of_a_hot_group(skewed, as_if_huge):
     assert found.last_even.equals(found.place.where(found.id % 2 == 0).groupby(groups).ffill())
 
 
+@pytest.mark.parametrize(
+    ("sql_type", "values"),
+    [
+        ("double", [None, -math.inf, -0.0, 0.0, 5e-324, 0.1, math.inf, math.nan]),
+        ("string", [None, "", " a", '"\\', "é", "ｚ", "😀"]),
+        ("timestamp_ntz", [None, datetime(1, 1, 1), datetime(2024, 3, 10, 2, 30, 0, 1), datetime(9999, 12, 31)]),
+    ],
+)
+def test_slices_keep_the_sort_order_of_odd_values(spark, as_if_huge, sql_type, values):
+    records = [{"id": number, "value": value} for number, value in enumerate(values * 60)]
+    rows = sizing.local_table(spark, records, {"id": "bigint", "value": sql_type})
+    numbered = Slices.cut(rows, [], ["value", "id"]).numbered("place")
+    assert numbered.orderBy("place").select("id").collect() == rows.orderBy("value", "id").select("id").collect()
+
+
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_exact_quantiles_equal_numpy(skewed, as_if_huge, by):
     shares = {"least": 0, "p05": 0.05, "third": 1 / 3, "p60": 0.6, "most": 1}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from visitcast.functions.formulas import derive
 from visitcast.functions.numbers import flag
-from visitcast.functions.times import season
 from visitcast.operators.lookup import attach
 from visitcast.operators.quantiles import exact_quantiles, quantile_edges, with_quantile_bin
 
@@ -23,9 +22,6 @@ _TIMING = {
     "lead_time_squared": "lead_time * lead_time",
     "scheduled_hour": "hour(scheduled_ts)",
     "scheduled_day_of_week": "weekday(scheduled_ts)",
-    "appointment_hour": "appointment_hour",
-    "appointment_day_of_week": "appointment_day_of_week",
-    "appointment_season": season("appointment_month"),
     "is_weekend_appointment": flag(IS_WEEKEND),
     "is_morning_appointment": flag(IS_MORNING),
     "is_rush_hour_appointment": flag(IS_RUSH_HOUR),
@@ -42,7 +38,6 @@ _HEALTH = {
     + flag("is_weekend_appointment = 0 AND is_rush_hour_appointment = 0"),
 }
 
-TIMING_COLUMNS = ("lead_time", *_TIMING)
 HEALTH_COLUMNS = tuple(_HEALTH)
 
 

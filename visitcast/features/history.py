@@ -18,6 +18,7 @@ from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag, ratio
 from visitcast.functions.times import MICROS_PER_DAY, season
 from visitcast.operators.slices import Slices, Totals, maxima, minima, sums
+from visitcast.session import limit_generated_methods
 
 DAYS_WITHOUT_HISTORY = 365
 UNKNOWN_SMS_RESPONSE = 0.5
@@ -30,7 +31,7 @@ _VISIT_FACTS = (
     "sms_received",
     "appointment_hour",
     "appointment_day_of_week",
-    "appointment_month",
+    "appointment_season",
 )
 _SEASONS = (1, 2, 3, 4)
 _TIME_SLOTS = {
@@ -44,7 +45,7 @@ _KINDS = {
     "all": "true",
     "sms": "sms_received = 1",
     **_TIME_SLOTS,
-    **{f"season{number}": f"{season('appointment_month')} = {number}" for number in _SEASONS},
+    **{f"season{number}": f"appointment_season = {number}" for number in _SEASONS},
 }
 
 # Count -> the days for which a visit stays in it, and the visits that it takes in.
@@ -210,5 +211,6 @@ def _used_by(formulas: Iterable[str], totals: Totals) -> Totals:
 
 
 def _read_totals(totals: DataFrame, columns: list[str], features: Collection[str]) -> DataFrame:
+    limit_generated_methods(totals.sparkSession)
     seasoned = derive(totals, {"season": season("month(prediction_ts)")})
     return seasoned.select(*columns, *named({name: HISTORY_FEATURES[name] for name in features}))

@@ -1,6 +1,5 @@
 """The feature table: 39 features and the label for each horizon and visit."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -22,8 +21,7 @@ from visitcast.features.cohorts import (
 )
 from visitcast.features.history import HISTORY_FEATURES, with_history, without_history
 from visitcast.features.scores import with_interaction_scores, with_risk_flags
-from visitcast.features.visits import HORIZONS, at_horizons, stored_visits
-from visitcast.functions.formulas import settled
+from visitcast.features.visits import horizon_rows
 from visitcast.functions.times import instant
 from visitcast.operators.cleaning import zero_missing
 from visitcast.operators.sizing import pin
@@ -119,11 +117,8 @@ class FeatureFit:
     clusters: PatientClusters | None
 
 
-def build_features(
-    visits: DataFrame, horizons: Sequence[int] = HORIZONS, options: FeatureOptions = LEARNED_CLUSTERS
-) -> tuple[DataFrame, FeatureFit]:
-    """All features of stored labelled visits, for all horizons in one plan, and their fit."""
-    rows = at_horizons(visits, horizons)
+def build_features(rows: DataFrame, options: FeatureOptions = LEARNED_CLUSTERS) -> tuple[DataFrame, FeatureFit]:
+    """All features of labelled horizon rows, for all horizons in one plan, and what was fitted for them."""
     known = rows.where(f"appointment_ts < {instant(options.fit_until)}") if options.fit_until else rows
 
     def fit_groups() -> tuple[PatientClusters | None, DataFrame | None, DataFrame]:
@@ -136,30 +131,27 @@ def build_features(
         return clusters, members, pin(statistics)
 
     history, tails, (clusters, members, statistics) = side_by_side(
-        visits.sparkSession,
+        rows.sparkSession,
         [partial(_with_own_history, rows, rows, options), partial(lead_time_tails, known), fit_groups],
     )
     fit = FeatureFit(options, tails, statistics, clusters)
     return _finish(_with_group(history, members), fit), fit
 
 
-def features_for(
-    appointments: DataFrame, visits: DataFrame, horizons: Sequence[int], fit: FeatureFit
-) -> DataFrame:
-    """Features of further appointments, such as upcoming ones, with ``visits`` as their history."""
-    rows, past = at_horizons(appointments, horizons), at_horizons(visits, horizons)
+def features_for(rows: DataFrame, past: DataFrame, fit: FeatureFit) -> DataFrame:
+    """All features of further horizon rows, such as upcoming ones, with ``past`` as their history."""
     members = fit.clusters.assign(count_profiles(rows)) if fit.clusters else None
     return _finish(_with_group(_with_own_history(rows, past, fit.options), members), fit)
 
 
 def model_table(rows: DataFrame, options: FeatureOptions) -> DataFrame:
     """Of all features, the keys and the 39 that the model uses, with 0 for what is missing."""
-    return zero_missing(settled(rows).select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
+    return zero_missing(rows.select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
 
 
 def horizon_features(feed: DataFrame, horizon: int, options: FeatureOptions = RULE_COHORTS) -> DataFrame:
     """One horizon's :func:`model_table` as a scratch table, for studies that keep no features."""
-    rows, _ = build_features(stored_visits(feed), [horizon], options)
+    rows, _ = build_features(horizon_rows(feed, horizons=[horizon]), options)
     return materialize(model_table(rows, options))
 
 
@@ -176,6 +168,6 @@ def _finish(rows: DataFrame, fit: FeatureFit) -> DataFrame:
     group = fit.options.group
     if not fit.options.use_history:
         rows = with_first_cohort(rows, group)
-    rows = settled(with_cohort_fill(settled(rows), fit.statistics, group))
+    rows = with_cohort_fill(rows, fit.statistics, group)
     rows = with_health_features(with_timing_features(with_tail_flags(rows, fit.tails)))
     return with_interaction_scores(with_risk_flags(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.formulas import derive
-from visitcast.functions.times import days_before, days_between, epoch_micros, instant
+from visitcast.functions.times import days_before, days_between, epoch_micros, instant, season
 from visitcast.operators.versions import last_per_key
 from visitcast.sources.storage import materialize
 from visitcast.sources.tables import require_columns
@@ -38,6 +38,7 @@ _TIME_NUMBERS = {
     "appointment_hour": "hour(appointment_ts)",
     "appointment_day_of_week": "weekday(appointment_ts)",
     "appointment_month": "month(appointment_ts)",
+    "appointment_season": season("month(appointment_ts)"),
     "lead_time": days_between("scheduled_ts", "appointment_ts"),
 }
 
@@ -70,8 +71,8 @@ def with_disposition(appointments: DataFrame) -> DataFrame:
 def only_visits(appointments: DataFrame) -> DataFrame:
     """The rows that have a patient, both times and a clear outcome.
 
-    They get their ``label``, their ``lead_time`` in days and the appointment's hour, weekday, month
-    and microseconds since 1970.
+    They get their ``label``, their ``lead_time`` in days and the appointment's hour, weekday, month,
+    season and microseconds since 1970.
     """
     return _only(appointments, "disposition = 'visit'")
 
@@ -99,5 +100,13 @@ def at_horizons(visits: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     return derive(booked, {"prediction_ts": days_before("appointment_ts", "horizon")})
 
 
+def horizon_rows(
+    feed: DataFrame, columns: Sequence[str] = ATTRIBUTES, horizons: Sequence[int] = HORIZONS
+) -> DataFrame:
+    """The feed's visits :func:`at_horizons`. Each is stored once, so that further passes are cheap."""
+    booked_in_time = labelled_visits(feed, columns).where(f"lead_time >= {min(horizons)}")
+    return at_horizons(materialize(booked_in_time), horizons)
+
+
 def _only(appointments: DataFrame, condition: str) -> DataFrame:
     return derive(with_disposition(appointments).where(condition).drop("disposition"), _TIME_NUMBERS)

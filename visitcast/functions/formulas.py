@@ -32,15 +32,6 @@ def derive_once(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return derive(rows, *({name: f"explode(array({formula}))"} for name, formula in formulas.items()))
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """The same rows, with the formulas so far kept apart from those that follow.
-
-    Spark fuses consecutive projections into one Java method, and the JVM only interprets a method of
-    more than 8,000 bytes. A generator starts a new one.
-    """
-    return derive_once(rows, {"_settled": "true"}).drop("_settled")
-
-
 def first_that_applies(conditions: Mapping[str, str], otherwise: str = "NULL") -> str:
     """A formula for the first label of ``{label: condition}`` whose condition holds."""
     cases = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())

@@ -6,7 +6,7 @@ schema cannot. Except for :func:`with_json_object`, functions take and return SQ
 
 from pyspark.sql import DataFrame
 
-from visitcast.functions.formulas import derive, derive_once
+from visitcast.functions.formulas import derive_once
 
 _ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 
@@ -14,21 +14,20 @@ _ALLOW_REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
 def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Add ``text`` parsed as a variant; null unless it is exactly one whole JSON object.
 
-    Spark's parser stops after the first value and ignores what trails it. So the text is parsed as
-    the head of a two-element array: only if nothing trails it is its own hash the second element.
-    Of a member that is given twice, the last counts.
+    Spark's parser stops after the first value and ignores what trails it. So the text is also skimmed as
+    the head of a two-element array: only if nothing trails it is its own hash the second element. Of a
+    member that is given twice, the last counts.
     """
-    seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))"
+    seal = f"string(xxhash64({text}))"
+    is_whole = f"get_json_object(concat('[', {text}, ',', {seal}, ']'), '$[1]') = {seal}"
+    parsed = rf"if({text} RLIKE r'\A\s*\{{' AND {is_whole}, try_parse_json({text}), NULL)"
     settings = rows.sparkSession.conf
     before = settings.get(_ALLOW_REPEATED_MEMBERS)
     settings.set(_ALLOW_REPEATED_MEMBERS, "true")
     try:
-        parsed = derive_once(rows, {name: sealed})
+        return derive_once(rows, {name: parsed})
     finally:
         settings.set(_ALLOW_REPEATED_MEMBERS, before)
-    is_whole = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get({name}, '$[1]', 'bigint') = {seal}"
-    return derive(parsed, {name: f"if({is_whole}, {member(name, '$[0]')}, NULL)"})
 
 
 def member(value: str, path: str) -> str:
@@ -36,9 +35,10 @@ def member(value: str, path: str) -> str:
     return f"try_variant_get({value}, '{path}')"
 
 
-def elements(value: str) -> str:
-    """A JSON array as an array of variants; null for anything else."""
-    return f"try_cast({value} AS array<variant>)"
+def members_of_each(value: str, path: str, *names: str) -> str:
+    """The array at a path as structs of just the named variant members; null if it is no array."""
+    members = ", ".join(f"{name}: variant" for name in names)
+    return f"try_variant_get({value}, '{path}', 'array<struct<{members}>>')"
 
 
 def is_object(value: str) -> str:

@@ -6,6 +6,7 @@ carries in the totals of the slices before it. The cut points come from a sample
 how the work is balanced, never a result.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from visitcast.functions.formulas import derive, derive_once, named, quoted
+from visitcast.functions.formulas import derive, named, quoted
 from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
@@ -63,18 +66,15 @@ class Slices:
             return cls(derive(rows, {"_is_large": "false", "_slice": "0"}), by, order, False)
 
         large_groups = ", ".join(f"{hashed}L" for hashed in starts["_group"].unique().to_pylist())
-        marked = derive(
-            rows,
-            {"_is_large": f"{group} IN ({large_groups})"},
-            {"_key": f"if(_is_large, struct({_listed(key)}), NULL)"},
-        )
-        sliced = with_edges_reached(marked, "_slice", "_key", _as_array(starts, rows.select(*key)), len(starts))
-        return cls(sliced.drop("_key"), by, order, True)
+        edges = _array_literal(starts, rows.select(*key).schema)
+        number = F.when(F.col("_is_large"), edges_reached(edges, F.struct(*key))).otherwise(0)
+        marked = derive(rows, {"_is_large": f"{group} IN ({large_groups})"})
+        return cls(marked.withColumn("_slice", number), by, order, True)
 
     def running(self, *layers: Totals) -> DataFrame:
         """Add aggregates over a group's rows up to the current one.
 
-        A later layer may use the columns of an earlier one. All share one shuffle and one sort.
+        A later layer may use the columns of an earlier one. All share one shuffle.
         """
         heads, layers = None, [layer for layer in layers if layer]
         for depth in range(len(layers) if self.has_large_groups else 0):
@@ -149,18 +149,14 @@ class Slices:
         return f"OVER (PARTITION BY {in_slice} ORDER BY {_listed(order)} ROWS UNBOUNDED PRECEDING)"
 
 
-def with_edges_reached(rows: DataFrame, name: str, value: str, edges: Column, most_edges: int) -> DataFrame:
-    """Add the number of sorted ``edges`` at or below ``value``; 0 for null.
+def edges_reached(edges: Column, value: Column) -> Column:
+    """The number of sorted, distinct ``edges`` at or below a value.
 
-    This is a binary search with one projection per step, which unlike a lambda is compiled. A filter on
-    the result must not be pushed through the steps, as it would double in size at each.
+    This is the binary search behind PySpark's own histograms. Written with public functions it is
+    either interpreted or, unrolled, so long that compiling it stalls the JVM.
     """
-    found, wanted = F.lit(0), F.col(value)
-    for power in reversed(range(most_edges.bit_length())):
-        further = found + (1 << power)
-        rows = rows.withColumn(name, F.when(wanted >= F.try_element_at(edges, further), further).otherwise(found))
-        found = F.col(name)
-    return derive_once(rows, {name: name})
+    # The search gives i for a value on edge i, and -i - 1 for one just below it.
+    return F.abs(InternalFunction.array_binary_search(edges, value) + 1)
 
 
 def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:
@@ -184,12 +180,11 @@ def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:
     return sample.take(np.concatenate(cuts)) if cuts else None
 
 
-def _as_array(table: pa.Table, like: DataFrame) -> Column:
-    """A table as one array of structs. As a subquery, it is not spelled out wherever it is used."""
-    structs = table.select(like.columns).to_struct_array().combine_chunks()
-    listed = pa.table({"listed": pa.ListArray.from_arrays([0, len(table)], structs)})
-    schema = StructType().add("listed", ArrayType(like.schema))
-    return like.sparkSession.createDataFrame(listed, schema).scalar()
+def _array_literal(table: pa.Table, schema: StructType) -> Column:
+    """A table as one constant array of structs. It travels as one text, which Spark reads once."""
+    as_text = pa.schema([(name, pa.string()) for name in schema.names])
+    text = F.lit(json.dumps(table.select(schema.names).cast(as_text).to_pylist()))
+    return F.from_json(text, ArrayType(from_arrow_schema(as_text))).cast(ArrayType(schema.toNullable()))
 
 
 def _listed(columns: Sequence[str]) -> str:

@@ -92,7 +92,7 @@ def cluster_tile(tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radiu
     for start in range(0, len(tile), _MAX_BLOCK):
         block = tile.slice(start, _MAX_BLOCK)
         own_ids, own_points = block["id"].to_numpy(), coordinates(block)
-        nearest = np.argsort(((landmark_points - own_points.mean(axis=0)) ** 2).sum(axis=1))[:_GUESTS_PER_TILE]
+        nearest = _nearest(landmark_points, own_points.mean(axis=0), _GUESTS_PER_TILE)
         guests = nearest[~np.isin(landmark_ids[nearest], own_ids)]
         ids = np.concatenate([own_ids, landmark_ids[guests]])
         points = np.vstack([own_points, landmark_points[guests]])
@@ -208,6 +208,11 @@ def _within(first: np.ndarray, second: np.ndarray, radius: float) -> np.ndarray:
     return closeness >= ((first**2).sum(axis=1)[:, None] - radius**2 - _ROUNDING) / 2
 
 
+def _nearest(points: np.ndarray, centre: np.ndarray, count: int) -> np.ndarray:
+    remoteness = np.einsum("ij,ij->i", points, points) - 2 * (points @ centre)
+    return np.argpartition(remoteness, min(count, len(points) - 1))[:count]
+
+
 def _near_box(points: np.ndarray, low: np.ndarray, high: np.ndarray, reach: float) -> np.ndarray:
     outside = points - np.clip(points, low, high)
     return np.einsum("ij,ij->i", outside, outside) <= reach**2 + _ROUNDING

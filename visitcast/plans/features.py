@@ -8,7 +8,7 @@ from visitcast.features import booking, cohorts
 from visitcast.features.splits import with_split_role
 from visitcast.features.store import FeatureStore
 from visitcast.features.table import LEARNED_CLUSTERS, RULE_COHORTS, FeatureOptions
-from visitcast.features.visits import HORIZONS, at_horizons, labelled_visits, stored_visits
+from visitcast.features.visits import HORIZONS, at_horizons, horizon_rows, labelled_visits
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.quantiles import approximate_quantiles
 from visitcast.operators.sizing import local_table
@@ -19,8 +19,24 @@ from visitcast.sources.tables import read_table
 def horizon_timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead-time, calendar and reminder features of each visit at each horizon it was booked by."""
     visits = labelled_visits(read_table(spark, data_dir, "appointments"), ["sms_received"])
-    rows = booking.with_timing_features(at_horizons(visits))
-    return rows.select("horizon", "appointment_id", "prediction_ts", *booking.TIMING_COLUMNS)
+    return booking.with_timing_features(at_horizons(visits)).select(
+        "horizon",
+        "appointment_id",
+        "prediction_ts",
+        "lead_time",
+        "days_until_appointment",
+        "lead_time_squared",
+        "scheduled_hour",
+        "scheduled_day_of_week",
+        "appointment_hour",
+        "appointment_day_of_week",
+        "appointment_season",
+        "is_weekend_appointment",
+        "is_morning_appointment",
+        "is_rush_hour_appointment",
+        "late_sms",
+        "sms_lead_time",
+    )
 
 
 def visit_health_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +52,7 @@ def age_quintile_groups(spark: SparkSession, data_dir: str, output_dir: str | No
 
     A horizon whose edges coincide gets no groups; it is logged and written to ``age_group_errors``.
     """
-    rows = at_horizons(stored_visits(read_table(spark, data_dir, "appointments"), ["age"]))
+    rows = horizon_rows(read_table(spark, data_dir, "appointments"), ["age"])
     edges = booking.age_edges(rows)
     errors = edges.where("coincide").selectExpr("horizon", "edges", "'edges coincide' AS error")
     write_table(errors, join_path(output_folder(spark, output_dir), "age_group_errors"))
@@ -47,7 +63,7 @@ def age_quintile_groups(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def lead_time_tail_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags for the 5% most rushed and the 5% longest planned bookings of each horizon."""
-    rows = at_horizons(stored_visits(read_table(spark, data_dir, "appointments"), []))
+    rows = horizon_rows(read_table(spark, data_dir, "appointments"), [])
     return booking.with_tail_flags(rows, booking.lead_time_tails(rows)).select(
         "horizon", "appointment_id", "lead_time", "p05", "p95", "rush_appointment", "planned_appointment"
     )
@@ -61,15 +77,14 @@ def approx_feature_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 statistics of each age-and-gender cohort at each horizon."""
-    visits = cohorts.with_rule_cohort(stored_visits(read_table(spark, data_dir, "appointments")))
-    return cohorts.group_statistics(at_horizons(visits), ["horizon", "cohort"])
+    rows = cohorts.with_rule_cohort(horizon_rows(read_table(spark, data_dir, "appointments")))
+    return cohorts.group_statistics(rows, ["horizon", "cohort"])
 
 
 def cohort_rates_train_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort no-show rates of the training period beside those that test labels leak into."""
-    visits = stored_visits(read_table(spark, data_dir, "appointments"), ["age", "gender"])
-    rows = with_split_role(at_horizons(cohorts.with_rule_cohort(visits)))
-    return cohorts.leakage_report(rows, "cohort")
+    rows = with_split_role(horizon_rows(read_table(spark, data_dir, "appointments"), ["age", "gender"]))
+    return cohorts.leakage_report(cohorts.with_rule_cohort(rows), "cohort")
 
 
 def feature_table_build(

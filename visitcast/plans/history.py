@@ -1,6 +1,6 @@
 """Jobs that describe each patient's past as it was known at prediction time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -10,7 +10,7 @@ from visitcast.features import cohorts, history, scores
 from visitcast.features.booking import with_timing_features
 from visitcast.features.patients import patient_records
 from visitcast.features.table import RULE_COHORTS, build_features
-from visitcast.features.visits import ATTRIBUTES, TODAY, at_horizons, stored_visits
+from visitcast.features.visits import TODAY, horizon_rows, stored_visits
 from visitcast.operators.sizing import pin
 from visitcast.session import side_by_side
 from visitcast.sources.storage import materialize
@@ -71,8 +71,7 @@ def history_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk and engagement scores that combine history, health and timing for the model."""
-    visits = stored_visits(read_table(spark, data_dir, "appointments"))
-    rows, _ = build_features(visits, options=RULE_COHORTS)
+    rows, _ = build_features(horizon_rows(read_table(spark, data_dir, "appointments")), RULE_COHORTS)
     return rows.select(*_KEYS, *scores.INTERACTION_SCORES)
 
 
@@ -86,9 +85,9 @@ def habit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_cold_start_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The no-history mode: all of a patient's visits get the cohort values of the first."""
-    rows = cohorts.with_rule_cohort(_horizon_rows(spark, data_dir, ATTRIBUTES))
+    rows = cohorts.with_rule_cohort(horizon_rows(read_table(spark, data_dir, "appointments")))
     unseen = history.without_history(cohorts.with_first_cohort(rows, "cohort"))
-    return cohorts.with_cohort_fill(unseen, _cohort_statistics(rows), "cohort").select(
+    return cohorts.with_cohort_fill(unseen, _stand_ins(rows), "cohort").select(
         *_KEYS,
         "patient_id",
         "cohort",
@@ -110,21 +109,17 @@ def patient_history_snapshot(spark: SparkSession, data_dir: str, today: date = T
     return patient_records(visits, today)
 
 
-def _horizon_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    visits = stored_visits(read_table(spark, data_dir, "appointments"), columns)
-    return at_horizons(visits)
-
-
-def _cohort_statistics(rows: DataFrame) -> DataFrame:
-    return pin(cohorts.group_statistics(rows, ["horizon", "cohort"]).drop("common_gender"))
-
-
 def _own_history(spark: SparkSession, data_dir: str, features: Collection[str]) -> DataFrame:
-    return history.with_history(_horizon_rows(spark, data_dir, ["sms_received"]), features).select(*_KEYS, *features)
+    rows = horizon_rows(read_table(spark, data_dir, "appointments"), ["sms_received"])
+    return history.with_history(rows, features).select(*_KEYS, *features)
 
 
 def _filled_history(spark: SparkSession, data_dir: str, features: Collection[str]) -> DataFrame:
-    rows = cohorts.with_rule_cohort(_horizon_rows(spark, data_dir, ATTRIBUTES))
-    steps = [partial(history.with_history, rows, features), partial(_cohort_statistics, rows)]
+    rows = cohorts.with_rule_cohort(horizon_rows(read_table(spark, data_dir, "appointments")))
+    steps = [partial(history.with_history, rows, features), partial(_stand_ins, rows)]
     own, statistics = side_by_side(spark, steps)
     return cohorts.with_cohort_fill(own, statistics, "cohort")
+
+
+def _stand_ins(rows: DataFrame) -> DataFrame:
+    return pin(cohorts.group_statistics(rows, ["horizon", "cohort"]).drop("common_gender"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitcast.features import splits
 from visitcast.features.table import FEATURES
-from visitcast.features.visits import at_horizons, current_versions, stored_visits
+from visitcast.features.visits import current_versions, horizon_rows, stored_visits
 from visitcast.operators.sampling import sample_exactly, with_random_holdout
 from visitcast.operators.scaling import SCALING_RECORD, Scaling, fit_scalings
 from visitcast.operators.sizing import local_table
@@ -29,13 +29,13 @@ def appointment_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFram
 
 def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's visits cut in time order into fit, validation and test rows."""
-    rows = splits.with_time_position(_horizon_rows(spark, data_dir))
+    rows = splits.with_time_position(_bare_rows(spark, data_dir))
     return rows.select(*_KEYS, "appointment_ts", "label", "time_position", "split_role")
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five folds per horizon that test on later rows than they train on. Writes ``fold_roles``."""
-    blocks = splits.with_fold_block(_horizon_rows(spark, data_dir))
+    blocks = splits.with_fold_block(_bare_rows(spark, data_dir))
     roles = splits.fold_roles(blocks.select(*_KEYS, "block"))
     write_table(roles, join_path(output_folder(spark, output_dir), "fold_roles"), ["horizon"])
     return splits.fold_summary(blocks)
@@ -56,7 +56,7 @@ def exploration_sample(spark: SparkSession, data_dir: str, size: int = 1000) ->
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights that balance shows and no-shows among each horizon's training rows."""
-    rows = splits.with_split_role(_horizon_rows(spark, data_dir))
+    rows = splits.with_split_role(_bare_rows(spark, data_dir))
     return splits.balancing_weights(rows.where("is_train"))
 
 
@@ -74,5 +74,5 @@ def train_fitted_scaling(spark: SparkSession, data_dir: str, output_dir: str | N
     return reduce(DataFrame.unionByName, scaled)
 
 
-def _horizon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return at_horizons(stored_visits(read_table(spark, data_dir, "appointments"), []))
+def _bare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return horizon_rows(read_table(spark, data_dir, "appointments"), columns=[])
