@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import derive, named
+from visitcast.functions.formulas import derive, named, partition_clause
 from visitcast.functions.numbers import double_literal, flag, ratio
 from visitcast.operators.lookup import attach
 from visitcast.operators.sizing import pin
@@ -85,7 +85,7 @@ def step_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sweep_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion matrix of each group at every threshold, from its :func:`step_counts`."""
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    group = partition_clause(by)
     reached = f"OVER ({group} ORDER BY step DESC ROWS UNBOUNDED PRECEDING)"
     occupied = F.expr("map_from_entries(collect_list((step, (positives, negatives)))) AS occupied")
     return derive(

@@ -27,8 +27,8 @@ _COLOUR_COUNTS = {
 }
 
 
-def week_grid(placed: DataFrame, hours: tuple[int, int] = WEEK_VIEW_HOURS) -> DataFrame:
-    """Each clinic's Monday-first weeks as days by hours, each cell listing its appointments in order."""
+def week_grid(placed: DataFrame, hours: tuple[int, int] = WEEK_VIEW_HOURS, sunday_first: bool = False) -> DataFrame:
+    """Each clinic's weeks as days by hours, each cell listing its appointments in order."""
     first, last = hours
     cell = ["clinic_id", "slot_date", "slot_hour"]
     dated = placed.withColumnRenamed("entry_date", "slot_date")
@@ -39,7 +39,7 @@ def week_grid(placed: DataFrame, hours: tuple[int, int] = WEEK_VIEW_HOURS) -> Da
         .agg(*named({**_COUNTS, "appointment_ids": listing}))
     )
     grid = derive(
-        dated.select("clinic_id", *named({"week_start": week_start("slot_date")})).distinct(),
+        dated.select("clinic_id", *named({"week_start": week_start("slot_date", sunday_first)})).distinct(),
         {"slot_date": "explode(sequence(week_start, week_start + 6))"},
         {"slot_hour": f"explode(sequence({first}, {last}))"},
     )

@@ -1,6 +1,6 @@
 """Adding columns that are written as SQL formulas."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def partition_clause(columns: Sequence[str]) -> str:
+    """The ``PARTITION BY`` part of a window; nothing if all rows are one group."""
+    return f"PARTITION BY {', '.join(map(quoted, columns))}" if columns else ""
+
+
 def derive_once(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add costly columns in turn, which later filters read instead of evaluating them again.
 

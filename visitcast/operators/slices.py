@@ -19,7 +19,7 @@ from pyspark.sql.internal import InternalFunction
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from visitcast.functions.formulas import derive, named, quoted
+from visitcast.functions.formulas import derive, named, partition_clause, quoted
 from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
@@ -74,7 +74,7 @@ class Slices:
     def running(self, *layers: Totals) -> DataFrame:
         """Add aggregates over a group's rows up to the current one.
 
-        A later layer may use the columns of an earlier one. All share one shuffle.
+        A later layer may use the columns of an earlier one. All share one shuffle and one sort.
         """
         heads, layers = None, [layer for layer in layers if layer]
         for depth in range(len(layers) if self.has_large_groups else 0):
@@ -92,7 +92,7 @@ class Slices:
         Each place, counted from 0, is a formula of ``group_size``. It becomes a struct column, null
         if the place lies outside the group. Only slices that hold a wanted place are sorted.
         """
-        group = f"PARTITION BY {_listed(self.by)}" if self.by else ""
+        group = partition_clause(self.by)
         here = F.struct(*self.by, "_slice").alias("_place")
         rows = self.sliced.select(*self.by, *self.order, "_slice")
         if self.has_large_groups:
@@ -137,8 +137,7 @@ class Slices:
     def _carried_in(self, large: DataFrame, layers: Sequence[Totals]) -> DataFrame:
         """The head row of each slice of a large group: the totals of the group's earlier slices."""
         totals = {name: total for layer in layers for name, total in layer.items()}
-        group = f"PARTITION BY {_listed(self.by)}" if self.by else ""
-        earlier = f"OVER ({group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        earlier = f"OVER ({partition_clause(self.by)} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         own = {name: f"{function}({formula})" for name, (function, formula) in totals.items()}
         carried = {name: f"{function}({quoted(name)}) {earlier}" for name, (function, _) in totals.items()}
         per_slice = derive(large.groupBy(*self.by, "_slice").agg(*named(own)), carried)

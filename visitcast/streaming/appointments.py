@@ -21,6 +21,7 @@ from visitcast.streaming.feeds import catch_up
 from visitcast.streaming.tables import add_counts, counts_table, keep_latest, signed_counts
 from visitcast.weather.enrichment import WEATHER_COLUMNS, with_place, with_weather
 
+_VERSION = ["appointment_id", "received_ts"]
 _LINE_ORDER = {"delivered_ts": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
 _CLINIC_DAY = {"clinic_id": "bigint", "appointment_date": "date"}
 _DAILY_COUNTS = {
@@ -95,22 +96,24 @@ def keep_patient_states(feed: DataFrame, folder: str) -> DataFrame:
 def append_with_weather(feed: DataFrame, clinics: DataFrame, days: DataFrame, folder: str) -> DataFrame:
     """Append every distinct appointment version to ``enriched``, with the weather of ``days``."""
     spark, path = feed.sparkSession, join_path(folder, "enriched")
-    versions = (
-        feed.where("appointment_ts IS NOT NULL")
-        .select("appointment_id", "received_ts", "appointment_ts", "clinic_id")
-        .dropDuplicates(["appointment_id", "received_ts"])
-    )
+    versions = feed.where("appointment_ts IS NOT NULL").select(*_VERSION, "appointment_ts", "clinic_id")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        enriched = with_weather(with_place(rows, clinics), days)
-        return enriched.select("appointment_id", "received_ts", "appointment_ts", *WEATHER_COLUMNS)
+        return with_weather(with_place(rows, clinics), days).select(*_VERSION, "appointment_ts", *WEATHER_COLUMNS)
+
+    nothing = derive(enrich(empty_table(spark, versions.schema)), {"batch": "0L"})
+
+    def stored() -> DataFrame:
+        return read_stored(spark, path, nothing.schema) if exists(spark, path) else nothing
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_table(enrich(materialize(batch)), join_path(path, f"batch={batch_id}"))
+        arrived = batch.distinct()
+        seen_before = stored().where(f"batch < {batch_id}").join(arrived, _VERSION, "left_semi")
+        fresh = materialize(arrived.join(seen_before, _VERSION, "left_anti"))
+        write_table(enrich(fresh), join_path(path, f"batch={batch_id}"))
 
     catch_up(versions, folder, handle)
-    nothing = enrich(empty_table(spark, versions.schema))
-    return read_stored(spark, path, nothing.schema) if exists(spark, path) else nothing
+    return stored().drop("batch")
 
 
 def _current_versions(feed: DataFrame, folder: str) -> KeyedTable:

@@ -38,16 +38,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, bat
     return stream_files(spark, source, name, max(1, len(rows.inputFiles()) // batches))
 
 
-def catch_up(stream: DataFrame, folder: str, handle: BatchHandler, output_mode: str = "append") -> None:
+def catch_up(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Hand all batches that are available to ``handle``, going on from the checkpoint in ``folder``.
 
     After a stop the last batch may be handed over again, under the same number and with the same
-    rows; every handler in this package makes that harmless. Behind a stateful operator, a handler
-    must read its whole batch even then, since that is when Spark saves the state.
+    rows; every handler in this package makes that harmless.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", join_path(folder, "checkpoint"))
+        stream.writeStream.option("checkpointLocation", join_path(folder, "checkpoint"))
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()

@@ -10,9 +10,9 @@ from visitcast.functions.formulas import derive, named
 from visitcast.functions.times import week_start
 from visitcast.operators.versions import first_per_key, last_per_key
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import join_path, materialize
+from visitcast.sources.storage import join_path
 from visitcast.streaming.feeds import catch_up
-from visitcast.streaming.tables import add_counts, counts_table
+from visitcast.streaming.tables import add_counts, counts_table, keep_latest
 
 _HORIZON_WEEK = {"horizon": "int", "week_start": "date"}
 
@@ -21,25 +21,29 @@ def keep_call_alerts(
     scores: DataFrame, entries: DataFrame, folder: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Keep ``call_alerts``: per appointment, the earliest score that reached the threshold."""
-    hits = (
-        scores.where(F.col("probability").between(threshold, 1))
-        .dropDuplicates([*SCORE_KEYS, "scored_ts"])
-        .selectExpr(*SCORE_KEYS, "scored_ts AS alert_ts", "probability", "-bigint(horizon) AS nearness")
+    spark, key = scores.sparkSession, ["appointment_id"]
+    hits = scores.where(F.col("probability").between(threshold, 1)).selectExpr(
+        *key, "scored_ts AS alert_ts", "horizon", "probability"
     )
-    alerts = first_per_key(hits, ["appointment_id"], ["alert_ts", "nearness"], hit_count=F.count("*"))
-    alerts = alerts.select("appointment_id", "alert_ts", "horizon", "probability", "hit_count")
-    details = entries.select("appointment_id", "clinic_id", "patient_name", "date_text", "time_text")
-    schema = alerts.join(details, "appointment_id", "left").schema
-    table = KeyedTable(scores.sparkSession, join_path(folder, "call_alerts"), ["appointment_id"], schema)
+    details = entries.select(*key, "clinic_id", "patient_name", "date_text", "time_text")
+    alert_schema = derive(hits, {"hit_count": "0L"}).join(details, key, "left").schema
+    distinct_hits = KeyedTable(spark, join_path(folder, "hits"), [*key, "alert_ts", "horizon"], hits.schema)
+    alerts = KeyedTable(spark, join_path(folder, "call_alerts"), key, alert_schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updated = materialize(batch)
-        ids = updated.select("appointment_id")
-        own_details = details.join(ids, "appointment_id", "left_semi")
-        table.update(str(batch_id), ids, lambda _: updated.join(own_details, "appointment_id", "left"))
+        # A hit that was known already is withdrawn and added again, and so counts for nothing.
+        signed = keep_latest(distinct_hits, batch_id, batch, ["alert_ts"]).withColumnRenamed("sign", "hit_count")
+        touched = signed.select(*key).distinct()
 
-    catch_up(alerts, folder, handle, output_mode="update")
-    return table.read()
+        def with_new_hits(stored: DataFrame) -> DataFrame:
+            known = derive(stored.select(*signed.columns).union(signed), {"nearness": "-bigint(horizon)"})
+            earliest = first_per_key(known, key, ["alert_ts", "nearness"], hit_count=F.sum("hit_count"))
+            return earliest.join(details.join(touched, key, "left_semi"), key, "left")
+
+        alerts.update(str(batch_id), touched, with_new_hits)
+
+    catch_up(hits, folder, handle)
+    return alerts.read()
 
 
 def keep_weekly_confusion(

@@ -1,8 +1,9 @@
 """The two kinds of table that streams keep: current versions, and counts over them.
 
 Spark's streaming aggregates can add a row but not take one back, which a corrected appointment
-requires. So each batch is merged into a table of current versions, and the rows which that merge
-withdrew and added are subtracted from and added to the counts.
+requires. Without a watermark their state would also hold every id ever seen. So each batch is merged
+into a stored table of current versions, and the rows which that merge withdrew and added are subtracted
+from and added to the counts.
 """
 
 from collections.abc import Mapping, Sequence
