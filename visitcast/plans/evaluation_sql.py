@@ -106,13 +106,16 @@ FROM latest_scores LEFT JOIN tuned USING (horizon) WHERE outcome IS NULL
 """
 
 ROC_CURVE = f"""
-WITH {_SCORES}
-SELECT DISTINCT horizon, probability AS threshold,
-    count(*) FILTER (outcome = 1) OVER above AS tp,
-    count(*) FILTER (outcome = 0) OVER above AS fp,
-    tp / nullif(count(*) FILTER (outcome = 1) OVER (PARTITION BY horizon), 0) AS tpr,
-    fp / nullif(count(*) FILTER (outcome = 0) OVER (PARTITION BY horizon), 0) AS fpr
-FROM scores WINDOW above AS (PARTITION BY horizon ORDER BY probability DESC)
+WITH {_SCORES},
+counts AS (
+    SELECT horizon, probability AS threshold, sum(outcome) AS positives, sum(1 - outcome) AS negatives
+    FROM scores GROUP BY ALL
+)
+SELECT horizon, threshold,
+    (sum(positives) OVER above)::BIGINT AS tp, (sum(negatives) OVER above)::BIGINT AS fp,
+    tp / nullif(sum(positives) OVER (PARTITION BY horizon), 0) AS tpr,
+    fp / nullif(sum(negatives) OVER (PARTITION BY horizon), 0) AS fpr
+FROM counts WINDOW above AS (PARTITION BY horizon ORDER BY threshold DESC)
 """
 
 
