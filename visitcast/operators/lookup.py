@@ -24,7 +24,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in on))
     most_salts = 2 * task_count(rows.sparkSession)
     # A key that misses this list holds less than one in MAX_HOT_KEYS rows and joins unsalted.
     hot_keys = F.broadcast(
