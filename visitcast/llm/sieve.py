@@ -1,0 +1,24 @@
+"""Sparing wide rows a shuffle when only a few of them have a partner in a join."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BITMAP_WORDS = 1 << 20
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose column ``on`` may be among the ``wanted``, and those where it is surely not.
+
+    Each wanted value sets one bit of a broadcast bitmap of at most ``MAX_BITMAP_WORDS`` words. Where they
+    would fill it, nothing is broadcast and all rows count as possible. An exact join must follow either way.
+    """
+    count = wanted.count()
+    if count > 64 * MAX_BITMAP_WORDS:
+        return rows, rows.limit(0)
+
+    word = F.pmod(F.shiftright(F.xxhash64(on), 6), F.lit(min(count // 4 + 1, MAX_BITMAP_WORDS))).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({on}) & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    possible = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(possible).select(*rows.columns), tested.where(~possible).select(*rows.columns)
