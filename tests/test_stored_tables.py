@@ -2,17 +2,19 @@
 
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.made_up import appointment, write_inputs
 from visitcast.features.store import FeatureStore
-from visitcast.features.table import RULE_COHORTS, FeatureOptions
+from visitcast.features.table import RULE_COHORTS, FeatureOptions, model_table
 from visitcast.frontdesk.actions import StoredCalendar, unmatched_actions
 from visitcast.operators.versions import last_per_key
 from visitcast.plans import features, frontdesk_sql, ingest, ingest_sql, weather, weather_sql
-from visitcast.sources import zones
+from visitcast.sources import keyed_table, zones
 from visitcast.sources.keyed_table import KeyedTable
 from visitcast.sources.storage import join_path, materialize, output_folder, shared_folder
 from visitcast.sources.tables import read_table
@@ -59,6 +61,42 @@ def test_a_keyed_table_survives_a_failed_merge_and_compacts_itself(spark, tmp_pa
     assert not any("-a/" in file or "-b/" in file for file in table.read().inputFiles())
 
 
+def test_a_merge_touches_only_its_own_range_and_retires_what_it_supersedes(spark, tmp_path, monkeypatch):
+    def rows(keys, version):
+        return keys.selectExpr("id AS key", f"{version} AS version", f"xxhash64(id, {version}) AS value")
+
+    monkeypatch.setattr(keyed_table, "MAX_RANGE_BYTES", 80_000)
+    latest, one_key = partial(last_per_key, keys=["key"], order=["version"]), spark.range(7, 8)
+    table = KeyedTable(spark, str(tmp_path), ["key"], rows(one_key, 0).schema, snapshot_every=2)
+    table.merge("load", rows(spark.range(-15_000, 15_000), 0), latest)
+    table.compact()
+    before = data_files(tmp_path)
+    read = {Path(file.removeprefix("file://")) for file in table.read(one_key.toDF("key")).inputFiles()}
+    assert len({file.parent for file in read}) == 1 and len({file.parent for file in before}) > 5
+
+    for version in (1, 2, 3):
+        table.merge(str(version), rows(one_key, version), latest)
+    assert before - data_files(tmp_path) == read and table.superseded_folders() == []
+    assert {file.parent.name for file in data_files(tmp_path) - before} == {file.parent.name for file in read}
+
+    before = data_files(tmp_path)
+    next_run = KeyedTable(spark, str(tmp_path), ["key"], table.schema, snapshot_every=1)
+    next_run.merge("4", rows(spark.sql("SELECT explode(array(7L, NULL)) AS id"), 4), latest)
+    assert before < data_files(tmp_path) and len(next_run.superseded_folders()) == 2 and next_run.has("load")
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 29_999, 4: 2}
+
+
+def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], spark.range(1).schema)
+    for batch in (1, 2):
+        table.merge(str(batch), spark.range(batch), lambda rows: rows.distinct())
+    for file in (tmp_path / "_log").glob("*2.json*"):
+        file.write_bytes(b"")
+    assert not table.has("2") and table.read().count() == 1
+    table.merge("2", spark.range(2), lambda rows: rows.distinct())
+    assert table.read().count() == 2
+
+
 def test_an_upsert_goes_on_after_a_stop_whatever_was_merged_before(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "appointments")
     table = zones.current_table(feed, join_path(output_folder(spark, tmp_path), "current_appointments"))
@@ -107,6 +145,27 @@ def test_calendar_entries_and_actions_may_come_late_and_again(spark, awkward_dir
     assert unmatched_actions(actions, entries).count() == actions.where("appointment_id >= 300").distinct().count() > 0
 
 
+def test_corrected_calendar_entries_reach_the_stored_table(spark, awkward_dir, tmp_path):
+    entries, calendar = read_table(spark, awkward_dir, "calendar_entries"), StoredCalendar(spark, str(tmp_path))
+    for specialty in ("first", "corrected", "first"):
+        calendar.add_entries(entries.withColumn("specialty", F.lit(specialty)))
+        assert calendar.read().groupBy("specialty").count().collect() == [(specialty, entries.count())]
+
+
+def test_a_failure_while_one_horizon_is_written_leaves_the_others_whole(spark, awkward_dir, tmp_path, monkeypatch):
+    def failing_table(rows, options):
+        label = F.expr("if(horizon = 3, raise_error('power cut'), label)")
+        return model_table(rows, options).withColumn("label", label)
+
+    feed, store = read_table(spark, awkward_dir, "appointments"), FeatureStore(spark, str(tmp_path), RULE_COHORTS)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr("visitcast.features.store.model_table", failing_table)
+        store.build(feed, [7, 5, 3])
+    whole = {file for horizon in (7, 5) for file in data_files(Path(store.horizon_folder(horizon)))}
+    assert store.build(feed, [7, 5, 3]) == {7: "reused", 5: "reused", 3: "built"}
+    assert whole and whole < data_files(tmp_path)
+
+
 def test_horizons_are_reused_resumed_and_overwritten_one_by_one(spark, tmp_path):
     def feed(name, count, lead_days):
         (tmp_path / name).mkdir()

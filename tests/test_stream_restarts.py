@@ -1,5 +1,7 @@
 """A stream that dies in the middle of a batch loses and repeats nothing when it is started again."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,19 +14,28 @@ from visitcast.streaming import appointments
 
 @pytest.fixture
 def run_until_stopped(spark, monkeypatch, tmp_path):
-    """Run a job that dies just after its first write for the second batch."""
+    """Run a job that dies just after its first write for the second batch, and again just after its first commit."""
 
-    def write_and_die(rows, path):
-        stored = storage.write_table(rows, path)
+    def write_and_die(rows, path, partition_by=()):
+        stored = storage.write_table(rows, path, partition_by)
         if path.endswith(("-1", "enriched/batch=1")):
             raise OSError("power cut")
         return stored
 
+    def commit_and_die(spark, path, note):
+        storage.write_document(spark, path, note)
+        if note.get("batch") == "1":
+            raise OSError("power cut")
+
     def run(job, data_dir):
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-            patch.setattr(keyed_table, "write_table", write_and_die)
-            patch.setattr(appointments, "write_table", write_and_die)
-            job(spark, data_dir, tmp_path)
+        for step, dying in {"write_table": write_and_die, "write_document": commit_and_die}.items():
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+                patch.setattr(keyed_table, step, dying)
+                job(spark, data_dir, tmp_path)
+        if job is streams.stream_weather_enrichment:
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+                patch.setattr(appointments, "write_table", write_and_die)
+                job(spark, data_dir, tmp_path)
 
     return run
 
@@ -64,3 +75,36 @@ def test_a_later_run_takes_in_new_files_even_with_older_versions(spark, awkward_
             pq.write_table(feed.slice(first, 100 if first < 300 else None), folder / f"{first}.parquet")
         counts = streams.stream_daily_noshow_counts(spark, str(tmp_path), tmp_path / "out")
         assert_matches_sql(counts, str(tmp_path), streams_sql.STREAM_DAILY_NOSHOW_COUNTS)
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (streams.stream_export_ingest, "export_files"),
+        (streams.stream_daily_noshow_counts, "appointments"),
+        (streams.stream_patient_state, "appointments"),
+        (streams.stream_weather_enrichment, "appointments"),
+        (streams.stream_call_alerts, "logged_scores"),
+        (streams.stream_score_monitor, "logged_scores"),
+        (streams.stream_calendar_slots, "calendar_actions"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_landing_folder_may_grow_from_one_file(spark, awkward_dir, tiny_dir, tmp_path, job, name):
+    whole_dir = tiny_dir if name == "export_files" else awkward_dir
+    data_dir = shutil.copytree(whole_dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{name}.*"))
+    data_dir.chmod(0o755)
+    (landing := data_dir / f"{name}.parquet").mkdir()
+    rows = pq.read_table(table_path(whole_dir, name))
+    for file in range(3):
+        pq.write_table(rows[file::3], landing / f"{file}.parquet")
+        resumed = job(spark, str(data_dir), tmp_path / "out")
+    assert_same_rows(resumed.toArrow(), job(spark, whole_dir).toArrow())
+
+
+def test_a_table_of_one_plain_file_may_be_replaced_by_a_longer_one(spark, tiny_dir, tmp_path):
+    files = pq.read_table(table_path(tiny_dir, "export_files"))
+    for rows in (files[::2], files):
+        pq.write_table(rows, table_path(str(tmp_path), "export_files"))
+        resumed = streams.stream_export_ingest(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(resumed.toArrow(), streams.stream_export_ingest(spark, tiny_dir).toArrow())

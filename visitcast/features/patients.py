@@ -34,41 +34,57 @@ def patient_records(visits: DataFrame, today: date) -> DataFrame:
     return attach(records, everyone).select("patient_id", *figures, *named(frequent))
 
 
-def patient_outcomes(visits: DataFrame) -> DataFrame:
-    """One row per patient with the no-show rates and closing streaks after the latest visit.
+def period_outcomes(visits: DataFrame) -> DataFrame:
+    """One row per patient and ``period`` with all that :func:`patient_outcomes` needs to know of its visits.
 
     All steps reduce inside each task before they shuffle: two aggregations, and a top-five that
-    Spark applies on both sides of its shuffle. Pass stored visits.
+    Spark applies on both sides of its shuffle.
     """
-    timed = visits.selectExpr(
-        "patient_id", "appointment_id", "label", "struct(appointment_ts, appointment_id) AS moment"
-    )
-    ends = timed.groupBy("patient_id").agg(
+    group = ["patient_id", "period"]
+    timed = visits.selectExpr(*group, "appointment_id", "label", "struct(appointment_ts, appointment_id) AS moment")
+    ends = timed.groupBy(*group).agg(
         F.expr("max(if(label = 0, moment, NULL)) AS last_kept"),
         F.expr("max(if(label = 1, moment, NULL)) AS last_missed"),
     )
-    overall = {
-        "total_appointments": "count(*)",
+    figures = {
+        "visit_count": "count(*)",
+        "no_shows": "count_if(label = 1)",
         "last_appointment_ts": "max(moment.appointment_ts)",
-        "patient_noshow_rate": "avg(label)",
-    }
-    streaks = {
         "no_show_streak": "count_if(last_kept IS NULL OR moment > last_kept)",
         "show_streak": "count_if(last_missed IS NULL OR moment > last_missed)",
     }
-    rates = {
-        f"patient_noshow_rate_last_{count}": f"avg(if(age <= {count}, label, NULL))"
-        for count in LAST_VISITS
-    }
-    totals = (
-        lookup(timed, ends, ["patient_id"], spread_by="appointment_id")
-        .groupBy("patient_id")
-        .agg(*named({**overall, **streaks}))
-    )
+    totals = lookup(timed, ends, group, spread_by="appointment_id").groupBy(*group).agg(*named(figures))
     recent = (
-        derive(timed, {"age": "row_number() OVER (PARTITION BY patient_id ORDER BY moment DESC)"})
+        derive(timed, {"age": "row_number() OVER (PARTITION BY patient_id, period ORDER BY moment DESC)"})
         .where(f"age <= {max(LAST_VISITS)}")
-        .groupBy("patient_id")
-        .agg(*named(rates))
+        .groupBy(*group)
+        .agg(F.expr("sort_array(collect_list((age, label))).label AS latest_labels"))
     )
-    return totals.join(recent, "patient_id").select("patient_id", *overall, *rates, *streaks)
+    return totals.join(recent, group)
+
+
+def patient_outcomes(periods: DataFrame) -> DataFrame:
+    """From :func:`period_outcomes`, each patient's no-show rates and closing streaks after the latest visit.
+
+    However many visits a patient has, the calendar bounds the number of their periods.
+    """
+    later = "OVER (PARTITION BY patient_id ORDER BY period DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    since = {"missed_since": f"sum(no_shows) {later}", "kept_since": f"sum(visit_count - no_shows) {later}"}
+    figures = {
+        "total_appointments": "sum(visit_count)",
+        "last_appointment_ts": "max(last_appointment_ts)",
+        "patient_noshow_rate": "sum(no_shows) / sum(visit_count)",
+    }
+    streaks = {
+        "no_show_streak": "sum(if(kept_since > 0, 0, no_show_streak))",
+        "show_streak": "sum(if(missed_since > 0, 0, show_streak))",
+    }
+    labels = {"labels": "flatten(sort_array(collect_list((period, latest_labels)), false).latest_labels)"}
+    rates = {
+        f"patient_noshow_rate_last_{count}": (
+            f"size(array_remove(slice(labels, 1, {count}), 0)) / least(size(labels), {count})"
+        )
+        for count in LAST_VISITS
+    }
+    totals = derive(periods, since).groupBy("patient_id").agg(*named(figures | streaks | labels))
+    return totals.select("patient_id", *figures, *named(rates), *streaks)

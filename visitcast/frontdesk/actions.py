@@ -4,6 +4,7 @@ The last value set for a field wins, so an entry's actions need not be replayed
 into one *effect* by an aggregation, in any order and any number of steps.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,17 +68,16 @@ class StoredCalendar:
         entry_schema = schema_of(TABLES["calendar_entries"] | dict.fromkeys(_COUNTED, "bigint"))
         action_schema = schema_of(TABLES["calendar_actions"])
         self._entries = KeyedTable(spark, join_path(folder, "calendar"), ["appointment_id"], entry_schema)
-        self._log = KeyedTable(spark, join_path(folder, "action_log"), ["action_id"], action_schema)
+        self._log = KeyedTable(spark, join_path(folder, "action_log"), ["appointment_id", "action_id"], action_schema)
 
     def read(self) -> DataFrame:
         """The entries that are not cancelled, with their final values and numbers of changes."""
         return self._entries.read()
 
     def add_entries(self, entries: DataFrame) -> None:
-        """Store entries as first entered."""
-        batch = "entries-" + entries.agg(fingerprint("appointment_id")).first()[0]
+        """Store entries as entered. A delivery is never skipped, as it may correct an earlier one or undo that."""
         ids = entries.select("appointment_id")
-        self._entries.update(batch, ids, lambda _: self._up_to_date(entries, ids))
+        self._entries.update(f"entries-{uuid.uuid4().hex}", ids, lambda _: self._up_to_date(entries, ids))
 
     def apply(self, actions: DataFrame) -> None:
         """Log actions, and update or delete the stored entries that they concern."""

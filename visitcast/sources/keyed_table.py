@@ -1,23 +1,30 @@
 """A Parquet table with one row per key, into which batches are merged exactly once."""
 
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.operators.lookup import lookup
+from visitcast.operators.slices import edges_reached
 from visitcast.operators.versions import last_per_key
 from visitcast.sources.storage import (
+    OwnFolders,
     empty_table,
-    finished_tables,
+    exists,
     join_path,
     list_names,
+    read_document,
+    stored_bytes,
+    write_document,
     write_table,
 )
 
-_SNAPSHOT = "snapshot"
+MAX_RANGE_BYTES = 256 << 20
+_LOWEST_KEY = -(2**63)
 
 
 def fingerprint(*columns: str) -> Column:
@@ -26,32 +33,52 @@ def fingerprint(*columns: str) -> Column:
     return F.hex(F.xxhash64(F.count("*"), total)).alias("fingerprint")
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table kept as numbered folders of changes, so that a merge writes only the keys it touches.
+@dataclass
+class _Range:
+    """The keys from ``start`` up to the next range: the folders that hold their rows, and the size of each."""
+
+    start: int
+    folders: dict[str, int] = field(default_factory=dict)
+    compacted_bytes: int = 0
+
+
+@dataclass
+class _State:
+    """The table after commit ``number``, with the name of the last batch and the folders of its changes."""
 
-    A batch's folder holds the rows it withdrew (``sign`` -1) and the rows it put in their place
-    (``sign`` 1). A folder counts once Spark has marked it finished and is never changed afterwards:
-    a stop during a merge leaves the last whole state, and a batch that is offered again is skipped.
-    After ``snapshot_every`` batches the state is written out whole, and earlier folders are no longer
-    read. There must be one writer at a time.
+    number: int = 0
+    batch: str | None = None
+    changes: list[str] = field(default_factory=list)
+    ranges: list[_Range] = field(default_factory=lambda: [_Range(_LOWEST_KEY)])
+
+
+class KeyedTable:
+    """A table in ranges of its first key, a whole number, so that a merge reads only the ranges that it touches.
+
+    A batch adds a folder to each of those ranges, with the rows it withdrew (``sign`` -1) and the rows it put in
+    their place (``sign`` 1). It counts once its note is in the log: a stop during a merge leaves the last whole
+    state, and a batch that is offered again is skipped. A range with over ``snapshot_every`` folders is written
+    anew as one, and split if it has grown large. The superseded folders are then removed if this object wrote
+    them; :meth:`superseded_folders` lists those of earlier runs. There must be one writer at a time, and rows
+    that were read before a merge must not be used after it.
     """
 
-    spark: SparkSession
-    folder: str
-    keys: Sequence[str]
-    schema: StructType
-    snapshot_every: int = 16
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType, snapshot_every: int = 16
+    ) -> None:
+        self.spark, self.folder, self.keys, self.schema = spark, folder, keys, schema
+        self.snapshot_every = snapshot_every
+        self._written = OwnFolders(spark)
+        notes = list_names(spark, join_path(folder, "_log"))
+        self._last_seen = int(notes[-1].removesuffix(".json")) if notes else 0
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its distinct rows."""
-        commits = self._live_commits()
-        changes = self._scan(commits)
-        if matching is not None and commits:
-            changes = lookup(changes, matching, matching.columns, self.keys[0], "left_semi")
-        if len(commits) > 1:
-            changes = last_per_key(changes, self.keys, ["commit", "sign"])
-        return changes.where("sign = 1").select(*self.schema.names)
+        """The current rows; with ``matching``, distinct values of key columns, only those that agree with one."""
+        ranges = self._state().ranges
+        if matching is not None and len(ranges) > 1:
+            touched = {start for (start,) in matching.select(self._range_start(ranges)).distinct().collect()}
+            ranges = [one for one in ranges if one.start in touched]
+        return self._current(ranges, matching)
 
     def merge(self, batch: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in. ``combine`` reduces stored and incoming rows to at most one per key."""
@@ -62,42 +89,115 @@ class KeyedTable:
         """Replace the ``matching`` rows by what ``rewrite`` makes of them, unless the batch is in."""
         if self.has(batch):
             return
-        if len(self._live_commits()) > self.snapshot_every:
-            self.compact()
-        old = self.read(matching)
-        self._commit(batch, self._signed(old, -1).union(self._signed(rewrite(old), 1)))
+        self.compact()
+        old, state = self.read(matching), self._state()
+        if state.batch is not None:
+            write_document(self.spark, join_path(self.folder, "_batches", state.batch), {})
+        changes = self._signed(old, -1).union(self._signed(rewrite(old), 1))
+        state.batch, state.changes = batch, self._write(state, batch, changes)
+        self._commit(state)
 
     def compact(self) -> None:
-        """Write the current state out whole, so that reading it needs no shuffle."""
-        self._commit(_SNAPSHOT, self._signed(self.read(), 1))
+        """Rewrite the ranges that have too many folders, or are too large and have doubled since the last time."""
+        state = self._state()
+        sizes = {one.start: sum(one.folders.values()) for one in state.ranges}
+        due = [
+            one
+            for one in state.ranges
+            if len(one.folders) > self.snapshot_every
+            or sizes[one.start] > max(MAX_RANGE_BYTES, 2 * one.compacted_bytes)
+        ]
+        if not due:
+            return
+        rows, superseded = self._current(due), [folder for one in due for folder in one.folders]
+        cuts = self._cuts([one for one in due if sizes[one.start] > MAX_RANGE_BYTES]) - sizes.keys()
+        fresh = {start: _Range(start) for start in cuts | {one.start for one in due}}
+        state.ranges = [one for _, one in sorted(({one.start: one for one in state.ranges} | fresh).items())]
+        self._write(state, "snapshot", self._signed(rows, 1))
+        for one in fresh.values():
+            one.compacted_bytes = sum(one.folders.values())
+        self._commit(state)
+        self._written.remove(join_path(self.folder, folder) for folder in superseded)
 
     def has(self, batch: str) -> bool:
         """Whether a batch has been merged."""
-        return bool(self._commits_of(batch))
+        return batch == self._state().batch or exists(self.spark, join_path(self.folder, "_batches", batch))
 
     def changes(self, batch: str) -> DataFrame:
-        """The rows that a merged batch withdrew and added, with their ``sign``."""
-        return self._scan(self._commits_of(batch)).drop("commit")
-
-    def _commits_of(self, batch: str) -> list[str]:
-        commits = finished_tables(self.spark, self.folder)
-        return [commit for commit in commits if commit.partition("-")[2] == batch]
+        """The rows that the last batch withdrew and added, with their ``sign``; kept until the next one begins."""
+        state = self._state()
+        if batch != state.batch:
+            raise KeyError(f"The last batch of {self.folder} is {state.batch}, not {batch}")
+        return self._scan(state.changes).drop("commit")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold no current rows, and that the table's owner may remove while no merge runs."""
+        live = {folder for one in self._state().ranges for folder in one.folders}
+        commits = [name for name in list_names(self.spark, self.folder) if name[0].isdigit()]
+        parts = (f"{name}/{part}" for name in commits for part in self._parts(name))
+        return [join_path(self.folder, part) for part in parts if part not in live]
+
+    def _state(self) -> _State:
+        """The last note is passed over if a stop cut it short."""
+        while exists(self.spark, self._note_path(self._last_seen + 1)):
+            self._last_seen += 1
+        for number in (self._last_seen, self._last_seen - 1):
+            if note := read_document(self.spark, self._note_path(number)):
+                return _State(**note | {"ranges": [_Range(**one) for one in note["ranges"]]})
+        if self._last_seen > 1:
+            raise OSError(f"The log of {self.folder} is damaged.")
+        return _State()
+
+    def _commit(self, state: _State) -> None:
+        state.number += 1
+        write_document(self.spark, self._note_path(state.number), asdict(state))
+
+    def _write(self, state: _State, label: str, changes: DataFrame) -> list[str]:
+        """Write the rows of the next commit, and add its folders to their ranges."""
+        name = f"{state.number + 1:08d}-{uuid.uuid4().hex[:12]}-{label}"
+        placed = changes.withColumns({"commit": F.lit(state.number + 1), "range": self._range_start(state.ranges)})
+        if len(state.ranges) > 1:
+            placed = placed.hint("rebalance", "range")
+        write_table(placed, self._written.claim(join_path(self.folder, name)), ["range"])
+        ranges, parts = {f"range={one.start}": one for one in state.ranges}, self._parts(name)
+        for part in parts:
+            ranges[part].folders[f"{name}/{part}"] = stored_bytes(self.spark, join_path(self.folder, name, part))
+        return [f"{name}/{part}" for part in parts]
+
+    def _cuts(self, large: list[_Range]) -> set[int]:
+        """Keys that cut these ranges into parts of about half the largest size."""
+        if not large:
+            return set()
+        parts = 2 * sum(sum(one.folders.values()) for one in large) // MAX_RANGE_BYTES
+        shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+        quantiles = F.expr(f"approx_percentile({self.keys[0]}, array({shares}), {10 * parts})")
+        return set(self._scan([folder for one in large for folder in one.folders]).agg(quantiles).first()[0] or [])
+
+    def _current(self, ranges: list[_Range], matching: DataFrame | None = None) -> DataFrame:
+        folders = [folder for one in ranges for folder in one.folders]
+        changes = self._scan(folders)
+        if matching is not None and folders:
+            changes = lookup(changes, matching, matching.columns, self.keys[-1], "left_semi")
+        if any(len(one.folders) > 1 for one in ranges):
+            changes = last_per_key(changes, self.keys, ["commit", "sign"])
+        return changes.where("sign = 1").select(*self.schema.names)
 
-    def _live_commits(self) -> list[str]:
-        since = max(self._commits_of(_SNAPSHOT), default="")
-        return [commit for commit in finished_tables(self.spark, self.folder) if commit >= since]
+    def _range_start(self, ranges: list[_Range]) -> Column:
+        starts = F.from_json(F.lit(str([one.start for one in ranges])), "array<bigint>")
+        key = F.coalesce(F.col(self.keys[0]).cast("bigint"), F.lit(_LOWEST_KEY))
+        return F.element_at(starts, edges_reached(starts, key))
 
-    def _scan(self, commits: list[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("sign", "integer").add("commit", "integer")
-        if not commits:
+        if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(join_path(self.folder, c) for c in commits))
+        return self.spark.read.schema(schema).parquet(*(join_path(self.folder, folder) for folder in folders))
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.selectExpr(*self.schema.names, f"{sign} AS sign")
 
-    def _commit(self, batch: str, changes: DataFrame) -> None:
-        numbers = (name.partition("-")[0] for name in list_names(self.spark, self.folder))
-        number = 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
-        numbered = changes.selectExpr("*", f"{number} AS commit")
-        write_table(numbered, join_path(self.folder, f"{number:08d}-{batch}"))
+    def _parts(self, commit: str) -> list[str]:
+        return [name for name in list_names(self.spark, join_path(self.folder, commit)) if name.startswith("range=")]
+
+    def _note_path(self, number: int) -> str:
+        return join_path(self.folder, "_log", f"{number:010d}.json")

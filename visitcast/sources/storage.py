@@ -5,7 +5,8 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -75,6 +76,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return stored
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but removed when the block ends, so that a long stream does not pile such tables up."""
+    own = OwnFolders(rows.sparkSession)
+    path = join_path(own.claim(new_folder(rows.sparkSession, "scratch")), "rows")
+    try:
+        yield write_table(rows, path)
+    finally:
+        own.remove([path])
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the whole content of a Parquet table, and return them as stored."""
     rows.write.mode("overwrite").options(**_WHOLE_TABLE).partitionBy(*partition_by).parquet(path)
@@ -138,10 +150,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def finished_tables(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the tables directly in a folder whose writing ran to its end."""
-    file_system, marks = _locate(spark, join_path(folder, "*", "_SUCCESS"))
-    return sorted(mark.getPath().getParent().getName() for mark in file_system.globStatus(marks) or [])
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one plain file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_stamps(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of last change of a file, or of each entry of a folder, by name."""
+    file_system, location = _locate(spark, path)
+    found = file_system.listStatus(location)
+    return {status.getPath().getName(): [status.getLen(), status.getModificationTime()] for status in found}
+
+
+class OwnFolders:
+    """Remembers the new folders that a job makes, so that it can remove those and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def claim(self, folder: str) -> str:
+        """Take a path that nothing has used yet."""
+        if exists(self._spark, folder):
+            raise FileExistsError(folder)
+        self._made.add(folder)
+        return folder
+
+    def remove(self, subfolders: Iterable[str]) -> None:
+        """Remove those that lie directly in a claimed folder, and that folder too once it holds no more data."""
+        for subfolder in subfolders:
+            if (folder := posixpath.dirname(subfolder)) in self._made:
+                rest = set(list_names(self._spark, folder)) - {posixpath.basename(subfolder), "_SUCCESS"}
+                file_system, location = _locate(self._spark, subfolder if rest else folder)
+                file_system.delete(location, True)
 
 
 def write_document(spark: SparkSession, path: str, content: dict) -> None:

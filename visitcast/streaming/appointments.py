@@ -7,7 +7,7 @@ stored result. No watermark is set, because no row may be dropped for being late
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.features.patients import patient_outcomes
+from visitcast.features.patients import patient_outcomes, period_outcomes
 from visitcast.features.visits import TIME_ORDER, VISIT_KEYS, only_visits
 from visitcast.functions.formulas import derive, named
 from visitcast.operators.sizing import spread
@@ -15,7 +15,7 @@ from visitcast.operators.versions import last_per_key
 from visitcast.sources import exports
 from visitcast.sources.configs import CENTRAL, LINE_COLUMNS, SourceConfig
 from visitcast.sources.keyed_table import KeyedTable
-from visitcast.sources.storage import empty_table, exists, join_path, materialize, read_stored, write_table
+from visitcast.sources.storage import empty_table, exists, join_path, read_stored, scratch_table, write_table
 from visitcast.sources.tables import schema_of
 from visitcast.streaming.feeds import catch_up
 from visitcast.streaming.tables import add_counts, counts_table, keep_latest, signed_counts
@@ -41,10 +41,10 @@ def keep_newest_lines(files: DataFrame, folder: str, config: SourceConfig = CENT
         return last_per_key(lines, table.keys, list(_LINE_ORDER), line_count=F.sum("line_count"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(exports.parse_lines(spread(config.own_files(batch))))
-        write_table(exports.quarantined(lines), join_path(folder, "quarantine", f"batch={batch_id}"))
-        typed = derive(exports.accepted(lines, list(_LINE_ORDER)), {"line_count": "1L"})
-        table.merge(str(batch_id), typed, newest)
+        with scratch_table(exports.parse_lines(spread(config.own_files(batch)))) as lines:
+            write_table(exports.quarantined(lines), join_path(folder, "quarantine", f"batch={batch_id}"))
+            typed = derive(exports.accepted(lines, list(_LINE_ORDER)), {"line_count": "1L"})
+            table.merge(str(batch_id), typed, newest)
 
     catch_up(files, folder, handle)
     return table.read()
@@ -75,19 +75,30 @@ def keep_daily_counts(feed: DataFrame, folder: str) -> DataFrame:
 def keep_patient_states(feed: DataFrame, folder: str) -> DataFrame:
     """Keep ``patient_states``, every patient's no-show rates and streaks.
 
-    A correction can change any earlier visit, so the patients whom a batch touches are summed up anew
-    from their current visits. All other patients are left alone.
+    A correction can change any earlier visit. So visits are also kept by week, with a summary per patient and
+    week: a batch sums up anew only the patient-weeks that it touches, and then those patients from their summaries.
     """
     feed = feed.select(*VISIT_KEYS, "no_show", "received_ts")
     current = _current_versions(feed, folder)
-    schema = patient_outcomes(only_visits(current.read())).schema
-    states = KeyedTable(feed.sparkSession, join_path(folder, "patient_states"), ["patient_id"], schema)
+
+    def weekly(versions: DataFrame, *more: str) -> DataFrame:
+        period = "floor(unix_date(date(appointment_ts)) / 7) AS period"
+        return only_visits(versions).selectExpr(period, "patient_id", *TIME_ORDER, "label", *more)
+
+    def table(name: str, keys: list[str], like: DataFrame) -> KeyedTable:
+        return KeyedTable(feed.sparkSession, join_path(folder, name), keys, like.schema)
+
+    nothing = weekly(empty_table(feed.sparkSession, feed.schema))
+    visits = table("weekly_visits", ["period", "patient_id", "appointment_id"], nothing)
+    summaries = table("weekly_summaries", ["patient_id", "period"], period_outcomes(nothing))
+    states = table("patient_states", ["patient_id"], patient_outcomes(period_outcomes(nothing)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = only_visits(keep_latest(current, batch_id, batch, ["received_ts"]))
-        touched = changed.select("patient_id").distinct()
-        visits = only_visits(current.read(touched)).select("patient_id", *TIME_ORDER, "label")
-        states.update(str(batch_id), touched, lambda _: patient_outcomes(materialize(visits)))
+        name, changed = str(batch_id), weekly(keep_latest(current, batch_id, batch, ["received_ts"]), "sign")
+        touched, weeks, patients = (changed.select(*one.keys).distinct() for one in (visits, summaries, states))
+        visits.update(name, touched, lambda _: changed.where("sign = 1"))
+        summaries.update(name, weeks, lambda _: period_outcomes(visits.read(weeks)))
+        states.update(name, patients, lambda _: patient_outcomes(summaries.read(patients)))
 
     catch_up(feed, folder, handle)
     return states.read()
@@ -101,19 +112,17 @@ def append_with_weather(feed: DataFrame, clinics: DataFrame, days: DataFrame, fo
     def enrich(rows: DataFrame) -> DataFrame:
         return with_weather(with_place(rows, clinics), days).select(*_VERSION, "appointment_ts", *WEATHER_COLUMNS)
 
-    nothing = derive(enrich(empty_table(spark, versions.schema)), {"batch": "0L"})
-
-    def stored() -> DataFrame:
-        return read_stored(spark, path, nothing.schema) if exists(spark, path) else nothing
+    seen = KeyedTable(spark, join_path(folder, "seen_versions"), _VERSION, versions.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct()
-        seen_before = stored().where(f"batch < {batch_id}").join(arrived, _VERSION, "left_semi")
-        fresh = materialize(arrived.join(seen_before, _VERSION, "left_anti"))
+        # A version that was seen before is withdrawn and added again.
+        signed = keep_latest(seen, batch_id, batch, ["received_ts"])
+        fresh = signed.where("sign = 1").join(signed.where("sign = -1"), _VERSION, "left_anti")
         write_table(enrich(fresh), join_path(path, f"batch={batch_id}"))
 
     catch_up(versions, folder, handle)
-    return stored().drop("batch")
+    nothing = enrich(empty_table(spark, versions.schema))
+    return read_stored(spark, path, nothing.schema) if exists(spark, path) else nothing
 
 
 def _current_versions(feed: DataFrame, folder: str) -> KeyedTable:

@@ -5,7 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.operators.sizing import estimated_bytes
-from visitcast.sources.storage import finished_tables, join_path, write_table
+from visitcast.sources.storage import (
+    exists,
+    file_stamps,
+    is_file,
+    join_path,
+    read_document,
+    read_stored,
+    write_document,
+)
 from visitcast.sources.tables import TABLES, read_table, schema_of, table_path
 
 type BatchHandler = Callable[[DataFrame, int], None]
@@ -23,19 +31,16 @@ def stream_files(spark: SparkSession, folder: str, name: str, files_per_batch: i
 def stream_table(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
     """An input table as a stream whose backlog is worked off in about ``batches`` batches.
 
-    A table of several files is streamed in place, so that a later run picks up files added since.
-    One with too few files for that is taken as complete, and is first dealt out to more files below
-    ``folder``.
+    A folder is streamed in place, however few files it holds so far. Spark cannot stream a table that is one
+    plain file, so its rows are dealt out to an inbox below ``folder``. Either way a later run picks up what has
+    been added since.
     """
-    inbox = join_path(folder, "inbox")
-    source, rows = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if name in finished_tables(spark, inbox):
-        source = join_path(inbox, name)
-        rows = spark.read.schema(rows.schema).parquet(source)
-    elif len(rows.inputFiles()) < max(batches, 2):
-        source = join_path(inbox, name)
-        rows = write_table(rows.repartition(batches * (1 + estimated_bytes(rows) // _BYTES_PER_FILE)), source)
-    return stream_files(spark, source, name, max(1, len(rows.inputFiles()) // batches))
+    source, inbox = table_path(data_dir, name), join_path(folder, "inbox", name)
+    if is_file(spark, source) or exists(spark, inbox):
+        _deal_out(read_table(spark, data_dir, name).select(*TABLES[name]), file_stamps(spark, source), inbox, batches)
+        source = inbox
+    files = read_stored(spark, source, schema_of(TABLES[name])).inputFiles()
+    return stream_files(spark, source, name, max(1, len(files) // batches))
 
 
 def catch_up(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
@@ -54,3 +59,13 @@ def catch_up(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _deal_out(rows: DataFrame, stamps: dict, inbox: str, batches: int) -> None:
+    """If the source has changed, add the rows that the inbox lacks. This also completes a deal that was stopped."""
+    spark, note = rows.sparkSession, join_path(inbox, "_SOURCE")
+    if read_document(spark, note) == stamps:
+        return
+    new = rows.exceptAll(read_stored(spark, inbox, rows.schema)) if exists(spark, inbox) else rows
+    new.repartition(batches * (1 + estimated_bytes(rows) // _BYTES_PER_FILE)).write.mode("append").parquet(inbox)
+    write_document(spark, note, stamps)
