@@ -49,8 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {job.__doc__.splitlines()[0]}")
     elif given.command == "import-csv":
-        feed = read_appointments_csv(start_session(given.master), given.csv_path)
-        feed.write.mode("append").parquet(table_path(given.data_dir, "appointments"))
+        feed, quarantine = read_appointments_csv(start_session(given.master), given.csv_path)
+        for name, rows in {"import_quarantine": quarantine, "appointments": feed}.items():
+            rows.write.mode("append").parquet(table_path(given.data_dir, name))
+            print(f"{rows.count()} lines added to {name}")
     else:
         job = jobs()[given.job]
         options = {name: getattr(given, name) for name in _JOB_OPTIONS if getattr(given, name) is not None}
@@ -69,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    load = commands.add_parser("import-csv", help="add a CSV file's rows to the appointments table")
+    load = commands.add_parser("import-csv", help="add a CSV file's lines to the appointments or the quarantine")
     load.add_argument("csv_path")
     load.add_argument("data_dir")
 
