@@ -7,7 +7,7 @@ import pytest
 from visitcast.features.table import RULE_COHORTS, build_features, model_table
 from visitcast.features.visits import horizon_rows
 from visitcast.operators.slices import Slices
-from visitcast.plans import evaluation, frontdesk, ingest
+from visitcast.plans import evaluation, frontdesk, history, ingest, weather
 from visitcast.sources import exports
 from visitcast.sources.configs import CENTRAL, checked_configs
 from visitcast.sources.tables import read_table
@@ -42,6 +42,12 @@ def test_the_feature_table_takes_one_sliced_shuffle_and_one_sort(spark, awkward_
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) < JIT_LIMIT
 
 
+def test_jobs_leave_the_callers_settings_alone(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+    for job in (history.history_outcomes, weather.weather_response_records):
+        assert job(spark, awkward_dir).count()
+
+
 def test_the_cut_points_are_read_once_and_not_per_row(spark, as_if_huge, explain):
     plan = explain(Slices.cut(spark.range(1000), [], ["id"]).sliced)
     assert "binarySearch" in plan and "json" not in plan.lower()

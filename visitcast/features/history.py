@@ -18,7 +18,6 @@ from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag, ratio
 from visitcast.functions.times import MICROS_PER_DAY, season
 from visitcast.operators.slices import Slices, Totals, maxima, minima, sums
-from visitcast.session import limit_generated_methods
 
 DAYS_WITHOUT_HISTORY = 365
 UNKNOWN_SMS_RESPONSE = 0.5
@@ -191,7 +190,8 @@ def with_history(
         {"_moment": f"appointment_micros + _age * {MICROS_PER_DAY}"},
     ).select(*_PATIENT, "appointment_id", *_VISIT_FACTS, "_age", "_moment")
     timeline = predictions.unionByName(events, allowMissingColumns=True)
-    running = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"]).running(totals, derived)
+    row_count = rows.count() * (1 + len(ages)) if visits is None else None
+    running = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"], row_count).running(totals, derived)
     return _read_totals(running.where("_age IS NULL"), rows.columns, features)
 
 
@@ -211,6 +211,5 @@ def _used_by(formulas: Iterable[str], totals: Totals) -> Totals:
 
 
 def _read_totals(totals: DataFrame, columns: list[str], features: Collection[str]) -> DataFrame:
-    limit_generated_methods(totals.sparkSession)
     seasoned = derive(totals, {"season": season("month(prediction_ts)")})
     return seasoned.select(*columns, *named({name: HISTORY_FEATURES[name] for name in features}))

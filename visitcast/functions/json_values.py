@@ -4,7 +4,9 @@ A variant tells an absent member from a null one and the number 5 from the text
 schema cannot. Except for :func:`with_json_object`, functions take and return SQL formulas.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from visitcast.functions.formulas import derive_once
 
@@ -21,13 +23,10 @@ def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     seal = f"string(xxhash64({text}))"
     is_whole = f"get_json_object(concat('[', {text}, ',', {seal}, ']'), '$[1]') = {seal}"
     parsed = rf"if({text} RLIKE r'\A\s*\{{' AND {is_whole}, try_parse_json({text}), NULL)"
-    settings = rows.sparkSession.conf
-    before = settings.get(_ALLOW_REPEATED_MEMBERS)
-    settings.set(_ALLOW_REPEATED_MEMBERS, "true")
-    try:
-        return derive_once(rows, {name: parsed})
-    finally:
-        settings.set(_ALLOW_REPEATED_MEMBERS, before)
+    # Only a session setting allows repeated members. It is read while planning, so a session of our own plans this.
+    planner = rows.sparkSession.newSession()
+    planner.conf.set(_ALLOW_REPEATED_MEMBERS, "true")
+    return _handed_to(rows.sparkSession, derive_once(_handed_to(planner, rows), {name: parsed}))
 
 
 def member(value: str, path: str) -> str:
@@ -61,3 +60,13 @@ def string(value: str, absent: str = "NULL") -> str:
     """A JSON string, ``absent`` if there is no value, null for any other type."""
     textual = f"schema_of_variant({value}) = 'STRING'"
     return f"CASE WHEN {value} IS NULL THEN {absent} WHEN {textual} THEN string({value}) END"
+
+
+def _handed_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session of the application."""
+    view = f"visitcast_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from visitcast.functions.formulas import derive, named, quoted
 from visitcast.functions.text import word_count
 from visitcast.operators.lookup import attach, lookup
-from visitcast.operators.sizing import pin
 from visitcast.operators.slices import Slices
+from visitcast.sources.storage import materialize
 
 
 def category_codes(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct non-null value: its ``row_count`` and ``code``, from 0 in sort order."""
-    values = pin(
+    values = materialize(
         rows.where(F.col(column).isNotNull())
         .groupBy(*by, column)
         .agg(F.count("*").alias("row_count"))

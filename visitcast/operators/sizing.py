@@ -23,12 +23,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def pin(summary: DataFrame) -> DataFrame:
+def pin(summary: DataFrame, expected_rows: int = 0) -> DataFrame:
     """Compute a narrow summary once, so that every later use sees the same values at no cost.
 
     Up to ``MAX_PINNED_ROWS`` rows are kept in the plan itself. A larger summary is stored as a
-    scratch table instead.
+    scratch table instead, at once if the caller knows that it is large.
     """
+    if expected_rows > MAX_PINNED_ROWS:
+        return materialize(summary)
     head = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
     if head.num_rows > MAX_PINNED_ROWS:
         return materialize(summary)

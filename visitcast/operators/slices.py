@@ -55,21 +55,24 @@ class Slices:
     sliced: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    has_large_groups: bool
+    cuts: int
 
     @classmethod
-    def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Slice rows. They are scanned several times, so pass stored rows or a cheap view of them."""
+    def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None) -> "Slices":
+        """Slice rows. They are scanned several times, so pass stored rows or a cheap view of them.
+
+        A known ``row_count`` saves one of the scans.
+        """
         group, key = f"xxhash64({_listed(by) or 0})", [*by, *order]
-        starts = _slice_starts(rows.select(*key, *named({"_group": group})), key)
+        starts = _slice_starts(rows.select(*key, *named({"_group": group})), key, row_count or rows.count())
         if starts is None:
-            return cls(derive(rows, {"_is_large": "false", "_slice": "0"}), by, order, False)
+            return cls(derive(rows, {"_is_large": "false", "_slice": "0"}), by, order, 0)
 
         large_groups = ", ".join(f"{hashed}L" for hashed in starts["_group"].unique().to_pylist())
         edges = _array_literal(starts, rows.select(*key).schema)
         number = F.when(F.col("_is_large"), edges_reached(edges, F.struct(*key))).otherwise(0)
         marked = derive(rows, {"_is_large": f"{group} IN ({large_groups})"})
-        return cls(marked.withColumn("_slice", number), by, order, True)
+        return cls(marked.withColumn("_slice", number), by, order, len(starts))
 
     def running(self, *layers: Totals) -> DataFrame:
         """Add aggregates over a group's rows up to the current one.
@@ -77,9 +80,9 @@ class Slices:
         A later layer may use the columns of an earlier one. All share one shuffle and one sort.
         """
         heads, layers = None, [layer for layer in layers if layer]
-        for depth in range(len(layers) if self.has_large_groups else 0):
+        for depth in range(len(layers) if self.cuts else 0):
             large = self._scan(self.sliced.where("_is_large"), heads, layers[:depth])
-            heads = pin(self._carried_in(large, layers[: depth + 1]))
+            heads = pin(self._carried_in(large, layers[: depth + 1]), self.cuts)
         return self._scan(self.sliced, heads, layers).drop("_is_large", "_slice")
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
@@ -95,7 +98,7 @@ class Slices:
         group = partition_clause(self.by)
         here = F.struct(*self.by, "_slice").alias("_place")
         rows = self.sliced.select(*self.by, *self.order, "_slice")
-        if self.has_large_groups:
+        if self.cuts:
             extents = derive(
                 rows.groupBy(*self.by, "_slice").count(),
                 {
@@ -158,12 +161,11 @@ def edges_reached(edges: Column, value: Column) -> Column:
     return F.abs(InternalFunction.array_binary_search(edges, value) + 1)
 
 
-def _slice_starts(keys: DataFrame, key: list[str]) -> pa.Table | None:
+def _slice_starts(keys: DataFrame, key: list[str], total: int) -> pa.Table | None:
     """The sorted keys at which a large ``_group`` is cut; ``None`` if there is no such group.
 
     The sample has about ``_SAMPLES_PER_SLICE`` rows for each of at most ``MAX_SLICES`` slices.
     """
-    total = keys.count()
     count = min(MAX_SLICES, _SLICES_PER_TASK * task_count(keys.sparkSession), total // MIN_SLICE_ROWS)
     if count < 2:
         return None

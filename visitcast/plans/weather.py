@@ -40,7 +40,9 @@ def weather_enrichment(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     placed = _placed_appointments(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    records = cache.add_to_cache(_calls(spark, data_dir), join_path(folder, "weather_cache"))
+    path = join_path(folder, "weather_cache")
+    unread = cache.uncached(read_table(spark, data_dir, "weather_responses"), path)
+    records = cache.add_to_cache(responses.read_responses(unread), path)
     enriched = enrichment.with_weather(placed, enrichment.weather_days(records))
     return write_table(
         enriched.select("appointment_id", "appointment_ts", *enrichment.WEATHER_COLUMNS),
@@ -62,7 +64,8 @@ def appointment_nearest_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def noshow_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """No-show rates by rain, heat and a storm on the day before."""
     visits = labelled_visits(read_table(spark, data_dir, "appointments"), ["clinic_id"])
-    placed = enrichment.with_place(visits, read_table(spark, data_dir, "clinics"))
+    narrow = materialize(visits.select("appointment_id", "appointment_ts", "clinic_id", "label"))
+    placed = enrichment.with_place(narrow, read_table(spark, data_dir, "clinics"))
     days = enrichment.weather_days(cache.daily_records(_calls(spark, data_dir)))
     return enrichment.rates_by_weather(enrichment.with_weather(placed, days))
 
@@ -79,5 +82,5 @@ def _sorted_out_calls(spark: SparkSession, data_dir: str, folder: str) -> DataFr
 
 def _placed_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_versions(read_table(spark, data_dir, "appointments"), ["clinic_id", "appointment_ts"])
-    timed = current.where("appointment_ts IS NOT NULL")
+    timed = materialize(current.where("appointment_ts IS NOT NULL"))
     return enrichment.with_place(timed, read_table(spark, data_dir, "clinics"))

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 SEED = 42
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The JVM only interprets a method of over 8,000 bytes, and takes many seconds to compile one of half that.
+    "spark.sql.codegen.hugeMethodLimit": "3500",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,16 +31,6 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def limit_generated_methods(spark: SparkSession) -> None:
-    """Keep Spark from fusing many formulas into one huge Java method, unless the user has set a limit.
-
-    The JVM only interprets a method of over 8,000 bytes, and takes many seconds to compile one of half
-    that. Past this limit Spark generates several small methods instead.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "3500")
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks the cluster is set up to spread one step over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
