@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import write_awkward_tables
-from visitcast.operators import lookup, slices
+from visitcast.operators import lookup, slices, tiles
 from visitcast.session import start_session
 
 
@@ -26,14 +26,20 @@ def spark():
     return session
 
 
+def sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +56,20 @@ def as_if_huge(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def compared_pairs(spark, monkeypatch):
+    """Tells how many distances the density search has computed since it was last asked."""
+    counter, within = spark.sparkContext.accumulator(0), tiles._within
+
+    def counting(first, second, radius):
+        counter.add(len(first) * len(second))
+        return within(first, second, radius)
+
+    def taken():
+        count, counter.value = counter.value, 0
+        return count
+
+    monkeypatch.setattr(tiles, "_within", counting)
+    return taken

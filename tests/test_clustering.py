@@ -1,10 +1,15 @@
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from visitcast.operators import components, density, kmeans
+from visitcast.operators.tiles import Search
 from visitcast.sources.storage import materialize
 
+SMALL_BLOCKS = Search(block_points=90)
+
 
 def brute_force_density(ids, points, radius=2.0, min_points=5):
     """``{id: (kind, cluster)}`` from the full distance matrix, and that matrix's neighbour marks."""
@@ -52,24 +57,30 @@ def landscape():
     return random.permutation(len(points)) * 3 + 10, points
 
 
-@pytest.fixture
-def small_tiles(monkeypatch):
-    monkeypatch.setattr(density, "TILE_POINTS", 90)
-    monkeypatch.setattr(density, "LANDMARKS_PER_TILE", 6)
-
-
-def test_density_clusters_equal_brute_force(spark, landscape, small_tiles, as_if_huge):
+def test_density_clusters_equal_brute_force(spark, landscape, as_if_huge):
     expected, _ = brute_force_density(*landscape)
     assert {kind for kind, _ in expected.values()} == {"core", "border", "noise"}
-    found = density.density_clusters(stored_points(spark, *landscape)).collect()
+    found = density.density_clusters(stored_points(spark, *landscape), search=SMALL_BLOCKS).collect()
     assert len(found) == len(expected)
     assert {row.id: (row.point_kind, row.cluster_id) for row in found} == expected
 
 
-def test_a_shorter_reach_invents_nothing(spark, landscape, small_tiles):
+def test_work_stays_linear_when_landmarks_run_out(spark, monkeypatch, compared_pairs):
+    monkeypatch.setattr(density, "MAX_LANDMARKS", 16)
+    work = []
+    for count in (1500, 6000):
+        ids, points = np.arange(count), np.random.default_rng(count).uniform(0, 1.4 * count**0.5, (count, 2))
+        found = density.density_clusters(stored_points(spark, ids, points), search=Search(30, 8)).collect()
+        assert {row.id: (row.point_kind, row.cluster_id) for row in found} == brute_force_density(ids, points)[0]
+        work.append(compared_pairs())
+    assert work[1] < 5.5 * work[0] and work[1] < 150 * 6000
+
+
+def test_a_cheaper_search_invents_nothing(spark, landscape):
     ids, points = landscape
     truth, near = brute_force_density(ids, points)
-    found = {row.id: row for row in density.density_clusters(stored_points(spark, ids, points), reach=0.1).collect()}
+    cheap = replace(SMALL_BLOCKS, reach=0.1, max_visits=2)
+    found = {row.id: row for row in density.density_clusters(stored_points(spark, ids, points), search=cheap).collect()}
     for own, neighbours in zip(ids, near, strict=True):
         row = found[own]
         if row.point_kind == "core":

@@ -12,14 +12,14 @@ from tests.comparing import roc_area_of, run_sql
 from tests.test_clustering import best_of_ten_inertia, brute_force_density
 from visitcast.features.table import FEATURES, horizon_features
 from visitcast.features.visits import ATTRIBUTES, labelled_visits
-from visitcast.models import comparison, exploration, search
-from visitcast.models.boosting import NoShowModel, TreeSettings
+from visitcast.models import boosting, comparison, exploration, search
+from visitcast.models.boosting import NoShowModel, Stopping, TreeSettings, fit_trees, with_probability
 from visitcast.models.training import training_sets
+from visitcast.operators.density import APPROXIMATE
 from visitcast.plans import clusters, models, shared_sql
 from visitcast.sources.tables import read_table
 
 FEW_TREES = TreeSettings(max_trees=3, max_depth=3)
-LEAST_EFFORT = search.Effort(trees=0, depth=0.2, bins=0.05)
 
 
 @pytest.fixture(scope="module")
@@ -88,8 +88,37 @@ def test_test_rows_and_file_layout_do_not_affect_the_model(training_set):
     assert first.equals(second)
 
 
+def test_the_shuffle_setting_does_not_affect_the_model(spark, training_set, monkeypatch):
+    monkeypatch.setattr(boosting, "_MAX_ROWS_PER_TASK", 600)
+    scores = []
+    for partitions in (31, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        scores.append(by_id(training_set.train(FEW_TREES).score(training_set.rows)).probability)
+    np.testing.assert_allclose(*scores, rtol=1e-12)
+
+
+def test_a_bad_round_does_not_end_a_fit_and_the_best_round_is_kept(training_set, monkeypatch):
+    losses = iter([5, 6, 7, 4, 5, 4, 6, 1])
+    monkeypatch.setattr(boosting, "_measured", lambda *_: {"validation_log_loss": next(losses)})
+    trees, curve = fit_trees(training_set.examples("fit"), TreeSettings(max_depth=1), Stopping(trees_per_round=2))
+    assert (trees.getNumTrees, [point["trees"] for point in curve]) == (8, [2, 4, 6, 8, 10, 12, 14])
+
+
+def test_trees_enter_at_the_learning_rate_and_the_curve_describes_their_scores(training_set):
+    examples = training_set.examples("fit", "validation")
+    trees, (point,) = fit_trees(examples, replace(FEW_TREES, learning_rate=0.005))
+    scored = by_id(with_probability(examples, trees).drop("features"))
+    assert 0 < (scored.probability - 0.5).abs().max() <= 3 * 0.005 / 2
+    for role, part in scored.groupby("split_role"):
+        weights, chance = 1 + 4 * part.label, part.probability.where(part.label == 1, 1 - part.probability)
+        assert point[f"{role}_log_loss"] == pytest.approx(np.average(-np.log(chance), weights=weights))
+        assert point[f"{role}_error"] == pytest.approx(np.average(chance < 0.5, weights=weights))
+        assert point[f"{role}_auc"] == pytest.approx(roc_area_of(part.label, part.probability), abs=0.002)
+
+
 def test_every_model_family_beats_chance(training_set):
-    families = comparison.compare_families(training_set, FEW_TREES).toPandas().set_index("model_family")
+    forest = comparison.ForestSize(trees=60, depth=8)
+    families = comparison.compare_families(training_set, FEW_TREES, forest).toPandas().set_index("model_family")
     assert set(families.index) == {"boosted_trees", "random_forest", "logistic_l1"}
     assert (families.auc > 0.6).all() and families.call_savings.between(0, 0.4).all()
     assert set(families.test_rows) == {training_set.size("test")}
@@ -109,19 +138,18 @@ def test_weather_keeps_every_test_row(spark, tiny_dir, tmp_path):
 def test_the_search_draws_distinct_settings_repeatably():
     drawn = search.draw_settings()
     assert len(set(drawn)) == 30 and drawn == search.draw_settings()
-    assert search.Effort(1, 1, 1).spent_on(drawn[0]) == drawn[0]
 
 
 def test_the_search_saves_a_refit_of_its_best_setting(spark, tiny_dir, tmp_path):
-    trials = models.hyperparameter_search(
-        spark, tiny_dir, tmp_path, candidates=3, trial_effort=LEAST_EFFORT, refit_effort=LEAST_EFFORT
-    ).toPandas()
+    trials = models.hyperparameter_search(spark, tiny_dir, tmp_path, candidates=3).toPandas()
     assert list(trials.candidate) == [1, 2, 3] and set(trials.fold_aucs.map(len)) == {5}
     assert list(trials.mean_auc) == pytest.approx(list(trials.fold_aucs.map(np.mean)))
     assert list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
     saved = json.loads((tmp_path / "models" / "horizon=7" / "parameters.json").read_text())["settings"]
-    for name in ("learning_rate", "row_share", "feature_share", "positive_weight"):
+    assert len(search.SEARCH_SPACE) == 7
+    for name in search.SEARCH_SPACE:
         assert saved[name] == trials[name][trials.is_best].item()
+    assert set(pd.read_parquet(tmp_path / "search_gain").model) == {"best", "default"}
 
 
 def test_a_training_run_saves_what_scoring_needs(spark, tiny_dir, tmp_path):
@@ -158,11 +186,10 @@ def test_a_training_run_saves_what_scoring_needs(spark, tiny_dir, tmp_path):
 
 
 def test_a_full_run_explores_searches_and_trains(spark, tiny_dir, tmp_path):
-    results = models.noshow_full_run(
-        spark, tiny_dir, tmp_path, [3], candidates=2, trial_effort=LEAST_EFFORT, refit_effort=LEAST_EFFORT
-    ).toPandas()
+    results = models.noshow_full_run(spark, tiny_dir, tmp_path, [3], candidates=2).toPandas()
     explored = {table.name: pd.read_parquet(table) for table in (tmp_path / "exploration").iterdir()}
     assert list(results.search_auc) == [explored["search_trials"].mean_auc.max()] * 2
+    assert set(explored["search_trials"].fold_aucs.map(len)) == {5} and "min_leaf_rows" in explored["search_trials"]
     row_count = results.loc[0, ["fit_rows", "validation_rows", "test_rows"]].sum()
     assert {name: len(table) for name, table in explored.items()} == {
         "elbow_curves": 10,
@@ -201,12 +228,14 @@ def test_principal_components_equal_numpy(points, matrix):
     assert gaps.min(axis=1).sum() <= 1.05 * best_of_ten_inertia(matrix.to_numpy(), 2)
 
 
-def test_dense_groups_of_visits_are_exact_or_nearly_so(points, matrix):
+def test_dense_groups_of_visits_are_exact_or_nearly_so(points, matrix, compared_pairs):
     truth, _ = brute_force_density(matrix.index.to_numpy(), matrix.to_numpy())
     truth = pd.DataFrame.from_dict(truth, orient="index", columns=["point_kind", "cluster_id"])
     assert by_id(exploration.dense_groups(points))[truth.columns].equals(truth)
 
-    rough = by_id(exploration.dense_groups(points, exploration.APPROXIMATE_REACH))
+    exact_work = compared_pairs()
+    rough = by_id(exploration.dense_groups(points, APPROXIMATE))
+    assert compared_pairs() < exact_work / 3
     assert (rough.point_kind == "core")[truth.point_kind == "core"].mean() >= 0.95
     assert (rough.point_kind != "noise")[truth.point_kind != "noise"].mean() >= 0.95
     cores = pd.DataFrame({"true": truth.cluster_id, "found": rough.cluster_id})[rough.point_kind == "core"]

@@ -15,11 +15,29 @@ from pyspark import cloudpickle
 # Task code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_GUESTS_PER_TILE = 256
+POINTS_PER_LANDMARK = 32
 _MAX_BLOCK = 4096
+_POINTS_TO_CHOOSE_A_CUT = 512
 _ROUNDING = 1e-10
 
 
+@dataclass(frozen=True)
+class Search:
+    """How neighbours are sought.
+
+    Attributes:
+        block_points: About how many nearby points are all compared with each other.
+        guests: How many landmarks join each block.
+        reach: Blocks further from a point than this share of the radius are not probed.
+        max_visits: If given, a point probes only so many of the nearest tiles, and so many blocks in each.
+    """
+
+    block_points: int = 2048
+    guests: int = 256
+    reach: float = 1.0
+    max_visits: int | None = None
+
+
 @dataclass
 class Cell:
     """A node of a k-d tree. A leaf spreads its points over ``tiles``, more than one if it is crowded.
@@ -43,17 +61,21 @@ def coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), -1)
 
 
-def plan_cells(sample: np.ndarray, radius: float, leaf_samples: float, tile_samples: float) -> list[Cell]:
+def plan_cells(
+    sample: np.ndarray, radius: float, leaf_samples: float, block_samples: float, tile_samples: float
+) -> list[Cell]:
     """Split a sample down to leaves of ``leaf_samples`` points, with a tile per ``tile_samples`` of them.
 
-    The root comes first, and every parent before its children.
+    A leaf of equal points, which no task could split further, gets a tile per ``block_samples``. The root comes
+    first, and every parent before its children.
     """
     cells, tile_count = [Cell()], 0
     pending = [(cells[0], sample)]
     while pending:
         cell, points = pending.pop()
         if len(points) <= leaf_samples or (points == points[0]).all():
-            cell.tiles = range(tile_count, tile_count + max(1, round(len(points) / tile_samples)))
+            per_tile = tile_samples if len(points) <= leaf_samples else block_samples
+            cell.tiles = range(tile_count, tile_count + max(1, round(len(points) / per_tile)))
             tile_count = cell.tiles.stop
             continue
         cell.axis, cell.cut = _best_cut(points, radius)
@@ -80,19 +102,27 @@ def place_in_tiles(cells: list[Cell], batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"id": batch["id"], "point": batch["point"], "leaf": leaves, "tile": tiles})
 
 
-def cluster_tile(tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radius: float, min_points: int) -> pa.Table:
-    """Find the points that are cores by their own tile alone, and give linked ones a ``group``.
+def cluster_tile(
+    tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radius: float, min_points: int, search: Search
+) -> pa.Table:
+    """Find the points that are cores by their own block alone, and give linked ones a ``group``.
 
     The ``role`` of these rows is 'proven' or 'unproven'. The nearest landmarks take part as guests, and
-    each that is core here adds a 'tie', which links the groups of neighbouring tiles. Two 'corner' rows
-    give the tile's bounding box.
+    each that is core here adds a 'tie', which links the groups of neighbouring blocks. A tile of several
+    blocks makes landmarks of some of its own points. Two 'corner' rows give a block's bounding box.
     """
-    landmark_ids, landmark_points = landmarks
+    tile_ids, tile_points = tile["id"].to_numpy(), coordinates(tile)
+    blocks = _compact_blocks(tile_points, radius, 2 * search.block_points)
+    nearby = _nearest(landmarks[1], tile_points.mean(axis=0), search.guests * len(blocks))
+    landmark_ids, landmark_points = landmarks[0][nearby], landmarks[1][nearby]
+    if len(blocks) > 1:
+        local = np.flatnonzero(~np.isin(tile_ids, landmark_ids))[::POINTS_PER_LANDMARK]
+        landmark_ids = np.concatenate([landmark_ids, tile_ids[local]])
+        landmark_points = np.vstack([landmark_points, tile_points[local]])
     found = []
-    for start in range(0, len(tile), _MAX_BLOCK):
-        block = tile.slice(start, _MAX_BLOCK)
-        own_ids, own_points = block["id"].to_numpy(), coordinates(block)
-        nearest = _nearest(landmark_points, own_points.mean(axis=0), _GUESTS_PER_TILE)
+    for rows in blocks:
+        block, own_ids, own_points = tile.take(rows), tile_ids[rows], tile_points[rows]
+        nearest = _nearest(landmark_points, own_points.mean(axis=0), search.guests)
         guests = nearest[~np.isin(landmark_ids[nearest], own_ids)]
         ids = np.concatenate([own_ids, landmark_ids[guests]])
         points = np.vstack([own_points, landmark_points[guests]])
@@ -112,27 +142,20 @@ def cluster_tile(tile: pa.Table, landmarks: tuple[np.ndarray, np.ndarray], radiu
     return pa.concat_tables(found, promote_options="default")
 
 
-def send_probes(cells: list[Cell], batch: pa.RecordBatch, reach: float, region_tiles: int) -> Iterator[pa.RecordBatch]:
+def send_probes(
+    cells: list[Cell], batch: pa.RecordBatch, radius: float, search: Search, region_tiles: int
+) -> Iterator[pa.RecordBatch]:
     """Copy each row to the regions, runs of ``region_tiles`` tiles, that can tell it something new."""
-    points, sizes, groups = coordinates(batch), batch["size"].to_numpy(), batch["group"].to_numpy()
     visitors: dict[int, list[np.ndarray]] = {}
-    pending = [(cells[0], np.arange(len(points)))]
-    while pending:
-        cell, rows = pending.pop()
-        if cell.top is None:
-            continue
-        rows = rows[_is_outranked(sizes[rows], groups[rows], cell.top)]
-        rows = rows[_near_box(points[rows], cell.low, cell.high, reach)]
-        if len(rows):
-            pending += [(cells[child], rows) for child in cell.children]
-            for region in {tile // region_tiles for tile in cell.tiles}:
-                visitors.setdefault(region, []).append(rows)
+    for cell, rows in _visits(cells, batch, coordinates(batch), radius, search):
+        for region in {tile // region_tiles for tile in cell.tiles[: search.max_visits]}:
+            visitors.setdefault(region, []).append(rows)
     for region, lists in visitors.items():
         rows = np.unique(np.concatenate(lists))
         yield batch.take(rows).append_column("region", pa.array(np.full(len(rows), region)))
 
 
-def meet_probes(batches: Iterator[pa.RecordBatch], radius: float, reach: float) -> Iterator[pa.RecordBatch]:
+def meet_probes(batches: Iterator[pa.RecordBatch], radius: float, search: Search) -> Iterator[pa.RecordBatch]:
     """Count each probe's neighbours per group, in rows sorted by region and tile with probes last.
 
     Only one region's own points are held at a time; its probes stream past them.
@@ -141,38 +164,105 @@ def meet_probes(batches: Iterator[pa.RecordBatch], radius: float, reach: float)
         tiles = []
         for tile, pieces in groupby(runs, key=lambda run: run[1]):
             if tile >= 0:
-                tiles.append(_Residents(pa.Table.from_batches([rows for _, _, rows in pieces])))
+                tiles.append(_Residents(pa.Table.from_batches([rows for _, _, rows in pieces]), radius, search))
                 continue
             for _, _, probes in pieces:
                 points = coordinates(probes)
                 for residents in tiles:
-                    yield from residents.contacts(probes, points, radius, reach)
+                    yield from residents.contacts(probes, points)
+
+
+def describe_parents(cells: list[Cell]) -> None:
+    """Fill in the bounding box and top group of each inner cell from those of the leaves."""
+    for cell in reversed(cells):
+        occupied = [cells[child] for child in cell.children if cells[child].top]
+        if occupied:
+            cell.top = max(child.top for child in occupied)
+            cell.low = np.min([child.low for child in occupied], axis=0)
+            cell.high = np.max([child.high for child in occupied], axis=0)
 
 
 class _Residents:
-    """The points of one tile, ready to be probed."""
+    """The points of one tile in compact blocks, under a tree of their own that leads probes to the near ones."""
 
-    def __init__(self, rows: pa.Table) -> None:
+    def __init__(self, rows: pa.Table, radius: float, search: Search) -> None:
         groups, sizes = rows["group"].to_numpy(), rows["size"].to_numpy()
-        self.points = coordinates(rows)
-        self.box = self.points.min(axis=0), self.points.max(axis=0)
-        self.top = sizes.max(), groups[sizes == sizes.max()].max()
+        self.points, self.radius, self.search = coordinates(rows), radius, search
         self.groups, self.group_places = np.unique(groups, return_inverse=True)
-
-    def contacts(
-        self, probes: pa.RecordBatch, points: np.ndarray, radius: float, reach: float
-    ) -> Iterator[pa.RecordBatch]:
-        """For the probes, at ``points``, that have a question for this tile: their neighbours per group."""
-        asking = _is_outranked(probes["size"].to_numpy(), probes["group"].to_numpy(), self.top)
-        rows = np.flatnonzero(asking & _near_box(points, *self.box, reach))
-        for start in range(0, len(rows), _MAX_BLOCK):
-            block = rows[start : start + _MAX_BLOCK]
-            probe, resident = np.nonzero(_within(points[block], self.points, radius))
-            meetings = block[probe] * len(self.groups) + self.group_places[resident]
-            meetings, counts = np.unique(meetings, return_counts=True)
-            askers, met = np.divmod(meetings, len(self.groups))
-            own = {name: probes[name].take(askers) for name in ("id", "group", "size")}
-            yield pa.record_batch({**own, "met_group": self.groups[met], "neighbours": counts})
+        self.blocks = _compact_blocks(self.points, radius, 2 * search.block_points)
+        self.cells = [Cell(tiles=range(len(self.blocks)))]
+        for cell in self.cells:
+            if half := len(cell.tiles) // 2:
+                cell.children = (len(self.cells), len(self.cells) + 1)
+                self.cells += [Cell(tiles=cell.tiles[:half]), Cell(tiles=cell.tiles[half:])]
+            else:
+                block = self.blocks[cell.tiles.start]
+                largest = block[sizes[block] == sizes[block].max()]
+                cell.top = sizes[largest[0]], groups[largest].max()
+                cell.low, cell.high = self.points[block].min(axis=0), self.points[block].max(axis=0)
+        describe_parents(self.cells)
+
+    def contacts(self, probes: pa.RecordBatch, points: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """For the probes, at ``points``, that have a question for a block here: their neighbours per group."""
+        for cell, rows in _visits(self.cells, probes, points, self.radius, self.search):
+            block = self.blocks[cell.tiles.start]
+            for start in range(0, len(rows), _MAX_BLOCK):
+                asking = rows[start : start + _MAX_BLOCK]
+                probe, resident = np.nonzero(_within(points[asking], self.points[block], self.radius))
+                meetings = asking[probe] * len(self.groups) + self.group_places[block[resident]]
+                meetings, counts = np.unique(meetings, return_counts=True)
+                askers, met = np.divmod(meetings, len(self.groups))
+                own = {name: probes[name].take(askers) for name in ("id", "group", "size")}
+                yield pa.record_batch({**own, "met_group": self.groups[met], "neighbours": counts})
+
+
+def _visits(
+    cells: list[Cell], probes: pa.RecordBatch, points: np.ndarray, radius: float, search: Search
+) -> list[tuple[Cell, np.ndarray]]:
+    """Each leaf with the probes that are within its reach and that it outranks."""
+    sizes, groups = probes["size"].to_numpy(), probes["group"].to_numpy()
+    leaves, visitors, gaps = [], [], []
+    pending = [(cells[0], np.arange(len(points)))]
+    while pending:
+        cell, rows = pending.pop()
+        if cell.top is None:
+            continue
+        rows = rows[_is_outranked(sizes[rows], groups[rows], cell.top)]
+        outside = points[rows] - np.clip(points[rows], cell.low, cell.high)
+        gap = np.einsum("ij,ij->i", outside, outside)
+        if (near := gap <= (radius * search.reach) ** 2 + _ROUNDING).any():
+            pending += [(cells[child], rows[near]) for child in cell.children]
+            if not cell.children:
+                leaves.append(cell)
+                visitors.append(rows[near])
+                gaps.append(gap[near])
+    if search.max_visits and len(leaves) > search.max_visits:
+        visitors = _nearest_visits(visitors, gaps, search.max_visits)
+    return [(leaf, rows) for leaf, rows in zip(leaves, visitors, strict=True) if len(rows)]
+
+
+def _nearest_visits(visitors: list[np.ndarray], gaps: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """The lists of visitors, with each row left only in the ``count`` where its gap is smallest."""
+    rows = np.concatenate(visitors)
+    order = np.lexsort([np.concatenate(gaps), rows])
+    kept = np.empty(len(rows), bool)
+    kept[order] = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < count
+    ends = np.cumsum([len(own) for own in visitors])
+    return [own[marks] for own, marks in zip(visitors, np.split(kept, ends[:-1]), strict=True)]
+
+
+def _compact_blocks(points: np.ndarray, radius: float, most: int) -> list[np.ndarray]:
+    """Go on splitting where the sampled tree had to stop, down to blocks of at ``most`` so many rows, in order."""
+    blocks, pending = [], [np.arange(len(points))]
+    while pending:
+        rows = pending.pop()
+        sample = points[rows[:: 1 + len(rows) // _POINTS_TO_CHOOSE_A_CUT]]
+        if len(rows) <= most or (sample == sample[0]).all():
+            blocks += np.array_split(rows, -(-len(rows) // most))
+        else:
+            axis, cut = _best_cut(sample, radius)
+            pending += [rows[points[rows, axis] > cut], rows[points[rows, axis] <= cut]]
+    return blocks
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
@@ -213,11 +303,6 @@ def _nearest(points: np.ndarray, centre: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(remoteness, min(count, len(points) - 1))[:count]
 
 
-def _near_box(points: np.ndarray, low: np.ndarray, high: np.ndarray, reach: float) -> np.ndarray:
-    outside = points - np.clip(points, low, high)
-    return np.einsum("ij,ij->i", outside, outside) <= reach**2 + _ROUNDING
-
-
 def _is_outranked(sizes: np.ndarray, groups: np.ndarray, top: tuple[int, int]) -> np.ndarray:
     """Whether a point is unproven or of a lesser group than ``top``: links are sought from below."""
     return (sizes == 0) | (sizes < top[0]) | ((sizes == top[0]) & (groups < top[1]))

@@ -7,6 +7,7 @@ from visitcast.features.cohorts import group_statistics
 from visitcast.features.table import horizon_features
 from visitcast.features.visits import WEEK_AHEAD, labelled_visits, stored_visits
 from visitcast.models import exploration
+from visitcast.operators.density import APPROXIMATE
 from visitcast.sources.storage import join_path, output_folder, write_table
 from visitcast.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def density_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK_AHE
 
 def approx_density_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK_AHEAD) -> DataFrame:
     """:func:`density_clusters` at a lower cost: neighbours may be missed, but are never invented."""
-    return exploration.dense_groups(_points(spark, data_dir, horizon), exploration.APPROXIMATE_REACH)
+    return exploration.dense_groups(_points(spark, data_dir, horizon), APPROXIMATE)
 
 
 def cluster_classifier(
