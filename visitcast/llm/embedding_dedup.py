@@ -93,8 +93,8 @@ def embedding_classes(
     index = calibrated_index(dimension, group_size, threshold, recall, seed)
 
     visits = plan_tiles(items, materialize(_met_buckets(items, index)))
-    contents = items.select("item", "copies", "group", "vector")
-    links = verify_tiles(visits, contents, partial(_near, threshold=threshold))
+    visits = visits.join(items.select("item", "copies", "group", "vector"), "item")
+    links = verify_tiles(visits, partial(_near, threshold=threshold))
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
@@ -109,6 +109,7 @@ def _fingerprinted(embeddings: DataFrame, within: str | None) -> DataFrame:
         F.col("vec_id").cast("bigint").alias("id"),
         F.when(usable, F.struct(*halves)).alias("fingerprint"),
         F.size(vector).alias("size"),
+        (8 * F.size(vector)).alias("n_bytes"),
         group.alias("group"),
         vector.alias("vector"),
     )

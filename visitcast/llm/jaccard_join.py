@@ -29,7 +29,7 @@ from visitcast.sources.storage import materialize
 SPARSE_NODE_SIZE = 4
 _SHINGLES_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 2_048
-_SIGNED = "key struct<doc_id: bigint, text_hash: bigint>, fingerprint binary, size bigint, signature binary"
+_SIGNED = "key struct<doc_id: bigint, text_hash: bigint>, fingerprint binary, n_bytes int, signature binary"
 
 
 class Forest(NamedTuple):
@@ -64,16 +64,13 @@ def jaccard_classes(
         raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.recall} at {threshold}.")
     keyed = documents.select(document_key(), document_text())
     signed = materialize(keyed.mapInArrow(partial(_sign, shingle_words=shingle_words, forest=forest), _SIGNED))
-    rows = signed.withColumn("id", F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).drop("key")
+    rows = signed.withColumn("id", F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))
     items = distinct_items(rows)
 
     visits = plan_tiles(items, materialize(_shared_nodes(items, threshold, forest)))
-    wanted = materialize(items.join(visits, "item", "semi").select("item", "copies", "first_id.key"))
-    texts = sieve(keyed, wanted, "key")[0].dropDuplicates(["key"]).join(wanted, "key").drop("key")
-    contents = texts.mapInArrow(
-        partial(_with_shingles, shingle_words=shingle_words), "item bigint, copies bigint, shingles binary"
-    )
-    links = verify_tiles(visits, contents, partial(_similar, threshold=threshold))
+    visits = materialize(visits.join(items.select("item", "copies", "key"), "item"))
+    texts = sieve(keyed, visits, "key")[0].dropDuplicates(["key"])
+    links = verify_tiles(visits.join(texts, "key"), partial(_similar, threshold=threshold, shingle_words=shingle_words))
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(
         "id.key", "id.key.doc_id", "class_id.key.doc_id AS class_id", "n_links", "id = class_id AS kept"
     )
@@ -107,19 +104,19 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, forest: Forest)
     # Multiplying by an odd number permutes the 32-bit values, which are already random.
     multipliers = np.random.default_rng(forest.seed).integers(1 << 32, size=forest.trees * forest.depth, dtype="u4") | 1
 
-    def signed(shingles: np.ndarray) -> tuple[bytes | None, int, bytes | None]:
+    def signed(shingles: np.ndarray) -> tuple[bytes | None, bytes | None]:
         if not len(shingles):
-            return None, 0, None
+            return None, None
         values = shingles.astype(np.uint32)[:, None]
         least = np.full(len(multipliers), 0xFFFFFFFF, np.uint32)
         for start in range(0, len(values), _SHINGLES_AT_ONCE):
             np.minimum(least, (values[start : start + _SHINGLES_AT_ONCE] * multipliers).min(axis=0), out=least)
-        return xxhash.xxh3_128_digest(shingles), len(shingles), least.astype("<u2").tobytes()
+        return xxhash.xxh3_128_digest(shingles), least.astype("<u2").tobytes()
 
     for batch in text_slices(batches):
-        fingerprints, sizes, signatures = zip(*map(signed, _shingle_sets(batch["text"], shingle_words)), strict=True)
-        columns = [pa.array(fingerprints, pa.binary()), pa.array(sizes), pa.array(signatures, pa.binary())]
-        yield pa.record_batch([batch["key"], *columns], ["key", "fingerprint", "size", "signature"])
+        fingerprints, signatures = zip(*map(signed, _shingle_sets(batch["text"], shingle_words)), strict=True)
+        columns = [pa.array(fingerprints, "binary"), pc.binary_length(batch["text"]), pa.array(signatures, "binary")]
+        yield pa.record_batch([batch["key"], *columns], ["key", "fingerprint", "n_bytes", "signature"])
 
 
 def _shared_nodes(items: DataFrame, threshold: float, forest: Forest) -> DataFrame:
@@ -167,17 +164,11 @@ def _climb(paths: pa.RecordBatch, threshold: float, forest: Forest) -> pa.Record
     return pa.record_batch({"bucket": bucket.view(np.int64), "item": paths["item"].take(rows)})
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        shingles = pa.array([one.tobytes() for one in _shingle_sets(batch["text"], shingle_words)], pa.binary())
-        yield batch.select(["item", "copies"]).append_column("shingles", shingles)
-
-
-def _similar(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
+def _similar(left: pa.Table, right: pa.Table, threshold: float, shingle_words: int) -> np.ndarray:
     """Compare all pairs exactly, as a product of 0/1 matrices over the n-grams that two items can share."""
-    sides = [left] if left is right else [left, right]
-    sizes = np.concatenate([pc.binary_length(side["shingles"]).to_numpy() // 8 for side in sides]).astype(np.int64)
-    shingles = np.concatenate([binary_values(side["shingles"], np.dtype("<u8")) for side in sides])
+    texts = left["text"].chunks if left is right else [*left["text"].chunks, *right["text"].chunks]
+    sets = list(_shingle_sets(pa.concat_arrays(texts), shingle_words))
+    sizes, shingles = np.array([len(one) for one in sets]), np.concatenate(sets)
     order = np.argsort(shingles)
     holders = np.diff(run_starts(shingles[order]), append=len(order))
     owners = np.repeat(np.arange(len(sizes)), sizes)[order[np.repeat(holders > 1, holders)]]

@@ -20,16 +20,16 @@ from visitcast.operators.lookup import lookup
 from visitcast.sources.storage import materialize
 
 BLOCK_ITEMS = 1_500
-BLOCK_VALUES = 750_000
+BLOCK_BYTES = 4 << 20
 
 Verifier = Callable[[pa.Table, pa.Table], np.ndarray]
 
 
 def distinct_items(rows: DataFrame) -> DataFrame:
-    """Fold rows ``(id, fingerprint, size, ...)`` of equal, non-null fingerprint into one stored row each.
+    """Fold rows ``(id, fingerprint, n_bytes, ...)`` of equal, non-null fingerprint into one stored row each.
 
     It has a unique number ``item``, the number of ``copies``, their smallest id ``first_id``, and the other
-    columns of any one copy. ``size`` counts the values that verifying the item takes.
+    columns of any one copy. ``n_bytes`` is the size of the content on which the item is verified.
     """
     others = (F.first(name).alias(name) for name in rows.columns if name not in ("id", "fingerprint"))
     grouped = rows.dropna(subset="fingerprint").groupBy("fingerprint")
@@ -41,7 +41,7 @@ def plan_tiles(items: DataFrame, members: DataFrame) -> DataFrame:
     """From stored rows ``(bucket, item)``: each ``item``, its ``block``, and every ``other`` block that it meets."""
     leaders = materialize(members.groupBy("bucket").agg(F.min("item").alias("leader")))
     cells = lookup(members, leaders, ["bucket"], "item", "inner").groupBy("item").agg(F.min("leader").alias("cell"))
-    weight = F.greatest(F.lit(1 / BLOCK_ITEMS), F.col("size") / BLOCK_VALUES).alias("weight")
+    weight = F.greatest(F.lit(1 / BLOCK_ITEMS), F.col("n_bytes") / BLOCK_BYTES).alias("weight")
     cells = materialize(cells.join(items.select("item", weight), "item"))
 
     crowded = cells.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("parts")).where("parts > 1")
@@ -53,8 +53,8 @@ def plan_tiles(items: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(lookup(placed, present, ["bucket"], "item", "inner").select("item", "block", "other").distinct())
 
 
-def verify_tiles(visits: DataFrame, contents: DataFrame, linked: Verifier) -> DataFrame:
-    """Check the tiles of :func:`plan_tiles`, given one row ``(item, copies, ...)`` of ``contents`` per item.
+def verify_tiles(visits: DataFrame, linked: Verifier) -> DataFrame:
+    """Check the tiles of :func:`plan_tiles`, whose rows have been given their item's ``copies`` and content.
 
     ``linked(left, right)`` tells for each pair of rows whether they are near copies. Each tile reports, for
     each linked ``item``, how many rows it ``links`` to there and one ``partner`` that it is connected with.
@@ -74,7 +74,7 @@ def verify_tiles(visits: DataFrame, contents: DataFrame, linked: Verifier) -> Da
         return pa.table({"item": items, "partner": items[_roots(links)], "links": counts}).filter(counts > 0)
 
     sides = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = sides.join(contents, "item").groupBy("low", "high")
+    tiles = sides.groupBy("low", "high")
     return materialize(tiles.applyInArrow(verify, "item bigint, partner bigint, links bigint"))
 
 
