@@ -72,10 +72,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_a_passage_in_every_document_is_spread_over_the_buckets():
     loads = Counter()
+    matching = substring_dedup._Matching(substring_dedup._WINDOW, 50, lambda own, first, last: first < own)
     for ids in np.arange(4000).reshape(200, 20):
         key = pa.record_batch({"doc_id": ids, "text_hash": np.random.default_rng(ids[0]).integers(1 << 60, size=20)})
         batch = pa.record_batch({"key": key.to_struct_array(), "text": ["a b"] * 20})
         words = split_words(batch["text"])
-        (dealt,) = substring_dedup._deal(batch, words, words.offsets[:-1], 2, substring_dedup._WINDOW, 50)
-        loads.update({row["bucket"]: len(row["records"]) for row in dealt.to_pylist()})
+        for dealt in matching.deal(batch, words, words.offsets[:-1], 2):
+            loads.update({row["bucket"]: len(row["low_halves"]) for row in dealt.to_pylist()})
     assert max(loads.values()) < 0.15 * loads.total()

@@ -30,11 +30,10 @@ MAX_PERIOD = 31
 
 # A chance match of anchors only costs an extension, so they carry a shorter hash than windows do. Further
 # hash bits choose the bucket, and buckets do not grow with the corpus, so neither do the odds of a match.
-_PLACE = [("position", "<i4"), ("doc_id", "<i8"), ("text_hash", "<i8")]
-_ANCHOR = np.dtype([("hash", "<u4"), *_PLACE])
-_WINDOW = np.dtype([("hash", "<u8"), *_PLACE])
-_DEALT = "bucket int, records binary"
-_PICKED = "key struct<doc_id: bigint, text_hash: bigint>, positions array<int>"
+_ANCHOR, _WINDOW = np.dtype("<u4"), np.dtype("<u8")
+_OWNER = np.dtype([("text_hash", "<i8"), ("doc_id", "<i8"), ("count", "<i4")])
+_CELLS = "bucket int, owners binary, low_halves binary, high_halves binary, hashes binary"
+_MARKED = "key struct<doc_id: bigint, text_hash: bigint>, marks binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
     "removed_spans array<struct<start: bigint, end: bigint>>, kept_text string"
@@ -48,6 +47,43 @@ class DifferenceCover(NamedTuple):
     remainders: tuple[int, ...]
 
 
+class _Places(NamedTuple):
+    """Word ``positions`` in the documents ``keys[owner]``."""
+
+    keys: np.ndarray
+    owner: np.ndarray
+    positions: np.ndarray
+
+    @classmethod
+    def unpacked(cls, cells: pa.Table) -> "_Places":
+        keys = binary_values(cells["owners"], _OWNER)
+        low, high = (binary_values(cells[name], np.dtype("<u2")) for name in ("low_halves", "high_halves"))
+        return cls(keys, np.arange(len(keys), dtype=np.int32).repeat(keys["count"]), high.astype(np.int32) << 16 | low)
+
+    def only(self, rows: np.ndarray) -> "_Places":
+        return _Places(self.keys, self.owner[rows], self.positions[rows])
+
+    def packed(self, bucket: np.ndarray, hashes: np.ndarray | None = None) -> pa.RecordBatch:
+        """One row per bucket, laid out to compress well: each document is named once, and zeros stand together."""
+        order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+        bucket, (_, owner, positions) = bucket[order], self.only(order)
+        cells, runs = np.append(run_starts(bucket), len(order)), run_starts(bucket, owner)
+        owners = self.keys.take(owner[runs])
+        owners["count"] = np.diff(runs, append=len(order))
+        return pa.record_batch(
+            {
+                "bucket": bucket[cells[:-1]].astype(np.int32),
+                "owners": binary_column(owners, np.searchsorted(runs, cells)),
+                "low_halves": binary_column(positions.astype("<u2"), cells),
+                "high_halves": binary_column((positions >> 16).astype("<u2"), cells),
+                "hashes": pa.nulls(len(cells) - 1, "binary") if hashes is None else binary_column(hashes[order], cells),
+            }
+        )
+
+    def packed_by_document(self, buckets: int) -> pa.RecordBatch:
+        return self.packed(((self.keys["text_hash"] + self.keys["doc_id"]) % buckets)[self.owner])
+
+
 def difference_cover(period: int) -> DifferenceCover:
     """A smallest difference cover, by search."""
     subsets = ((0, *rest) for size in range(period) for rest in combinations(range(1, period), size))
@@ -67,6 +103,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     keyed = documents.select(document_key(), document_text())
     text_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(task_count(documents.sparkSession), math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
+    anchors = _Matching(_ANCHOR, buckets, lambda own, first, last: first < last)
+    windows = _Matching(_WINDOW, buckets, lambda own, first, last: first < own)
 
     def deal_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = window - cover.period + 1
@@ -75,80 +113,86 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
             words = split_words(batch["text"])
             positions, words_left = _word_places(words)
             covered = np.isin(np.arange(cover.period), cover.remainders)[positions % cover.period]
-            yield from _deal(batch, words, np.flatnonzero(covered & (words_left >= length)), length, _ANCHOR, buckets)
+            yield from anchors.deal(batch, words, np.flatnonzero(covered & (words_left >= length)), length)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_words(batch["text"])
             anchored = _reached(_marks(batch, words)[::-1], cover.period)[::-1]
-            starts = np.flatnonzero(anchored & (_word_places(words)[1] >= window))
-            yield from _deal(batch, words, starts, window, _WINDOW, buckets)
+            yield from windows.deal(batch, words, np.flatnonzero(anchored & (_word_places(words)[1] >= window)), window)
 
     # Both joins read the same shuffle of the texts.
-    anchors = keyed.mapInArrow(deal_anchors, _DEALT)
-    shared = _pick(anchors, buckets, _ANCHOR, lambda own, first, last: first < last)
-    windows = keyed.join(shared, "key").mapInArrow(deal_windows, _DEALT)
-    repeated = _pick(windows, buckets, _WINDOW, lambda own, first, last: first < own)
+    shared = anchors.mark(keyed.mapInArrow(deal_anchors, _CELLS))
+    repeated = windows.mark(keyed.join(shared, "key").mapInArrow(deal_windows, _CELLS))
     return keyed.join(repeated, "key", "left").mapInArrow(
         lambda batches: (_remove(batch, window) for batch in text_slices(batches)), _RESULT
     )
 
 
-def _deal(
-    batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int, layout: np.dtype, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """Hash the ``length`` words from each start, and pack the records of each bucket into one cell.
-
-    Of the documents here that hold a run of words, only the first is sent to the run's own bucket. All of
-    them meet again in a salted one, which is enough to judge the others, so a common passage floods none.
-    """
-    if not len(starts):
-        return
-    owner = np.repeat(np.arange(len(batch)), words.lengths)[starts]
-    compared, routing = (window_hashes(half[words.codes], starts, length) for half in word_hashes(words.vocabulary))
-    records = np.empty(len(starts), layout)
-    records["hash"], records["position"] = compared, starts - words.offsets[owner]
-    for name in ("doc_id", "text_hash"):
-        records[name] = batch["key"].field(name).to_numpy()[owner]
-
-    first, last, leads = _holders(routing, records["doc_id"])
-    is_home, is_settled = records["doc_id"] == first, first < last
-    salted = routing[is_settled] + records["text_hash"][leads[is_settled]].view(np.uint64)
-    bucket = (np.concatenate([routing[is_home], salted]) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    sent = np.concatenate([np.flatnonzero(is_home), np.flatnonzero(is_settled)])[order]
-    cells = run_starts(bucket[order])
-    packed = binary_column(records.take(sent), np.append(cells, len(sent)))
-    yield pa.record_batch({"bucket": bucket[order[cells]].astype(np.int32), "records": packed})
-
-
-def _pick(dealt: DataFrame, buckets: int, layout: np.dtype, wanted: Callable[..., np.ndarray]) -> DataFrame:
-    """Per document ``key``, the ``positions`` where ``wanted(own id, smallest id, largest id with that hash)``."""
-
-    def judge(bucket: pa.Table) -> pa.Table:
-        records = binary_values(bucket["records"], layout)
-        first, last, _ = _holders(records["hash"], records["doc_id"])
-        records = records.compress(wanted(records["doc_id"], first, last))
-        records = records.take(np.lexsort([records[name] for name in ("position", "text_hash", "doc_id")]))
-        records = records.take(run_starts(records["doc_id"], records["text_hash"], records["position"]))
-        starts = run_starts(records["doc_id"], records["text_hash"])
-        key = pa.record_batch({name: records[name][starts] for name in ("doc_id", "text_hash")}).to_struct_array()
-        return pa.table({"key": key, "positions": list_column(records["position"], np.append(starts, len(records)))})
-
-    picked = dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(judge, _PICKED)
-    return picked.groupBy("key").agg(F.flatten(F.collect_set("positions")).alias("positions"))
-
-
-def _holders(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each record: the smallest and the largest id among those with its hash, and the row of one of them."""
+class _Matching(NamedTuple):
+    """Brings equal runs of words together, and marks those where ``wanted(own id, smallest id, largest id)``."""
+
+    hash_type: np.dtype
+    buckets: int
+    wanted: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+    def deal(self, batch: pa.RecordBatch, words: Words, starts: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+        """Hash the ``length`` words from each start.
+
+        What the batch alone proves is marked at once, and of the documents here that hold a run only the
+        first is sent to the run's bucket. A common passage therefore floods none.
+        """
+        keys = np.zeros(len(batch), _OWNER)
+        for name in ("doc_id", "text_hash"):
+            keys[name] = batch["key"].field(name).to_numpy()
+        owner = np.arange(len(batch), dtype=np.int32).repeat(words.lengths)[starts]
+        places, ids = _Places(keys, owner, starts - words.offsets[owner]), keys["doc_id"][owner]
+        compared, routing = (window_hashes(half[words.codes], starts, length) for half in word_hashes(words.vocabulary))
+        first, last = _extreme_ids(routing, ids)
+        sent = ids == first
+        yield places.only(self.wanted(ids, first, last)).packed_by_document(self.buckets)
+        yield places.only(sent).packed(routing[sent] % self.buckets, compared[sent].astype(self.hash_type))
+
+    def mark(self, cells: DataFrame) -> DataFrame:
+        """From all that was dealt: each document's ``key`` and ``marks``, a bitmap of its wanted positions."""
+
+        def judge(bucket: pa.Table) -> pa.Table:
+            proven, asked = bucket.filter(bucket["hashes"].is_null()), bucket.drop_null()
+            places = _Places.unpacked(asked)
+            ids = places.keys["doc_id"][places.owner]
+            wanted = self.wanted(ids, *_extreme_ids(binary_values(asked["hashes"], self.hash_type), ids))
+            found = pa.table(places.only(wanted).packed_by_document(self.buckets))
+            return pa.concat_tables([found, proven], promote_options="default")
+
+        for step, schema in [(judge, _CELLS), (_bitmaps, _MARKED)]:
+            cells = cells.repartitionById(self.buckets, "bucket").groupBy("bucket").applyInArrow(step, schema)
+        return cells
+
+
+def _extreme_ids(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each record, the smallest and the largest id among those with its hash."""
     order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    ids, sizes = doc_ids[order], np.diff(starts, append=len(order))
-    holders = np.stack([doc_ids, doc_ids, np.arange(len(order))])
-    found = np.stack([np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts), order[starts]])
-    several = sizes > 1
-    holders[:, order[ranges(starts[several], sizes[several])]] = np.repeat(found[:, several], sizes[several], axis=1)
-    return holders
+    sizes = np.diff(run_starts(hashes[order]), append=len(order))
+    order, sizes = order[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    first, last = doc_ids.copy(), doc_ids.copy()
+    for found, extreme in [(first, np.minimum), (last, np.maximum)]:
+        found[order] = extreme.reduceat(doc_ids[order], offsets_of(sizes)[:-1]).repeat(sizes)
+    return first, last
+
+
+def _bitmaps(cells: pa.Table) -> pa.Table:
+    keys, owner, positions = _Places.unpacked(cells)
+    order = np.lexsort([keys["text_hash"], keys["doc_id"]])
+    firsts = run_starts(keys["doc_id"][order], keys["text_hash"][order])
+    number = np.empty(len(keys), np.int32)
+    number[order] = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(keys)))
+    document, sizes = number[owner], np.zeros(len(firsts), np.int32)
+    np.maximum.at(sizes, document, positions // 8 + 1)
+    offsets = offsets_of(sizes)
+    bits = np.zeros(8 * offsets[-1], bool)
+    bits[8 * offsets[document] + positions] = True
+    key = pa.record_batch({name: keys[name][order[firsts]] for name in ("doc_id", "text_hash")}).to_struct_array()
+    return pa.table({"key": key, "marks": binary_column(np.packbits(bits), offsets)})
 
 
 def _remove(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -180,10 +224,12 @@ def _word_places(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marks(batch: pa.RecordBatch, words: Words) -> np.ndarray:
-    """For each word, whether it is among its row's ``positions``."""
-    counts = pc.list_value_length(batch["positions"]).fill_null(0).to_numpy()
+    """For each word, whether its bit is set in its row's ``marks``."""
+    marks = batch["marks"].fill_null(b"")
+    bits = np.flatnonzero(np.unpackbits(binary_values(marks, np.dtype("u1"))))
+    first_bits = 8 * offsets_of(pc.binary_length(marks).to_numpy())
     marked = np.zeros(len(words.codes), bool)
-    marked[np.repeat(words.offsets[:-1], counts) + batch["positions"].flatten().to_numpy()] = True
+    marked[bits + np.repeat((words.offsets - first_bits)[:-1], np.diff(np.searchsorted(bits, first_bits)))] = True
     return marked
 
 
