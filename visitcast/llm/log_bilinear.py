@@ -89,8 +89,9 @@ class LogBilinear(NamedTuple):
         rows = np.concatenate([contexts.ravel(), symbols + targets, symbols + noise.ravel()])
         changes = [by_prediction @ positions.T, true_error * predicted, noise_error.transpose(0, 2, 1) @ grouped]
         cells = (rows[:, None] * dimension + np.arange(dimension)).ravel()
-        gradient = np.zeros(self.weights.size, self.weights.dtype)
-        np.add.at(gradient, cells, np.concatenate(changes, axis=None))
+        # An unpickled dtype is not NumPy's own instance, and sends ``add.at`` down a far slower path.
+        gradient = np.zeros(self.weights.size, self.weights.dtype.type)
+        np.add.at(gradient, cells, np.concatenate(changes, axis=None).view(gradient.dtype))
         gradient = gradient.reshape(self.weights.shape)
         gradient[2 * symbols :] = seen.T @ by_prediction
         return gradient
