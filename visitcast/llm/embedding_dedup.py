@@ -92,8 +92,7 @@ def embedding_classes(
     dimension, group_size = (largest["size"], largest["count"]) if largest else (1, 1)
     index = calibrated_index(dimension, group_size, threshold, recall, seed)
 
-    visits = plan_tiles(items, materialize(_met_buckets(items, index)))
-    visits = visits.join(items.select("item", "copies", "group", "vector"), "item")
+    visits = plan_tiles(items, materialize(_met_buckets(items, index)), ["group", "vector"])
     links = verify_tiles(visits, partial(_near, threshold=threshold))
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"

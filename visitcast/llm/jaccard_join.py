@@ -67,8 +67,7 @@ def jaccard_classes(
     rows = signed.withColumn("id", F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))
     items = distinct_items(rows)
 
-    visits = plan_tiles(items, materialize(_shared_nodes(items, threshold, forest)))
-    visits = materialize(visits.join(items.select("item", "copies", "key"), "item"))
+    visits = plan_tiles(items, materialize(_shared_nodes(items, threshold, forest)), ["key"])
     texts = sieve(keyed, visits, "key")[0].dropDuplicates(["key"])
     links = verify_tiles(visits.join(texts, "key"), partial(_similar, threshold=threshold, shingle_words=shingle_words))
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(

@@ -7,20 +7,23 @@ pairs of a tile at once and returns a count and one edge per item. An item lies
 pair is counted twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.llm.batches import offsets_of, run_starts
 from visitcast.operators.components import connected_components
 from visitcast.operators.lookup import lookup
+from visitcast.session import task_count
 from visitcast.sources.storage import materialize
 
 BLOCK_ITEMS = 1_500
 BLOCK_BYTES = 4 << 20
+_ROWS_AT_ONCE = 32
 
 Verifier = Callable[[pa.Table, pa.Table], np.ndarray]
 
@@ -37,8 +40,11 @@ def distinct_items(rows: DataFrame) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def plan_tiles(items: DataFrame, members: DataFrame) -> DataFrame:
-    """From stored rows ``(bucket, item)``: each ``item``, its ``block``, and every ``other`` block that it meets."""
+def plan_tiles(items: DataFrame, members: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """From stored rows ``(bucket, item)``, a stored row for each item in each tile, with its ``carried`` columns.
+
+    The tile is that of the blocks ``low`` and ``high``, one of which is the item's own ``block``.
+    """
     leaders = materialize(members.groupBy("bucket").agg(F.min("item").alias("leader")))
     cells = lookup(members, leaders, ["bucket"], "item", "inner").groupBy("item").agg(F.min("leader").alias("cell"))
     weight = F.greatest(F.lit(1 / BLOCK_ITEMS), F.col("n_bytes") / BLOCK_BYTES).alias("weight")
@@ -50,32 +56,35 @@ def plan_tiles(items: DataFrame, members: DataFrame) -> DataFrame:
 
     placed = materialize(members.join(blocks, "item"))
     present = materialize(placed.select("bucket", F.col("block").alias("other")).distinct())
-    return materialize(lookup(placed, present, ["bucket"], "item", "inner").select("item", "block", "other").distinct())
+    visits = lookup(placed, present, ["bucket"], "item", "inner").selectExpr(
+        "item", "block", "least(block, other) AS low", "greatest(block, other) AS high"
+    )
+    return materialize(visits.distinct().join(items.select("item", "copies", "n_bytes", *carried), "item"))
 
 
 def verify_tiles(visits: DataFrame, linked: Verifier) -> DataFrame:
-    """Check the tiles of :func:`plan_tiles`, whose rows have been given their item's ``copies`` and content.
+    """Check the tiles of :func:`plan_tiles`, whose rows have been given their item's content.
 
     ``linked(left, right)`` tells for each pair of rows whether they are near copies. Each tile reports, for
     each linked ``item``, how many rows it ``links`` to there and one ``partner`` that it is connected with.
     """
 
-    def verify(tile: pa.Table) -> pa.Table:
-        left = tile.filter(pc.equal(tile["block"], tile["low"]))
-        right = tile.filter(pc.equal(tile["block"], tile["high"]))
-        if tile["low"][0] == tile["high"][0]:
-            links = np.triu(linked(tile, tile), 1)
-        else:
-            tile = pa.concat_tables([left, right])
-            links = np.zeros((len(tile), len(tile)), bool)
-            links[: len(left), len(left) :] = linked(left, right)
+    def verify(rows: pa.Table) -> pa.RecordBatch:
+        low, high, block, items = (rows[name].to_numpy() for name in ("low", "high", "block", "item"))
+        left = rows.filter(block == low)
+        right = left if (low == high).all() else rows.filter(block == high)
+        links = np.zeros((len(rows), len(rows)), bool)
+        links[np.ix_(block == low, block == high)] = linked(left, right)
+        links = np.triu(links & (low[:, None] == low) & (high[:, None] == high), 1)
         links = links | links.T
-        items, counts = tile["item"].to_numpy(), np.einsum("ij,j->i", links, tile["copies"].to_numpy())
-        return pa.table({"item": items, "partner": items[_roots(links)], "links": counts}).filter(counts > 0)
+        counts = np.einsum("ij,j->i", links, rows["copies"].to_numpy())
+        return pa.record_batch({"item": items, "partner": items[_roots(links)], "links": counts}).filter(counts > 0)
 
-    sides = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = sides.groupBy("low", "high")
-    return materialize(tiles.applyInArrow(verify, "item bigint, partner bigint, links bigint"))
+    tiles = visits.repartition(task_count(visits.sparkSession), "low", "high")
+    verified = tiles.sortWithinPartitions("low", "high", "block").mapInArrow(
+        lambda batches: map(verify, _whole_tiles(batches)), "item bigint, partner bigint, links bigint"
+    )
+    return materialize(verified)
 
 
 def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
@@ -99,6 +108,20 @@ def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFra
     )
 
 
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows, cut between tiles. Most tiles hold two rows, so small ones are handed over several at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        starts = run_starts(rows["low"].to_numpy(), rows["high"].to_numpy())
+        bytes_before = offsets_of(rows["n_bytes"].to_numpy())[starts]
+        cuts = starts[run_starts(starts // _ROWS_AT_ONCE, bytes_before // BLOCK_BYTES)]
+        yield from (rows.slice(start, end - start) for start, end in pairwise(cuts))
+        held = rows.slice(cuts[-1]).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _roots(links: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix, the first row that is connected with it: a breadth-first search."""
     roots = np.arange(len(links))
