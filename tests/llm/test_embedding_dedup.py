@@ -3,7 +3,7 @@ import math
 import numpy as np
 
 from tests.llm.made_up import EMBEDDINGS, classes_by_brute_force, frame, ordered
-from visitcast.llm import embedding_dedup
+from visitcast.llm import embedding_dedup, linkage
 from visitcast.llm.embedding_dedup import calibrated_index, embedding_classes
 
 
@@ -27,6 +27,7 @@ def test_links_and_components_equal_brute_force(spark, any_part_size):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(60, 24)).tolist()
     vectors += [turned(vectors[0], 0.965, random) for _ in range(40)] + [vectors[1]] * 30
+    vectors += [turned(vectors[9], random.choice([0.9999, 0.999, 0.99, 0.94]), random) for _ in range(25)] * 2
     for _ in range(8):
         vectors.append(turned(vectors[-1], 0.95, random))
     vectors += [turned(vectors[2], 0.9299999, random), turned(vectors[3], 0.9300001, random)]
@@ -49,6 +50,16 @@ def test_recall_at_the_threshold_meets_the_target(spark):
     assert set(found["n_links"].to_pylist()) <= {0, 1} and np.mean(found["n_links"]) >= 0.995
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared, cosines = spark.sparkContext.accumulator(0), embedding_dedup._cosines
+    monkeypatch.setattr(linkage, "BLOCK_ITEMS", 100)
+    monkeypatch.setattr(embedding_dedup, "_cosines", lambda a, b: compared.add(len(a) * len(b)) or cosines(a, b))
+    vectors = 1 + np.random.default_rng(4).normal(0, 0.02, (3000, 16))
+    found = embedding_classes(frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist()))), within=None)
+    assert found.groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+    assert compared.value < 2 * 3000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_classes(frame(spark, EMBEDDINGS, [])).collect() == []
 

@@ -39,6 +39,7 @@ def test_links_and_classes_equal_brute_force(spark, any_part_size):
     texts = [prose(seed, 150) for seed in range(30)]
     texts += [edited(texts[0], seed, 1 + seed % 3) for seed in range(50)] + [texts[1]] * 20
     texts += [texts[2].upper(), texts[2].replace(" ", "\n "), edited(texts[1], 0, 1)]
+    texts += [f"{texts[8]} {numbered(seed, 0, 1 if seed % 4 else seed + 9)}" for seed in range(30)] * 2
     texts += [numbered("chain", 8 * i, 8 * i + 100) for i in range(10)]
     texts += [f"{texts[3]} {prose(100 + seed, 20 + 5 * seed)}" for seed in range(15)]
     texts += [numbered("edge", 0, end) for end in (104, 84, 83)]

@@ -8,7 +8,6 @@ verified by the cosine in double precision.
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.batches import list_column, longest_list, padded_matrix, scrambled
 from visitcast.llm.columns import is_finite_vector
-from visitcast.llm.linkage import distinct_items, plan_tiles, verify_tiles, with_classes
+from visitcast.llm.linkage import Measure, distinct_items, find_links, with_classes
 from visitcast.operators.lookup import lookup
 from visitcast.session import SEED
 from visitcast.sources.storage import materialize
@@ -92,8 +91,9 @@ def embedding_classes(
     dimension, group_size = (largest["size"], largest["count"]) if largest else (1, 1)
     index = calibrated_index(dimension, group_size, threshold, recall, seed)
 
-    visits = plan_tiles(items, materialize(_met_buckets(items, index)), ["group", "vector"])
-    links = verify_tiles(visits, partial(_near, threshold=threshold))
+    at_half_the_angle = math.sqrt((1 + threshold) / 2) + 1e-12
+    measure = Measure(["group", "vector"], lambda visits: visits, _cosines, threshold, at_half_the_angle)
+    links = find_links(items, materialize(_met_buckets(items, index)), measure)
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(
         "id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept"
     )
@@ -140,12 +140,13 @@ def _slices_of_one_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield from (alike.slice(start, step) for start in range(0, len(alike), step))
 
 
-def _near(left: pa.Table, right: pa.Table, threshold: float) -> np.ndarray:
+def _cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Minus infinity for vectors of different groups."""
     width = longest_list(left["vector"], right["vector"])
     ours, theirs = (_scaled(padded_matrix(side["vector"], width)) for side in (left, right))
     cosines = ours @ theirs.T / np.sqrt(np.outer((ours**2).sum(axis=1), (theirs**2).sum(axis=1)))
     groups = pa.concat_arrays([*left["group"].chunks, *right["group"].chunks]).dictionary_encode().indices.to_numpy()
-    return (cosines >= threshold) & (groups[: len(left), None] == groups[len(left) :])
+    return np.where(groups[: len(left), None] == groups[len(left) :], cosines, -np.inf)
 
 
 def _width(dimension: int) -> int:

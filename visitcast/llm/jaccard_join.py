@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.batches import binary_values, offsets_of, ranges, run_starts, scrambled, text_slices
 from visitcast.llm.columns import document_key, document_text
-from visitcast.llm.linkage import distinct_items, plan_tiles, verify_tiles, with_classes
+from visitcast.llm.linkage import Measure, distinct_items, find_links, with_classes
 from visitcast.llm.sieve import sieve
 from visitcast.llm.words import split_words, window_hashes, word_hashes
 from visitcast.session import SEED, task_count
@@ -57,8 +57,8 @@ def jaccard_classes(
     others; null ids come last, and rows equal in id and text get equal results. Other columns are ignored,
     and an empty table gives no rows.
 
-    Exact copies cost linear time. A group of ``n`` distinct near copies has ``n * n`` links to count, which
-    is done in bounded tiles spread over the cluster.
+    Exact copies and tight groups of near copies cost linear time. In a loose group all pairs must be compared
+    to count their links, which is done in bounded tiles spread over the cluster.
     """
     if forest.recall_at(threshold, 1) < forest.recall:
         raise ValueError(f"{forest.trees} trees cannot reach a recall of {forest.recall} at {threshold}.")
@@ -67,9 +67,11 @@ def jaccard_classes(
     rows = signed.withColumn("id", F.struct(F.isnull("key.doc_id").alias("unnamed"), "key"))
     items = distinct_items(rows)
 
-    visits = plan_tiles(items, materialize(_shared_nodes(items, threshold, forest)), ["key"])
-    texts = sieve(keyed, visits, "key")[0].dropDuplicates(["key"])
-    links = verify_tiles(visits.join(texts, "key"), partial(_similar, threshold=threshold, shingle_words=shingle_words))
+    def with_text(visits: DataFrame) -> DataFrame:
+        return visits.join(sieve(keyed, visits, "key")[0].dropDuplicates(["key"]), "key")
+
+    measure = Measure(["key"], with_text, partial(_jaccard, shingle_words), threshold, (1 + threshold) / 2 + 1e-12)
+    links = find_links(items, materialize(_shared_nodes(items, threshold, forest)), measure)
     return with_classes(rows.select("id", "fingerprint"), items, links).selectExpr(
         "id.key", "id.key.doc_id", "class_id.key.doc_id AS class_id", "n_links", "id = class_id AS kept"
     )
@@ -163,7 +165,7 @@ def _climb(paths: pa.RecordBatch, threshold: float, forest: Forest) -> pa.Record
     return pa.record_batch({"bucket": bucket.view(np.int64), "item": paths["item"].take(rows)})
 
 
-def _similar(left: pa.Table, right: pa.Table, threshold: float, shingle_words: int) -> np.ndarray:
+def _jaccard(shingle_words: int, left: pa.Table, right: pa.Table) -> np.ndarray:
     """Compare all pairs exactly, as a product of 0/1 matrices over the n-grams that two items can share."""
     texts = left["text"].chunks if left is right else [*left["text"].chunks, *right["text"].chunks]
     sets = list(_shingle_sets(pa.concat_arrays(texts), shingle_words))
@@ -180,4 +182,4 @@ def _similar(left: pa.Table, right: pa.Table, threshold: float, shingle_words: i
         held = np.zeros((len(sizes), len(counts)), np.float32)
         held[owners[ends[first] : ends[first + len(counts)]], np.repeat(np.arange(len(counts)), counts)] = 1
         shared += held[: len(left)] @ held[-len(right) :].T
-    return shared / (sizes[: len(left), None] + sizes[-len(right) :] - shared) >= threshold
+    return shared / (sizes[: len(left), None] + sizes[-len(right) :] - shared)

@@ -5,10 +5,14 @@ shares a bucket with, so a group of near copies gathers in one cell however many
 cut into blocks of bounded weight, and two blocks that meet in any bucket make one tile. A task checks all
 pairs of a tile at once and returns a count and one edge per item. An item lies in one block only, so no
 pair is counted twice.
+
+In a cell of more than one block, the items within half the allowed distance of the cell's leader form a
+clique by the triangle inequality. They are counted, and never compared with each other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,24 @@ from visitcast.sources.storage import materialize
 BLOCK_ITEMS = 1_500
 BLOCK_BYTES = 4 << 20
 _ROWS_AT_ONCE = 32
+_BELOW_ALL_BLOCKS = -(2**63)
+
 
-Verifier = Callable[[pa.Table, pa.Table], np.ndarray]
+class Measure(NamedTuple):
+    """How items are compared.
+
+    Attributes:
+        columns: The columns of an item that hold its content, or that ``fetch`` needs to add it.
+        similarities: The exact similarity of each row of one table with each of another.
+        threshold: The least similarity of a link.
+        clique_threshold: Two items that are this similar to a third are sure to be linked.
+    """
+
+    columns: Sequence[str]
+    fetch: Callable[[DataFrame], DataFrame]
+    similarities: Callable[[pa.Table, pa.Table], np.ndarray]
+    threshold: float
+    clique_threshold: float
 
 
 def distinct_items(rows: DataFrame) -> DataFrame:
@@ -40,51 +60,17 @@ def distinct_items(rows: DataFrame) -> DataFrame:
     return materialize(items.withColumn("item", F.monotonically_increasing_id()))
 
 
-def plan_tiles(items: DataFrame, members: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """From stored rows ``(bucket, item)``, a stored row for each item in each tile, with its ``carried`` columns.
-
-    The tile is that of the blocks ``low`` and ``high``, one of which is the item's own ``block``.
-    """
-    leaders = materialize(members.groupBy("bucket").agg(F.min("item").alias("leader")))
-    cells = lookup(members, leaders, ["bucket"], "item", "inner").groupBy("item").agg(F.min("leader").alias("cell"))
-    weight = F.greatest(F.lit(1 / BLOCK_ITEMS), F.col("n_bytes") / BLOCK_BYTES).alias("weight")
-    cells = materialize(cells.join(items.select("item", weight), "item"))
-
-    crowded = cells.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("parts")).where("parts > 1")
-    block = F.xxhash64("cell", F.pmod(F.xxhash64("item"), F.coalesce("parts", F.lit(1)))).alias("block")
-    blocks = lookup(cells, materialize(crowded), ["cell"], "item").select("item", block)
-
-    placed = materialize(members.join(blocks, "item"))
-    present = materialize(placed.select("bucket", F.col("block").alias("other")).distinct())
-    visits = lookup(placed, present, ["bucket"], "item", "inner").selectExpr(
-        "item", "block", "least(block, other) AS low", "greatest(block, other) AS high"
-    )
-    return materialize(visits.distinct().join(items.select("item", "copies", "n_bytes", *carried), "item"))
-
-
-def verify_tiles(visits: DataFrame, linked: Verifier) -> DataFrame:
-    """Check the tiles of :func:`plan_tiles`, whose rows have been given their item's content.
+def find_links(items: DataFrame, members: DataFrame, measure: Measure) -> DataFrame:
+    """Verify the items that share a bucket in the stored rows ``(bucket, item)``.
 
-    ``linked(left, right)`` tells for each pair of rows whether they are near copies. Each tile reports, for
-    each linked ``item``, how many rows it ``links`` to there and one ``partner`` that it is connected with.
+    Each resulting row says that ``item`` has so many further ``links`` and is connected with ``partner``.
     """
-
-    def verify(rows: pa.Table) -> pa.RecordBatch:
-        low, high, block, items = (rows[name].to_numpy() for name in ("low", "high", "block", "item"))
-        left = rows.filter(block == low)
-        right = left if (low == high).all() else rows.filter(block == high)
-        links = np.zeros((len(rows), len(rows)), bool)
-        links[np.ix_(block == low, block == high)] = linked(left, right)
-        links = np.triu(links & (low[:, None] == low) & (high[:, None] == high), 1)
-        links = links | links.T
-        counts = np.einsum("ij,j->i", links, rows["copies"].to_numpy())
-        return pa.record_batch({"item": items, "partner": items[_roots(links)], "links": counts}).filter(counts > 0)
-
-    tiles = visits.repartition(task_count(visits.sparkSession), "low", "high")
-    verified = tiles.sortWithinPartitions("low", "high", "block").mapInArrow(
-        lambda batches: map(verify, _whole_tiles(batches)), "item bigint, partner bigint, links bigint"
-    )
-    return materialize(verified)
+    cells = _cells(items, members)
+    blocks = _blocks(cells)
+    if not (crowded := blocks.where("parts > 1")).isEmpty():
+        blocks = _blocks(cells.drop("in_clique").join(_near_their_leader(crowded, items, measure), "item", "left"))
+    visits = _visits(blocks, members).join(items.select("item", "copies", "n_bytes", *measure.columns), "item")
+    return materialize(_verified(visits, measure, measure.threshold).union(_clique_links(blocks)))
 
 
 def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFrame:
@@ -101,13 +87,73 @@ def with_classes(rows: DataFrame, items: DataFrame, links: DataFrame) -> DataFra
         )
         .where("n_links > 0")
     )
-    names = materialize(involved.groupBy("component").agg(F.min("first_id").alias("class_id")))
+    names = involved.groupBy("component").agg(F.min("first_id").alias("class_id"))
     named = lookup(involved, names, ["component"], "fingerprint").select("fingerprint", "n_links", "class_id")
     return lookup(rows, materialize(named), ["fingerprint"], "id").withColumns(
         {"n_links": F.coalesce("n_links", F.lit(0)), "class_id": F.coalesce("class_id", "id")}
     )
 
 
+def _cells(items: DataFrame, members: DataFrame) -> DataFrame:
+    leaders = members.groupBy("bucket").agg(F.min("item").alias("leader"))
+    cells = lookup(members, leaders, ["bucket"], "item", "inner").groupBy("item").agg(F.min("leader").alias("cell"))
+    weight = f"greatest({1 / BLOCK_ITEMS}D, n_bytes / {BLOCK_BYTES}) AS weight"
+    return materialize(cells.join(items.selectExpr("item", "copies", weight, "false AS in_clique"), "item"))
+
+
+def _blocks(cells: DataFrame) -> DataFrame:
+    """A cell's clique and its other items are a ``group`` each, cut into so many ``parts``: each item's ``block``."""
+    grouped = cells.fillna({"in_clique": False}).withColumn("group", F.expr("2 * cell + int(in_clique)"))
+    crowded = grouped.groupBy("group").agg(F.ceil(F.sum("weight")).alias("parts")).where("parts > 1")
+    block = F.expr("xxhash64(group, pmod(xxhash64(item), coalesce(parts, 1)))")
+    return materialize(lookup(grouped, crowded, ["group"], "item").withColumn("block", block))
+
+
+def _near_their_leader(blocks: DataFrame, items: DataFrame, measure: Measure) -> DataFrame:
+    """Each block makes a tile with just its cell's leader, and only links to the leader are counted."""
+    own = blocks.selectExpr("item", "block", "block AS high", "0L AS copies")
+    leaders = blocks.selectExpr("cell", f"{_BELOW_ALL_BLOCKS}L", "block", "1L").distinct()
+    visits = own.union(leaders).withColumn("low", F.lit(_BELOW_ALL_BLOCKS))
+    visits = visits.join(items.select("item", "n_bytes", *measure.columns), "item")
+    return materialize(_verified(visits, measure, measure.clique_threshold).selectExpr("item", "true AS in_clique"))
+
+
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    cliques = blocks.where("in_clique")
+    totals = cliques.groupBy("group").agg(F.min("item").alias("partner"), F.sum("copies").alias("total"))
+    return lookup(cliques, totals, ["group"], "item").selectExpr("item", "partner", "total - copies AS links")
+
+
+def _visits(blocks: DataFrame, members: DataFrame) -> DataFrame:
+    """A row for each item in each tile of the blocks ``low`` and ``high``, one of which is its own ``block``."""
+    placed = materialize(members.join(blocks.select("item", "group", "in_clique", "block"), "item"))
+    present = placed.selectExpr("bucket", "group AS other_group", "block AS other").distinct()
+    met = lookup(placed, present.drop("other").distinct(), ["bucket"], "item", "inner")
+    met = met.where("group <> other_group OR NOT in_clique")
+    met = lookup(met, present, ["bucket", "other_group"], "item", "inner")
+    return met.selectExpr("item", "block", "least(block, other) AS low", "greatest(block, other) AS high").distinct()
+
+
+def _verified(visits: DataFrame, measure: Measure, threshold: float) -> DataFrame:
+    similarities = measure.similarities
+
+    def verify(rows: pa.Table) -> pa.RecordBatch:
+        low, high, block, items = (rows[name].to_numpy() for name in ("low", "high", "block", "item"))
+        left = rows.filter(block == low)
+        right = left if (low == high).all() else rows.filter(block == high)
+        links = np.zeros((len(rows), len(rows)), bool)
+        links[np.ix_(block == low, block == high)] = similarities(left, right) >= threshold
+        links = np.triu(links & (low[:, None] == low) & (high[:, None] == high), 1)
+        links = links | links.T
+        counts = np.einsum("ij,j->i", links, rows["copies"].to_numpy())
+        return pa.record_batch({"item": items, "partner": items[_roots(links)], "links": counts}).filter(counts > 0)
+
+    tiles = measure.fetch(materialize(visits)).repartition(task_count(visits.sparkSession), "low", "high")
+    return tiles.sortWithinPartitions("low", "high", "block").mapInArrow(
+        lambda batches: map(verify, _whole_tiles(batches)), "item bigint, partner bigint, links bigint"
+    )
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted rows, cut between tiles. Most tiles hold two rows, so small ones are handed over several at a time."""
     held: list[pa.RecordBatch] = []
