@@ -22,6 +22,7 @@ from visitcast.session import task_count
 from visitcast.sources.storage import materialize
 
 BLOCK_VALUES = 1 << 21
+_MAX_TASKS = 1 << 20
 _QUERIES_AT_ONCE = 256
 _MAX_CANDIDATES_AT_ONCE = 4_096
 _VALUES_AT_ONCE = 1 << 16
@@ -54,12 +55,12 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, sc
     """
     (queries, query_blocks), (candidates, candidate_blocks) = _stored(queries), _stored(candidates)
     candidate_blocks = max(candidate_blocks, task_count(queries.sparkSession) // query_blocks)
-    tiles = query_blocks * candidate_blocks
 
     def dealt(side: DataFrame, own_blocks: int, other_blocks: int, tile: str) -> DataFrame:
         own = side.withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)))
         met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1).cast("bigint"))))
-        return met.selectExpr(f"{tile} AS tile", "vec_id", "embedding").repartition(min(tiles, 1 << 20), "tile")
+        tiled = met.selectExpr(f"int({tile}) AS tile", "vec_id", "embedding")
+        return tiled.repartitionById(min(query_blocks * candidate_blocks, _MAX_TASKS), "tile")
 
     asking = dealt(queries, query_blocks, candidate_blocks, f"own * {candidate_blocks} + other")
     offered = dealt(candidates, candidate_blocks, query_blocks, f"other * {candidate_blocks} + own")
