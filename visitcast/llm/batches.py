@@ -19,6 +19,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*run_starts(starts // TEXT_BYTES_AT_ONCE), len(batch)]):
             yield batch.slice(first, end - first)
+            # Arrow would keep what the slice's work has freed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
