@@ -72,7 +72,8 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles, documen
     The ``document_grams`` commonest n-grams of the whole text are compared. The score is 1 minus the distance
     as a share of the largest possible one. Equally near languages go to the first in the alphabet. A null
     text, one without a letter, and any text if no language was learned, give ``und`` with score 0. Nothing
-    is shuffled, and other input columns, whatever their names, stay inside ``document``.
+    is shuffled, and other input columns, whatever their names, stay inside ``document``. Repeated rows get
+    equal results, and an empty table gives no rows.
     """
     shared = once_per_worker(documents.sparkSession, lambda: (profiles, _letter_table()))
 

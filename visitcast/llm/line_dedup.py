@@ -38,7 +38,7 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = 10, keep_first: bool
     everywhere but at its first place in the document with the smallest id (a null id comes first).
 
     The bitmap lists ``(index, bits)`` in order: line ``64 * index + b`` stays if bit ``b`` is set. Words
-    of all ones are left out. Rows equal in id and text count as one document.
+    of all ones are left out. Rows equal in id and text count as one document. An empty table gives no rows.
     """
     occurrences = _with_line_totals(materialize(_line_hashes(documents)))
     is_spared = (F.struct("key", "position") == F.col("first_place")) & F.lit(keep_first)

@@ -1,7 +1,7 @@
 """The steps from raw documents to packed training sequences, each a function of ``(spark, docs, data_dir)``.
 
-All but the last return rows of ``docs`` with the same columns, whatever those are named, and an empty table
-passes through each of them. The operators that they call say what becomes of nulls, ties and repeated rows.
+All but the last return rows of ``docs`` with the same columns, whatever those are named. Texts are used whole,
+however long, and an empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,8 @@ MIN_LANGUAGE_SCORE = 0.2
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble no labelled language, and fill in missing labels.
 
-    If no row has a label there is nothing to compare with, and every text with a letter stays.
+    Each row is judged by its text alone, so null ids and repeated rows stay like any other, and equally near
+    languages go to the first in the alphabet. If no row has a label, every text with a letter stays.
     """
     profiles = fit_profiles(docs)
     if not profiles.languages:
@@ -32,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep a line that ten or more documents share only where it first occurs, so a much-copied text survives once.
 
-    A changed document gets its new ``n_chars``, or goes if only white space is left. Others stay as they are.
+    A changed document gets its new ``n_chars``, or goes if only white space is left. Others stay as they are,
+    null and empty texts included. First means in the smallest id, a null one before all; rows equal in id and
+    text count once and are changed alike.
     """
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_documents=10, keep_first=True))
     shortened = F.col("document").withField("text", F.col("kept_text"))
@@ -44,12 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    First means the smallest id, a null one last; of a repeated row one copy stays. Null and blank texts all stay.
+    """
     return keep_one_per_class(docs, jaccard_classes(docs))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep, whole and in the order of the schedule, the documents that start within the damped mixture."""
+    """Keep, whole and in the order of the schedule, the documents that start within the damped mixture.
+
+    Null sources make one source, and a null or empty text counts as one character. Equal deadlines go to the
+    first source by name. Rows equal in id, text and source take one place and stay or go together.
+    """
     starts = damped_mixture(docs).where("selected AND start = 0")
     places = starts.select(F.struct("key", "source").alias("identity"), "slot", "block_offset")
     identity = F.struct(document_key(), F.col("source").cast("string").alias("source")).alias("identity")
@@ -58,5 +68,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 4,096 tokens."""
+    """Tokenize the documents and place their pieces in sequences of 4,096 tokens.
+
+    A null or empty text is one end token. Every row is packed, even if its id is null or it is repeated, and a
+    hash orders pieces of equal length. Columns other than id and text are ignored.
+    """
     return packed_pieces(docs)

@@ -26,7 +26,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
 
     A piece has its ``doc_id``, ``start`` and ``length``, the document's ``doc_tokens``, and ``token_ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text gives just ``end_id``. Every input row is a
-    document of its own, even if its id is null or repeated. Other columns are ignored.
+    document of its own, even if its id is null or repeated. Other columns are ignored, and an empty table gives
+    no rows.
 
     ``tokenizer_file`` is in the JSON format of the ``tokenizers`` package. It is read where the job is
     submitted, so executors need no copy.

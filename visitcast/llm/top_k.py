@@ -53,7 +53,10 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, sc
 
     Both sides are cut into blocks of bounded size by a hash of the id, and a task searches one pair of blocks.
     """
-    (queries, query_blocks), (candidates, candidate_blocks) = _stored(queries), _stored(candidates)
+    queries, candidates = _stored(queries), _stored(candidates)
+    sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, candidates)]
+    width = max(longest or 1 for _, longest in sizes)
+    query_blocks, candidate_blocks = (max(1, math.ceil(count * width / BLOCK_VALUES)) for count, _ in sizes)
     candidate_blocks = max(candidate_blocks, task_count(queries.sparkSession) // query_blocks)
 
     def dealt(side: DataFrame, own_blocks: int, other_blocks: int, tile: str) -> DataFrame:
@@ -71,13 +74,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5, sc
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The usable rows, one per id, and the number of blocks that they fill."""
+def _stored(rows: DataFrame) -> DataFrame:
+    """The usable rows, one per id."""
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     usable = typed.where(F.col("vec_id").isNotNull() & is_finite_vector(F.col("embedding")))
-    stored = materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    count, longest = stored.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    return stored, max(1, math.ceil(count * (longest or 1) / BLOCK_VALUES))
+    return materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, scale: float) -> pa.Table:

@@ -18,7 +18,6 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 from itertools import batched, chain, pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
