@@ -6,6 +6,7 @@ not used because it takes no starting centres, seeds without regard to weights a
 only, which on attributes with rare values often ends a quarter above the best cost.
 """
 
+import logging
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from visitcast.session import SEED, side_by_side
 # Task code travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 SAMPLE_POINTS = 2_000
 _STARTS = 8
 _DRAWS_PER_SEED = 4
@@ -69,6 +72,8 @@ def fit_kmeans(
                 moving[fit] = np.vstack([means, farthest])
             elif inertia > 0 and (step == 0 or gain > _SETTLED_GAIN * inertia):
                 moving[fit] = means
+    if moving:
+        log.warning("The k-means fits %s had not settled after %d steps.", sorted(moving), _MAX_STEPS)
     return fits
 
 
