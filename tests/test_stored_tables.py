@@ -97,6 +97,12 @@ def test_a_note_that_was_cut_short_does_not_count(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_a_table_in_another_layout_is_not_taken_for_empty(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "00000001-a"))
+    with pytest.raises(FileExistsError, match="without key ranges"):
+        KeyedTable(spark, str(tmp_path), ["id"], spark.range(1).schema)
+
+
 def test_an_upsert_goes_on_after_a_stop_whatever_was_merged_before(spark, awkward_dir, tmp_path):
     feed = read_table(spark, awkward_dir, "appointments")
     table = zones.current_table(feed, join_path(output_folder(spark, tmp_path), "current_appointments"))

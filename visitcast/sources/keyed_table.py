@@ -71,6 +71,9 @@ class KeyedTable:
         self._written = OwnFolders(spark)
         notes = list_names(spark, join_path(folder, "_log"))
         self._last_seen = int(notes[-1].removesuffix(".json")) if notes else 0
+        unlogged = [] if notes else list_names(spark, folder)
+        if any(file.endswith(".parquet") for name in unlogged for file in list_names(spark, join_path(folder, name))):
+            raise FileExistsError(f"{folder} holds a table without key ranges; load it anew into another folder.")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, distinct values of key columns, only those that agree with one."""

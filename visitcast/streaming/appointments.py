@@ -97,7 +97,8 @@ def keep_patient_states(feed: DataFrame, folder: str) -> DataFrame:
         name, changed = str(batch_id), weekly(keep_latest(current, batch_id, batch, ["received_ts"]), "sign")
         touched, weeks, patients = (changed.select(*one.keys).distinct() for one in (visits, summaries, states))
         visits.update(name, touched, lambda _: changed.where("sign = 1"))
-        summaries.update(name, weeks, lambda _: period_outcomes(visits.read(weeks)))
+        with scratch_table(visits.read(weeks)) as of_those_weeks:
+            summaries.update(name, weeks, lambda _: period_outcomes(of_those_weeks))
         states.update(name, patients, lambda _: patient_outcomes(summaries.read(patients)))
 
     catch_up(feed, folder, handle)
