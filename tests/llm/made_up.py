@@ -3,7 +3,6 @@
 import random
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +46,6 @@ def write(folder: Path, name: str, columns: dict, rows: list[tuple]) -> str:
     return str(folder)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-        return pa.table(connection.sql(statement))
-
-
 def ordered(rows) -> list[tuple]:
     """Rows as tuples in a fixed order, nulls included."""
     return sorted(map(tuple, rows), key=repr)

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparing import assert_same_rows
-from tests.llm.made_up import DOCUMENTS, EMBEDDINGS, PAGES, ordered, prose, run_sql, write
+from tests.comparing import assert_same_rows, run_sql
+from tests.llm.made_up import DOCUMENTS, EMBEDDINGS, PAGES, ordered, prose, write
 from tests.llm.test_jaccard_join import brute_force as jaccard_by_brute_force
 from visitcast.llm import queries, queries_sql
 
