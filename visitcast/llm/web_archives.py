@@ -39,6 +39,7 @@ _WARC_NAME = "data.warc.gz"
 _GZIP_BITS = 16 + zlib.MAX_WBITS
 _LARGEST_GAP_READ = 64 << 10
 _ROWS_AT_ONCE = 256
+_PACKAGES = "path string, n_records bigint"
 _INDEX = pa.schema({"path": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 _RECORD = pa.struct({name: pa.string() for name in PARSED_COLUMNS} | {"page_id": pa.int64(), "payload": pa.binary()})
 
@@ -52,8 +53,8 @@ def write_packages(
     revisit it. Null HTML is an empty payload, a null URL is ``about:blank``, and a row with a null id is always
     a response. Repeated rows each get a record. Other columns are ignored; an empty table gives no package.
 
-    Every attempt of a task writes under new names, and only those of successful attempts are returned. After
-    the loss of an executor the folder may thus hold more packages than belong to the result.
+    Every attempt of a task writes under new names that end in ``.open``. Only when all tasks are done do the files
+    of the attempts that count get their final names, so a lost executor leaves no page in two packages.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +65,8 @@ def write_packages(
             n_records = _write_package(path, chain([first], rows), captured_at)
             yield pa.record_batch({"path": [path], "n_records": [n_records]})
 
-    return materialize(_planned_records(pages, min_revisit_bytes).mapInArrow(write, "path string, n_records bigint"))
+    written = materialize(_planned_records(pages, min_revisit_bytes).mapInArrow(write, _PACKAGES))
+    return materialize(written.mapInArrow(_publish, _PACKAGES))
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +135,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _write_package(path: str, pages: Iterator[dict], captured_at: datetime) -> int:
-    """Take pages until the package is full. It gets its name only once it is whole."""
+    """Take pages until the package is full."""
     file_system, location = _locate(path)
     file_system.create_dir(posixpath.dirname(location))
     index, listing = [], [json.dumps({"format": "json-pages-1.0", "id": "pages", "title": "All Pages"})]
@@ -157,10 +159,21 @@ def _write_package(path: str, pages: Iterator[dict], captured_at: datetime) -> i
                 resources.append(_resource(name, hashlib.sha256(text.encode()).hexdigest(), len(text)))
             manifest = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
             package.writestr("datapackage.json", json.dumps(manifest))
-    file_system.move(f"{location}.open", location)
     return len(index)
 
 
+def _publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the listed packages their final names, unless another attempt of this task already has."""
+    for batch in batches:
+        for file_system, location in map(_locate, batch["path"].to_pylist()):
+            try:
+                file_system.move(f"{location}.open", location)
+            except OSError:
+                if not file_system.get_file_info(location).is_file:
+                    raise
+        yield batch
+
+
 def _resource(path: str, sha256: str, size: int) -> dict:
     return {"name": posixpath.basename(path), "path": path, "hash": f"sha256:{sha256}", "bytes": size}
 
