@@ -85,6 +85,15 @@ def test_padding_is_small_and_the_layout_ignores_partitioning(spark):
     assert ordered(pack_pieces(pieces.repartition(5), 4096).collect()) == ordered(placed)
 
 
+def test_pieces_that_share_an_id_are_scattered_among_the_others(spark, any_part_size):
+    ids = [None] * 300 + [7] * 300 + list(range(100, 400))
+    pieces = spark.createDataFrame(pa.table({"doc_id": ids, "start": [0] * 900, "length": [64] * 900, "n": range(900)}))
+    placed = pack_pieces(pieces, 64).collect()
+    assert sorted(piece.n for piece in placed) == sorted(piece.sequence_id for piece in placed) == list(range(900))
+    for doc_id in (None, 7):
+        assert {piece.sequence_id // 100 for piece in placed if piece.doc_id == doc_id} == set(range(9))
+
+
 def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark, tokenizer_dir):
     pieces = token_pieces(frame(spark, DOCUMENTS, []), str(tokenizer_dir / "word_bpe_49k.json"), 2, 64)
     assert pack_pieces(pieces, 64).collect() == []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.cutting_stock import CuttingPlan, plan_cuts
 from visitcast.llm.offsets import with_offsets
+from visitcast.operators.lookup import lookup
 from visitcast.operators.sizing import local_table
 from visitcast.session import SEED
 from visitcast.sources.storage import materialize
@@ -28,13 +29,14 @@ def pack_pieces(pieces: DataFrame, sequence_length: int, seed: int = SEED) -> Da
     """
     capacity = min(sequence_length, MAX_LENGTH_CLASSES)
     size = F.expr(f"(bigint(length) * {capacity} + {sequence_length - 1}) div {sequence_length} AS size")
-    carried = F.struct("*").alias("piece")
-    sized = materialize(pieces.drop("sequence_id", "offset")).select(carried, "doc_id", "start", "length", size)
+    carried, row = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
+    name = F.xxhash64("doc_id", "start", "length").alias("name")
+    sized = materialize(pieces.drop("sequence_id", "offset").select(carried, row, name, "length", size))
     demand = dict(sized.groupBy("size").count().limit(capacity + 1).collect())
     if not demand.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece must hold 1 to {sequence_length} tokens.")
 
-    ranked = with_offsets(sized, ["size"], ["doc_id", "start", "length"], F.lit(1), seed)
+    ranked = with_offsets(_told_apart(sized), ["size"], ["name", "row"], F.lit(1), seed)
     places = F.broadcast(_places(pieces.sparkSession, plan_cuts(demand, capacity)))
     placed = ranked.join(places, "size").where("before >= first_rank AND before < end_rank")
     placed = placed.withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) div per_sequence"))
@@ -55,6 +57,17 @@ def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int = 0)
     )
 
 
+def _told_apart(stored: DataFrame) -> DataFrame:
+    """Keep the stored ``row`` number only for pieces that share their ``name``.
+
+    It spreads any number of namesakes over the tasks, and ranks them the same way when a task is repeated. All
+    other pieces are ranked by name alone, whichever way the input is partitioned.
+    """
+    namesakes = materialize(stored.groupBy("name").count().where("count > 1"))
+    counted = lookup(stored, namesakes, ["name"], "row")
+    return counted.withColumn("row", F.when(F.col("count").isNotNull(), F.col("row"))).drop("count")
+
+
 def _places(spark: SparkSession, plan: CuttingPlan) -> DataFrame:
     """For each size in each pattern, the ranks that it takes and the first of the sequences that they fill."""
     taken = plan.patterns * plan.copies[:, None]
