@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -6,7 +7,7 @@ import pytest
 
 from tests.llm.made_up import DOCUMENTS, frame, ordered
 from visitcast.llm import mixing
-from visitcast.llm.mixing import damped_weights, mix_sources
+from visitcast.llm.mixing import damped_weights, mix_sources, weights_in_force
 
 
 def corpus(sizes: dict) -> list[tuple]:
@@ -17,7 +18,7 @@ def corpus(sizes: dict) -> list[tuple]:
 
 @pytest.mark.parametrize("shares", [[1], [1, 1, 1], [7, 2, 1], [20, *[1] * 12], [53, 31, 17, 5, 3]])
 def test_no_stream_is_ever_a_block_ahead_or_behind(spark, shares):
-    turns = mixing._one_period(spark, shares).orderBy("period_slot").collect()
+    turns = mixing._schedule(spark, shares, sum(shares)).orderBy("period_slot").collect()
     assert [row.period_slot for row in turns] == list(range(sum(shares)))
     served = Counter()
     for slots, row in enumerate(turns, 1):
@@ -26,6 +27,48 @@ def test_no_stream_is_ever_a_block_ahead_or_behind(spark, shares):
         assert all(abs(served[i] - Fraction(share * slots, sum(shares))) < 1 for i, share in enumerate(shares))
 
 
+def slot_by_slot(shares: list[int], n_slots: int) -> list[tuple]:
+    weights, served, turns = [Fraction(share, sum(shares)) for share in shares], Counter(), []
+    for slot in range(n_slots):
+        released = (i for i, weight in enumerate(weights) if served[i] // weight <= slot)
+        winner = min(released, key=lambda i: math.ceil((served[i] + 1) / weights[i]))
+        turns.append((winner, served[winner], slot))
+        served[winner] += 1
+    return turns
+
+
+@pytest.mark.parametrize(
+    "shares",
+    [
+        [900, 7, 5, 3],
+        [200, *[3] * 30],
+        *(random.Random(seed).choices(range(1, 10**digits), k=9) for seed, digits in enumerate([2, 3, 14])),
+    ],
+)
+def test_stretches_join_up_to_the_schedule_made_slot_by_slot(spark, monkeypatch, shares):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 11)
+    assert ordered(mixing._schedule(spark, shares, 1500).collect()) == ordered(slot_by_slot(shares, 1500))
+
+
+def test_a_long_mixture_stays_within_one_block_of_weights_without_a_short_period(spark):
+    weights = {"a": math.pi, "b": math.e, "c": math.sqrt(2) / 100}
+    documents = frame(spark, DOCUMENTS, [(1, "x" * round(20_000 * weights[name]), None, name) for name in weights])
+    blocks = mix_sources(documents, weights, 100_000, block_size=1).where("selected").toArrow().to_pandas()
+    assert sorted(blocks.slot) == list(range(100_000))
+    target = blocks.source.map(weights) / sum(weights.values())
+    assert (target * blocks.slot - blocks.block).max() < 1
+    assert (blocks.block + 1 - target * (blocks.slot + 1)).max() < 1
+
+
+def test_a_tiny_weight_is_raised_and_costs_the_others_no_block(spark):
+    weights = {"a": 20_011, "b": 9_973, "tiny": 1}
+    documents = frame(spark, DOCUMENTS, [(1, "x" * (blocks - 1), None, name) for name, blocks in weights.items()])
+    in_force = weights_in_force(weights | {"muted": 0})
+    assert in_force == weights | {"tiny": Fraction(29_985, 10_000)}
+    pieces = mix_sources(documents, weights, math.ceil(sum(in_force.values())), block_size=1)
+    assert dict(pieces.where("selected").groupBy("source").count().collect()) == weights
+
+
 def test_every_prefix_of_the_mixture_is_within_one_block_of_the_weights(spark, as_if_huge):
     rows = corpus({"web": 600, "books": 60, "code": 30, "mail": 20, None: 20})
     weights = {"web": 0.6, "books": 0.25, "code": 0.1, None: 0.05}

@@ -5,8 +5,9 @@ slots that take one block each. Block ``j`` of a source of weight ``w`` is relea
 and due before slot ``ceil((j + 1) / w)``. Every slot goes to the released block with the earliest deadline,
 so after any ``t`` slots the source has had ``w * t`` of them, give or take less than one.
 
-Weights are whole shares of a period, after which the schedule repeats. Only one period is therefore worked
-out slot by slot, and each block finds its own slot by arithmetic.
+Weights are whole shares of a period, after which the schedule repeats. The period may be as long as the
+mixture, so it is worked out in stretches side by side. That is exact, because the order in which blocks were
+served leaves no trace once they are all due: a stretch need only look back by the longest window of a block.
 """
 
 import math
@@ -18,25 +19,33 @@ from pyspark.sql import functions as F
 
 from visitcast.llm.columns import document_key, document_text
 from visitcast.llm.offsets import with_offsets
-from visitcast.session import SEED
+from visitcast.operators.lookup import lookup
+from visitcast.session import SEED, task_count
 from visitcast.sources.storage import materialize
 
 BLOCK_SIZE = 16_384
 MAX_SOURCES = 1_000
-MAX_PERIOD = 10_000
+MIN_WEIGHT = Fraction(1, 10_000)
+STRETCH_SLOTS = 4_096
 
+_MAX_PERIOD = 10**15
+
+# A stream's lead is the number of blocks by which it is ahead of its weight, times the period.
 _EARLIEST_DEADLINE_FIRST = """
     aggregate(
-        sequence(0L, period - 1),
-        named_struct('served', array_repeat(0L, size(shares)), 'turns', cast(array() AS array<int>)),
+        sequence(run_up_slot, last_slot),
+        named_struct('leads', leads, 'turns', cast(array() AS array<struct<stream: int, lead: bigint>>)),
         (state, slot) -> transform(
             array(array_min(transform(shares, (share, stream) -> if(
-                state.served[stream] * period div share <= slot,
-                struct(((state.served[stream] + 1) * period + share - 1) div share AS deadline, stream AS stream),
+                state.leads[stream] < share,
+                struct((state.leads[stream] + period + share - 1) div share AS slots_left, stream AS stream),
                 NULL))).stream),
             winner -> named_struct(
-                'served', transform(state.served, (blocks, stream) -> blocks + int(stream = winner)),
-                'turns', array_append(state.turns, winner)))[0],
+                'leads', transform(state.leads, (lead, i) -> lead - shares[i] + if(i = winner, period, 0)),
+                'turns', if(
+                    slot < first_slot,
+                    state.turns,
+                    array_append(state.turns, named_struct('stream', winner, 'lead', state.leads[winner])))))[0],
         state -> state.turns)
 """
 
@@ -57,6 +66,13 @@ def damped_weights(documents: DataFrame, exponent: float = 0.5, block_size: int
     return {name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_size) for name, size in sizes.items()}
 
 
+def weights_in_force(weights: Mapping[str | None, float]) -> dict[str | None, Fraction]:
+    """The positive weights, none of them below ``MIN_WEIGHT`` of their sum, which bounds the window of a block."""
+    exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight > 0}
+    least = MIN_WEIGHT * sum(exact.values())
+    return {name: max(weight, least) for name, weight in exact.items()}
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, float],
@@ -73,8 +89,8 @@ def mix_sources(
     ``selected`` tells whether that slot is in the mixture; every document is listed at least once.
 
     The weight under ``None`` is shared by null and unnamed sources. Sources without a positive weight get
-    no slots, and one that has used up ``max_epochs`` passes leaves its later slots empty. Weights that are
-    no whole shares of ``MAX_PERIOD`` or less are rounded to such; ``weight`` is the one in force. Equal
+    no slots, and one that has used up ``max_epochs`` passes leaves its later slots empty. ``weight`` is the
+    source's part of the :func:`weights_in_force`, exact to 15 decimals however long the mixture is. Equal
     deadlines go to the first source by name. Rows equal in id, text and source count as one document, other
     columns are ignored, and an empty table gives no rows.
     """
@@ -86,16 +102,17 @@ def mix_sources(
     streams = sized.withColumn("stream", stream)
     streams = streams.withColumn("share", F.get(F.lit(shares).cast("array<bigint>"), "stream"))
 
-    wanted = F.ceil(F.col("share") * n_blocks / max(period, 1)) * block_size
+    wanted = F.expr(f"(share * {n_blocks}BD + {period - 1}) div {max(period, 1)} * {block_size}")
     pieces = _cut_into_blocks(_lay_out(streams, wanted, max_epochs, seed), block_size)
-    turns = F.broadcast(_one_period(documents.sparkSession, shares))
-    scheduled = pieces.withColumn("turn", F.expr("block % share")).join(turns, ["stream", "turn"], "left")
+    n_slots = min(period, max(n_blocks, _last_deadline(streams, period, block_size)))
+    turns = materialize(_schedule(documents.sparkSession, shares, n_slots))
+    scheduled = lookup(pieces.withColumn("turn", F.expr("block % share")), turns, ["stream", "turn"], "block")
     slot = f"block div share * {period} + period_slot"
     return scheduled.selectExpr(
         *("key", "source", "epoch", "start", "length", "block", "block_offset"),
         f"coalesce(try_divide(share, {period}), 0D) AS weight",
-        f"block * {period} div share AS release",
-        f"((block + 1) * {period} + share - 1) div share AS deadline",
+        f"block * {period}BD div share AS release",
+        f"((block + 1) * {period}BD + share - 1) div share AS deadline",
         f"{slot} AS slot",
         f"coalesce({slot} < {n_blocks}, false) AS selected",
     ).where("selected OR epoch = 0")
@@ -114,19 +131,45 @@ def _whole_shares(weights: Mapping[str | None, float]) -> tuple[list[str | None]
     names = sorted(weights, key=lambda name: (not weights[name] > 0, name is None, name))
     if len(names) > MAX_SOURCES + 1:
         raise ValueError(f"At most {MAX_SOURCES} sources can have a weight of their own.")
-    exact = [Fraction(str(weights[name])) for name in names if weights[name] > 0]
+    in_force = weights_in_force(weights)
+    exact = [in_force[name] for name in names if name in in_force]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return names, [max(1, round(weight / total * period)) for weight in exact]
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), _MAX_PERIOD)
+    return names, [round(weight / total * period) for weight in exact]
+
 
+def _last_deadline(streams: DataFrame, period: int, block_size: int) -> int:
+    """The slot by which each stream with a share has made one pass. One total for each of them is collected."""
+    totals = streams.dropna(subset="share").groupBy("stream", "share").sum("size").collect()
+    return max((math.ceil(size / block_size) * period // share + 1 for _, share, size in totals), default=0)
 
-def _one_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """The ``period_slot`` of each ``turn`` of each ``stream``."""
-    setting = spark.range(1 if shares else 0, numPartitions=1).select(
-        F.lit(shares).cast("array<bigint>").alias("shares"), F.lit(sum(shares)).cast("bigint").alias("period")
+
+def _schedule(spark: SparkSession, shares: list[int], n_slots: int) -> DataFrame:
+    """The ``period_slot`` of each ``turn`` of each ``stream``, for the first ``n_slots`` slots.
+
+    A stretch's run-up starts as if just those blocks had been served that were released a longest window before it.
+    """
+    period, count = sum(shares), math.ceil(n_slots / STRETCH_SLOTS)
+    longest_window = period // min(shares, default=1) + 1
+    stretches = spark.range(0, n_slots, STRETCH_SLOTS, min(max(count, 1), task_count(spark))).select(
+        F.col("id").alias("first_slot"),
+        (F.least(F.col("id") + STRETCH_SLOTS, F.lit(n_slots)) - 1).alias("last_slot"),
+        F.greatest(F.col("id") - longest_window, F.lit(0)).cast("decimal(19)").alias("cutoff"),
+        F.lit(shares).cast("array<bigint>").alias("shares"),
+        F.lit(period).cast("bigint").alias("period"),
+    )
+    for name, formula in {
+        "served": "transform(shares, share -> (share * cutoff + period - 1) div period)",
+        "run_up_slot": "aggregate(served, 0L, (total, blocks) -> total + blocks)",
+        "leads": "zip_with(served, shares, (blocks, share) -> "
+        "bigint(cast(blocks AS decimal(19)) * period - cast(share AS decimal(19)) * run_up_slot))",
+    }.items():
+        stretches = stretches.withColumn(name, F.expr(formula))
+    return stretches.selectExpr("*", f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (step, won)").selectExpr(
+        "won.stream",
+        "(cast(shares[won.stream] AS decimal(19)) * (first_slot + step) + won.lead) div period AS turn",
+        "first_slot + step AS period_slot",
     )
-    turns = setting.selectExpr(f"posexplode({_EARLIEST_DEADLINE_FIRST}) AS (period_slot, stream)")
-    return turns.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("period_slot")) - 1)
 
 
 def _lay_out(streams: DataFrame, wanted: Column, max_epochs: int, seed: int) -> DataFrame:
