@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparing import roc_area_of, run_sql
@@ -104,6 +105,18 @@ def test_a_bad_round_does_not_end_a_fit_and_the_best_round_is_kept(training_set,
     assert (trees.getNumTrees, [point["trees"] for point in curve]) == (8, [2, 4, 6, 8, 10, 12, 14])
 
 
+def test_cached_scores_change_no_tree_and_are_released(spark, monkeypatch):
+    rows = spark.range(900, numPartitions=2).selectExpr("id", "int(id % 7 + id % 11 > 9) AS label")
+    point = F.expr("array(double(id % 7), double(id % 11), double(id % 13))")
+    examples = rows.select(array_to_vector(point).alias("features"), "label", F.expr("id > 700 AS is_validation"))
+    cached_before, curves = set(spark.sparkContext._jsc.getPersistentRDDs()), []
+    for from_size in (1, 100):
+        monkeypatch.setattr(boosting, "_TREES_WORTH_CACHING", from_size)
+        curves.append(fit_trees(examples, TreeSettings(max_trees=9, max_depth=2))[1])
+    assert len(curves[0]) == 3 and curves[0] == list(map(pytest.approx, curves[1]))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_trees_enter_at_the_learning_rate_and_the_curve_describes_their_scores(training_set):
     examples = training_set.examples("fit", "validation")
     trees, (point,) = fit_trees(examples, replace(FEW_TREES, learning_rate=0.005))
