@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.made_up import DOCUMENTS, frame, ordered, prose
 from visitcast.llm import cutting_stock, tokenizing
@@ -53,6 +53,20 @@ def test_ids_equal_those_of_the_plain_tokenizer(tokenizer_dir, monkeypatch, name
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("change", [None, "added word", "merged letters"])
+def test_plain_words_are_respelled_only_where_that_is_exact(tokenizer_dir, change):
+    plain = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json"))
+    if change == "added word":
+        plain.add_tokens(["abs"])
+    if change == "merged letters":
+        plain.normalizer = normalizers.Replace("ss", "ß")
+    encoder, draw = tokenizing._Encoder(plain.to_str()), random.Random(1)
+    assert (encoder.ids_of == encoder._text_ids) == bool(change)
+    for alphabet in ("abs.", tokenizing._LETTERS + ".,;:!?'1Σ"):
+        text = " ".join("".join(draw.choices(alphabet, k=draw.randint(1, 9))) for _ in range(3000))
+        assert encoder.encode(pa.array([text]))[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_give_back_every_document(spark, tokenizer_dir, any_part_size):
     file = str(tokenizer_dir / "word_bpe_49k.json")
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(0, 20_000), *(prose(seed, seed % 40) for seed in range(150))]

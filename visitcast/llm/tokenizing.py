@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
+from itertools import chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,11 @@ MAX_REMEMBERED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 1_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 
+# The Latin-1 letters, and the marks that most often follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int) -> DataFrame:
     """Each row's token ids, followed by ``end_id``, cut after every ``max_length`` ids.
@@ -59,7 +65,9 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._drops_white_space(json.loads(definition)["added_tokens"])
+        added_tokens = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self.by_word = self._drops_white_space(added_tokens)
+        self.ids_of = self._word_encoder(added_tokens) if self.by_word else self._text_ids
         self.words = pa.array([], pa.binary())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -74,18 +82,40 @@ class _Encoder:
         lengths = np.diff(starts)[words.codes]
         return encoded.values.to_numpy()[ranges(starts[words.codes], lengths)], offsets_of(lengths)[words.offsets]
 
-    def _drops_white_space(self, added_tokens: list[dict]) -> bool:
+    def _text_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _parts(self, text: str) -> list[str]:
+        """The strings that the tokenizer hands to its model."""
+        normalizer = self.tokenizer.normalizer
+        normalized = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _drops_white_space(self, added_tokens: list[str]) -> bool:
         """Whether each kind of ASCII white space ends a word and leaves no trace in the tokens."""
-        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        if splitter is None or any(token["content"].split() != [token["content"]] for token in added_tokens):
+        if self.tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added_tokens):
             return False
+        probe = " a b\tc\nd\ve\ff\rg  1 2 . , é "
+        return self._parts(probe) == [part for word in probe.split() for part in self._parts(word)]
 
-        def parts(text: str) -> list[str]:
-            normalized = normalizer.normalize_str(text) if normalizer else text
-            return [part for part, _ in splitter.pre_tokenize_str(normalized)]
+    def _word_encoder(self, added_tokens: list[str]) -> Callable[[str], list[int]]:
+        """Respell plain words letter by letter for the model, if that gives the same ids for every pair of letters.
 
-        probe = " a b\tc\nd\ve\ff\rg  1 2 . , é "
-        return parts(probe) == [part for word in probe.split() for part in parts(word)]
+        Normalising and splitting a word takes the tokenizer twice as long as finding its tokens.
+        """
+        spelling = {ord(letter): "".join(self._parts(letter)) for letter in _LETTERS}
+        endings = {mark: self._text_ids(mark) for mark in ["", *_MARKS]}
+        tokenize = self.tokenizer.model.tokenize
+
+        def word_ids(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in tokenize(plain[1].translate(spelling))] + endings[plain[2]]
+            return self._text_ids(word)
+
+        probes = (letter.join(["", *_LETTERS, mark]) for letter, mark in zip(_LETTERS, cycle(endings)))
+        may_hold_added_token = any(set(token) <= set(_LETTERS + _MARKS) for token in added_tokens)
+        is_exact = not may_hold_added_token and all(word_ids(probe) == self._text_ids(probe) for probe in probes)
+        return word_ids if is_exact else self._text_ids
 
     def _encode_words(self, vocabulary: pa.BinaryArray) -> pa.ListArray:
         places = pc.index_in(self.words, vocabulary)
@@ -103,8 +133,7 @@ class _Encoder:
         ids, lengths = [], []
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             part = texts.slice(start, _TEXTS_AT_ONCE).to_numpy(zero_copy_only=False)
-            decoded = [text.decode(errors="replace") for text in part]
-            encoded = [one.ids for one in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+            encoded = [self.ids_of(text.decode(errors="replace")) for text in part]
             ids += chain.from_iterable(encoded)
             lengths += map(len, encoded)
         return list_column(np.array(ids, np.uint32), offsets_of(np.array(lengths, np.int64)))
