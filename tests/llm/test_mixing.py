@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.made_up import DOCUMENTS, frame, ordered
-from visitcast.llm import mixing
+from visitcast.llm import mixing, queries, stages
 from visitcast.llm.mixing import damped_weights, mix_sources, weights_in_force
 
 
@@ -126,7 +126,38 @@ def test_large_sources_are_damped_and_the_smallest_pooled(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 4)
     sizes = {"huge": 4000, "a": 400, "b": 300, "c": 200, "d": 60, None: 40}
     documents = frame(spark, DOCUMENTS, [(1, "x" * (size - 1), None, source) for source, size in sizes.items()])
-    assert damped_weights(documents, block_size=10) == {"huge": 200, "a": 40, "b": 30, "c": 20, None: 10}
+    assert damped_weights(documents, block_size=10) == {"huge": 183, "a": 40, "b": 30, "c": 20, None: 10}
+
+
+def test_two_thousand_equal_sources_lose_no_document(spark):
+    documents = frame(spark, DOCUMENTS, [(i, "x" * 999, None, f"site {i % 2000}") for i in range(4000)])
+    kept = stages.balance_sources(spark, documents, "unused").select("doc_id").collect()
+    assert len(kept) == 4000 and {row.doc_id for row in kept} == set(range(4000))
+
+
+@pytest.mark.parametrize(("max_sources", "min_weight"), [(1, mixing.MIN_WEIGHT), (3, Fraction(1, 3))])
+def test_each_source_gets_its_own_quota_under_a_shared_or_raised_weight(
+    spark, monkeypatch, as_if_huge, max_sources, min_weight
+):
+    monkeypatch.setattr(mixing, "MAX_SOURCES", max_sources)
+    monkeypatch.setattr(mixing, "MIN_WEIGHT", min_weight)
+    counts = {"a": 200, "b": 120, None: 90, "c": 70, "d": 60, **{f"site {i}": 1 + i % 9 for i in range(30)}}
+    rows = [(i, text * 40, lang, source) for i, text, lang, source in corpus(counts)]
+    pieces = queries.damped_mixture(frame(spark, DOCUMENTS, rows)).collect()
+
+    listed, sizes, taken, slot_ends = Counter(), Counter(), Counter(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        assert piece.start == listed[piece.key.doc_id] and piece.release <= piece.slot < piece.deadline
+        listed[piece.key.doc_id] += piece.length
+        sizes[piece.source] += piece.length
+        taken[piece.source] += piece.length * piece.selected
+    assert listed == {row[0]: len(row[1]) + 1 for row in rows}
+    for piece in sorted(pieces, key=lambda piece: piece.block_offset):
+        assert piece.block_offset == slot_ends[piece.slot]
+        slot_ends[piece.slot] += piece.length
+
+    mean, block = sizes.total() / len(counts), mixing.BLOCK_SIZE
+    assert taken == {name: min(size, math.ceil(math.sqrt(mean * size) / block) * block) for name, size in sizes.items()}
 
 
 def test_an_empty_table_gives_no_rows(spark):

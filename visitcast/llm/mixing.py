@@ -29,6 +29,7 @@ MIN_WEIGHT = Fraction(1, 10_000)
 STRETCH_SLOTS = 4_096
 
 _MAX_PERIOD = 10**15
+_SHUFFLED_BY = ["epoch", "key", "source"]
 
 # A stream's lead is the number of blocks by which it is ahead of its weight, times the period.
 _EARLIEST_DEADLINE_FIRST = """
@@ -50,20 +51,34 @@ _EARLIEST_DEADLINE_FIRST = """
 """
 
 
-def damped_weights(documents: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
-    """Target weights, in blocks, that keep large sources from crowding out the others.
+def damped_quotas(documents: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each ``source`` with its ``size`` and a ``quota`` of places that keeps it from crowding out the others.
 
-    A source of up to the mean size weighs what it holds. One that is ``x`` times as large weighs
-    ``x ** exponent`` times the mean. The key ``None`` pools null sources with all beyond the ``MAX_SOURCES``
-    largest, so that only a bounded list is collected.
+    A source of up to the mean size gets all that it holds. One that is ``x`` times as large gets ``x ** exponent``
+    times the mean, rounded up to whole blocks. The mean is that of all sources, of which null is one.
     """
     totals = materialize(documents.groupBy(_source()).agg(F.sum(_size()).alias("size")))
-    largest = totals.dropna().orderBy(F.desc("size"), "source").limit(MAX_SOURCES)
-    sizes = {row.source: row.size for row in largest.collect()}
-    if rest := (totals.agg(F.sum("size")).first()[0] or 0) - sum(sizes.values()):
-        sizes[None] = rest
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    return {name: math.ceil(min(size, mean * (size / mean) ** exponent) / block_size) for name, size in sizes.items()}
+    mean = totals.agg(F.avg("size")).first()[0] or 1.0
+    blocks = F.ceil(mean * (F.col("size") / mean) ** exponent / block_size)
+    return totals.withColumn("quota", F.least("size", blocks * block_size))
+
+
+def quota_weights(quotas: DataFrame, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
+    """Target weights, in blocks, that make room for the quota of every source.
+
+    So that only a bounded list is collected, null and all sources beyond the ``MAX_SOURCES`` largest share the key
+    ``None``, which weighs the sum of their quotas. Given the quotas, :func:`mix_sources` holds each to its own.
+    """
+    largest = quotas.dropna().orderBy(F.desc("size"), "source").limit(MAX_SOURCES)
+    places = {row.source: row.quota for row in largest.collect()}
+    if rest := (quotas.agg(F.sum("quota")).first()[0] or 0) - sum(places.values()):
+        places[None] = rest
+    return {name: math.ceil(quota / block_size) for name, quota in places.items()}
+
+
+def damped_weights(documents: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> dict[str | None, int]:
+    """The :func:`quota_weights` of the documents' :func:`damped_quotas`."""
+    return quota_weights(damped_quotas(documents, exponent, block_size), block_size)
 
 
 def weights_in_force(weights: Mapping[str | None, float]) -> dict[str | None, Fraction]:
@@ -80,6 +95,7 @@ def mix_sources(
     block_size: int = BLOCK_SIZE,
     max_epochs: int = 1,
     seed: int = SEED,
+    quotas: DataFrame | None = None,
 ) -> DataFrame:
     """Lay out a mixture of ``n_blocks`` blocks: one row for each piece of a document that lies in one block.
 
@@ -93,18 +109,21 @@ def mix_sources(
     source's part of the :func:`weights_in_force`, exact to 15 decimals however long the mixture is. Equal
     deadlines go to the first source by name. Rows equal in id, text and source count as one document, other
     columns are ignored, and an empty table gives no rows.
+
+    A ``source`` with a row in ``quotas`` brings only the first ``quota`` places of its shuffled documents into the
+    mixture, even if it shares its weight. Its surplus is listed once, in blocks released after the mixture's end.
     """
     names, shares = _whole_shares(weights)
     period = sum(shares)
     sized = materialize(documents.select(document_key(), _source(), _size().alias("size")).distinct())
     named = F.nullif(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0)) - 1
     stream = F.coalesce(named, F.lit(names.index(None) if None in names else -1)).cast("int")
-    streams = sized.withColumn("stream", stream)
+    streams = _split_at_quotas(sized, quotas, seed).withColumn("stream", stream)
     streams = streams.withColumn("share", F.get(F.lit(shares).cast("array<bigint>"), "stream"))
 
     wanted = F.expr(f"(share * {n_blocks}BD + {period - 1}) div {max(period, 1)} * {block_size}")
     pieces = _cut_into_blocks(_lay_out(streams, wanted, max_epochs, seed), block_size)
-    n_slots = min(period, max(n_blocks, _last_deadline(streams, period, block_size)))
+    n_slots = min(period, max(n_blocks, _last_deadline(streams, wanted, period, block_size)))
     turns = materialize(_schedule(documents.sparkSession, shares, n_slots))
     scheduled = lookup(pieces.withColumn("turn", F.expr("block % share")), turns, ["stream", "turn"], "block")
     slot = f"block div share * {period} + period_slot"
@@ -138,10 +157,36 @@ def _whole_shares(weights: Mapping[str | None, float]) -> tuple[list[str | None]
     return names, [round(weight / total * period) for weight in exact]
 
 
-def _last_deadline(streams: DataFrame, period: int, block_size: int) -> int:
-    """The slot by which each stream with a share has made one pass. One total for each of them is collected."""
-    totals = streams.dropna(subset="share").groupBy("stream", "share").sum("size").collect()
-    return max((math.ceil(size / block_size) * period // share + 1 for _, share, size in totals), default=0)
+def _split_at_quotas(sized: DataFrame, quotas: DataFrame | None, seed: int) -> DataFrame:
+    """Each document's part within the quota and its ``surplus`` part, of ``size`` places after ``skipped`` ones."""
+    if quotas is None:
+        return sized.selectExpr("*", "false AS surplus", "0L AS skipped")
+    # Unlike the bare name, a struct finds its match even if the source is null.
+    member = F.struct("source").alias("member")
+    members = sized.select("*", member, F.lit(0).alias("epoch"))
+    limited = lookup(members, quotas.select(member, "quota"), ["member"], "key")
+    ordered = with_offsets(limited, ["member"], _SHUFFLED_BY, F.col("size"), seed)
+    parts = ordered.withColumn("taken", F.expr("greatest(least(size, quota - before), 0)")).selectExpr(
+        "key",
+        "source",
+        "stack(2, false, 0L, taken, true, taken, size - taken) AS (surplus, skipped, size)",
+    )
+    return materialize(parts.where("size > 0"))
+
+
+def _stream_extents(streams: DataFrame, wanted: Column) -> DataFrame:
+    """The ``stream_size`` of one pass over each stream, and the ``surplus_start`` and ``surplus_size`` of the rest."""
+    totals = streams.groupBy("stream", "share").agg(
+        F.expr("sum(if(surplus, 0, size)) AS stream_size"), F.expr("sum(if(surplus, size, NULL)) AS surplus_size")
+    )
+    return totals.withColumn("surplus_start", F.greatest(wanted, "stream_size"))
+
+
+def _last_deadline(streams: DataFrame, wanted: Column, period: int, block_size: int) -> int:
+    """The slot by which each stream with a share has listed all it holds. One total for each of them is collected."""
+    extents = _stream_extents(streams.dropna(subset="share"), wanted)
+    ends = extents.selectExpr("share", "coalesce(surplus_start + surplus_size, stream_size)").collect()
+    return max((math.ceil(end / block_size) * period // share + 1 for share, end in ends), default=0)
 
 
 def _schedule(spark: SparkSession, shares: list[int], n_slots: int) -> DataFrame:
@@ -174,17 +219,19 @@ def _schedule(spark: SparkSession, shares: list[int], n_slots: int) -> DataFrame
 
 def _lay_out(streams: DataFrame, wanted: Column, max_epochs: int, seed: int) -> DataFrame:
     """Shuffle each stream anew for as many epochs as fill its ``wanted`` size, and add each document's ``place``."""
-    totals = F.broadcast(streams.groupBy("stream").agg(F.sum("size").alias("stream_size")))
-    epochs = F.least(F.greatest(F.ceil(wanted / F.col("stream_size")), F.lit(1)), F.lit(max_epochs)).cast("int")
-    passes = streams.join(totals, "stream").withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    ordered = with_offsets(passes, ["stream", "epoch"], ["epoch", "key", "source"], F.col("size"), seed)
-    return ordered.withColumn("place", F.expr("epoch * stream_size + before"))
+    extents = F.broadcast(_stream_extents(streams, wanted).drop("share"))
+    needed = F.greatest(F.ceil(F.try_divide(wanted, "stream_size")), F.lit(1))
+    epochs = F.when(F.col("surplus"), 1).otherwise(F.least(needed, F.lit(max_epochs))).cast("int")
+    passes = streams.join(extents, "stream").withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+    ordered = with_offsets(passes, ["stream", "epoch", "surplus"], _SHUFFLED_BY, F.col("size"), seed)
+    return ordered.withColumn("place", F.expr("if(surplus, surplus_start, epoch * stream_size) + before"))
 
 
 def _cut_into_blocks(placed: DataFrame, block_size: int) -> DataFrame:
     blocks = F.expr(f"explode(sequence(place div {block_size}, (place + size - 1) div {block_size}))")
     first = F.greatest("place", F.col("block") * block_size)
     end = F.least(F.col("place") + F.col("size"), (F.col("block") + 1) * block_size)
+    start = F.col("skipped") + first - F.col("place")
     return placed.withColumn("block", blocks).withColumns(
-        {"start": first - F.col("place"), "length": end - first, "block_offset": first % block_size}
+        {"start": start, "length": end - first, "block_offset": first % block_size}
     )

@@ -11,7 +11,7 @@ from visitcast.llm.jaccard_join import jaccard_classes
 from visitcast.llm.language_id import fit_profiles, identify_languages
 from visitcast.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from visitcast.llm.lm_scoring import fit_language_model, score_documents
-from visitcast.llm.mixing import damped_weights, mix_sources, weights_in_force
+from visitcast.llm.mixing import damped_quotas, mix_sources, quota_weights, weights_in_force
 from visitcast.llm.packing import pack_pieces
 from visitcast.llm.substring_dedup import remove_repeated_passages
 from visitcast.llm.tokenizing import token_pieces
@@ -94,8 +94,9 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def damped_mixture(documents: DataFrame) -> DataFrame:
     """The schedule of a mixture that uses sources of up to the mean size in full and repeats nothing."""
-    weights = damped_weights(documents, exponent=0.5)
-    return mix_sources(documents, weights, n_blocks=math.ceil(sum(weights_in_force(weights).values())))
+    quotas = damped_quotas(documents, exponent=0.5)
+    weights = quota_weights(quotas)
+    return mix_sources(documents, weights, n_blocks=math.ceil(sum(weights_in_force(weights).values())), quotas=quotas)
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
