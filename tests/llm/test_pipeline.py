@@ -1,3 +1,6 @@
+import base64
+import random
+import string
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -5,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.made_up import CLASHING_NAMES, DOCUMENTS, frame, ordered, prose
+from tests.llm.made_up import CLASHING_NAMES, DOCUMENTS, SYLLABLES, frame, ordered, prose
 from visitcast.llm import stages
 from visitcast.sources.storage import materialize
 
@@ -52,6 +55,22 @@ def test_later_stages_leave_null_and_empty_texts_alone(spark, stage):
     assert ordered(stage(spark, docs, "unused").collect()) == ordered(docs.collect())
 
 
+def test_gibberish_and_unlearned_languages_in_a_known_alphabet_go_while_short_texts_stay(spark):
+    draw = random.Random(1)
+    # Made up for the test: random letters, base64 of random bytes, and a sentence each in Finnish and Polish.
+    unknown = [
+        " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(200)),
+        base64.b64encode(draw.randbytes(900)).decode(),
+        "Tänään on kaunis aamu ja menen ostamaan torilta tuoreita mansikoita ennen sadetta.",
+        "Ten stary dom na wzgórzu ma zielone okna i czerwony dach, a przed nim rosną drzewa.",
+    ]
+    labelled = [(prose(i, 200, lang), lang) for lang in SYLLABLES for i in range(20)]
+    short = [(prose(100 + words, words, lang), None) for lang in SYLLABLES for words in (1, 2, 3, 5)]
+    rows = [(i, *row) for i, row in enumerate(labelled + short + [(text, None) for text in unknown])]
+    kept = stages.keep_known_languages(spark, frame(spark, DOCUMENTS, rows), "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(labelled + short)))
+
+
 def test_without_labels_every_text_with_a_letter_stays(spark):
     kept = stages.keep_known_languages(spark, frame(spark, DOCUMENTS, [(1, "word"), (2, "12"), (3, None)]), "unused")
     assert [row.doc_id for row in kept.collect()] == [1]

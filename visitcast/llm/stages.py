@@ -13,7 +13,8 @@ from visitcast.llm.language_id import fit_profiles, identify_languages
 from visitcast.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from visitcast.llm.queries import damped_mixture, packed_pieces
 
-MIN_LANGUAGE_SCORE = 0.2
+# Sharing an alphabet with a learned language earns a text up to about 0.40; held-out documents score from about 0.49.
+MIN_LANGUAGE_SCORE = 0.45
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
