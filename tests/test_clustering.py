@@ -106,6 +106,24 @@ def test_components_of_a_graph_too_large_for_one_task(spark, monkeypatch):
     assert groups == [list(range(401)), list(range(1000, 1300)), [2000, 2001]]
 
 
+def test_no_task_receives_a_whole_graph_that_lies_in_several_partitions(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    chains = (random.permutation(3000) - 1000).reshape(3, -1)
+    edges = random.permutation(np.stack([chains[:, :-1].ravel(), chains[:, 1:].ravel()], axis=1)).tolist()
+    solve, most = components._solve, len(edges) // 2
+
+    def solve_a_part(batches):
+        batches = list(batches)
+        if sum(map(len, batches)) > most:
+            raise ValueError("One task received most of the graph.")
+        return solve(batches)
+
+    monkeypatch.setattr(components, "_solve", solve_a_part)
+    found = components.connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(4))
+    expected = [(node, min(chain)) for chain in chains.tolist() for node in chain]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_kmeans_from_a_small_sample_converges_on_all_points(spark, landscape, monkeypatch):
     monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 120)
     ids, points = landscape

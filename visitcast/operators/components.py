@@ -1,7 +1,7 @@
 """Connected components of a graph given as a table of edges."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,24 +20,29 @@ MAX_EDGES_IN_ONE_TASK = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)`` of bigints, each linked ``node`` and one node of its ``component``.
+    """For edges ``(a, b)`` of bigints, each linked ``node`` and the smallest node of its ``component``.
 
-    While the graph is large, every node merges into the neighbour with the lowest hash. That shrinks
-    any graph, a long chain too, by a constant factor per pass. What is left is solved in one task.
+    In each pass, tasks turn their own edges into stars, and then every node merges into the neighbour with the
+    lowest hash. That shrinks any graph, a long chain too, by a constant factor, until no edge is left.
     """
-    edges = _simplified(edges)
+    edges = edges.where("a <> b")
     mergers = []
-    while edges.count() > MAX_EDGES_IN_ONE_TASK:
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        draws = (f"(xxhash64({len(mergers)}, {end}) AS draw, {end} AS node)" for end in "ab")
-        lowest = F.expr(f"min(least({', '.join(draws)})).node AS component")
+    while not mergers or not edges.isEmpty():
+        draws = {end: f"xxhash64({len(mergers)}, {end})" for end in "ab"}
+        drawn = edges.selectExpr("a", "b", *(f"{draw} AS {end}_draw" for end, draw in draws.items()))
+        stars = materialize(drawn.mapInArrow(_stars, "a bigint, b bigint"))
+        ends = stars.selectExpr("explode(array(a, b)) AS node", "a", "b")
+        choices = (f"({draw} AS draw, {end} AS node)" for end, draw in draws.items())
+        lowest = F.expr(f"min(least({', '.join(choices)})).node AS component")
         mergers.append(materialize(ends.groupBy("node").agg(lowest)))
-        edges = _simplified(relabel(relabel(edges, "a", mergers[-1], "b"), "b", mergers[-1], "a"))
+        edges = _simplified(relabel(relabel(stars, "b", mergers[-1], "a"), "a", mergers[-1], "b"))
 
-    components = materialize(edges.coalesce(1).mapInArrow(_solve, "node bigint, component bigint"))
+    components = mergers.pop()
     for merged in reversed(mergers):
         components = materialize(relabel(merged, "component", components, "node"))
-    return components
+    # Which node a component ends up in depends on the partitioning; its smallest node does not.
+    smallest = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
+    return materialize(relabel(components, "component", smallest, "node"))
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
@@ -51,16 +56,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs).ravel(), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Solve a partition of any size, holding at most ``MAX_EDGES_IN_ONE_TASK`` edges at a time."""
+    held, count = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), MAX_EDGES_IN_ONE_TASK):
+            part = batch.slice(start, MAX_EDGES_IN_ONE_TASK)
+            if count + len(part) > MAX_EDGES_IN_ONE_TASK:
+                yield from _solve(held)
+                held, count = [], 0
+            held.append(part)
+            count += len(part)
+    if held:
+        yield from _solve(held)
+
+
+def _solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges that connect the same nodes, from each node ``a`` to the node ``b`` of lowest draw that it reaches."""
+    edges = pa.Table.from_batches(batches)
+    ids, draws = (np.concatenate([edges[end + suffix].to_numpy() for end in "ab"]) for suffix in ("", "_draw"))
+    nodes, firsts, ends = np.unique(ids, return_index=True, return_inverse=True)
+    order = np.argsort(draws[firsts], kind="stable")
+    nodes, ends, root = nodes[order], np.argsort(order)[ends].reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    is_leaf = nodes != nodes[root]
+    yield pa.record_batch({"a": nodes[is_leaf], "b": nodes[root[is_leaf]]})
