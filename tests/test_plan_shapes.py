@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from visitcast.features.table import RULE_COHORTS, build_features, model_table
+from visitcast.features.table import LEARNED_CLUSTERS, RULE_COHORTS, build_features, model_table
 from visitcast.features.visits import horizon_rows
 from visitcast.operators.slices import Slices
 from visitcast.plans import evaluation, frontdesk, history, ingest, weather
@@ -42,6 +42,13 @@ def test_the_feature_table_takes_one_sliced_shuffle_and_one_sort(spark, awkward_
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) < JIT_LIMIT
 
 
+def test_no_method_of_the_feature_table_is_too_long_to_compile(spark, awkward_dir, explain):
+    visits = horizon_rows(read_table(spark, awkward_dir, "appointments"), horizons=[7])
+    for options in (RULE_COHORTS, LEARNED_CLUSTERS):
+        rows, _ = build_features(visits, options)
+        assert largest_method(explain(model_table(rows, options), "codegen")) < JIT_LIMIT
+
+
 def test_jobs_leave_the_callers_settings_alone(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
     for job in (history.history_outcomes, weather.weather_response_records):

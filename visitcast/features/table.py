@@ -22,6 +22,7 @@ from visitcast.features.cohorts import (
 from visitcast.features.history import HISTORY_FEATURES, with_history, without_history
 from visitcast.features.scores import with_interaction_scores, with_risk_flags
 from visitcast.features.visits import horizon_rows
+from visitcast.functions.formulas import compiled_apart
 from visitcast.functions.times import instant
 from visitcast.operators.cleaning import zero_missing
 from visitcast.operators.sizing import pin
@@ -146,7 +147,7 @@ def features_for(rows: DataFrame, past: DataFrame, fit: FeatureFit) -> DataFrame
 
 def model_table(rows: DataFrame, options: FeatureOptions) -> DataFrame:
     """Of all features, the keys and the 39 that the model uses, with 0 for what is missing."""
-    return zero_missing(rows.select(*KEY_COLUMNS, options.group, *FEATURES), FEATURES)
+    return zero_missing(compiled_apart(rows.select(*KEY_COLUMNS, options.group, *FEATURES)), FEATURES)
 
 
 def horizon_features(feed: DataFrame, horizon: int, options: FeatureOptions = RULE_COHORTS) -> DataFrame:
@@ -168,6 +169,6 @@ def _finish(rows: DataFrame, fit: FeatureFit) -> DataFrame:
     group = fit.options.group
     if not fit.options.use_history:
         rows = with_first_cohort(rows, group)
-    rows = with_cohort_fill(rows, fit.statistics, group)
-    rows = with_health_features(with_timing_features(with_tail_flags(rows, fit.tails)))
+    rows = with_cohort_fill(compiled_apart(rows), fit.statistics, group)
+    rows = with_health_features(with_timing_features(with_tail_flags(compiled_apart(rows), fit.tails)))
     return with_interaction_scores(with_risk_flags(rows))
