@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from visitcast.operators import components, density, kmeans
+from visitcast.operators import components, density, kmeans, tiles
 from visitcast.operators.tiles import Search
 from visitcast.sources.storage import materialize
 
@@ -140,3 +140,24 @@ def test_kmeans_heeds_weights_and_groups_and_runs_out_of_points(spark):
     assert fits[1, 1] == kmeans.Clustering([[4.0]], 5, 120)
     assert fits[1, 3] == kmeans.Clustering([[0.0], [10.0]], 5, 0)
     assert fits[2, 3] == kmeans.Clustering([[5.0]], 2, 0)
+
+
+def test_the_nearest_landmarks_are_found_without_measuring_all(monkeypatch):
+    points, measured, nearest = np.random.default_rng(3).uniform(0, 100, (40_000, 3)), [], tiles._nearest
+    landmarks = tiles.boxed_landmarks(np.arange(len(points)), points, 2.0)
+    monkeypatch.setattr(tiles, "_nearest", lambda among, *rest: measured.append(len(among)) or nearest(among, *rest))
+    for centre in points[:20]:
+        truth = np.argsort(((points - centre) ** 2).sum(axis=1))[:64]
+        assert set(tiles.nearest_landmarks(landmarks, centre, 64)) == set(truth)
+    assert max(measured) < len(points) / 5
+
+
+def test_each_point_is_placed_in_the_leaf_that_holds_it():
+    points = np.random.default_rng(3).normal(size=(500, 3))
+    cells = tiles.plan_cells(points[:200], 2.0, 6, 6, 3)
+    batch = pa.record_batch({"id": np.arange(500), "point": list(points), "draw": np.arange(-250, 250)})
+    for row in tiles.place_in_tiles(tiles.as_branches(cells), batch).to_pylist():
+        cell = cells[0]
+        while cell.children:
+            cell = cells[cell.children[row["point"][cell.axis] > cell.cut]]
+        assert cell is cells[row["leaf"]] and row["tile"] in cell.tiles
