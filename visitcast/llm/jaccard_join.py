@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from visitcast.llm.batches import binary_values, offsets_of, ranges, run_starts, scrambled, text_slices
 from visitcast.llm.columns import document_key, document_text
 from visitcast.llm.linkage import Measure, distinct_items, find_links, with_classes
-from visitcast.llm.sieve import sieve
 from visitcast.llm.words import split_words, window_hashes, word_hashes
+from visitcast.operators.sieve import sieve
 from visitcast.session import SEED, task_count
 from visitcast.sources.storage import materialize
 

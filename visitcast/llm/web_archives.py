@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.llm.batches import offsets_of, run_starts
-from visitcast.llm.sieve import sieve
 from visitcast.llm.warc_records import PARSED_COLUMNS, format_record, index_line, parse_record, target_uri
 from visitcast.llm.zip_directory import STORED, data_offset, inflated, member_chunks, read_directory
 from visitcast.operators.lookup import lookup
+from visitcast.operators.sieve import sieve
 from visitcast.session import task_count
 from visitcast.sources.storage import materialize
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.operators.lookup import lookup
+from visitcast.operators.sieve import sieve
+from visitcast.operators.sizing import fits_broadcast
 from visitcast.operators.slices import edges_reached
 from visitcast.operators.versions import last_per_key
 from visitcast.sources.storage import (
@@ -24,6 +26,8 @@ from visitcast.sources.storage import (
 )
 
 MAX_RANGE_BYTES = 256 << 20
+# Smaller tables are shuffled in less time than it takes to sift them.
+MIN_SIFTED_BYTES = 8 << 20
 _LOWEST_KEY = -(2**63)
 
 
@@ -177,13 +181,26 @@ class KeyedTable:
         return set(self._scan([folder for one in large for folder in one.folders]).agg(quantiles).first()[0] or [])
 
     def _current(self, ranges: list[_Range], matching: DataFrame | None = None) -> DataFrame:
+        """Stored rows are shuffled only if they may be wanted, or may have been replaced by a later folder."""
         folders = [folder for one in ranges for folder in one.folders]
-        changes = self._scan(folders)
+        changes, settled = self._scan(folders), self._scan([])
+        has_versions = any(len(one.folders) > 1 for one in ranges)
+        oldest = dict(next(iter(one.folders.items())) for one in ranges if one.folders)
+        size = sum(sum(one.folders.values()) for one in ranges)
         if matching is not None and folders:
-            changes = lookup(changes, matching, matching.columns, self.keys[-1], "left_semi")
-        if any(len(one.folders) > 1 for one in ranges):
+            if size >= MIN_SIFTED_BYTES and not fits_broadcast(matching):
+                changes, _ = _sifted(changes, matching)
+            if set(matching.columns) == set(self.keys):
+                changes = changes.join(matching, matching.columns, "left_semi")
+            else:
+                changes = lookup(changes, matching, matching.columns, self.keys[-1], "left_semi")
+        elif has_versions and sum(oldest.values()) >= max(MIN_SIFTED_BYTES, size / 2):
+            later = self._scan([folder for folder in folders if folder not in oldest])
+            contested, settled = _sifted(self._scan(list(oldest)), later.select(*self.keys))
+            changes = contested.union(later)
+        if has_versions:
             changes = last_per_key(changes, self.keys, ["commit", "sign"])
-        return changes.where("sign = 1").select(*self.schema.names)
+        return changes.unionByName(settled).where("sign = 1").select(*self.schema.names)
 
     def _range_start(self, ranges: list[_Range]) -> Column:
         starts = F.from_json(F.lit(str([one.start for one in ranges])), "array<bigint>")
@@ -204,3 +221,10 @@ class KeyedTable:
 
     def _note_path(self, number: int) -> str:
         return join_path(self.folder, "_log", f"{number:010d}.json")
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of ``keys`` in all of its columns, and those that surely do not."""
+    hashed = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)).alias("_key")
+    possible, rest = sieve(rows.select("*", hashed), keys.select(hashed), "_key")
+    return possible.drop("_key"), rest.drop("_key")
