@@ -2,6 +2,7 @@
 
 from functools import partial
 
+from visitcast.features.patients import period_outcomes
 from visitcast.operators.versions import last_per_key
 from visitcast.sources.keyed_table import KeyedTable
 
@@ -35,3 +36,22 @@ def test_stored_rows_that_no_batch_touches_are_not_shuffled(spark, tmp_path, as_
     assert dict(table.read().groupBy("version").count().collect()) == {0: 99_900, 1: 100}
     assert dict(table.read(wanted).groupBy("version").count().collect()) == {0: 50, 1: 50}
     assert 0 < shuffled_rows(table.read()) < 10_000 and 0 < shuffled_rows(table.read(wanted)) < 10_000
+
+
+def test_sparse_periods_take_one_shuffle_and_full_ones_count_every_visit(spark):
+    visits = spark.range(5_000).selectExpr(
+        "CASE WHEN id < 20 THEN 0 WHEN id < 26 THEN 1 WHEN id < 31 THEN 2 ELSE id END AS patient_id",
+        "0L AS period",
+        "id AS appointment_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS appointment_ts",
+        "int(id BETWEEN 12 AND 28) AS label",
+    )
+    summaries = period_outcomes(visits)
+    figures = summaries.drop("period", "last_appointment_ts")
+    assert sorted(figures.where("patient_id <= 31").collect()) == [
+        (0, 20, 8, 8, 0, [1, 1, 1, 1, 1]),
+        (1, 6, 6, 6, 0, [1, 1, 1, 1, 1]),
+        (2, 5, 3, 0, 2, [0, 0, 1, 1, 1]),
+        (31, 1, 0, 0, 1, [0]),
+    ]
+    assert shuffled_rows(summaries) < 6_000

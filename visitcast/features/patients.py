@@ -10,6 +10,7 @@ from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag
 from visitcast.functions.times import instant, whole_days_between
 from visitcast.operators.lookup import attach, lookup
+from visitcast.operators.sizing import pin
 
 
 def patient_records(visits: DataFrame, today: date) -> DataFrame:
@@ -37,10 +38,31 @@ def patient_records(visits: DataFrame, today: date) -> DataFrame:
 def period_outcomes(visits: DataFrame) -> DataFrame:
     """One row per patient and ``period`` with all that :func:`patient_outcomes` needs to know of its visits.
 
-    All steps reduce inside each task before they shuffle: two aggregations, and a top-five that
-    Spark applies on both sides of its shuffle. Pass stored visits.
+    Nearly all periods have so few visits that their latest ones tell everything. Those are found by one shuffle,
+    with a limit that Spark applies on both sides of it; only fuller periods are read again. Pass stored visits.
     """
-    group = ["patient_id", "period"]
+    group, most = ["patient_id", "period"], max(LAST_VISITS)
+    newest_first = "OVER (PARTITION BY patient_id, period ORDER BY appointment_ts DESC, appointment_id DESC)"
+    ends = {"last_appointment_ts": "max(appointment_ts)", "labels": "sort_array(collect_list((age, label))).label"}
+    ranked = derive(visits, {"age": f"row_number() {newest_first}"})
+    recent = ranked.where(f"age <= {most + 1}").groupBy(*group).agg(*named(ends))
+    figures = {
+        "visit_count": "bigint(size(labels))",
+        "no_shows": "bigint(size(array_remove(labels, 0)))",
+        "last_appointment_ts": "last_appointment_ts",
+        "no_show_streak": "array_position(array_append(labels, 0), 0) - 1",
+        "show_streak": "array_position(array_append(labels, 1), 1) - 1",
+        "latest_labels": "labels",
+    }
+    sparse = recent.where(f"size(labels) <= {most}").select(*group, *named(figures))
+    full = recent.where(f"size(labels) > {most}").selectExpr(*group, f"slice(labels, 1, {most}) AS latest_labels")
+    full = pin(full)
+    of_full = lookup(visits, full.select(*group), group, "appointment_id", "left_semi")
+    return sparse.unionByName(_period_totals(of_full, group).join(full, group))
+
+
+def _period_totals(visits: DataFrame, group: list[str]) -> DataFrame:
+    """The counts and closing streaks of periods of any size, by two aggregations that reduce inside each task."""
     timed = visits.selectExpr(*group, "appointment_id", "label", "struct(appointment_ts, appointment_id) AS moment")
     ends = timed.groupBy(*group).agg(
         F.expr("max(if(label = 0, moment, NULL)) AS last_kept"),
@@ -53,14 +75,7 @@ def period_outcomes(visits: DataFrame) -> DataFrame:
         "no_show_streak": "count_if(last_kept IS NULL OR moment > last_kept)",
         "show_streak": "count_if(last_missed IS NULL OR moment > last_missed)",
     }
-    totals = lookup(timed, ends, group, spread_by="appointment_id").groupBy(*group).agg(*named(figures))
-    recent = (
-        derive(timed, {"age": "row_number() OVER (PARTITION BY patient_id, period ORDER BY moment DESC)"})
-        .where(f"age <= {max(LAST_VISITS)}")
-        .groupBy(*group)
-        .agg(F.expr("sort_array(collect_list((age, label))).label AS latest_labels"))
-    )
-    return totals.join(recent, group)
+    return lookup(timed, ends, group, spread_by="appointment_id").groupBy(*group).agg(*named(figures))
 
 
 def patient_outcomes(periods: DataFrame) -> DataFrame:

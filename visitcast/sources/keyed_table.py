@@ -79,13 +79,16 @@ class KeyedTable:
         if any(file.endswith(".parquet") for name in unlogged for file in list_names(spark, join_path(folder, name))):
             raise FileExistsError(f"{folder} holds a table without key ranges; load it anew into another folder.")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, distinct values of key columns, only those that agree with one."""
+    def read(self, matching: DataFrame | None = None, few_each: bool = False) -> DataFrame:
+        """The current rows; with ``matching``, distinct values of key columns, only those that agree with one.
+
+        ``few_each`` promises that no such value has very many rows, which saves looking for those that do.
+        """
         ranges = self._state().ranges
         if matching is not None and len(ranges) > 1:
             touched = {start for (start,) in matching.select(self._range_start(ranges)).distinct().collect()}
             ranges = [one for one in ranges if one.start in touched]
-        return self._current(ranges, matching)
+        return self._current(ranges, matching, few_each)
 
     def merge(self, batch: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in. ``combine`` reduces stored and incoming rows to at most one per key."""
@@ -180,7 +183,7 @@ class KeyedTable:
         quantiles = F.expr(f"approx_percentile({self.keys[0]}, array({shares}), {10 * parts})")
         return set(self._scan([folder for one in large for folder in one.folders]).agg(quantiles).first()[0] or [])
 
-    def _current(self, ranges: list[_Range], matching: DataFrame | None = None) -> DataFrame:
+    def _current(self, ranges: list[_Range], matching: DataFrame | None = None, few_each: bool = False) -> DataFrame:
         """Stored rows are shuffled only if they may be wanted, or may have been replaced by a later folder."""
         folders = [folder for one in ranges for folder in one.folders]
         changes, settled = self._scan(folders), self._scan([])
@@ -190,7 +193,7 @@ class KeyedTable:
         if matching is not None and folders:
             if size >= MIN_SIFTED_BYTES and not fits_broadcast(matching):
                 changes, _ = _sifted(changes, matching)
-            if set(matching.columns) == set(self.keys):
+            if few_each or set(matching.columns) == set(self.keys):
                 changes = changes.join(matching, matching.columns, "left_semi")
             else:
                 changes = lookup(changes, matching, matching.columns, self.keys[-1], "left_semi")

@@ -99,7 +99,7 @@ def keep_patient_states(feed: DataFrame, folder: str) -> DataFrame:
         visits.update(name, touched, lambda _: changed.where("sign = 1"))
         with scratch_table(visits.read(weeks)) as of_those_weeks:
             summaries.update(name, weeks, lambda _: period_outcomes(of_those_weeks))
-        states.update(name, patients, lambda _: patient_outcomes(summaries.read(patients)))
+        states.update(name, patients, lambda _: patient_outcomes(summaries.read(patients, few_each=True)))
 
     catch_up(feed, folder, handle)
     return states.read()
