@@ -193,7 +193,7 @@ class KeyedTable:
         if matching is not None and folders:
             if size >= MIN_SIFTED_BYTES and not fits_broadcast(matching):
                 changes, _ = _sifted(changes, matching)
-            if few_each or set(matching.columns) == set(self.keys):
+            if few_each:
                 changes = changes.join(matching, matching.columns, "left_semi")
             else:
                 changes = lookup(changes, matching, matching.columns, self.keys[-1], "left_semi")
