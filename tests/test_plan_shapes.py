@@ -42,6 +42,11 @@ def test_the_feature_table_takes_one_sliced_shuffle_and_one_sort(spark, awkward_
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) < JIT_LIMIT
 
 
+def test_history_without_a_large_group_reads_and_shuffles_the_visits_once(spark, awkward_dir, explain):
+    plan = explain(history.history_outcomes(spark, awkward_dir))
+    assert plan.count(" Exchange ") == 1 and plan.count("FileScan ") == 1
+
+
 def test_no_method_of_the_feature_table_is_too_long_to_compile(spark, awkward_dir, explain):
     visits = horizon_rows(read_table(spark, awkward_dir, "appointments"), horizons=[7])
     for options in (RULE_COHORTS, LEARNED_CLUSTERS):

@@ -1,9 +1,9 @@
 """What was known about a patient at the moment of prediction.
 
 A row's history is the patient's visits of the same horizon that took place strictly before the
-row's ``prediction_ts``. No row is paired with its history. Instead, visits (at their appointment
-time) and predictions (at their prediction time) are laid on one timeline per patient, and each
-prediction reads the running totals of the visits before it. For a count over the last 30 days, a
+row's ``prediction_ts``. No row is paired with its history. Instead, visits are laid on one timeline
+per patient, and each reads the running totals as they stood a horizon earlier. Rows that are not
+themselves the visits join the timeline at their prediction time. For a count over the last 30 days, a
 visit appears once more 30 days later and takes back what it added. The timeline is sliced, so a
 patient id that holds a large share of all rows is spread over many tasks.
 """
@@ -24,6 +24,8 @@ UNKNOWN_SMS_RESPONSE = 0.5
 LAST_VISITS = (3, 5)
 
 _PATIENT = ("patient_id", "horizon")
+_HORIZON_MICROS = f"(horizon * {MICROS_PER_DAY})"
+_TURNS = max(LAST_VISITS)
 _VISIT_FACTS = (
     "label",
     "lead_time",
@@ -96,12 +98,11 @@ _DERIVED_TOTALS = {
     # A streak starts after the last visit with the other outcome.
     **maxima(_last_missed=_of_visits("_all_visits", "label = 1"), _last_kept=_of_visits("_all_visits", "label = 0")),
     # For the last k visits, visit numbers take turns in k slots. Each slot keeps the no-show count
-    # from just before its latest visit, and the smallest of these is the count before the last k.
+    # from just before its latest visit, so the slot of the first of the k has the count before them.
     **maxima(
         **{
-            f"_last{count}_turn{turn}": _of_visits("_all_missed - label", f"_all_visits % {count} = {turn}")
-            for count in LAST_VISITS
-            for turn in range(count)
+            f"_turn{turn}": _of_visits("_all_missed - label", f"_all_visits % {_TURNS} = {turn}")
+            for turn in range(_TURNS)
         }
     ),
 }
@@ -119,7 +120,8 @@ def _in_season(counter: str) -> str:
 
 
 def _rate_of_last(count: int) -> str:
-    missed_before = f"least({', '.join(f'_last{count}_turn{turn}' for turn in range(count))})"
+    slots = " ".join(f"WHEN {turn} THEN _turn{turn}" for turn in range(_TURNS))
+    missed_before = f"CASE greatest(_all_visits - {count - 1}, 1) % {_TURNS} {slots} END"
     return ratio(f"_all_missed - {missed_before}", f"least(_all_visits, {count})")
 
 
@@ -183,16 +185,20 @@ def with_history(
     totals = _used_by([*formulas, *(formula for _, formula in derived.values())], _TOTALS)
     ages = sorted({0, *(days for name, (days, _) in _RECENT_COUNTS.items() if name in totals)})
 
-    predictions = derive(rows, {"_moment": f"appointment_micros - horizon * {MICROS_PER_DAY}"})
-    events = derive(
-        rows if visits is None else visits,
-        {"_age": f"explode(array({', '.join(map(str, ages))}))"},
-        {"_moment": f"appointment_micros + _age * {MICROS_PER_DAY}"},
-    ).select(*_PATIENT, "appointment_id", *_VISIT_FACTS, "_age", "_moment")
-    timeline = predictions.unionByName(events, allowMissingColumns=True)
-    row_count = rows.count() * (1 + len(ages)) if visits is None else None
-    running = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"], row_count).running(totals, derived)
-    return _read_totals(running.where("_age IS NULL"), rows.columns, features)
+    prediction_moment = {"_moment": f"appointment_micros - {_HORIZON_MICROS}"}
+    visits = rows if visits is None else visits
+    row_count, lag = _extent(rows) if visits is rows else (None, None)
+    if lag:
+        timeline = derive(_events(rows, ages), {"_stretched": _stretched("_moment", lag)})
+        slices = Slices.cut(timeline, _PATIENT, ["_stretched", "_age", "appointment_id"], row_count * len(ages))
+        zeros = {name: f"coalesce({name}, 0)" for name, (how, _) in {**totals, **derived}.items() if how == "sum"}
+        known = derive(slices.trailing(lag, totals, derived).where("_age = 0"), zeros | prediction_moment)
+    else:
+        events = _events(visits, ages).select(*_PATIENT, "appointment_id", *_VISIT_FACTS, "_age", "_moment")
+        timeline = derive(rows, prediction_moment).unionByName(events, allowMissingColumns=True)
+        slices = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"])
+        known = slices.running(totals, derived).where("_age IS NULL")
+    return _read_totals(known, rows.columns, features)
 
 
 def without_history(rows: DataFrame, features: Collection[str] = HISTORY_FEATURES) -> DataFrame:
@@ -205,6 +211,26 @@ def without_history(rows: DataFrame, features: Collection[str] = HISTORY_FEATURE
     return _read_totals(derive(rows, {"_age": "int(NULL)", "_moment": "0L"}, *layers), rows.columns, features)
 
 
+def _events(visits: DataFrame, ages: Collection[int]) -> DataFrame:
+    age = f"explode(array({', '.join(map(str, ages))}))"
+    return derive(visits, {"_age": age}, {"_moment": f"appointment_micros + _age * {MICROS_PER_DAY}"})
+
+
+def _extent(rows: DataFrame) -> tuple[int, int | None]:
+    """The number of rows, and their longest horizon in microseconds if all can be :func:`_stretched` to it."""
+    ends = ("min(horizon)", "max(horizon)", "max(abs(appointment_micros))")
+    count, shortest, longest, farthest = rows.selectExpr("count(*)", *ends).first()
+    if not count or shortest < 1 or (farthest + longest * MICROS_PER_DAY) * longest // shortest >= 2**62:
+        return count, None
+    return count, longest * MICROS_PER_DAY
+
+
+def _stretched(moment: str, lag: int) -> str:
+    """A moment on a scale that keeps the order and makes every horizon ``lag`` long, as a window's frame is fixed."""
+    rest = f"pmod({moment}, {_HORIZON_MICROS})"
+    return f"(({moment} - {rest}) div {_HORIZON_MICROS}) * {lag} + {rest}"
+
+
 def _used_by(formulas: Iterable[str], totals: Totals) -> Totals:
     mentioned = set(re.findall(r"\w+", " ".join(formulas)))
     return {name: total for name, total in totals.items() if name in mentioned}

@@ -56,6 +56,7 @@ class Slices:
     by: Sequence[str]
     order: Sequence[str]
     cuts: int
+    edges: Column | None = None
 
     @classmethod
     def cut(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None) -> "Slices":
@@ -72,18 +73,43 @@ class Slices:
         edges = _array_literal(starts, rows.select(*key).schema)
         number = F.when(F.col("_is_large"), edges_reached(edges, F.struct(*key))).otherwise(0)
         marked = derive(rows, {"_is_large": f"{group} IN ({large_groups})"})
-        return cls(marked.withColumn("_slice", number), by, order, len(starts))
+        return cls(marked.withColumn("_slice", number), by, order, len(starts), edges)
 
     def running(self, *layers: Totals) -> DataFrame:
         """Add aggregates over a group's rows up to the current one.
 
         A later layer may use the columns of an earlier one. All share one shuffle and one sort.
         """
-        heads, layers = None, [layer for layer in layers if layer]
-        for depth in range(len(layers) if self.cuts else 0):
-            large = self._scan(self.sliced.where("_is_large"), heads, layers[:depth])
-            heads = pin(self._carried_in(large, layers[: depth + 1]), self.cuts)
-        return self._scan(self.sliced, heads, layers).drop("_is_large", "_slice")
+        layers = [layer for layer in layers if layer]
+        return self._scan(self.sliced, self._heads(layers), layers).drop("_is_large", "_slice")
+
+    def trailing(self, lag: int, *layers: Totals) -> DataFrame:
+        """Add the :meth:`running` aggregates as they stood more than ``lag`` before each row; null if none had begun.
+
+        The lag is measured in the first ``order`` column, a bigint without nulls. A row that looks back into an
+        earlier slice sends a copy there, which reads the totals and adds nothing to them.
+        """
+        layers = [layer for layer in layers if layer]
+        (time, *ties), heads = self.order, self._heads(layers)
+        # Spark drops a constant from a window's keys but not from a repartition's, and would then shuffle twice.
+        in_slice = [*self.by, "_slice"] if self.cuts or not self.by else self.by
+        rows, amount = self.sliced, "{formula}"
+        if heads is not None:
+            lowest = (F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in ties)
+            back = edges_reached(self.edges, F.struct(*self.by, (F.col(time) - lag).alias(time), *lowest))
+            rows = rows.withColumns({"_home": F.col("_slice"), "_back": F.when(F.col("_is_large"), back).otherwise(0)})
+            rows = derive(rows, {"_slice": "explode(if(_home = _back, array(_home), array(_home, _back)))"})
+            rows = derive(rows, {"_adds": "_slice = _home", "_reads": "_slice = _back"}).drop("_home", "_back")
+            rows = rows.unionByName(heads, allowMissingColumns=True)
+            amount = "if(_adds, {formula}, _head.{name})"
+        rows = rows.repartition(*in_slice).sortWithinPartitions(*in_slice, *self.order)
+        for layer in layers[:-1]:
+            rows = derive(rows, _windowed(layer, amount, self._so_far(self.order)))
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {lag + 1} PRECEDING"
+        earlier = f"OVER ({partition_clause(in_slice)} ORDER BY {quoted(time)} {frame})"
+        totals = {name: total for layer in layers for name, total in layer.items()}
+        rows = derive(rows, _windowed(totals, amount, earlier)).drop("_is_large", "_slice")
+        return rows if heads is None else rows.where("_reads").drop("_adds", "_reads", "_head")
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its group, counted from ``start``."""
@@ -119,6 +145,14 @@ class Slices:
         hits = numbered.where(f"_at IN ({', '.join(places.values())})")
         return hits.groupBy(*self.by, "group_size").agg(*named(found))
 
+    def _heads(self, layers: Sequence[Totals]) -> DataFrame | None:
+        """The head rows with the totals of all layers; ``None`` if no group is cut."""
+        heads = None
+        for depth in range(len(layers) if self.cuts else 0):
+            large = self._scan(self.sliced.where("_is_large"), heads, layers[:depth])
+            heads = pin(self._carried_in(large, layers[: depth + 1]), self.cuts)
+        return heads
+
     def _scan(self, rows: DataFrame, heads: DataFrame | None, layers: Sequence[Totals]) -> DataFrame:
         """The rows with the running aggregates of their slice, started from the slice's head row."""
         if not layers:
@@ -130,11 +164,7 @@ class Slices:
         # Sorting ahead of the windows keeps their many inputs out of the shuffle and the sort.
         rows = rows.repartition(*self.by, "_slice").sortWithinPartitions(*self.by, "_slice", *order)
         for layer in layers:
-            totals = {
-                name: f"{function}({amount.format(formula=formula, name=quoted(name))}) {self._so_far(order)}"
-                for name, (function, formula) in layer.items()
-            }
-            rows = derive(rows, totals)
+            rows = derive(rows, _windowed(layer, amount, self._so_far(order)))
         return rows if heads is None else rows.where("_is_body").drop("_is_body", "_head")
 
     def _carried_in(self, large: DataFrame, layers: Sequence[Totals]) -> DataFrame:
@@ -161,6 +191,13 @@ def edges_reached(edges: Column, value: Column) -> Column:
     return F.abs(InternalFunction.array_binary_search(edges, value) + 1)
 
 
+def _windowed(totals: Totals, amount: str, window: str) -> dict[str, str]:
+    return {
+        name: f"{function}({amount.format(formula=formula, name=quoted(name))}) {window}"
+        for name, (function, formula) in totals.items()
+    }
+
+
 def _slice_starts(keys: DataFrame, key: list[str], total: int) -> pa.Table | None:
     """The sorted keys at which a large ``_group`` is cut; ``None`` if there is no such group.
 
