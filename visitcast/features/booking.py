@@ -54,7 +54,7 @@ def with_health_features(rows: DataFrame) -> DataFrame:
 def lead_time_tails(rows: DataFrame) -> DataFrame:
     """Per horizon, the exact 5% and 95% quantiles of lead time, ``p05`` and ``p95``."""
     shares = {"p05": 0.05, "p95": 0.95}
-    return exact_quantiles(rows, "lead_time", shares, "appointment_id", ["horizon"])
+    return exact_quantiles(rows, "lead_time", shares, "appointment_id", ["horizon"], coarse="floor(lead_time)")
 
 
 def with_tail_flags(rows: DataFrame, tails: DataFrame) -> DataFrame:

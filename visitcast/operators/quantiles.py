@@ -6,10 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.functions.formulas import derive, named, quoted
+from visitcast.functions.formulas import derive, named, partition_clause, quoted
 from visitcast.operators.lookup import attach
-from visitcast.operators.sizing import pin
+from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.operators.slices import Slices
+from visitcast.sources.storage import materialize
 
 WHISKER_REACH = 1.5
 _FENCE_TOLERANCE = 1e-12
@@ -21,12 +22,16 @@ def exact_quantiles(
     shares: Mapping[str, float | Fraction],
     row_id: str,
     by: Sequence[str] = (),
+    coarse: str | None = None,
 ) -> DataFrame:
     """One row per group with a column per ``{name: share}``, interpolated at ``share * (n - 1)``.
 
     Spark's ``percentile`` gathers all of a group's distinct values in one task. This finds the two
     neighbouring values by their places instead; ``row_id`` lets even a run of equal values be cut.
     Nulls are left out, and a group with nothing else gives no row. The result is pinned.
+
+    ``coarse`` is a formula that rounds the value down to a limited number of classes, such as whole days. The
+    classes are then counted first, and only the rows of those that hold a quantile are searched.
     """
     places, quantiles = {}, {}
     for name, share in shares.items():
@@ -38,7 +43,10 @@ def exact_quantiles(
         weight = f"({scaled} % {unit} / {unit}D)"
         quantiles[name] = f"if({low} = {high}, {low}, {low} * (1 - {weight}) + {high} * {weight})"
     present = rows.select(*by, value, row_id).where(F.col(value).isNotNull())
-    neighbours = Slices.cut(present, by, [value, row_id]).at_places(places)
+    if coarse:
+        neighbours = _at_places_by_class(derive(present, {"_class": coarse}), by, [value, row_id], places)
+    else:
+        neighbours = Slices.cut(present, by, [value, row_id]).at_places(places)
     return pin(neighbours.select(*by, *named(quantiles)))
 
 
@@ -124,3 +132,21 @@ def box_plot(marked: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
         "outlier_count": "count_if(is_outlier)",
     }
     return marked.groupBy(*by).agg(*named(figures))
+
+
+def _at_places_by_class(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], places: Mapping[str, str]
+) -> DataFrame:
+    """Per group, the values of :meth:`Slices.at_places`, each sought only in the ``_class`` that holds its place."""
+    group, key = partition_clause(by), F.struct(*by, "_class").alias("_key")
+    offsets = {name: f"_offset_{number}" for number, name in enumerate(places)}
+    extents = derive(
+        rows.groupBy(*by, "_class").count(),
+        {"group_size": f"sum(count) OVER ({group})", "_before": f"sum(count) OVER ({group} ORDER BY _class) - count"},
+        {offsets[name]: f"({at}) - _before" for name, at in places.items()},
+    )
+    holds = " OR ".join(f"{offset} BETWEEN 0 AND count - 1" for offset in offsets.values())
+    wanted = pin(extents.where(holds).select(key, F.col("group_size").alias("_size"), *offsets.values()))
+    near = materialize(rows.select("*", key).join(broadcast_if_tiny(wanted), "_key").drop("_key"))
+    found = Slices.cut(near, [*by, "_class", "_size", *offsets.values()], order).at_places(offsets)
+    return found.groupBy(*by, F.col("_size").alias("group_size")).agg(*(F.max(name).alias(name) for name in places))
