@@ -161,3 +161,10 @@ def test_each_point_is_placed_in_the_leaf_that_holds_it():
         while cell.children:
             cell = cells[cell.children[row["point"][cell.axis] > cell.cut]]
         assert cell is cells[row["leaf"]] and row["tile"] in cell.tiles
+
+
+def test_packed_points_read_back_bit_for_bit():
+    points = np.random.default_rng(3).normal(size=(50, 7)).round(1) * [0, 1, 1, 1, 1, 1, 0]
+    packed = tiles.packed_points(pa.record_batch({"id": np.arange(50), "point": list(points)}).slice(5))
+    assert packed["point"].type == pa.binary()
+    assert tiles.coordinates(packed.slice(10, 20)).tobytes() == points[15:35].tobytes()

@@ -35,7 +35,8 @@ def feature_pca_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK
 
 def density_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK_AHEAD) -> DataFrame:
     """Dense groups of visits and outliers in the model's feature space, found exactly."""
-    return exploration.dense_groups(_points(spark, data_dir, horizon))
+    features = horizon_features(read_table(spark, data_dir, "appointments"), horizon)
+    return exploration.dense_groups(exploration.standard_view(features))
 
 
 def approx_density_clusters(spark: SparkSession, data_dir: str, horizon: int = WEEK_AHEAD) -> DataFrame:
