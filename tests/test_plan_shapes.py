@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from visitcast.features.table import LEARNED_CLUSTERS, RULE_COHORTS, build_features, model_table
+from visitcast.features.table import LEARNED_CLUSTERS, RULE_COHORTS, build_features, features_for, model_table
 from visitcast.features.visits import horizon_rows
 from visitcast.operators.slices import Slices
 from visitcast.plans import evaluation, frontdesk, history, ingest, weather
@@ -54,6 +54,14 @@ def test_no_method_of_the_feature_table_is_too_long_to_compile(spark, awkward_di
         assert largest_method(explain(model_table(rows, options), "codegen")) < JIT_LIMIT
 
 
+def test_no_method_is_too_long_to_compile_when_a_patient_is_sliced(spark, awkward_dir, as_if_huge, explain):
+    visits = horizon_rows(read_table(spark, awkward_dir, "appointments"), horizons=[7])
+    rows, fit = build_features(visits, RULE_COHORTS)
+    for features in (rows, features_for(visits.select("*"), visits, fit)):
+        code = explain(model_table(features, RULE_COHORTS), "codegen")
+        assert "_head" in code and largest_method(code) < JIT_LIMIT
+
+
 def test_jobs_leave_the_callers_settings_alone(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
     for job in (history.history_outcomes, weather.weather_response_records):

@@ -9,14 +9,14 @@ patient id that holds a large share of all rows is spread over many tasks.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 
 from visitcast.features.booking import IS_MORNING, IS_RUSH_HOUR, IS_WEEKEND
 from visitcast.functions.formulas import derive, named
 from visitcast.functions.numbers import flag, ratio
-from visitcast.functions.times import MICROS_PER_DAY, season
+from visitcast.functions.times import MICROS_PER_DAY, date_of_micros, season
 from visitcast.operators.slices import Slices, Totals, maxima, minima, sums
 
 DAYS_WITHOUT_HISTORY = 365
@@ -43,11 +43,12 @@ _TIME_SLOTS = {
     "off_peak": f"NOT {IS_RUSH_HOUR}",
 }
 _KINDS = {
-    "all": "true",
     "sms": "sms_received = 1",
     **_TIME_SLOTS,
     **{f"season{number}": f"appointment_season = {number}" for number in _SEASONS},
 }
+# A window's time goes by its number of totals, so one tally holds a kind's visits and, above them, its no-shows.
+_VISIT_BITS = 32
 
 # Count -> the days for which a visit stays in it, and the visits that it takes in.
 _RECENT_COUNTS = {
@@ -67,6 +68,14 @@ def _count(condition: str) -> str:
     return _of_visits("1", condition, "0")
 
 
+def _visits(kind: str) -> str:
+    return f"(_{kind}_tally & {2**_VISIT_BITS - 1})"
+
+
+def _missed(kind: str) -> str:
+    return f"shiftright(_{kind}_tally, {_VISIT_BITS})"
+
+
 def _moments(name: str, formula: str) -> dict[str, str]:
     return {
         f"_{name}_sum": _of_visits(formula, otherwise="0"),
@@ -76,8 +85,12 @@ def _moments(name: str, formula: str) -> dict[str, str]:
 
 _TOTALS = {
     **sums(
-        **{f"_{kind}_visits": _count(test) for kind, test in _KINDS.items()},
-        **{f"_{kind}_missed": _count(f"{test} AND label = 1") for kind, test in _KINDS.items()},
+        _all_visits=_count("true"),
+        _all_missed=_count("label = 1"),
+        **{
+            f"_{kind}_tally": _of_visits(f"if(label = 1, {2**_VISIT_BITS + 1}, 1)", test, "0")
+            for kind, test in _KINDS.items()
+        },
         **{
             name: f"if({test}, CASE _age WHEN 0 THEN 1 WHEN {days} THEN -1 ELSE 0 END, 0)"
             for name, (days, test) in _RECENT_COUNTS.items()
@@ -114,8 +127,8 @@ def _deviation(name: str) -> str:
     return f"sqrt(greatest({spread}, 0D) / (_all_visits - 1))"
 
 
-def _in_season(counter: str) -> str:
-    choices = " ".join(f"WHEN {number} THEN _season{number}_{counter}" for number in _SEASONS)
+def _in_season(counter: Callable[[str], str]) -> str:
+    choices = " ".join(f"WHEN {number} THEN {counter(f'season{number}')}" for number in _SEASONS)
     return f"CASE season {choices} END"
 
 
@@ -130,7 +143,9 @@ def _whole_days(start: str, end: str) -> str:
 
 
 _OVERALL_RATE = ratio("_all_missed", "_all_visits")
-_SMS_RESPONSE = ratio("_sms_visits - _sms_missed", "_sms_visits", f"if(_all_visits > 0, {UNKNOWN_SMS_RESPONSE}, NULL)")
+_SMS_RESPONSE = ratio(
+    f"{_visits('sms')} - {_missed('sms')}", _visits("sms"), f"if(_all_visits > 0, {UNKNOWN_SMS_RESPONSE}, NULL)"
+)
 
 OUTCOMES = {
     "total_appointments": "_all_visits",
@@ -156,16 +171,14 @@ LATE_BOOKINGS = {
     "rescheduling_rate": ratio("_same_instant", "_all_visits", 0),
     "cancellation_rate": ratio("_after_the_fact", "_all_visits", 0),
 }
-TIME_SLOT_RATES = {
-    f"{slot}_noshow_rate": ratio(f"_{slot}_missed", f"_{slot}_visits", _OVERALL_RATE) for slot in _TIME_SLOTS
-}
+TIME_SLOT_RATES = {f"{slot}_noshow_rate": ratio(_missed(slot), _visits(slot), _OVERALL_RATE) for slot in _TIME_SLOTS}
 SEASON_RATES = {
     "season": "season",
-    "seasonal_noshow_rate": ratio(_in_season("missed"), _in_season("visits"), _OVERALL_RATE),
-    "season_appointment_freq": ratio(_in_season("visits"), "_all_visits", 0),
+    "seasonal_noshow_rate": ratio(_in_season(_missed), _in_season(_visits), _OVERALL_RATE),
+    "season_appointment_freq": ratio(_in_season(_visits), "_all_visits", 0),
 }
 SMS_RESPONSE = {
-    "sms_appointments": "_sms_visits",
+    "sms_appointments": _visits("sms"),
     "sms_response_rate": _SMS_RESPONSE,
     "recent_sms_response": ratio("_month_sms_kept", "_month_sms_visits", f"coalesce({_SMS_RESPONSE}, 0)"),
 }
@@ -198,7 +211,7 @@ def with_history(
         timeline = derive(rows, prediction_moment).unionByName(events, allowMissingColumns=True)
         slices = Slices.cut(timeline, _PATIENT, ["_moment", "_age", "appointment_id"])
         known = slices.running(totals, derived).where("_age IS NULL")
-    return _read_totals(known, rows.columns, features)
+    return _read_totals(known, rows.columns, features, date_of_micros("_moment"))
 
 
 def without_history(rows: DataFrame, features: Collection[str] = HISTORY_FEATURES) -> DataFrame:
@@ -208,7 +221,8 @@ def without_history(rows: DataFrame, features: Collection[str] = HISTORY_FEATURE
         {name: f"bigint({formula})" if how == "sum" else formula for name, (how, formula) in totals.items()}
         for totals in (_TOTALS, _DERIVED_TOTALS)
     ]
-    return _read_totals(derive(rows, {"_age": "int(NULL)", "_moment": "0L"}, *layers), rows.columns, features)
+    known = derive(rows, {"_age": "int(NULL)", "_moment": "0L"}, *layers)
+    return _read_totals(known, rows.columns, features, "prediction_ts")
 
 
 def _events(visits: DataFrame, ages: Collection[int]) -> DataFrame:
@@ -236,6 +250,6 @@ def _used_by(formulas: Iterable[str], totals: Totals) -> Totals:
     return {name: total for name, total in totals.items() if name in mentioned}
 
 
-def _read_totals(totals: DataFrame, columns: list[str], features: Collection[str]) -> DataFrame:
-    seasoned = derive(totals, {"season": season("month(prediction_ts)")})
+def _read_totals(totals: DataFrame, columns: list[str], features: Collection[str], prediction_day: str) -> DataFrame:
+    seasoned = derive(totals, {"season": season(f"month({prediction_day})")})
     return seasoned.select(*columns, *named({name: HISTORY_FEATURES[name] for name in features}))

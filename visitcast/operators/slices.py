@@ -19,7 +19,7 @@ from pyspark.sql.internal import InternalFunction
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from visitcast.functions.formulas import derive, named, partition_clause, quoted
+from visitcast.functions.formulas import compiled_in_pieces, derive, named, partition_clause, quoted
 from visitcast.operators.sizing import broadcast_if_tiny, pin
 from visitcast.session import SEED, task_count
 
@@ -103,13 +103,13 @@ class Slices:
             rows = rows.unionByName(heads, allowMissingColumns=True)
             amount = "if(_adds, {formula}, _head.{name})"
         rows = rows.repartition(*in_slice).sortWithinPartitions(*in_slice, *self.order)
-        for layer in layers[:-1]:
-            rows = derive(rows, _windowed(layer, amount, self._so_far(self.order)))
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {lag + 1} PRECEDING"
         earlier = f"OVER ({partition_clause(in_slice)} ORDER BY {quoted(time)} {frame})"
         totals = {name: total for layer in layers for name, total in layer.items()}
-        rows = derive(rows, _windowed(totals, amount, earlier)).drop("_is_large", "_slice")
-        return rows if heads is None else rows.where("_reads").drop("_adds", "_reads", "_head")
+        windows = [_windowed(layer, amount, self._so_far(self.order)) for layer in layers[:-1]]
+        windows.append(_windowed(totals, amount, earlier))
+        rows = derive(rows, *windows) if heads is None else _from_heads(rows, windows).drop("_adds")
+        return rows.drop("_is_large", "_slice")
 
     def numbered(self, name: str, start: int = 0) -> DataFrame:
         """Add each row's place in its group, counted from ``start``."""
@@ -163,9 +163,10 @@ class Slices:
             order, amount = ["_is_body", *order], "if(_is_body, {formula}, _head.{name})"
         # Sorting ahead of the windows keeps their many inputs out of the shuffle and the sort.
         rows = rows.repartition(*self.by, "_slice").sortWithinPartitions(*self.by, "_slice", *order)
-        for layer in layers:
-            rows = derive(rows, _windowed(layer, amount, self._so_far(order)))
-        return rows if heads is None else rows.where("_is_body").drop("_is_body", "_head")
+        windows = [_windowed(layer, amount, self._so_far(order)) for layer in layers]
+        if heads is None:
+            return derive(rows, *windows)
+        return _from_heads(derive(rows, {"_reads": "_is_body"}), windows).drop("_is_body")
 
     def _carried_in(self, large: DataFrame, layers: Sequence[Totals]) -> DataFrame:
         """The head row of each slice of a large group: the totals of the group's earlier slices."""
@@ -198,6 +199,17 @@ def _windowed(totals: Totals, amount: str, window: str) -> dict[str, str]:
     }
 
 
+def _from_heads(rows: DataFrame, windows: Sequence[Mapping[str, str]]) -> DataFrame:
+    """Run windows over sorted slices with their head rows, and keep the rows marked ``_reads``.
+
+    Each amount is a choice between the row's own and the head's. Some twenty of them in one method are more than the
+    JVM compiles, and interpreting it takes as long as all else that is done to a row.
+    """
+    for window in windows:
+        rows = derive(compiled_in_pieces(rows, "_reads"), window)
+    return rows.where("_reads").drop("_reads", "_head")
+
+
 def _slice_starts(keys: DataFrame, key: list[str], total: int) -> pa.Table | None:
     """The sorted keys at which a large ``_group`` is cut; ``None`` if there is no such group.
 
